@@ -1,0 +1,136 @@
+"""The arithmetic of a small transformer encoder on one mini-batch (Vaswani et al., 2017).
+
+Tasks call this on their own shard of rows; :mod:`rubric_spark.modeling.encoder` does the distributing. Each building
+block returns its output and a function that carries the gradient back through it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+Backward = Callable[[np.ndarray], np.ndarray]
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    odds /= odds.sum(axis=-1, keepdims=True)
+    return odds
+
+
+def loss_gradient(logits: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the weighted mean cross entropy with respect to the logits."""
+    gradient = softmax(logits)
+    gradient[np.arange(len(targets)), targets] -= 1
+    return gradient * (weights / len(targets))[:, None]
+
+
+class ForwardPass:
+    """A padded batch run through the encoder; ``hidden`` holds one vector per position.
+
+    Tokens marked in ``concealed`` are hidden from the network. After a ``learn_*`` call, ``gradients`` has an entry
+    per weight; that of the token embeddings covers only the rows listed in ``tokens``.
+    """
+
+    def __init__(
+        self,
+        weights: dict[str, np.ndarray],
+        heads: int,
+        ids: np.ndarray,
+        mask: np.ndarray,
+        concealed: np.ndarray | None = None,
+    ) -> None:
+        self.weights = weights
+        self.gradients: dict[str, np.ndarray] = {}
+        self.tokens, slots = np.unique(ids % len(weights["tokens"]), return_inverse=True)
+        self._slots = slots.reshape(ids.shape)
+        self._concealed = np.zeros_like(mask) if concealed is None else concealed
+        self._shown = mask & ~self._concealed
+        self._pooling = (mask / np.maximum(mask.sum(axis=1, keepdims=True), 1)).astype(np.float32)[..., None]
+        self._branches: list[list[Backward]] = []
+
+        embedded = weights["tokens"][self.tokens][self._slots] * self._shown[..., None]
+        self.hidden = embedded + weights["positions"][: ids.shape[1]]
+        for layer in range(sum(name.startswith("attend_in") for name in weights)):
+            self._add_branch(f"attend_in_{layer}", lambda mixed: _attend(mixed, mask, heads), f"attend_out_{layer}")
+            self._add_branch(f"feed_in_{layer}", _relu, f"feed_out_{layer}")
+
+    def pooled(self) -> np.ndarray:
+        return (self.hidden * self._pooling).sum(axis=1)
+
+    def logits(self) -> np.ndarray:
+        return self.pooled() @ self.weights["head"] + self.weights["head_bias"]
+
+    def learn_labels(self, labels: np.ndarray, row_weights: np.ndarray) -> None:
+        """Take the gradients of classifying each row."""
+        error = loss_gradient(self.logits(), labels, row_weights)
+        self.gradients.update(head=self.pooled().T @ error, head_bias=error.sum(axis=0))
+        self._backward((error @ self.weights["head"].T)[:, None, :] * self._pooling)
+
+    def learn_concealed(self) -> None:
+        """Take the gradients of telling each concealed token from the batch's other tokens."""
+        candidates, guesses = self.weights["tokens"][self.tokens], self.hidden[self._concealed]
+        targets = self._slots[self._concealed]
+        error = loss_gradient(guesses @ candidates.T, targets, np.ones(len(targets), np.float32))
+        gradient = np.zeros_like(self.hidden)
+        gradient[self._concealed] = error @ candidates
+        self._backward(gradient)
+        self.gradients["tokens"] += error.T @ guesses
+
+    def _add_branch(self, first: str, middle: Callable[[np.ndarray], tuple[np.ndarray, Backward]], last: str) -> None:
+        value, steps = self.hidden, []
+        for block in (_rms_norm, lambda x: self._dense(x, first), middle, lambda x: self._dense(x, last)):
+            value, backward = block(value)
+            steps.append(backward)
+        self.hidden = self.hidden + value
+        self._branches.append(steps)
+
+    def _dense(self, x: np.ndarray, name: str) -> tuple[np.ndarray, Backward]:
+        def backward(gradient: np.ndarray) -> np.ndarray:
+            self.gradients[name] = x.reshape(-1, x.shape[-1]).T @ gradient.reshape(-1, gradient.shape[-1])
+            return gradient @ self.weights[name].T
+
+        return x @ self.weights[name], backward
+
+    def _backward(self, gradient: np.ndarray) -> None:
+        for steps in reversed(self._branches):
+            through_branch = gradient
+            for backward in reversed(steps):
+                through_branch = backward(through_branch)
+            gradient = gradient + through_branch
+        unused = len(self.weights["positions"]) - gradient.shape[1]
+        self.gradients["positions"] = np.pad(gradient.sum(axis=0), [(0, unused), (0, 0)])
+        width = gradient.shape[-1]
+        cells = self._slots[self._shown][:, None] * width + np.arange(width)
+        sums = np.bincount(cells.ravel(), gradient[self._shown].ravel(), len(self.tokens) * width)
+        self.gradients["tokens"] = sums.reshape(-1, width).astype(gradient.dtype)
+
+
+def _rms_norm(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    scale = 1 / np.sqrt((x * x).mean(axis=-1, keepdims=True) + 1e-6)
+    normed = x * scale
+    return normed, lambda gradient: scale * (gradient - normed * (gradient * normed).mean(axis=-1, keepdims=True))
+
+
+def _relu(x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    return np.maximum(x, 0), lambda gradient: gradient * (x > 0)
+
+
+def _attend(mixed: np.ndarray, mask: np.ndarray, heads: int) -> tuple[np.ndarray, Backward]:
+    """Scaled dot-product attention; ``mixed`` holds each position's query, key and value side by side."""
+    rows, length, _ = mixed.shape
+    query, key, value = mixed.reshape(rows, length, 3, heads, -1).transpose(2, 0, 3, 1, 4)
+    scale = query.shape[-1] ** -0.5
+    scores = (query * scale) @ key.mT
+    scores -= np.float32(1e9) * ~mask[:, None, None, :]
+    attention = softmax(scores)
+    attended = attention @ value
+
+    def backward(gradient: np.ndarray) -> np.ndarray:
+        gradient = gradient.reshape(rows, length, heads, -1).swapaxes(1, 2)
+        by_score = attention * (gradient @ value.mT - (gradient * attended).sum(axis=-1, keepdims=True))
+        parts = np.stack([by_score @ key * scale, by_score.mT @ query * scale, attention.mT @ gradient])
+        return parts.transpose(1, 3, 0, 2, 4).reshape(mixed.shape)
+
+    return attended.swapaxes(1, 2).reshape(rows, length, -1), backward

@@ -1,0 +1,113 @@
+"""Training runs for the encoder: pretraining on unlabelled text, and fine-tuning epoch by epoch with checkpoints.
+
+They take de-duplicated responses with a ``split`` column. Test rows are never read.
+"""
+
+from __future__ import annotations
+
+from dataclasses import asdict
+from functools import cache
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rubric_spark import files, runtime
+from rubric_spark.modeling.encoder import Encoder, EncoderConfig, stage_training_set
+from rubric_spark.modeling.scorer import labelled
+from rubric_spark.modeling.selection import Measures, best_by_kappa, measure
+from rubric_spark.operators.columns import small_table
+from rubric_spark.operators.model_input import with_model_text
+from rubric_spark.operators.splits import in_splits
+from rubric_spark.sources.store import Versions, write_report
+
+
+def save_encoder(spark: SparkSession, encoder: Encoder, path: str) -> None:
+    Versions(spark, path).commit({"model_id": encoder.model_id}, lambda folder: encoder.save(spark, folder))
+
+
+def load_encoder(spark: SparkSession, path: str) -> Encoder:
+    """The encoder saved last at ``path``, which may also be one epoch's folder under ``checkpoints``."""
+    versions = Versions(spark, path)
+    return Encoder.load(spark, versions.folder(versions.require_commit()["version"]))
+
+
+def pretrain(rows: DataFrame, output: str, config: EncoderConfig = EncoderConfig(), epochs: int = 1) -> Encoder:
+    """Teach a new encoder to fill in concealed tokens of the train texts, scored or not, and save it as ``model``."""
+    train = in_splits(rows, "train")
+    data = stage_training_set(with_model_text(train), train.count(), config)
+    encoder = Encoder.untrained(config)
+    for epoch in range(1, epochs + 1):
+        encoder = encoder.train_epoch(data, epoch, supervised=False)
+    save_encoder(rows.sparkSession, encoder, f"{output}/model")
+    return encoder
+
+
+def finetune(rows: DataFrame, output: str, start: Encoder, epochs: int = 3) -> DataFrame:
+    """Train ``start`` on the labelled train rows and deliver the epoch with the best kappa on val as ``model``.
+
+    After each epoch the weights, the val predictions and their measures are stored as one checkpoint. A rerun into
+    the same ``output`` goes on from the last complete one. Returns a row per epoch.
+    """
+    if epochs < 1:
+        raise ValueError("Training needs at least one epoch")
+    spark, config = rows.sparkSession, start.config
+    texts = with_model_text(labelled(in_splits(rows, "train", "val"), config.num_labels))
+    history: dict[int, Measures] = {}
+    with runtime.cached(texts.select("ingest_seq", "split", "human_score", "model_text")) as examples:
+        run = {"start": start.model_id, **_fingerprint(examples)}
+        if run["n_train"] == 0:
+            raise ValueError("There are no labelled rows to train on")
+        training_set = cache(lambda: stage_training_set(in_splits(examples, "train"), run["n_train"], config))
+        encoder = start
+        for epoch in range(1, epochs + 1):
+            checkpoint = Versions(spark, _checkpoint_path(output, epoch))
+            if not checkpoint.exists():
+                trained = encoder.train_epoch(training_set(), epoch)
+                _store_checkpoint(checkpoint, run, trained, in_splits(examples, "val"))
+            encoder, history[epoch] = _read_checkpoint(checkpoint, run)
+
+    best = best_by_kappa(history)
+    save_encoder(spark, load_encoder(spark, _checkpoint_path(output, best)), f"{output}/model")
+    write_report(spark, output, {"settings": asdict(config), **run, "epochs": history, "best_epoch": best})
+    return small_table(
+        spark,
+        "epoch int, n_train long, n_val long, weighted_kappa double, adjacent_acc double, accuracy double, is_best boolean",
+        [
+            (epoch, run["n_train"], val["n"], val["weighted_kappa"], val["adjacent_acc"], val["accuracy"], epoch == best)
+            for epoch, val in history.items()
+        ],
+    )
+
+
+def _checkpoint_path(output: str, epoch: int) -> str:
+    return f"{output}/checkpoints/epoch-{epoch}"
+
+
+def _fingerprint(examples: DataFrame) -> dict[str, Any]:
+    """Identifies the rows, so that a run cannot go on from a checkpoint that learned from others."""
+    totals = examples.agg(
+        F.count_if(F.col("split") == "train").alias("n_train"), F.bit_xor(F.xxhash64(*examples.columns)).alias("checksum")
+    )
+    return totals.first().asDict()
+
+
+def _store_checkpoint(checkpoint: Versions, run: dict[str, Any], encoder: Encoder, val: DataFrame) -> None:
+    spark = checkpoint.spark
+
+    def write(folder: str) -> None:
+        encoder.save(spark, folder)
+        predictions = encoder.score(val, ["ingest_seq", "split", "human_score"])
+        predictions.write.parquet(f"{folder}/val_predictions")
+        stored = spark.read.schema(predictions.schema).parquet(f"{folder}/val_predictions")
+        files.write_json(spark, f"{folder}/measures.json", measure(stored, "split", ["val"], encoder.config.num_labels)["val"])
+
+    checkpoint.commit({"model_id": encoder.model_id, "run": run}, write)
+
+
+def _read_checkpoint(checkpoint: Versions, run: dict[str, Any]) -> tuple[Encoder, Measures]:
+    commit = checkpoint.require_commit()
+    if commit["run"] != run:
+        raise ValueError(f"{checkpoint.path} was trained on other rows or from another start; use a new output folder")
+    folder = checkpoint.folder(commit["version"])
+    return Encoder.load(checkpoint.spark, folder), files.read_json(checkpoint.spark, f"{folder}/measures.json")
