@@ -1,0 +1,48 @@
+"""Prepare, score and evaluate free-text responses against a rubric, on Apache Spark.
+
+The names below cover the usual path from raw responses to metrics; the README maps the rest of the package.
+"""
+
+from rubric_spark.config import ChunkConfig, PrepareConfig, PromptConfig, QualityConfig, SplitConfig, TokenizerConfig
+from rubric_spark.operators.agreement import agreement, evaluate_by_slice
+from rubric_spark.operators.chunking import add_chunks, explode_chunks, pool_scores
+from rubric_spark.operators.columns import MissingColumnsError, missing_columns
+from rubric_spark.operators.dedupe import keep_first, later_duplicates
+from rubric_spark.operators.evaluation import add_decision, add_length_bin
+from rubric_spark.operators.model_input import add_normalized_text, add_prompt_context
+from rubric_spark.operators.quality import add_quality_flags
+from rubric_spark.operators.splits import add_split, split_frames
+from rubric_spark.operators.tokenization import tokenize
+from rubric_spark.plans.prepare import prepare, run_preparation
+from rubric_spark.sources.readers import read_responses
+from rubric_spark.sources.store import Table
+
+__all__ = [
+    "ChunkConfig",
+    "MissingColumnsError",
+    "PrepareConfig",
+    "PromptConfig",
+    "QualityConfig",
+    "SplitConfig",
+    "Table",
+    "TokenizerConfig",
+    "add_chunks",
+    "add_decision",
+    "add_length_bin",
+    "add_normalized_text",
+    "add_prompt_context",
+    "add_quality_flags",
+    "add_split",
+    "agreement",
+    "evaluate_by_slice",
+    "explode_chunks",
+    "keep_first",
+    "later_duplicates",
+    "missing_columns",
+    "pool_scores",
+    "prepare",
+    "read_responses",
+    "run_preparation",
+    "split_frames",
+    "tokenize",
+]

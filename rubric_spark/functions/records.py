@@ -64,4 +64,4 @@ def strict_int(text: Column) -> Column:
 
 def strict_timestamp(text: Column) -> Column:
     """A real date and time written ``yyyy-MM-dd HH:mm:ss``, with a space or ``T`` between; anything else is null."""
-    return F.when(text.rlike(r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"), text.try_cast("timestamp_ntz"))

@@ -28,6 +28,7 @@ from rubric_spark.modeling.network import ForwardPass
 from rubric_spark.operators.chunking import explode_chunks
 from rubric_spark.operators.evaluation import add_decision
 from rubric_spark.operators.tokenization import tokenize_in_full
+from rubric_spark.sources.store import Versions
 
 # Every task holds a copy of the weights, and they are broadcast: 256 MB at most.
 MAX_WEIGHTS = 2**26
@@ -121,14 +122,32 @@ class Encoder:
         return encoder
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Encoder:
-        settings = files.read_json(spark, f"{folder}/settings.json")
+    def load(cls, spark: SparkSession, path: str) -> Encoder:
+        """The encoder saved last at ``path``."""
+        versions = Versions(spark, path)
+        commit = versions.require_commit()
+        settings = commit["settings"]
         config = EncoderConfig(**settings | {"tokenizer": TokenizerConfig(**settings["tokenizer"])})
-        return cls(config, np.frombuffer(files.read_bytes(spark, f"{folder}/weights.f32"), "<f4"))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        files.write_json(spark, f"{folder}/settings.json", asdict(self.config))
-        files.write_bytes(spark, f"{folder}/weights.f32", self.vector.astype("<f4").tobytes())
+        content = files.read_bytes(spark, f"{versions.folder(commit['version'])}/weights.f32")
+        return cls(config, np.frombuffer(content, "<f4"))
+
+    def save(self, spark: SparkSession, path: str, **facts: object) -> None:
+        """Store the settings and weights, with any further ``facts`` in the commit marker."""
+        content = self.vector.astype("<f4").tobytes()
+        Versions(spark, path).commit(
+            {"kind": "encoder", "model_id": self.model_id, "settings": asdict(self.config), **facts},
+            lambda folder: files.write_bytes(spark, f"{folder}/weights.f32", content),
+        )
+
+    def for_labels(self, num_labels: int) -> Encoder:
+        """This encoder for a rubric with another number of scores: a new head on the same body."""
+        if num_labels == self.config.num_labels:
+            return self
+        adapted, own = Encoder.untrained(replace(self.config, num_labels=num_labels)), self.weights()
+        for name, values in adapted.weights().items():
+            if not name.startswith("head"):
+                values[...] = own[name]
+        return adapted
 
     @property
     def model_id(self) -> str:

@@ -133,13 +133,17 @@ class Scorer:
         return cls(ScorerConfig(**commit["settings"]), model, commit["n_train"], commit["model_id"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        facts = {"model_id": self.model_id, "n_train": self.n_train, "settings": asdict(self.config)}
+        facts = {"kind": "linear", "model_id": self.model_id, "n_train": self.n_train, "settings": asdict(self.config)}
         Versions(spark, path).commit(facts, self.model.save)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probabilities``, the likeliest score ``y_pred`` and its probability, ``confidence``."""
         return self.predict_features(add_features(rows, self.config)).drop(FEATURES)
 
+    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns with ``y_pred`` and ``confidence``."""
+        return self.predict(rows).select(*keep, "y_pred", "confidence")
+
     def predict_features(self, rows: DataFrame) -> DataFrame:
         """:meth:`predict` for rows that already have their ``features``."""
         outputs = {self.model.probabilityCol: "_probability", self.model.rawPredictionCol: "", self.model.predictionCol: ""}

@@ -15,6 +15,25 @@ from rubric_spark.operators.columns import named, require_columns
 
 SLICE_MEASURES = ("n", "strict_acc", "adjacent_acc", "weighted_kappa")
 
+# Aggregates over a group's confusion cells. A cell holds ``_pairs`` pairs of the labels ``_true`` and ``_pred``,
+# whose ranks are ``_i`` and ``_j``. Each kappa divides n times the pairs' total distance by the total distance of
+# all n * n combinations of a human with a predicted score. That divisor is written as sums over the cells, so the
+# combinations are never formed.
+_MEASURES = {
+    "n": "coalesce(sum(_rows) FILTER (WHERE _true IS NOT NULL), 0)",
+    "n_skipped": "coalesce(sum(_rows) FILTER (WHERE _true IS NULL), 0)",
+    "strict_acc": "try_divide(sum(if(_pred = _true, _pairs, 0)), sum(_pairs))",
+    "adjacent_acc": "try_divide(sum(if(abs(_pred - _true) <= 1, _pairs, 0)), sum(_pairs))",
+    "weighted_kappa": """1 - try_divide(
+        sum(_pairs) * sum(_pairs * (_i - _j) * (_i - _j)),
+        sum(_pairs) * sum(_pairs * (_i * _i + _j * _j)) - 2 * sum(_pairs * _i) * sum(_pairs * _j))""",
+    "linear_kappa": "1 - try_divide(sum(_pairs) * sum(_pairs * abs(_i - _j)), sum(_pairs * _signed_ranks))",
+    "unweighted_kappa": """1 - try_divide(
+        sum(_pairs) * sum(if(_i = _j, 0, _pairs)),
+        sum(_pairs) * sum(_pairs) - sum(_pairs * _equal_predictions))""",
+    "mean_error": "try_divide(sum(_pairs * (_pred - _true)), sum(_pairs))",
+}
+
 
 def confusion(rows: DataFrame, by: Sequence[str] = (), y_true: str = "y_true", y_pred: str = "y_pred") -> DataFrame:
     """Per group, the number ``n`` of rows with each combination of ``y_true`` and ``y_pred``, nulls included."""
@@ -44,66 +63,41 @@ def agreement(
     """
     require_columns(rows, *by, y_true, y_pred)
     complete = named(y_true).isNotNull() & named(y_pred).isNotNull()
-    labels = [F.when(complete, named(name).cast("double")) for name in (y_true, y_pred)]
-    cells = rows.groupBy(*by, labels[0].alias("_true"), labels[1].alias("_pred")).agg(
-        (F.sum(weight) if weight else F.count("*")).alias("_count")
-    )
-
-    def total(per_pair: Column) -> Column:
-        return F.sum(F.when(F.col("_true").isNotNull(), per_pair.cast("double") * F.col("_count")))
-
-    def count(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("_count"))), F.lit(0))
-
-    def kappa(distance: Column, by_chance: Column) -> Column:
-        """``by_chance`` sums the distance over all n * n combinations of a human with a predicted score."""
-        return 1 - F.try_divide(n * total(distance), by_chance)
-
-    n = total(F.lit(1))
-    error = F.col("_pred") - F.col("_true")
-    i, j = F.col("_true_rank"), F.col("_pred_rank")
-    return (
-        _rank_labels(cells, by)
-        .groupBy(*by)
-        .agg(
-            count(F.col("_true").isNotNull()).alias("n"),
-            count(F.col("_true").isNull()).alias("n_skipped"),
-            (total(error == 0) / n).alias("strict_acc"),
-            (total(F.abs(error) <= 1) / n).alias("adjacent_acc"),
-            kappa((i - j) * (i - j), n * total(i * i + j * j) - 2 * total(i) * total(j)).alias("weighted_kappa"),
-            kappa(F.abs(i - j), total(F.col("_rank_balance"))).alias("linear_kappa"),
-            kappa(i != j, n * n - total(F.col("_equal_predictions"))).alias("unweighted_kappa"),
-            (total(error) / n).alias("mean_error"),
-        )
-    )
+    labels = {"_true": y_true, "_pred": y_pred}
+    cells = rows.groupBy(*by, *[F.when(complete, named(own)).cast("double").alias(name) for name, own in labels.items()])
+    ranked = _rank_labels(cells.agg((F.sum(weight) if weight else F.count("*")).alias("_rows")), by)
+    return ranked.groupBy(*by).agg(*[F.expr(f"{formula} AS {name}") for name, formula in _MEASURES.items()])
 
 
 def _rank_labels(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each confusion cell its two label ranks and its terms of the disagreement expected by chance.
 
-    The chance terms come from running totals, so the two margins are never paired up. For absolute distances a
-    score's rank counts positively against every lower score on the other side, and negatively against every higher.
+    A cell is unfolded into its human and its predicted side, so that one window ranks the labels of both. In a sum
+    of absolute distances, a rank counts positively against every lower score of the other side and negatively
+    against every higher one; running totals give both numbers.
     """
-    is_true = F.col("_side") == 0
-    group = Window.partitionBy(*by).orderBy(F.asc_nulls_last("_label"))
-
-    def opposite(start: int, end: int) -> Column:
-        frame = group.rangeBetween(start, end)
-        counts = [F.when(F.col("_label").isNotNull() & side, F.col("_count")).otherwise(0) for side in (~is_true, is_true)]
-        return F.when(is_true, F.sum(counts[0]).over(frame)).otherwise(F.sum(counts[1]).over(frame))
-
-    rank = (F.dense_rank().over(group) - 1).cast("double")
-    at_or_below = opposite(Window.unboundedPreceding, Window.currentRow)
-    equal = opposite(Window.currentRow, Window.currentRow)
-    above = opposite(Window.unboundedPreceding, Window.unboundedFollowing) - at_or_below
-    sides = cells.select("*", F.posexplode(F.array("_true", "_pred")).alias("_side", "_label")).withColumns(
-        {"_rank": rank, "_balance": rank * (at_or_below - equal - above), "_equal": equal}
+    by_label = Window.partitionBy(*by).orderBy(F.asc_nulls_last("_label"))
+    is_human, per_side = F.expr("_side = 0"), [F.sum(F.expr(f"if(_side = {side}, _pairs, 0)")) for side in (0, 1)]
+
+    def other_side(start: int, end: int) -> Column:
+        frame = by_label.rangeBetween(start, end)
+        return F.when(is_human, per_side[1].over(frame)).otherwise(per_side[0].over(frame))
+
+    sides = cells.selectExpr(
+        "*", "if(_true IS NULL, 0, double(_rows)) AS _pairs", "posexplode(array(_true, _pred)) AS (_side, _label)"
+    ).withColumns(
+        {
+            "_rank": F.dense_rank().over(by_label),
+            "_up_to": other_side(Window.unboundedPreceding, Window.currentRow),
+            "_equal": other_side(Window.currentRow, Window.currentRow),
+            "_all": other_side(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
     )
-    return sides.groupBy(*by, "_true", "_pred", "_count").agg(
-        F.max(F.when(is_true, F.col("_rank"))).alias("_true_rank"),
-        F.max(F.when(~is_true, F.col("_rank"))).alias("_pred_rank"),
-        F.sum("_balance").alias("_rank_balance"),
-        F.max(F.when(is_true, F.col("_equal"))).alias("_equal_predictions"),
+    return sides.groupBy(*by, "_true", "_pred", "_rows", "_pairs").agg(
+        F.expr("max(_rank - 1D) FILTER (WHERE _side = 0) AS _i"),
+        F.expr("max(_rank - 1D) FILTER (WHERE _side = 1) AS _j"),
+        F.expr("sum((_rank - 1) * ((_up_to - _equal) - (_all - _up_to))) AS _signed_ranks"),
+        F.expr("max(_equal) FILTER (WHERE _side = 0) AS _equal_predictions"),
     )
 
 

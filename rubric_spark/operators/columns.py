@@ -31,9 +31,14 @@ def require_columns(rows: DataFrame, *required: str) -> None:
         raise MissingColumnsError(missing)
 
 
+def quoted(name: str) -> str:
+    """A name as Spark must be given it to take it literally. Senders' names may hold dots, which mean nesting."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name. Senders' names may hold dots, which ``col`` takes for nesting."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
 
 
 def column_or_null(rows: DataFrame, name: str) -> Column:

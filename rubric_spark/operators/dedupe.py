@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark.functions.text import normalize
-from rubric_spark.operators.columns import named, require_columns, stack
+from rubric_spark.operators.columns import quoted, require_columns, stack
 
 
 def keep_first(rows: DataFrame, key: str = "response_id", order: str = "ingest_seq") -> DataFrame:
@@ -27,16 +27,16 @@ def keep_first_counted(
     """:func:`keep_first`, with the number of each key's other rows."""
     require_columns(rows, key, order)
     # One aggregate per column, rather than one over a struct, lets Spark prune the columns that nobody reads.
-    firsts = [F.min_by(named(name), order).alias(name) for name in rows.columns if name != key]
+    firsts = [F.min_by(quoted(name), order).alias(name) for name in rows.columns if name != key]
     kept = rows.groupBy(key).agg(*firsts, (F.count("*") - 1).alias(count_col))
-    return kept.select(*map(named, rows.columns), count_col)
+    return kept.select(*map(quoted, rows.columns), count_col)
 
 
 def later_duplicates(rows: DataFrame, key: str = "response_id", order: str = "ingest_seq") -> DataFrame:
     """The rows that :func:`keep_first` removes. Together the two results are the input."""
     require_columns(rows, key, order)
     firsts = rows.groupBy(key).agg(F.min(order).alias(order)).select(order)
-    return rows.join(firsts, order, "left_anti").select(*map(named, rows.columns))
+    return rows.join(firsts, order, "left_anti").select(*map(quoted, rows.columns))
 
 
 def mark_first(rows: DataFrame, key: str = "response_id", order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
@@ -44,14 +44,14 @@ def mark_first(rows: DataFrame, key: str = "response_id", order: Sequence[str] =
     require_columns(rows, key, *order)
     firsts = rows.groupBy(key).agg(F.min(F.struct(*order)).alias("first")).select("first.*", F.lit(True).alias("_kept"))
     marked = rows.join(firsts, list(order), "left")
-    return marked.select(*map(named, rows.columns), F.col("_kept").isNotNull().alias("is_kept"))
+    return marked.select(*map(quoted, rows.columns), F.col("_kept").isNotNull().alias("is_kept"))
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
     """Per key, the row that is highest by the ``newest_by`` columns, in which null is oldest."""
-    rest = F.struct(*[named(name) for name in rows.columns if name not in keys])
+    rest = F.struct(*[quoted(name) for name in rows.columns if name not in keys])
     latest = rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*newest_by)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*map(named, rows.columns))
+    return latest.select(*keys, "_latest.*").select(*map(quoted, rows.columns))
 
 
 def find_conflicts(responses: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
-from rubric_spark.config import QualityConfig, SplitConfig
+from rubric_spark.config import SplitConfig
 from rubric_spark.operators.agreement import SLICE_MEASURES
 from rubric_spark.operators.columns import require_columns
-from rubric_spark.operators.dedupe import keep_first
 from rubric_spark.operators.evaluation import add_length_bin, current_predictions, evaluate_slices
 from rubric_spark.operators.model_input import add_normalized_text
-from rubric_spark.operators.splits import add_split, split_frames
+from rubric_spark.operators.splits import in_splits
+from rubric_spark.plans.prepare import keep_and_split
 from rubric_spark.sources.store import Table, write_report
 
 
@@ -31,9 +31,9 @@ def run_evaluation(
     responses: DataFrame, predictions: DataFrame, output: str, split: SplitConfig = SplitConfig(mode="time")
 ) -> Evaluation:
     """Store agreement by prompt and by length bin as ``slices`` under ``output``, with a ``report``."""
-    require_columns(responses, *QualityConfig().required_cols, "human_score")
     spark = responses.sparkSession
-    *_, test = split_frames(add_split(keep_first(responses), split))
+    test = in_splits(keep_and_split(responses, split), "test")
+    require_columns(test, "human_score")
     described = add_length_bin(add_normalized_text(test)).select(
         "ingest_seq", "response_id", "prompt_id", "len_bin", "human_score"
     )

@@ -9,27 +9,17 @@ from dataclasses import asdict
 from functools import cache
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rubric_spark import files, runtime
+from rubric_spark import runtime
 from rubric_spark.modeling.encoder import Encoder, EncoderConfig, stage_training_set
 from rubric_spark.modeling.scorer import labelled
 from rubric_spark.modeling.selection import Measures, best_by_kappa, measure
 from rubric_spark.operators.columns import small_table
 from rubric_spark.operators.model_input import with_model_text
 from rubric_spark.operators.splits import in_splits
-from rubric_spark.sources.store import Versions, write_report
-
-
-def save_encoder(spark: SparkSession, encoder: Encoder, path: str) -> None:
-    Versions(spark, path).commit({"model_id": encoder.model_id}, lambda folder: encoder.save(spark, folder))
-
-
-def load_encoder(spark: SparkSession, path: str) -> Encoder:
-    """The encoder saved last at ``path``, which may also be one epoch's folder under ``checkpoints``."""
-    versions = Versions(spark, path)
-    return Encoder.load(spark, versions.folder(versions.require_commit()["version"]))
+from rubric_spark.sources.store import Table, Versions, write_report
 
 
 def pretrain(rows: DataFrame, output: str, config: EncoderConfig = EncoderConfig(), epochs: int = 1) -> Encoder:
@@ -39,14 +29,14 @@ def pretrain(rows: DataFrame, output: str, config: EncoderConfig = EncoderConfig
     encoder = Encoder.untrained(config)
     for epoch in range(1, epochs + 1):
         encoder = encoder.train_epoch(data, epoch, supervised=False)
-    save_encoder(rows.sparkSession, encoder, f"{output}/model")
+    encoder.save(rows.sparkSession, f"{output}/model")
     return encoder
 
 
 def finetune(rows: DataFrame, output: str, start: Encoder, epochs: int = 3) -> DataFrame:
     """Train ``start`` on the labelled train rows and deliver the epoch with the best kappa on val as ``model``.
 
-    After each epoch the weights, the val predictions and their measures are stored as one checkpoint. A rerun into
+    After each epoch the val predictions and then the weights are stored under ``checkpoints``. A rerun into
     the same ``output`` goes on from the last complete one. Returns a row per epoch.
     """
     if epochs < 1:
@@ -61,14 +51,19 @@ def finetune(rows: DataFrame, output: str, start: Encoder, epochs: int = 3) -> D
         training_set = cache(lambda: stage_training_set(in_splits(examples, "train"), run["n_train"], config))
         encoder = start
         for epoch in range(1, epochs + 1):
-            checkpoint = Versions(spark, _checkpoint_path(output, epoch))
-            if not checkpoint.exists():
-                trained = encoder.train_epoch(training_set(), epoch)
-                _store_checkpoint(checkpoint, run, trained, in_splits(examples, "val"))
-            encoder, history[epoch] = _read_checkpoint(checkpoint, run)
+            folder = _checkpoint_folder(output, epoch)
+            checkpoint = Versions(spark, f"{folder}/model").last_commit()
+            if checkpoint is None:
+                encoder = encoder.train_epoch(training_set(), epoch)
+                history[epoch] = _validate(encoder, in_splits(examples, "val"), folder)
+                encoder.save(spark, f"{folder}/model", run=run, val=history[epoch])
+            elif checkpoint["run"] == run:
+                encoder, history[epoch] = Encoder.load(spark, f"{folder}/model"), checkpoint["val"]
+            else:
+                raise ValueError(f"{folder} was trained on other rows or from another start; use a new output folder")
 
     best = best_by_kappa(history)
-    save_encoder(spark, load_encoder(spark, _checkpoint_path(output, best)), f"{output}/model")
+    Encoder.load(spark, f"{_checkpoint_folder(output, best)}/model").save(spark, f"{output}/model")
     write_report(spark, output, {"settings": asdict(config), **run, "epochs": history, "best_epoch": best})
     return small_table(
         spark,
@@ -80,7 +75,7 @@ def finetune(rows: DataFrame, output: str, start: Encoder, epochs: int = 3) -> D
     )
 
 
-def _checkpoint_path(output: str, epoch: int) -> str:
+def _checkpoint_folder(output: str, epoch: int) -> str:
     return f"{output}/checkpoints/epoch-{epoch}"
 
 
@@ -92,22 +87,7 @@ def _fingerprint(examples: DataFrame) -> dict[str, Any]:
     return totals.first().asDict()
 
 
-def _store_checkpoint(checkpoint: Versions, run: dict[str, Any], encoder: Encoder, val: DataFrame) -> None:
-    spark = checkpoint.spark
-
-    def write(folder: str) -> None:
-        encoder.save(spark, folder)
-        predictions = encoder.score(val, ["ingest_seq", "split", "human_score"])
-        predictions.write.parquet(f"{folder}/val_predictions")
-        stored = spark.read.schema(predictions.schema).parquet(f"{folder}/val_predictions")
-        files.write_json(spark, f"{folder}/measures.json", measure(stored, "split", ["val"], encoder.config.num_labels)["val"])
-
-    checkpoint.commit({"model_id": encoder.model_id, "run": run}, write)
-
-
-def _read_checkpoint(checkpoint: Versions, run: dict[str, Any]) -> tuple[Encoder, Measures]:
-    commit = checkpoint.require_commit()
-    if commit["run"] != run:
-        raise ValueError(f"{checkpoint.path} was trained on other rows or from another start; use a new output folder")
-    folder = checkpoint.folder(commit["version"])
-    return Encoder.load(checkpoint.spark, folder), files.read_json(checkpoint.spark, f"{folder}/measures.json")
+def _validate(encoder: Encoder, val: DataFrame, folder: str) -> Measures:
+    predictions = encoder.score(val, ["ingest_seq", "split", "human_score"])
+    stored = Table(val.sparkSession, f"{folder}/val_predictions").replace(predictions)
+    return measure(stored, "split", ["val"], encoder.config.num_labels)["val"]

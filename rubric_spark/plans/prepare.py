@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
-from rubric_spark.config import ChunkConfig, PrepareConfig, TokenizerConfig
+from rubric_spark.config import ChunkConfig, PrepareConfig, QualityConfig, SplitConfig, TokenizerConfig
 from rubric_spark.operators.chunking import add_chunks, explode_chunks
 from rubric_spark.operators.columns import map_columns, require_columns
 from rubric_spark.operators.dedupe import keep_first, later_duplicates
@@ -34,13 +34,19 @@ class Preparation:
     report: dict[str, Any]
 
 
+def keep_and_split(responses: DataFrame, split: SplitConfig, quality: QualityConfig = QualityConfig()) -> DataFrame:
+    """Check the required columns, keep each id's first row, and add ``split``: how every run on raw rows starts."""
+    require_columns(responses, *quality.required_cols)
+    return add_split(keep_first(responses), split)
+
+
 def prepare(responses: DataFrame, config: PrepareConfig = PrepareConfig()) -> DataFrame:
     """De-duplicate, split, flag, normalize, add the prompt, and encode and chunk as configured. Flagged rows stay.
 
-    De-duplication is the only shuffle of the texts, and comes before the stages that make rows wide.
+    De-duplication is the only shuffle of the texts. It comes before the stages that make rows several times wider,
+    and so does the sort that writing by split would otherwise need.
     """
-    require_columns(responses, *config.quality.required_cols)
-    rows = add_split(keep_first(responses), config.split)
+    rows = keep_and_split(responses, config.split, config.quality).sortWithinPartitions("split")
     rows = add_model_text(add_quality_flags(rows, config.quality), config.prompt)
     rows = rows.withColumn("norm_changed", text_changed())
     if config.tokenizer:

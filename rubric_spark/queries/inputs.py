@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rubric_spark.modeling.scorer import Scorer
 from rubric_spark.operators.dedupe import keep_first
+from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.splits import split_by_time
+from rubric_spark.runtime import scratch_path
 from rubric_spark.sources.readers import read_table, spread
 
 # How the ``documents`` table's columns stand in for those of a response.
@@ -25,3 +28,15 @@ def kept_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept responses, split chronologically."""
     return split_by_time(kept_responses(spark, data_dir), require_train=False)
+
+
+def main_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+    """A scorer fitted on all labelled, kept responses."""
+    return Scorer.fit(add_model_text(kept_responses(spark, data_dir)))
+
+
+def saved_main_scorer(spark: SparkSession, data_dir: str) -> str:
+    """Fit and save :func:`main_scorer`, and return its path."""
+    path = scratch_path(spark, "model")
+    main_scorer(spark, data_dir).save(spark, path)
+    return path

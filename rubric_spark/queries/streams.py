@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark.operators.tokenization import IDS, MASK
 from rubric_spark.plans.ingest import intake_table
-from rubric_spark.queries.training import save_main_scorer
+from rubric_spark.queries.inputs import saved_main_scorer
 from rubric_spark.runtime import scratch_path
 from rubric_spark.sources.readers import table_path
 from rubric_spark.sources.schemas import TABLES
@@ -71,7 +71,7 @@ def stream_score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the next delivery, scored on arrival and routed to people if flagged or uncertain."""
     output = scratch_path(spark, "scoring-stream")
     delivery = _feed(spark, data_dir, "new_responses")
-    scores.score_feed(save_main_scorer(spark, data_dir), delivery, output).awaitTermination()
+    scores.score_feed(saved_main_scorer(spark, data_dir), delivery, output).awaitTermination()
     return scores.read_scored(spark, output).drop("model_id")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
 from rubric_spark import files
-from rubric_spark.operators.columns import named
+from rubric_spark.operators.columns import quoted
 from rubric_spark.operators.dedupe import keep_latest
 
 VERSION = "table_version"
@@ -85,8 +85,7 @@ class Table(Versions):
         if commit is None:
             self._write(rows, rows.schema, builds_on=[], loads=[load])
         elif load not in commit["loads"]:
-            known = StructType.fromJson(commit["schema"])
-            schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
+            schema = _extended(StructType.fromJson(commit["schema"]), rows.schema)
             self._write(rows, schema, builds_on=_live_versions(commit), loads=[*commit["loads"], load])
 
     def _write(self, rows: DataFrame, schema: StructType, builds_on: list[int], loads: list[str]) -> None:
@@ -96,7 +95,7 @@ class Table(Versions):
     def _scan(self, commit: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"]).add(VERSION, IntegerType())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, _live_versions(commit))).select(*map(named, schema.names))
+        return reader.parquet(*map(self.folder, _live_versions(commit))).select(*map(quoted, schema.names))
 
 
 class KeyedTable(Table):
@@ -146,5 +145,13 @@ def read_report(spark: SparkSession, output: str) -> dict[str, Any]:
     return Versions(spark, f"{output}/report").require_commit()["report"]
 
 
+def _extended(known: StructType, incoming: StructType) -> StructType:
+    types = {field.name: field.dataType.simpleString() for field in known}
+    for field in incoming:
+        if field.name in types and types[field.name] != field.dataType.simpleString():
+            raise ValueError(f"{field.name} is stored as {types[field.name]}, not {field.dataType.simpleString()}")
+    return StructType([*known, *(field for field in incoming if field.name not in types)])
+
+
 def _live_versions(commit: dict[str, Any]) -> list[int]:
     return [*commit["builds_on"], commit["version"]]

@@ -1,0 +1,136 @@
+"""The transformer's gradients, its training on Spark, and checkpoints."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from rubric_spark import Table
+from rubric_spark.modeling.encoder import Encoder, EncoderConfig, stage_training_set
+from rubric_spark.modeling.network import ForwardPass, softmax
+from rubric_spark.operators.model_input import add_model_text
+from rubric_spark.plans.finetune import finetune, pretrain
+from rubric_spark.queries import training as queries
+from rubric_spark.queries.inputs import split_responses
+from tests import brute_force
+from tests.support import frame, table_rows
+
+TINY = EncoderConfig(layers=2, width=8, window=16, embedding_rows=512)
+IDS = np.array([[5, 9, 5, 700, 2], [3, 4, 0, 0, 0]])
+MASK = IDS > 0
+
+
+def cross_entropy(logits, targets):
+    return -np.log(softmax(logits)[np.arange(len(targets)), targets]).mean()
+
+
+def concealed_loss(step, ids, concealed):
+    rows = len(step.weights["tokens"])
+    targets = np.searchsorted(step.tokens, ids[concealed] % rows)
+    return cross_entropy(step.hidden[concealed] @ step.weights["tokens"][step.tokens].T, targets)
+
+
+@pytest.mark.parametrize("supervised", [True, False])
+def test_gradients_match_finite_differences(supervised):
+    dice = np.random.default_rng(0)
+    weights = {name: dice.normal(0, 0.4, shape) for name, shape in TINY.shapes.items()}
+    labels, concealed = np.array([4, 1]), None if supervised else np.isin(IDS, [9, 4])
+
+    def loss(name, change):
+        step = ForwardPass(weights | {name: weights[name] + change}, TINY.heads, IDS, MASK, concealed)
+        return cross_entropy(step.logits(), labels) if supervised else concealed_loss(step, IDS, concealed)
+
+    step = ForwardPass(weights, TINY.heads, IDS, MASK, concealed)
+    if supervised:
+        step.learn_labels(labels, np.ones(2))
+    else:
+        step.learn_concealed()
+    assert set(weights) - set(step.gradients) == (set() if supervised else {"head", "head_bias"})
+    for name, gradient in step.gradients.items():
+        change = dice.normal(0, 1e-6, weights[name].shape)
+        predicted = (gradient * (change[step.tokens] if name == "tokens" else change)).sum()
+        assert (loss(name, change) - loss(name, -change)) / 2 == pytest.approx(predicted, rel=1e-4), name
+
+
+def test_padding_does_not_change_a_rows_logits():
+    weights = Encoder.untrained(TINY).weights()
+    alone = ForwardPass(weights, TINY.heads, IDS[1:, :2], MASK[1:, :2]).logits()
+    assert ForwardPass(weights, TINY.heads, IDS, MASK).logits()[1] == pytest.approx(alone[0], abs=1e-6)
+
+
+def test_another_rubric_gets_a_new_head_on_the_same_body():
+    encoder = replace(Encoder.untrained(TINY), vector=np.ones(TINY.weight_count, np.float32))
+    weights = encoder.for_labels(3).weights()
+    assert weights["head"].shape == (TINY.width, 3)
+    assert (weights["tokens"] == 1).all() and (weights["feed_out_1"] == 1).all()
+
+
+def test_the_end_of_a_long_text_counts(spark):
+    texts = [(1, "word " * 600 + "good"), (2, "word " * 600 + "bad"), (3, "word " * 600 + "good")]
+    rows = frame(spark, "id int, model_text string", texts)
+    logits = dict(Encoder.untrained(TINY).score(rows, ["id"]).select("id", "logits").collect())
+    assert logits[1] == pytest.approx(logits[3], abs=1e-7)
+    assert logits[1] != pytest.approx(logits[2], abs=1e-7)
+
+
+def test_an_epoch_of_several_waves_learns(spark):
+    score = (F.col("id") % 2 * 4).cast("int")
+    rows = spark.range(90).select(
+        F.col("id").alias("ingest_seq"), score.alias("human_score"), F.when(score > 0, "good").otherwise("bad").alias("model_text")
+    )
+    config = replace(TINY, responses_per_shard=30, batch_size=4)
+    data = stage_training_set(rows, 90, config)
+    assert (data.waves, data.windows.count()) == (3, 90)
+    scored = Encoder.untrained(config).train_epoch(data, 1).score(rows, ["ingest_seq", "human_score"])
+    assert all(row.y_pred == row.human_score for row in scored.collect())
+
+
+def test_pretraining_learns_to_fill_in_tokens(spark, odd_dir, output):
+    pretrained = pretrain(split_responses(spark, odd_dir), output, TINY)
+    ids = np.array([brute_force.encoded("Long answers go on and on. Long answers go on and on.")])
+    concealed = np.arange(ids.size).reshape(ids.shape) % 4 == 2
+    before, after = (
+        concealed_loss(ForwardPass(encoder.weights(), TINY.heads, ids, ids >= 0, concealed), ids, concealed)
+        for encoder in (Encoder.untrained(TINY), pretrained)
+    )
+    assert after < before
+    assert Encoder.load(spark, f"{output}/model").model_id == pretrained.model_id
+
+
+def test_a_stopped_run_resumes_to_the_same_weights(spark, odd_dir, tmp_path, stop_before_commit):
+    rows, start = add_model_text(split_responses(spark, odd_dir)), Encoder.untrained(replace(TINY, layers=0))
+    stopped, straight = str(tmp_path / "stopped"), str(tmp_path / "straight")
+    stop_before_commit("epoch-2/model")
+    with pytest.raises(RuntimeError):
+        finetune(rows, stopped, start, epochs=2)
+    history = finetune(rows, stopped, start, epochs=2).collect()
+    assert len(list(tmp_path.glob("stopped/checkpoints/epoch-1/model/*"))) == 1
+    assert history == finetune(rows.where("split <> 'test'").repartition(3), straight, start, epochs=2).collect()
+    assert len({Encoder.load(spark, f"{run}/checkpoints/epoch-2/model").model_id for run in (stopped, straight)}) == 1
+
+    (best,) = [row for row in history if row.is_best]
+    checkpoint = f"{stopped}/checkpoints/epoch-{best.epoch}"
+    assert Encoder.load(spark, f"{stopped}/model").model_id == Encoder.load(spark, f"{checkpoint}/model").model_id
+    stored = Table(spark, f"{checkpoint}/val_predictions").read().select("human_score", "y_pred").collect()
+    assert (best.n_val, best.weighted_kappa) == (len(stored), pytest.approx(brute_force.kappa(stored)))
+    with pytest.raises(ValueError, match="other rows"):
+        finetune(rows.where("ingest_seq > 100"), stopped, start, epochs=2)
+
+
+def test_three_epochs_reach_good_agreement(spark, sample_dir):
+    history = queries.train_with_checkpoints(spark, sample_dir).collect()
+    best = max(history, key=lambda row: row.weighted_kappa)
+    assert [(row.epoch, row.is_best) for row in history] == [(epoch, epoch == best.epoch) for epoch in (1, 2, 3)]
+    assert best.weighted_kappa > 0.6
+
+
+def test_the_fine_tuned_transformer_scores_the_next_delivery_well(spark, sample_dir):
+    delivery = {row["ingest_seq"]: row for row in brute_force.first_rows(table_rows(sample_dir, "new_responses"))}
+    rows = queries.score_with_transformer(spark, sample_dir).collect()
+    assert sorted(row.ingest_seq for row in rows) == sorted(delivery)
+    for row in rows:
+        assert (row.y_pred, row.confidence) == (np.argmax(row.logits), pytest.approx(softmax(np.array(row.logits)).max()))
+    known = {row["response_id"] for row in table_rows(sample_dir, "responses")}
+    pairs = [(delivery[row.ingest_seq]["human_score"], row.y_pred) for row in rows if row.response_id not in known]
+    assert brute_force.kappa(pair for pair in pairs if pair[0] in range(5)) > 0.6
