@@ -1,34 +1,59 @@
-"""Command line for the batch jobs: ``python -m rubric_spark <job> --help``."""
+"""Command line for the batch and streaming jobs: ``python -m rubric_spark <job> --help``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark import config
 from rubric_spark.functions.encoding import config_for_vocabulary
 from rubric_spark.modeling.encoder import Encoder, EncoderConfig
+from rubric_spark.modeling.exported import ExportConfig, ExportedModel
+from rubric_spark.modeling.local_sgd import TrainingConfig
 from rubric_spark.modeling.scorer import ScorerConfig
 from rubric_spark.plans import deliveries, evaluate, finetune, ingest, prepare, score, train
+from rubric_spark.queries import intake, metrics, preparation, reporting, splitting, streams, tokens, training
 from rubric_spark.sources import uploads
 from rubric_spark.sources.readers import FORMAT_OPTIONS, read_declared, read_responses
 from rubric_spark.sources.schemas import RESPONSES, TABLES
-from rubric_spark.sources.store import read_report
+from rubric_spark.sources.store import Table, read_report
+from rubric_spark.streaming import monitors, scores
+from rubric_spark.streaming.feeds import read_feed
+from rubric_spark.streaming.intake import dedupe_feed, ingest_feed, prepare_feed
 
 Options = argparse.Namespace
+Parser = argparse.ArgumentParser
+
+QUERIES = {
+    name: query
+    for module in (intake, metrics, preparation, reporting, splitting, streams, tokens, training)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+# The streaming jobs that need nothing but one feed, and the table whose schema that feed has.
+STREAMS = {
+    "ingest": (ingest_feed, "upload_records"),
+    "dedupe": (dedupe_feed, "new_responses"),
+    "prepare": (prepare_feed, "new_responses"),
+    "quality": (monitors.monitor_quality, "responses"),
+    "agreement": (monitors.monitor_agreement, "predictions"),
+    "pool": (scores.pool_feed, "chunk_scores"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print its report as JSON. Bad settings and missing columns end it with a usage error."""
+    """Run one job and print its report as JSON. Bad settings, paths and columns end it with a usage error."""
     parser = _parser()
     options = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"rubric-spark {options.job}").getOrCreate()
     try:
         print(json.dumps(options.run(spark, options), indent=2))
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog} {options.job}: error: {error}\n")
 
 
@@ -65,7 +90,8 @@ def _merge(spark: SparkSession, options: Options) -> object:
 
 def _publish(spark: SparkSession, options: Options) -> object:
     """Upsert a load of predictions into the table of current scores."""
-    return {"rows": deliveries.publish_scores(_input(spark, options, "predictions"), options.name, options.output).count()}
+    load = _input(spark, options, "predictions")
+    return {"rows": deliveries.publish_scores(load, options.name, options.output).count()}
 
 
 def _evaluate(spark: SparkSession, options: Options) -> object:
@@ -88,15 +114,35 @@ def _finetune(spark: SparkSession, options: Options) -> object:
         start = Encoder.load(spark, options.pretrained).for_labels(options.num_labels)
     else:
         start = finetune.pretrain(rows, f"{options.output}/pretraining", EncoderConfig(options.num_labels))
-    finetune.finetune(rows, options.output, start, options.epochs)
+    finetune.finetune(rows, options.output, start, TrainingConfig(options.epochs))
     return read_report(spark, options.output)
 
 
+def _adopt(spark: SparkSession, options: Options) -> object:
+    """Save a transformer that was fine-tuned elsewhere, a folder with model.onnx and tokenizer.json, as a model."""
+    tokenizer = config.TokenizerConfig(max_length=options.max_length)
+    settings = ExportConfig(options.num_labels, _prompt_config(options), tokenizer)
+    return {"model_id": ExportedModel.adopt(spark, options.input, options.output, settings).model_id}
+
+
 def _score(spark: SparkSession, options: Options) -> object:
-    """Score a delivery with a model that train or finetune saved."""
+    """Score a delivery with a model that train, finetune or adopt saved."""
     return {"rows": score.score_delivery(options.model, _responses(spark, options), options.output).count()}
 
 
+def _stream(spark: SparkSession, options: Options) -> object:
+    """Run a streaming job on the Parquet files that appear in a folder."""
+    start, table = STREAMS[options.name]
+    query = start(read_feed(spark, options.input, TABLES[table]), options.output, every=options.every)
+    query.awaitTermination()
+    return {"last_batch": query.lastProgress and query.lastProgress.batchId}
+
+
+def _query(spark: SparkSession, options: Options) -> object:
+    """Run a ready-made query on a folder of Parquet tables and store its result."""
+    return {"rows": Table(spark, options.output).replace(QUERIES[options.name](spark, options.input)).count()}
+
+
 def _input(spark: SparkSession, options: Options, table: str) -> DataFrame:
     return read_declared(spark, options.input, TABLES[table], options.format)
 
@@ -111,9 +157,12 @@ def _training_rows(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def _split_config(options: Options) -> config.SplitConfig:
-    return config.SplitConfig(
-        options.split_mode, options.test_size, options.val_size, options.seed, group_col=options.group_col, time_col=options.time_col
-    )
+    columns = {"group_col": options.group_col, "time_col": options.time_col}
+    return config.SplitConfig(options.split_mode, options.test_size, options.val_size, options.seed, **columns)
+
+
+def _prompt_config(options: Options) -> config.PromptConfig:
+    return config.PromptConfig(options.prompt_mode, include_prompt_text=options.use_prompt_text)
 
 
 def _tokenizer_config(spark: SparkSession, options: Options, **shape: object) -> config.TokenizerConfig:
@@ -130,7 +179,7 @@ def _prepare_config(spark: SparkSession, options: Options) -> config.PrepareConf
     shape = {"max_length": options.max_length, "padding": options.padding, "truncation": options.truncation}
     tokenizer = _tokenizer_config(spark, options, **shape)
     return config.PrepareConfig(
-        prompt=config.PromptConfig(options.prompt_mode, include_prompt_text=options.use_prompt_text),
+        prompt=_prompt_config(options),
         tokenizer=tokenizer,
         chunks=_chunk_config(options, tokenizer) if options.chunking else None,
         split=_split_config(options),
@@ -144,12 +193,13 @@ def _column_mapping(text: str) -> tuple[str, str]:
     return name, own_name
 
 
-def _parser() -> argparse.ArgumentParser:
-    paths, mapping, tokens, preparing, splitting, training = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    paths.add_argument("--input", required=True, help="file or folder to read")
-    paths.add_argument("--output", required=True, help="folder for the results; earlier results in it are kept")
-    paths.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="format of the input")
-    mapping.add_argument(
+def _format_option(job: Parser) -> None:
+    job.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="format of the input")
+
+
+def _response_options(job: Parser) -> None:
+    _format_option(job)
+    job.add_argument(
         "--column",
         action="append",
         default=[],
@@ -158,42 +208,73 @@ def _parser() -> argparse.ArgumentParser:
         help="read one of the input's own columns as a response column, such as response_text=body",
     )
 
-    tokens.add_argument("--vocabulary", help="a tokenizer.json; by default the installed byte-level BPE")
-    tokens.add_argument("--chunk-size", type=int, default=128)
-    tokens.add_argument("--chunk-stride", type=int, help="step between chunks; by default the chunk size")
-    preparing.add_argument("--prompt-mode", choices=config.PROMPT_MODES, default=config.PromptConfig.mode)
-    preparing.add_argument("--use-prompt-text", action="store_true", help="give the prompt's wording, not only its id")
-    preparing.add_argument("--max-length", type=int, default=config.TokenizerConfig.max_length)
-    preparing.add_argument("--padding", choices=config.PADDING_MODES, default=config.TokenizerConfig.padding)
-    preparing.add_argument("--truncation", action=argparse.BooleanOptionalAction, default=True)
-    preparing.add_argument("--chunking", action="store_true", help="also store each row's token chunks")
-
-    splitting.add_argument("--split-mode", choices=config.SPLIT_MODES, default=config.SplitConfig.mode)
-    splitting.add_argument("--test-size", type=float, default=config.SplitConfig.test_size)
-    splitting.add_argument("--val-size", type=float, default=config.SplitConfig.val_size)
-    splitting.add_argument("--seed", type=int, default=config.SplitConfig.seed)
-    splitting.add_argument("--group-col", default=config.SplitConfig.group_col)
-    splitting.add_argument("--time-col", default=config.SplitConfig.time_col)
-    training.add_argument("--num-labels", type=int, default=config.NUM_LABELS)
-
-    parser = argparse.ArgumentParser(prog="rubric-spark", description="Prepare, score and evaluate written responses.")
-    jobs = parser.add_subparsers(dest="job", required=True)
-
-    def job(name: str, run: Callable[..., object], *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[paths, *groups])
+
+def _model_input_options(job: Parser) -> None:
+    job.add_argument("--prompt-mode", choices=config.PROMPT_MODES, default=config.PromptConfig.mode)
+    job.add_argument("--use-prompt-text", action="store_true", help="give the prompt's wording, not only its id")
+    job.add_argument("--max-length", type=int, default=config.TokenizerConfig.max_length)
+
+
+def _chunk_options(job: Parser) -> None:
+    job.add_argument("--vocabulary", help="a tokenizer.json; by default the installed byte-level BPE")
+    job.add_argument("--chunk-size", type=int, default=128)
+    job.add_argument("--chunk-stride", type=int, help="step between chunks; by default the chunk size")
+
+
+def _split_options(job: Parser) -> None:
+    job.add_argument("--split-mode", choices=config.SPLIT_MODES, default=config.SplitConfig.mode)
+    job.add_argument("--test-size", type=float, default=config.SplitConfig.test_size)
+    job.add_argument("--val-size", type=float, default=config.SplitConfig.val_size)
+    job.add_argument("--seed", type=int, default=config.SplitConfig.seed)
+    job.add_argument("--group-col", default=config.SplitConfig.group_col)
+    job.add_argument("--time-col", default=config.SplitConfig.time_col)
+
+
+def _preparation_options(job: Parser) -> None:
+    _model_input_options(job)
+    job.add_argument("--padding", choices=config.PADDING_MODES, default=config.TokenizerConfig.padding)
+    job.add_argument("--truncation", action=argparse.BooleanOptionalAction, default=True)
+    job.add_argument("--chunking", action="store_true", help="also store each row's token chunks")
+    _chunk_options(job)
+    _split_options(job)
+
+
+def _label_option(job: Parser) -> None:
+    job.add_argument("--num-labels", type=int, default=config.NUM_LABELS, help="scores run from 0 to one below this")
+
+
+def _parser() -> Parser:
+    parser = Parser(prog="rubric-spark", description="Prepare, score and evaluate written responses.")
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+
+    def job(name: str, run: Callable[[SparkSession, Options], object], *options: Callable[[Parser], None]) -> Parser:
+        command = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        command.add_argument("--input", required=True, help="file or folder to read")
+        command.add_argument("--output", required=True, help="folder for the results; earlier results in it are kept")
+        for add_options in options:
+            add_options(command)
         return command
 
-    job("prepare", _prepare, mapping, preparing, tokens, splitting)
-    job("prepare-uploads", _prepare_uploads, preparing, tokens, splitting)
-    job("chunk-documents", _chunk_documents, mapping, tokens)
-    job("ingest", _ingest)
-    job("merge", _merge, mapping).add_argument("--name", required=True, help="the delivery's name; each is merged once")
-    job("publish", _publish).add_argument("--name", required=True, help="the load's name; each is applied once")
-    job("evaluate", _evaluate, mapping, splitting).add_argument("--predictions", required=True, help="the scoring log")
-    job("train", _train, mapping, splitting, training)
-    tuning = job("finetune", _finetune, mapping, splitting, training)
+    job("prepare", _prepare, _response_options, _preparation_options)
+    job("prepare-uploads", _prepare_uploads, _format_option, _preparation_options)
+    job("chunk-documents", _chunk_documents, _response_options, _chunk_options)
+    job("ingest", _ingest, _format_option)
+    merging = job("merge", _merge, _response_options)
+    merging.add_argument("--name", required=True, help="the delivery's name; each is merged once")
+    publishing = job("publish", _publish, _format_option)
+    publishing.add_argument("--name", required=True, help="the load's name; each is applied once")
+    evaluating = job("evaluate", _evaluate, _response_options, _split_options)
+    evaluating.add_argument("--predictions", required=True, help="the scoring log, in Parquet")
+    job("train", _train, _response_options, _split_options, _label_option)
+    tuning = job("finetune", _finetune, _response_options, _split_options, _label_option)
     tuning.add_argument("--pretrained", help="a saved encoder to start from; by default one is pretrained first")
-    tuning.add_argument("--epochs", type=int, default=3)
-    job("score", _score, mapping).add_argument("--model", required=True, help="the model folder of a training run")
+    tuning.add_argument("--epochs", type=int, default=TrainingConfig.epochs)
+    job("adopt", _adopt, _model_input_options, _label_option)
+    scoring = job("score", _score, _response_options)
+    scoring.add_argument("--model", required=True, help="the folder of a saved model")
+    streaming = job("stream", _stream)
+    streaming.add_argument("name", choices=STREAMS)
+    streaming.add_argument("--every", help="such as '10 minutes'; by default the job ends once it has caught up")
+    job("query", _query).add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     return parser

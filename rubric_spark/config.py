@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, is_dataclass
+from typing import Any, TypeVar
 
 PROMPT_MODES = ("concat", "template", "id_prefix")
 PADDING_MODES = ("max_length", "longest", "none")
@@ -12,6 +13,8 @@ SPLIT_MODES = ("by_prompt", "by_group", "time")
 # Scores of the default rubric run from 0 to 4.
 NUM_LABELS = 5
 
+Config = TypeVar("Config")
+
 
 def require_choice(setting: str, value: str, choices: Collection[str]) -> None:
     """Raise ``ValueError`` unless ``value`` is one of ``choices``."""
@@ -19,6 +22,13 @@ def require_choice(setting: str, value: str, choices: Collection[str]) -> None:
         raise ValueError(f"Unknown {setting} {value!r}; choose one of {', '.join(choices)}")
 
 
+def restore(kind: type[Config], settings: Mapping[str, Any]) -> Config:
+    """Rebuild settings that were stored with ``dataclasses.asdict``, nested ones included."""
+    defaults = vars(kind())
+    nested = {name: type(defaults[name]) for name in settings if is_dataclass(defaults[name])}
+    return kind(**{**settings, **{name: restore(inner, settings[name]) for name, inner in nested.items()}})
+
+
 @dataclass(frozen=True)
 class QualityConfig:
     """The columns a response needs and the thresholds at which it is flagged for review."""

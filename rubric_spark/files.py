@@ -21,6 +21,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def size_of(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(f"There is no file {path}")
     return system.getFileStatus(location).getLen()
 
 
@@ -54,6 +56,14 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a path that does not exist yet."""
+    delete_source = overwrite = False
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *_locate(spark, source), *_locate(spark, target), delete_source, overwrite, spark._jsc.hadoopConfiguration()
+    )
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rubric_spark.config import ChunkConfig
+from rubric_spark.config import ChunkConfig, TokenizerConfig
 
 # Inside a lambda ``slice`` copies the whole array, which beyond this many chunks costs more than picking entries.
 _SLICED_CHUNKS = 8
 
 
+def with_markers(ids: Column, config: TokenizerConfig) -> Column:
+    """The ids between the opening and the closing marker, where the settings have them."""
+    opening, closing = ([] if marker is None else [F.lit([marker])] for marker in (config.bos_id, config.eos_id))
+    return F.concat(*opening, ids, *closing)
+
+
 def truncate(ids: Column, length: Column, max_length: int) -> Column:
     """The first ``length`` ids, cut to ``max_length`` such that the last of them, the closing token, stays."""
     shortened = F.concat(F.slice(ids, 1, max_length - 1), F.slice(ids, length, 1))

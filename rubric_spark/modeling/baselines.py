@@ -22,11 +22,11 @@ def compare_with_baselines(
 ) -> DataFrame:
     """Test agreement of the ``text`` scorer, the same on ``shuffled_labels``, the ``majority`` and ``length_only``.
 
-    Both tables need ``ingest_seq``, ``human_score``, ``response_text_norm`` and ``model_text``.
+    The last two guess the commonest train score, overall or in the response's length bin; the lower wins a tie.
     """
 
     def examples_of(rows: DataFrame) -> DataFrame:
-        described = add_features(add_length_bin(labelled(rows, config.num_labels)), config)
+        described = add_length_bin(add_features(labelled(rows, config.num_labels), config))
         return described.select("ingest_seq", "human_score", "len_bin", FEATURES)
 
     spark = train.sparkSession

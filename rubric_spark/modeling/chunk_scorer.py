@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rubric_spark import runtime
 from rubric_spark.config import ChunkConfig, TokenizerConfig
 from rubric_spark.functions.scores import POOLING_METHODS, pool
-from rubric_spark.modeling.scorer import Scorer, ScorerConfig, labelled
+from rubric_spark.modeling.scorer import FEATURES, Scorer, ScorerConfig, hash_terms_and_length, labelled
 from rubric_spark.operators.chunking import explode_chunks
+from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.tokenization import tokenize_in_full
 
 
 @dataclass(frozen=True)
 class ChunkScorer:
-    """A scorer of token chunks, with the settings that cut a ``model_text`` into them."""
+    """A scorer that sees only a chunk's token ids, with the settings that cut a response into chunks."""
 
     scorer: Scorer
     tokenizer: TokenizerConfig
@@ -25,21 +28,25 @@ class ChunkScorer:
     @classmethod
     def fit(
         cls,
-        rows: DataFrame,
+        responses: DataFrame,
         config: ScorerConfig = ScorerConfig(),
         tokenizer: TokenizerConfig = TokenizerConfig(),
         chunks: ChunkConfig = ChunkConfig(pad_to_chunk=False),
     ) -> ChunkScorer:
-        """Fit on every chunk of the labelled rows. A response's chunks share its score and a total weight of 1."""
-        pieces = explode_chunks(tokenize_in_full(labelled(rows, config.num_labels), tokenizer), chunks)
-        return cls(Scorer.fit(pieces, replace(config, input_col="input_ids"), 1 / F.col("num_chunks")), tokenizer, chunks)
+        """Fit on every chunk of the labelled responses. A response's chunks share its score and a weight of 1."""
+        pieces = _chunk_features(labelled(responses, config.num_labels), config, tokenizer, chunks)
+        weighted = pieces.select(FEATURES, "human_score", (1 / F.col("num_chunks")).alias("weight"))
+        with runtime.cached(weighted) as examples:
+            return cls(Scorer.fit_features(examples, config), tokenizer, chunks)
 
-    def predict(self, rows: DataFrame, keep: list[str]) -> DataFrame:
+    def score(self, responses: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which identify a row, with its ``chunk_scores`` in order and their mean and maximum.
 
-        A chunk's score is its expected rubric score, and ``y_pred`` is the mean rounded with halves up.
+        A chunk's score is its expected rubric score, and ``y_pred`` is the mean rounded with halves up. A list has
+        one number per chunk of one text, so it is far smaller than the row that it came from.
         """
-        pieces = self.scorer.predict(explode_chunks(tokenize_in_full(rows, self.tokenizer), self.chunks))
+        described = _chunk_features(responses, self.scorer.config, self.tokenizer, self.chunks)
+        pieces = self.scorer.predict_features(described)
         labels = range(self.scorer.config.num_labels)
         expected = F.least(sum(label * F.col("probabilities")[label] for label in labels), F.lit(labels[-1]))
         in_order = F.sort_array(F.collect_list(F.struct("chunk_index", expected.alias("score"))))["score"]
@@ -49,3 +56,10 @@ class ChunkScorer:
             .withColumns({f"{method}_score": pool(F.col("chunk_scores"), method) for method in POOLING_METHODS})
             .withColumn("y_pred", F.round("mean_score").cast("int"))
         )
+
+
+def _chunk_features(
+    responses: DataFrame, config: ScorerConfig, tokenizer: TokenizerConfig, chunks: ChunkConfig
+) -> DataFrame:
+    encoded = tokenize_in_full(add_model_text(responses, config.prompt), tokenizer)
+    return hash_terms_and_length(explode_chunks(encoded, chunks), F.col("input_ids"), config)

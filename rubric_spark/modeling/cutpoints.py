@@ -56,6 +56,7 @@ def _climb(below: np.ndarray, cuts: list[int]) -> list[int]:
         previous = cuts
         for index in range(len(cuts)):
             fences = [0, *cuts, len(below) - 1]
-            moves = [[*cuts[:index], place, *cuts[index + 1 :]] for place in range(fences[index] + 1, fences[index + 2])]
+            places = range(fences[index] + 1, fences[index + 2])
+            moves = [[*cuts[:index], place, *cuts[index + 1 :]] for place in places]
             cuts = max([cuts, *moves], key=lambda moved: _kappa(below, moved))
     return cuts

@@ -1,65 +1,43 @@
-"""A transformer encoder that scores responses from their token ids, trained data-parallel on Spark.
-
-Responses are read in full: Spark cuts them into windows, the encoder scores each window, and the logits are pooled.
-
-Training is local SGD (Stich, 2019). An epoch consists of waves. In each, Spark deals that wave's windows into
-shards of bounded size, every task trains its own copy of the weights on one shard, and a shuffle averages the
-copies block by block. Only the averaged weights are ever collected. A lost task repeats its shard exactly.
-"""
+"""A transformer encoder that scores responses from their token ids: its settings, its weights, and scoring."""
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubric_spark import files, runtime
-from rubric_spark.config import NUM_LABELS, ChunkConfig, TokenizerConfig
-from rubric_spark.functions.scores import is_label
+from rubric_spark.config import NUM_LABELS, PromptConfig, TokenizerConfig, restore
 from rubric_spark.modeling.network import ForwardPass
-from rubric_spark.operators.chunking import explode_chunks
-from rubric_spark.operators.evaluation import add_decision
-from rubric_spark.operators.tokenization import tokenize_in_full
+from rubric_spark.modeling.windows import batch_logits, explode_windows, pool_windows
 from rubric_spark.sources.store import Versions
 
-# Every task holds a copy of the weights, and they are broadcast: 256 MB at most.
+# The weights are broadcast, and every task holds a copy: 256 MB at most.
 MAX_WEIGHTS = 2**26
-CONCEALED_SHARE = 0.15
-
-_BLOCK_SIZE = 2**16
-_MIN_RESPONSES_PER_SHARD = 512
-_SCORING_BATCH = 32
-# A layer's weights act on every token, so they take smaller steps than the embeddings and the head.
-_LAYER_PACE = 0.03
-_DAMPING = 1e-4
 
 
 @dataclass(frozen=True)
 class EncoderConfig:
-    """The encoder's size and how it is trained. With no ``layers`` it is a fast bag of token embeddings.
+    """The encoder's size and its inputs. With no ``layers`` it is a fast bag of token embeddings.
 
-    Token ids share ``embedding_rows`` embeddings by their remainder, so any vocabulary can be used.
+    It reads windows of ``tokenizer.max_length`` ids. Ids share ``embedding_rows`` embeddings by their remainder,
+    so any vocabulary can be used.
     """
 
     num_labels: int = NUM_LABELS
     layers: int = 1
     width: int = 32
     heads: int = 2
-    window: int = 128
     embedding_rows: int = 2**15
-    learning_rate: float = 0.2
-    batch_size: int = 16
-    responses_per_shard: int = 20_000
-    seed: int = 42
-    tokenizer: TokenizerConfig = TokenizerConfig()
+    prompt: PromptConfig = PromptConfig()
+    tokenizer: TokenizerConfig = TokenizerConfig(max_length=128)
 
     def __post_init__(self) -> None:
         if self.width % self.heads:
@@ -70,7 +48,7 @@ class EncoderConfig:
     @property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         width = self.width
-        shapes = {"tokens": (self.embedding_rows, width), "positions": (self.window, width)}
+        shapes = {"tokens": (self.embedding_rows, width), "positions": (self.tokenizer.max_length, width)}
         for layer in range(self.layers):
             shapes |= {f"attend_in_{layer}": (width, 3 * width), f"attend_out_{layer}": (width, width)}
             shapes |= {f"feed_in_{layer}": (width, 2 * width), f"feed_out_{layer}": (2 * width, width)}
@@ -81,41 +59,16 @@ class EncoderConfig:
         return sum(map(math.prod, self.shapes.values()))
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Stored windows of the training responses, laid out so that each wave reads only its own files."""
-
-    windows: DataFrame
-    waves: int
-    shards: int
-
-
-def stage_training_set(rows: DataFrame, row_count: int, config: EncoderConfig) -> TrainingSet:
-    """Encode about ``row_count`` rows with ``ingest_seq``, ``model_text`` and ``human_score`` once, for all epochs."""
-    shards = max(min(runtime.task_slots(rows.sparkSession), row_count // _MIN_RESPONSES_PER_SHARD), 1)
-    waves = max(math.ceil(row_count / (shards * config.responses_per_shard)), 1)
-    windows = _windows(rows, config).select(
-        F.xxhash64("ingest_seq", "chunk_index").alias("window_id"),
-        "input_ids",
-        F.when(is_label(F.col("human_score"), config.num_labels), F.col("human_score")).alias("label"),
-        (1 / F.col("num_chunks")).cast("float").alias("weight"),
-    )
-    in_waves = windows.withColumn("wave", F.pmod("window_id", F.lit(waves)))
-    if waves > 1:
-        in_waves = in_waves.repartition(waves * shards, "wave", F.pmod(F.xxhash64("window_id"), F.lit(shards)))
-    return TrainingSet(runtime.materialize(in_waves, "training-set", ["wave"]), waves, shards)
-
-
 @dataclass(frozen=True)
 class Encoder:
-    """An encoder's settings and all its weights as one vector. Training returns a new encoder."""
+    """An encoder's settings and all its weights as one vector."""
 
     config: EncoderConfig
     vector: np.ndarray
 
     @classmethod
-    def untrained(cls, config: EncoderConfig) -> Encoder:
-        encoder = cls(config, np.random.default_rng(config.seed).standard_normal(config.weight_count, np.float32))
+    def untrained(cls, config: EncoderConfig, seed: int = 42) -> Encoder:
+        encoder = cls(config, np.random.default_rng(seed).standard_normal(config.weight_count, np.float32))
         for name, values in encoder.weights().items():
             # Small embeddings and branch outputs make the untrained network nearly silent.
             values *= len(values) ** -0.5 if name == "head" or "_in_" in name else 0.02
@@ -126,10 +79,8 @@ class Encoder:
         """The encoder saved last at ``path``."""
         versions = Versions(spark, path)
         commit = versions.require_commit()
-        settings = commit["settings"]
-        config = EncoderConfig(**settings | {"tokenizer": TokenizerConfig(**settings["tokenizer"])})
         content = files.read_bytes(spark, f"{versions.folder(commit['version'])}/weights.f32")
-        return cls(config, np.frombuffer(content, "<f4"))
+        return cls(restore(EncoderConfig, commit["settings"]), np.frombuffer(content, "<f4"))
 
     def save(self, spark: SparkSession, path: str, **facts: object) -> None:
         """Store the settings and weights, with any further ``facts`` in the commit marker."""
@@ -139,16 +90,6 @@ class Encoder:
             lambda folder: files.write_bytes(spark, f"{folder}/weights.f32", content),
         )
 
-    def for_labels(self, num_labels: int) -> Encoder:
-        """This encoder for a rubric with another number of scores: a new head on the same body."""
-        if num_labels == self.config.num_labels:
-            return self
-        adapted, own = Encoder.untrained(replace(self.config, num_labels=num_labels)), self.weights()
-        for name, values in adapted.weights().items():
-            if not name.startswith("head"):
-                values[...] = own[name]
-        return adapted
-
     @property
     def model_id(self) -> str:
         """A fingerprint of the settings and weights, which stored scores and checkpoints refer to."""
@@ -160,121 +101,30 @@ class Encoder:
         pieces = np.split(self.vector, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
         return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces, strict=True)}
 
-    def train_epoch(self, data: TrainingSet, epoch: int, supervised: bool = True) -> Encoder:
-        """One pass over the labelled windows, or, if not ``supervised``, over all windows, guessing concealed tokens."""
-        spark = data.windows.sparkSession
-        windows = data.windows.where(F.col("label").isNotNull()) if supervised else data.windows
-        dealt = windows.withColumn("turn", F.xxhash64("window_id", F.lit(self.config.seed), F.lit(epoch)))
-        encoder = self
-        for wave in range(data.waves):
-            rate = self.config.learning_rate / math.sqrt((epoch - 1) * data.waves + wave + 1)
-            shared = encoder._share(spark)
-            blocks = (
-                dealt.where(F.col("wave") == wave)
-                .repartition(data.shards, "turn")
-                .mapInArrow(partial(_train_shard, shared, rate, supervised), "block int, shard int, n long, values binary")
-                .groupBy("block")
-                .applyInArrow(_average_block, "block int, values binary")
-                .collect()
-            )
-            shared.destroy()
-            if blocks:
-                encoder = replace(encoder, vector=np.frombuffer(b"".join(row.values for row in sorted(blocks)), np.float32))
-        return encoder
-
-    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns, which identify a row, with ``logits``, ``y_pred`` and ``confidence`` for its text."""
-        shared = self._share(rows.sparkSession)
-
-        @F.arrow_udf("array<double>")
-        def window_logits(input_ids: pa.Array) -> pa.Array:
-            return _score_windows(shared.value, input_ids)
-
-        scored = _windows(rows, self.config).select(*keep, window_logits("input_ids").alias("logits"))
-        pooled = F.array(*[F.avg(F.col("logits")[label]) for label in range(self.config.num_labels)])
-        return add_decision(scored.groupBy(*keep).agg(pooled.alias("logits")))
+    def for_labels(self, num_labels: int) -> Encoder:
+        """This encoder for a rubric with another number of scores: a new head on the same body."""
+        if num_labels == self.config.num_labels:
+            return self
+        adapted, own = Encoder.untrained(replace(self.config, num_labels=num_labels)), self.weights()
+        for name, values in adapted.weights().items():
+            if not name.startswith("head"):
+                values[...] = own[name]
+        return adapted
 
-    def _share(self, spark: SparkSession) -> Broadcast:
+    def broadcast(self, spark: SparkSession) -> Broadcast[Encoder]:
         runtime.ship_package(spark)
         return spark.sparkContext.broadcast(self)
 
+    def score(self, responses: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns, which identify a row, with ``logits``, ``y_pred`` and ``confidence`` for its text."""
+        config, shared = self.config, self.broadcast(responses.sparkSession)
 
-def _windows(rows: DataFrame, config: EncoderConfig) -> DataFrame:
-    consecutive = ChunkConfig(config.window, config.window, pad_to_chunk=False)
-    return explode_chunks(tokenize_in_full(rows, config.tokenizer), consecutive)
-
-
-def _padded_batches(
-    input_ids: pa.ListArray, size: int, random: np.random.Generator | None = None
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row numbers, ids and mask of batches whose rows are about equally long, so that little padding is computed."""
-    offsets, values = input_ids.offsets.to_numpy(), input_ids.values.to_numpy()
-    lengths = np.diff(offsets)
-    by_length = np.argsort(lengths, kind="stable")
-    starts = np.arange(0, len(lengths), size)
-    for start in random.permutation(starts) if random else starts:
-        rows = by_length[start : start + size]
-        positions = np.arange(max(lengths[rows].max(), 1))
-        mask = positions < lengths[rows, None]
-        ids = np.zeros(mask.shape, np.int64)
-        ids[mask] = values[(offsets[rows, None] + positions)[mask]]
-        yield rows, ids, mask
-
-
-def _train_shard(
-    shared: Broadcast, rate: float, supervised: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    received = list(batches)
-    if not received:
-        return
-    shard = pa.concat_batches(received).sort_by("turn")
-    vector = _fit_shard(shared.value, shard, rate, supervised)
-    blocks = [vector[start : start + _BLOCK_SIZE].tobytes() for start in range(0, len(vector), _BLOCK_SIZE)]
-    yield pa.record_batch(
-        {
-            "block": np.arange(len(blocks), dtype=np.int32),
-            "shard": np.full(len(blocks), TaskContext.get().partitionId(), np.int32),
-            "n": np.full(len(blocks), len(shard), np.int64),
-            "values": blocks,
-        }
-    )
-
-
-def _fit_shard(start: Encoder, shard: pa.RecordBatch, rate: float, supervised: bool) -> np.ndarray:
-    """The weights after one AdaGrad pass over a shard of windows, at a rate that falls to zero."""
-    config = start.config
-    encoder = replace(start, vector=start.vector.copy())
-    weights, squares = encoder.weights(), replace(start, vector=np.zeros_like(start.vector)).weights()
-    labels, row_weights = shard["label"].fill_null(0).to_numpy(), shard["weight"].to_numpy()
-    random = np.random.default_rng(abs(shard["turn"][0].as_py()))
-    rates = np.linspace(rate, 0, math.ceil(len(shard) / config.batch_size), endpoint=False).tolist()
-    batches = _padded_batches(shard["input_ids"], config.batch_size, random)
-    for step_rate, (rows, ids, mask) in zip(rates, batches, strict=True):
-        if supervised:
-            step = ForwardPass(weights, config.heads, ids, mask)
-            step.learn_labels(labels[rows], row_weights[rows])
-        else:
-            step = ForwardPass(weights, config.heads, ids, mask, mask & (random.random(mask.shape) < CONCEALED_SHARE))
-            step.learn_concealed()
-        for name, gradient in step.gradients.items():
-            touched = step.tokens if name == "tokens" else slice(None)
-            squares[name][touched] += gradient * gradient
-            pace = step_rate * (_LAYER_PACE if name.startswith(("attend", "feed")) else 1)
-            weights[name][touched] -= pace * gradient / (np.sqrt(squares[name][touched]) + _DAMPING)
-    return encoder.vector
-
-
-def _average_block(copies: pa.Table) -> pa.Table:
-    copies = copies.sort_by("shard")
-    sizes = copies["n"].to_numpy()
-    shares = zip(sizes / sizes.sum(), copies["values"], strict=True)
-    mean = sum(share * np.frombuffer(values.as_buffer(), np.float32) for share, values in shares)
-    return pa.table({"block": copies["block"][:1], "values": [mean.astype(np.float32).tobytes()]})
-
+        @F.arrow_udf("array<double>")
+        def window_logits(input_ids: pa.Array) -> pa.Array:
+            weights = shared.value.weights()
+            return batch_logits(
+                input_ids, lambda ids, mask: ForwardPass(weights, config.heads, ids, mask).logits(), config.num_labels
+            )
 
-def _score_windows(encoder: Encoder, input_ids: pa.ListArray) -> pa.ListArray:
-    config, weights = encoder.config, encoder.weights()
-    logits = np.empty((len(input_ids), config.num_labels))
-    for rows, ids, mask in _padded_batches(input_ids, _SCORING_BATCH):
-        logits[rows] = ForwardPass(weights, config.heads, ids, mask).logits()
-    return pa.FixedSizeListArray.from_arrays(logits.ravel(), config.num_labels).cast(pa.list_(pa.float64()))
+        windows = explode_windows(responses, config.prompt, config.tokenizer)
+        return pool_windows(windows.withColumn("logits", window_logits("input_ids")), keep, config.num_labels)

@@ -1,0 +1,158 @@
+"""Data-parallel training of the encoder on Spark, by local SGD (Stich, 2019).
+
+An epoch consists of waves. In each, Spark deals that wave's windows into shards of bounded size, every task trains
+its own copy of the weights on one shard, and a shuffle averages the copies block by block. Only the averaged weights
+are ever collected. Shards and their order follow from hashes, so a lost task repeats its work exactly.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rubric_spark import runtime
+from rubric_spark.functions.scores import is_label
+from rubric_spark.modeling.encoder import Encoder, EncoderConfig
+from rubric_spark.modeling.network import ForwardPass
+from rubric_spark.modeling.windows import explode_windows, padded_batches
+
+CONCEALED_SHARE = 0.15
+
+# The copies of one block meet in one task: 32 kB per shard.
+_BLOCK_SIZE = 2**13
+_MIN_WINDOWS_PER_SHARD = 750
+# Copies that drift apart in the weights that every token uses average badly, so those take smaller steps.
+_PACES = {"tokens": 1.0, "head_bias": 1.0, "positions": 0.3, "head": 0.2}
+_LAYER_PACE = 0.03
+_DAMPING = 1e-4
+
+
+@dataclass(frozen=True)
+class TrainingConfig:
+    """How the encoder is trained. ``windows_per_shard`` bounds a task's memory and its steps between averagings."""
+
+    epochs: int = 2
+    learning_rate: float = 0.25
+    batch_size: int = 16
+    windows_per_shard: int = 50_000
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if min(self.epochs, self.batch_size, self.windows_per_shard) < 1:
+            raise ValueError("epochs, batch_size and windows_per_shard must be at least 1")
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Stored windows of the training responses, laid out so that each wave reads only its own files."""
+
+    windows: DataFrame
+    waves: int
+    shards: int
+    config: TrainingConfig
+
+    @classmethod
+    def stage(cls, responses: DataFrame, model: EncoderConfig, config: TrainingConfig) -> TrainingSet:
+        """Encode responses with an ``ingest_seq`` and a ``human_score`` once, for all epochs.
+
+        A response's windows share its score and a total weight of 1.
+        """
+        windows = explode_windows(responses, model.prompt, model.tokenizer).select(
+            F.xxhash64("ingest_seq", "window_index").alias("window_id"),
+            "input_ids",
+            F.when(is_label(F.col("human_score"), model.num_labels), F.col("human_score").cast("int")).alias("label"),
+            (1 / F.col("num_windows")).cast("float").alias("weight"),
+        )
+        stored = runtime.materialize(windows, "windows")
+        count = stored.count()
+        shards = max(min(runtime.task_slots(responses.sparkSession), count // _MIN_WINDOWS_PER_SHARD), 1)
+        waves = max(math.ceil(count / (shards * config.windows_per_shard)), 1)
+        in_waves = stored.withColumn("wave", F.pmod("window_id", F.lit(waves)))
+        if waves > 1:
+            gathered = in_waves.repartitionByRange(waves * shards, "wave", "window_id")
+            in_waves = runtime.materialize(gathered, "waves", partition_by=["wave"])
+        return cls(in_waves, waves, shards, config)
+
+    def train_epoch(self, encoder: Encoder, epoch: int, supervised: bool = True) -> Encoder:
+        """The encoder after one pass over the labelled windows, or, unsupervised, over all, guessing hidden tokens."""
+        windows = self.windows.where(F.col("label").isNotNull()) if supervised else self.windows
+        dealt = windows.withColumn("turn", F.xxhash64("window_id", F.lit(self.config.seed), F.lit(epoch)))
+        for wave in range(self.waves):
+            waves_so_far = (epoch - 1) * self.waves + wave
+            settings = replace(self.config, learning_rate=self.config.learning_rate / math.sqrt(waves_so_far + 1))
+            shards = dealt.where(F.col("wave") == wave).repartition(self.shards, "turn")
+            encoder = _train_and_average(encoder, shards, settings, supervised)
+        return encoder
+
+
+def _train_and_average(start: Encoder, shards: DataFrame, config: TrainingConfig, supervised: bool) -> Encoder:
+    shared = start.broadcast(shards.sparkSession)
+    try:
+        copies = shards.mapInArrow(
+            partial(_train_copy, shared, config, supervised), "block int, shard int, n long, values binary"
+        )
+        blocks = sorted(copies.groupBy("block").applyInArrow(_average_block, "block int, values binary").collect())
+    finally:
+        shared.destroy()
+    if not blocks:
+        return start
+    return replace(start, vector=np.frombuffer(b"".join(block.values for block in blocks), np.float32))
+
+
+def _train_copy(
+    shared: Broadcast[Encoder], config: TrainingConfig, supervised: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    received = list(batches)
+    if not received:
+        return
+    shard = pa.concat_batches(received).sort_by("turn")
+    vector = _adagrad_pass(shared.value, shard, config, supervised)
+    blocks = [vector[start : start + _BLOCK_SIZE].tobytes() for start in range(0, len(vector), _BLOCK_SIZE)]
+    yield pa.record_batch(
+        {
+            "block": np.arange(len(blocks), dtype=np.int32),
+            "shard": np.full(len(blocks), TaskContext.get().partitionId(), np.int32),
+            "n": np.full(len(blocks), len(shard), np.int64),
+            "values": blocks,
+        }
+    )
+
+
+def _adagrad_pass(start: Encoder, shard: pa.RecordBatch, config: TrainingConfig, supervised: bool) -> np.ndarray:
+    """The weights after one pass over a shard, at a rate that falls to zero."""
+    encoder = replace(start, vector=start.vector.copy())
+    weights, squares = encoder.weights(), replace(start, vector=np.zeros_like(start.vector)).weights()
+    labels, row_weights = shard["label"].fill_null(0).to_numpy(), shard["weight"].to_numpy()
+    random = np.random.default_rng(abs(shard["turn"][0].as_py()))
+    rates = np.linspace(config.learning_rate, 0, math.ceil(len(shard) / config.batch_size), endpoint=False).tolist()
+    batches = padded_batches(shard["input_ids"], config.batch_size, random)
+    for rate, (rows, ids, mask) in zip(rates, batches, strict=True):
+        if supervised:
+            step = ForwardPass(weights, start.config.heads, ids, mask)
+            step.learn_labels(labels[rows], row_weights[rows])
+        else:
+            concealed = mask & (random.random(mask.shape) < CONCEALED_SHARE)
+            step = ForwardPass(weights, start.config.heads, ids, mask, concealed)
+            step.learn_concealed()
+        for name, gradient in step.gradients.items():
+            touched = step.tokens if name == "tokens" else slice(None)
+            squares[name][touched] += gradient * gradient
+            scale = rate * _PACES.get(name, _LAYER_PACE) / (np.sqrt(squares[name][touched]) + _DAMPING)
+            weights[name][touched] -= scale * gradient
+    return encoder.vector
+
+
+def _average_block(copies: pa.Table) -> pa.Table:
+    copies = copies.sort_by("shard")
+    sizes = copies["n"].to_numpy()
+    shares = zip(sizes / sizes.sum(), copies["values"], strict=True)
+    mean = sum(share * np.frombuffer(values.as_buffer(), np.float32) for share, values in shares)
+    return pa.table({"block": copies["block"][:1], "values": [mean.astype(np.float32).tobytes()]})

@@ -1,7 +1,7 @@
 """The arithmetic of a small transformer encoder on one mini-batch (Vaswani et al., 2017).
 
-Tasks call this on their own shard of rows; :mod:`rubric_spark.modeling.encoder` does the distributing. Each building
-block returns its output and a function that carries the gradient back through it.
+Tasks call this on their own shard of rows; :mod:`rubric_spark.modeling.local_sgd` does the distributing. Each
+building block returns its output and a function that carries the gradient back through it.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ class ForwardPass:
             self._add_branch(f"feed_in_{layer}", _relu, f"feed_out_{layer}")
 
     def pooled(self) -> np.ndarray:
-        return (self.hidden * self._pooling).sum(axis=1)
+        return (self._pooling.mT @ self.hidden)[:, 0]
 
     def logits(self) -> np.ndarray:
         return self.pooled() @ self.weights["head"] + self.weights["head_bias"]
@@ -107,10 +107,15 @@ class ForwardPass:
         self.gradients["tokens"] = sums.reshape(-1, width).astype(gradient.dtype)
 
 
+def _dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", a, b)[..., None]
+
+
 def _rms_norm(x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    scale = 1 / np.sqrt((x * x).mean(axis=-1, keepdims=True) + 1e-6)
+    width = x.shape[-1]
+    scale = 1 / np.sqrt(_dot(x, x) / width + 1e-6)
     normed = x * scale
-    return normed, lambda gradient: scale * (gradient - normed * (gradient * normed).mean(axis=-1, keepdims=True))
+    return normed, lambda gradient: scale * (gradient - normed * (_dot(gradient, normed) / width))
 
 
 def _relu(x: np.ndarray) -> tuple[np.ndarray, Backward]:
@@ -129,7 +134,7 @@ def _attend(mixed: np.ndarray, mask: np.ndarray, heads: int) -> tuple[np.ndarray
 
     def backward(gradient: np.ndarray) -> np.ndarray:
         gradient = gradient.reshape(rows, length, heads, -1).swapaxes(1, 2)
-        by_score = attention * (gradient @ value.mT - (gradient * attended).sum(axis=-1, keepdims=True))
+        by_score = attention * (gradient @ value.mT - _dot(gradient, attended))
         parts = np.stack([by_score @ key * scale, by_score.mT @ query * scale, attention.mT @ gradient])
         return parts.transpose(1, 3, 0, 2, 4).reshape(mixed.shape)
 

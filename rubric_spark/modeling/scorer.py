@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import cache
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from rubric_spark import runtime
-from rubric_spark.config import NUM_LABELS
+from rubric_spark.config import NUM_LABELS, PromptConfig, restore
 from rubric_spark.functions.scores import argmax, is_label
 from rubric_spark.functions.text import text_or_empty
 from rubric_spark.operators.columns import require_columns
+from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.sources.store import Versions
 
 FEATURES = "features"
@@ -27,22 +28,22 @@ FEATURES = "features"
 class ScorerConfig:
     """What a scorer reads and how it is fitted.
 
-    ``input_col`` holds a text or an array of token ids. ``l2`` weighs the penalty against the summed loss, not
-    the mean, so one value suits a small training set and a huge one.
+    ``l2`` weighs the penalty against the summed loss, not the mean, so one value suits a small training set and a
+    huge one. ``prompt`` is saved with the model, so that scoring lays out its inputs as training did.
     """
 
     num_labels: int = NUM_LABELS
-    input_col: str = "model_text"
     hash_bits: int = 14
     l2: float = 10.0
     max_iter: int = 15
+    prompt: PromptConfig = PromptConfig()
 
     def __post_init__(self) -> None:
         if self.num_labels < 2:
             raise ValueError("A scorer needs at least two labels")
 
     def describe(self) -> str:
-        return ", ".join(f"{name}={value}" for name, value in asdict(self).items())
+        return f"{self.prompt.mode} layout, 2^{self.hash_bits} features, l2={self.l2}, {self.max_iter} iterations"
 
 
 def labelled(rows: DataFrame, num_labels: int = NUM_LABELS) -> DataFrame:
@@ -62,19 +63,18 @@ def hash_terms(rows: DataFrame, terms: Column, config: ScorerConfig) -> DataFram
     return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
 
 
-def add_features(rows: DataFrame, config: ScorerConfig) -> DataFrame:
-    """Add ``features`` for the input's terms and for its length, in steps of half a doubling."""
-    require_columns(rows, config.input_col)
-    source = F.col(config.input_col)
-    encoded = isinstance(rows.schema[config.input_col].dataType, ArrayType)
-    with_terms = rows.withColumn("_terms", source if encoded else terms_of(source))
+def hash_terms_and_length(rows: DataFrame, terms: Column, config: ScorerConfig) -> DataFrame:
+    """:func:`hash_terms` for words or token ids, with one more term for their number, in steps of half a doubling."""
+    with_terms = rows.withColumn("_terms", terms)
     # No word or token id is a negative number, so the length cannot be mistaken for one.
-    length = (-1 - F.floor(2 * F.log2(F.size("_terms") + 1))).cast("int" if encoded else "string")
-    return hash_terms(with_terms, F.concat("_terms", F.array(length)), config)
+    length = -1 - F.floor(2 * F.log2(F.size("_terms") + 1))
+    as_term = length.cast(with_terms.schema["_terms"].dataType.elementType)
+    return hash_terms(with_terms, F.concat("_terms", F.array(as_term)), config)
 
 
-def _examples(rows: DataFrame, config: ScorerConfig, *extra: Column) -> DataFrame:
-    return add_features(labelled(rows, config.num_labels), config).select(FEATURES, "human_score", *extra)
+def add_features(responses: DataFrame, config: ScorerConfig) -> DataFrame:
+    """Add the responses' ``model_text`` and its ``features``."""
+    return hash_terms_and_length(add_model_text(responses, config.prompt), terms_of(F.col("model_text")), config)
 
 
 @dataclass(frozen=True)
@@ -87,26 +87,22 @@ class Scorer:
     model_id: str
 
     @classmethod
-    def fit(cls, rows: DataFrame, config: ScorerConfig = ScorerConfig(), weight: Column | None = None) -> Scorer:
-        """Fit on all labelled rows."""
-        weights = [] if weight is None else [weight.alias("weight")]
-        with runtime.cached(_examples(rows, config, *weights)) as examples:
-            return cls.fit_features(examples, config)
+    def fit(cls, responses: DataFrame, config: ScorerConfig = ScorerConfig()) -> Scorer:
+        """Fit on all labelled responses."""
+        return cls.fit_each(responses, [config])[0]
 
     @classmethod
-    def fit_each(cls, rows: DataFrame, configs: Sequence[ScorerConfig]) -> list[Scorer]:
+    def fit_each(cls, responses: DataFrame, configs: Sequence[ScorerConfig]) -> list[Scorer]:
         """Fit several scorers side by side. Those that differ only in how they are fitted share their features."""
+        with ExitStack() as caches:
 
-        def inputs(config: ScorerConfig) -> ScorerConfig:
-            return ScorerConfig(config.num_labels, config.input_col, config.hash_bits)
+            @cache
+            def examples_for(inputs: ScorerConfig) -> DataFrame:
+                described = add_features(labelled(responses, inputs.num_labels), inputs)
+                return caches.enter_context(runtime.cached(described.select(FEATURES, "human_score")))
 
-        with ExitStack() as caches:
-            examples = {
-                shared: caches.enter_context(runtime.cached(_examples(rows, shared))) for shared in set(map(inputs, configs))
-            }
-            return runtime.concurrently(
-                rows.sparkSession, lambda config: cls.fit_features(examples[inputs(config)], config), configs
-            )
+            jobs = [(examples_for(replace(config, l2=0, max_iter=0)), config) for config in configs]
+            return runtime.concurrently(responses.sparkSession, lambda job: cls.fit_features(*job), jobs)
 
     @classmethod
     def fit_features(cls, examples: DataFrame, config: ScorerConfig) -> Scorer:
@@ -122,7 +118,9 @@ class Scorer:
         )
         if "weight" in examples.columns:
             regression.setWeightCol("weight")
-        return cls(config, regression.fit(examples.select("*", label)), n_train, runtime.new_run_id())
+        # Every partition sends a whole gradient per iteration, so there should be no more of them than cores.
+        gathered = examples.select("*", label).coalesce(runtime.task_slots(examples.sparkSession))
+        return cls(config, regression.fit(gathered), n_train, runtime.new_run_id())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorer:
@@ -130,25 +128,26 @@ class Scorer:
         versions = Versions(spark, path)
         commit = versions.require_commit()
         model = LogisticRegressionModel.load(versions.folder(commit["version"]))
-        return cls(ScorerConfig(**commit["settings"]), model, commit["n_train"], commit["model_id"])
+        return cls(restore(ScorerConfig, commit["settings"]), model, commit["n_train"], commit["model_id"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         facts = {"kind": "linear", "model_id": self.model_id, "n_train": self.n_train, "settings": asdict(self.config)}
         Versions(spark, path).commit(facts, self.model.save)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, responses: DataFrame) -> DataFrame:
         """Add ``probabilities``, the likeliest score ``y_pred`` and its probability, ``confidence``."""
-        return self.predict_features(add_features(rows, self.config)).drop(FEATURES)
+        return self.predict_features(add_features(responses, self.config)).drop(FEATURES)
 
-    def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def score(self, responses: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns with ``y_pred`` and ``confidence``."""
-        return self.predict(rows).select(*keep, "y_pred", "confidence")
+        return self.predict(responses).select(*keep, "y_pred", "confidence")
 
     def predict_features(self, rows: DataFrame) -> DataFrame:
         """:meth:`predict` for rows that already have their ``features``."""
-        outputs = {self.model.probabilityCol: "_probability", self.model.rawPredictionCol: "", self.model.predictionCol: ""}
+        model = self.model
+        outputs = {model.probabilityCol: "_probability", model.rawPredictionCol: "", model.predictionCol: ""}
         return (
-            self.model.transform(rows, outputs)
+            model.transform(rows, outputs)
             .withColumn("probabilities", vector_to_array("_probability"))
             .withColumns({"y_pred": argmax(F.col("probabilities")), "confidence": F.array_max("probabilities")})
             .drop("_probability")

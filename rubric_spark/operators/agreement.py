@@ -63,8 +63,8 @@ def agreement(
     """
     require_columns(rows, *by, y_true, y_pred)
     complete = named(y_true).isNotNull() & named(y_pred).isNotNull()
-    labels = {"_true": y_true, "_pred": y_pred}
-    cells = rows.groupBy(*by, *[F.when(complete, named(own)).cast("double").alias(name) for name, own in labels.items()])
+    human, predicted = (F.when(complete, named(name)).cast("double") for name in (y_true, y_pred))
+    cells = rows.groupBy(*by, human.alias("_true"), predicted.alias("_pred"))
     ranked = _rank_labels(cells.agg((F.sum(weight) if weight else F.count("*")).alias("_rows")), by)
     return ranked.groupBy(*by).agg(*[F.expr(f"{formula} AS {name}") for name, formula in _MEASURES.items()])
 
@@ -112,6 +112,5 @@ def evaluate_by_slice(
 def confusion_shares(rows: DataFrame, by: Sequence[str], y_true: str = "y_true", y_pred: str = "y_pred") -> DataFrame:
     """Confusion counts with each cell's share of its human score and of its predicted one: recall and precision."""
     cells = confusion(complete_pairs(rows, y_true, y_pred), by, y_true, y_pred)
-    return cells.withColumns(
-        {f"share_of_{side}": F.col("n") / F.sum("n").over(Window.partitionBy(*by, f"y_{side}")) for side in ("true", "pred")}
-    )
+    totals = {side: F.sum("n").over(Window.partitionBy(*by, f"y_{side}")) for side in ("true", "pred")}
+    return cells.withColumns({f"share_of_{side}": F.col("n") / total for side, total in totals.items()})

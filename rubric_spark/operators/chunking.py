@@ -66,7 +66,9 @@ def pool_scores(chunk_scores: DataFrame, methods: Sequence[str] = POOLING_METHOD
     return chunks.groupBy("response_id").agg(F.count("*").alias("n_chunks"), *pooled)
 
 
-def pool_scores_for(responses: DataFrame, chunk_scores: DataFrame, methods: Sequence[str] = POOLING_METHODS) -> DataFrame:
+def pool_scores_for(
+    responses: DataFrame, chunk_scores: DataFrame, methods: Sequence[str] = POOLING_METHODS
+) -> DataFrame:
     """:func:`pool_scores` for every known response id; one without chunks has ``n_chunks`` 0 and null scores."""
     known = responses.select("response_id").dropna().distinct()
     return known.join(pool_scores(chunk_scores, methods), "response_id", "left").fillna({"n_chunks": 0})

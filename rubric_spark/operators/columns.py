@@ -65,12 +65,13 @@ def as_text(*names: str) -> dict[str, Column]:
     return {name: named(name).cast("string") for name in names}
 
 
-def small_table(spark: SparkSession, schema: str, rows: Sequence[Sequence[object]]) -> DataFrame:
+def small_table(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few rows of constants, such as a run's summary. Unlike ``createDataFrame`` it needs no Python workers."""
-    entries = F.array(*[F.struct(*map(F.lit, row)).cast(StructType.fromDDL(schema)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(entries))
+    struct = StructType.fromDDL(schema)
+    entries = [F.struct(*[F.lit(row[name]) for name in struct.names]).cast(struct) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
 
 
 def listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """A column of names, to be united with a report's input so that empty groups get a row too."""
-    return small_table(spark, f"{name} string", [[value] for value in values])
+    return small_table(spark, f"{name} string", [{name: value} for value in values])

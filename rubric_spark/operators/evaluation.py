@@ -27,8 +27,8 @@ def is_publishable() -> Column:
 
 def current_predictions(predictions: DataFrame) -> DataFrame:
     """Each model's latest score for each response. A missing time is oldest, and the log's order breaks ties."""
-    scores = predictions.where(is_publishable()).select(*PREDICTION_KEY, "prediction_id", "y_pred", "confidence", "scored_ts")
-    return keep_latest(scores, PREDICTION_KEY, PREDICTION_RECENCY)
+    scores = predictions.select(*PREDICTION_KEY, "prediction_id", "y_pred", "confidence", "scored_ts")
+    return keep_latest(scores.where(is_publishable()), PREDICTION_KEY, PREDICTION_RECENCY)
 
 
 def add_length_bin(

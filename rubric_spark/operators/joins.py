@@ -17,7 +17,12 @@ _SALTS_PER_SLOT = 8
 
 
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], spread_by: str, salt: str, sized_by: DataFrame | None = None
+    rows: DataFrame,
+    partners: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    salt: str,
+    sized_by: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``salt`` column to both sides of a join, to be used as a further join key.
 
@@ -41,7 +46,8 @@ def salt_hot_keys(
     def salted(side: DataFrame, value: Column) -> DataFrame:
         return side.join(F.broadcast(hot), key == F.col("_hot_key"), "left").withColumn(salt, value).drop(*hot.columns)
 
-    return salted(rows, F.pmod(F.xxhash64(spread_by), salts)), salted(partners, F.explode(F.sequence(F.lit(0), salts - 1)))
+    one_salt, every_salt = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, one_salt), salted(partners, every_salt)
 
 
 def salted_join(

@@ -41,8 +41,3 @@ def add_prompt_context(
 def add_model_text(responses: DataFrame, config: PromptConfig = PromptConfig()) -> DataFrame:
     """Normalize ``response_text`` and put it behind its prompt, as ``model_text``."""
     return add_prompt_context(add_normalized_text(responses), config)
-
-
-def with_model_text(rows: DataFrame) -> DataFrame:
-    """Prepared rows as they are, and raw responses with ``model_text`` in the default layout."""
-    return rows if "model_text" in rows.columns else add_model_text(rows)

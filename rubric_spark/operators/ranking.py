@@ -93,7 +93,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return stored.withColumn(name, first_numbers[part] + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank_no") -> DataFrame:
+def top_k(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, name: str = "rank_no"
+) -> DataFrame:
     """The first ``k`` rows of each group, with their position from 1. ``order`` must leave no ties.
 
     Spark keeps only ``k`` rows per group in each task before it shuffles, so a dominant group does no harm. It

@@ -21,7 +21,8 @@ def build_review_queue(flagged: DataFrame, predictions: DataFrame, size: int) ->
         current_predictions(predictions), "response_id"
     )
     confidence = F.when(~F.isnan("confidence"), F.col("confidence"))
-    queue = top_k(candidates, ["model_name"], [F.desc("needs_review"), confidence.asc_nulls_first(), "ingest_seq"], size)
+    urgency = [F.desc("needs_review"), confidence.asc_nulls_first(), "ingest_seq"]
+    queue = top_k(candidates, ["model_name"], urgency, size)
     return queue.select("model_name", "rank_no", "ingest_seq", "response_id", "needs_review", "y_pred", "confidence")
 
 
@@ -31,7 +32,7 @@ def worst_disagreements(predictions: DataFrame, responses: DataFrame, by: Sequen
     ``responses`` has one row per response id. Texts are joined only to the chosen predictions.
     """
     gap = F.abs(F.col("y_true").cast("long") - F.col("y_pred"))
-    errors = predictions.select(*by, "prediction_id", "response_id", "y_true", "y_pred", gap.alias("gap")).where("gap > 0")
+    errors = predictions.withColumn("gap", gap).where(gap > 0)
     worst = top_k(errors, by, [F.desc("gap"), "prediction_id"], k)
     texts = responses.select("response_id", "response_text")
     return salted_join(worst, texts, ["response_id"], "prediction_id", "left", sized_by=errors).select(

@@ -131,7 +131,8 @@ def split_by_linked_groups(rows: DataFrame, config: SplitConfig = SplitConfig())
         "linked-nodes",
     )
     groups = nodes.groupBy("component").agg(F.min("first_row").alias("group_id"), F.sum("n").alias("group_rows"))
-    placed = salted_join(nodes.select("_node", "component"), split_by_key(groups, "group_id", config), ["component"], "_node")
+    assigned = split_by_key(groups, "group_id", config)
+    placed = salted_join(nodes.select("_node", "component"), assigned, ["component"], "_node")
     return salted_join(anchored, placed.drop("component"), ["_node"], order).drop("_node")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark.config import TokenizerConfig
@@ -32,14 +32,12 @@ def tokenize(
     marked = rows.withColumn(ids_col, encode(named(text_col), config.vocabulary)).withColumns(
         {
             "token_count": (F.size(ids) + config.marker_count).cast("long"),
-            ids_col: F.concat(*_marker(config.bos_id), content, *_marker(config.eos_id)),
+            ids_col: tokens.with_markers(content, config),
         }
     )
     encoded = marked.withColumn(mask_col, F.array_repeat(F.lit(1), F.size(ids)))
     if config.padding != "none":
-        length = config.max_length
-        if config.padding == "longest":
-            length = longest_sequence(encoded, ids_col, at_most=length if config.truncation else None)
+        length = longest_sequence(encoded, ids_col) if config.padding == "longest" else config.max_length
         encoded = pad_sequences(encoded, length, config.pad_id, ids_col, mask_col).drop("pad_added")
     if config.token_type_ids:
         encoded = encoded.withColumn(f"{prefix}token_type_ids", F.array_repeat(F.lit(0), F.size(ids)))
@@ -51,12 +49,9 @@ def tokenize_in_full(rows: DataFrame, config: TokenizerConfig = TokenizerConfig(
     return tokenize(rows, replace(config, truncation=False, padding="none"))
 
 
-def longest_sequence(rows: DataFrame, ids_col: str = IDS, at_most: int | None = None) -> int:
-    """The length of the table's longest sequence. If none can exceed ``at_most``, the first to reach it settles it."""
-    length = F.size(ids_col)
-    if at_most is not None and not rows.where(length >= at_most).isEmpty():
-        return at_most
-    return rows.agg(F.max(length)).first()[0] or 0
+def longest_sequence(rows: DataFrame, ids_col: str = IDS) -> int:
+    """The length of the table's longest sequence."""
+    return rows.agg(F.max(F.size(ids_col))).first()[0] or 0
 
 
 def truncate_sequences(rows: DataFrame, max_length: int, ids_col: str = IDS, mask_col: str = MASK) -> DataFrame:
@@ -103,7 +98,3 @@ def truncation_loss(tokenized: DataFrame, by: Sequence[str], max_length: int) ->
         F.sum(F.greatest(max_length - length, F.lit(0))).alias("tokens_padding"),
         F.sum(F.ceil(length / max_length)).alias("chunks_needed"),
     )
-
-
-def _marker(token_id: int | None) -> list[Column]:
-    return [] if token_id is None else [F.array(F.lit(token_id))]

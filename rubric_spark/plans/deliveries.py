@@ -61,7 +61,9 @@ def publish_scores(predictions: DataFrame, load: str, output: str) -> DataFrame:
     return scores.read()
 
 
-def extend_split_table(responses: DataFrame, delivery: str, output: str, config: SplitConfig = SplitConfig()) -> DataFrame:
+def extend_split_table(
+    responses: DataFrame, delivery: str, output: str, config: SplitConfig = SplitConfig()
+) -> DataFrame:
     """Give a split to the delivery's group members who have none yet, and return the whole assignment table.
 
     Newcomers are divided among themselves and nobody is moved, so nobody trained on can later land in test.
@@ -101,6 +103,6 @@ def record_lineage(deliveries: Mapping[str, DataFrame], output: str) -> DataFram
     order = ["delivery_no", "ingest_seq"]
     lineage = mark_first(reduce(DataFrame.unionByName, traced), order=order).drop("delivery_no")
     spark = lineage.sparkSession
-    settings = {"run_id": run_id, "deliveries": list(deliveries), "key": "response_id", "order": order, "hash": "SHA-256"}
+    settings = {"deliveries": list(deliveries), "key": "response_id", "order": order, "hash": "SHA-256"}
     files.write_json(spark, f"{output}/runs/{run_id}.json", settings)
     return Table(spark, f"{output}/lineage").replace(lineage)

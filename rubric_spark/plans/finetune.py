@@ -13,81 +13,91 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
-from rubric_spark.modeling.encoder import Encoder, EncoderConfig, stage_training_set
+from rubric_spark.modeling.encoder import Encoder, EncoderConfig
+from rubric_spark.modeling.local_sgd import TrainingConfig, TrainingSet
 from rubric_spark.modeling.scorer import labelled
 from rubric_spark.modeling.selection import Measures, best_by_kappa, measure
 from rubric_spark.operators.columns import small_table
-from rubric_spark.operators.model_input import with_model_text
 from rubric_spark.operators.splits import in_splits
 from rubric_spark.sources.store import Table, Versions, write_report
 
+_USED_COLUMNS = ("ingest_seq", "split", "human_score", "prompt_id", "prompt_text", "response_text")
+_HISTORY = """
+    epoch int, n_train long, n_val long, weighted_kappa double, adjacent_acc double, accuracy double, is_best boolean
+"""
+
 
-def pretrain(rows: DataFrame, output: str, config: EncoderConfig = EncoderConfig(), epochs: int = 1) -> Encoder:
-    """Teach a new encoder to fill in concealed tokens of the train texts, scored or not, and save it as ``model``."""
-    train = in_splits(rows, "train")
-    data = stage_training_set(with_model_text(train), train.count(), config)
-    encoder = Encoder.untrained(config)
-    for epoch in range(1, epochs + 1):
-        encoder = encoder.train_epoch(data, epoch, supervised=False)
+def pretrain(
+    rows: DataFrame,
+    output: str,
+    model: EncoderConfig = EncoderConfig(),
+    training: TrainingConfig = TrainingConfig(epochs=1),
+) -> Encoder:
+    """Teach a new encoder to fill in hidden tokens of the train texts, scored or not, and save it as ``model``."""
+    texts = in_splits(rows, "train").withColumn("human_score", F.lit(None))
+    data = TrainingSet.stage(texts, model, training)
+    encoder = Encoder.untrained(model, training.seed)
+    for epoch in range(1, training.epochs + 1):
+        encoder = data.train_epoch(encoder, epoch, supervised=False)
     encoder.save(rows.sparkSession, f"{output}/model")
     return encoder
 
 
-def finetune(rows: DataFrame, output: str, start: Encoder, epochs: int = 3) -> DataFrame:
+def finetune(rows: DataFrame, output: str, start: Encoder, training: TrainingConfig = TrainingConfig()) -> DataFrame:
     """Train ``start`` on the labelled train rows and deliver the epoch with the best kappa on val as ``model``.
 
-    After each epoch the val predictions and then the weights are stored under ``checkpoints``. A rerun into
-    the same ``output`` goes on from the last complete one. Returns a row per epoch.
+    After each epoch the val predictions and then the weights are stored under ``checkpoints``. A rerun into the
+    same ``output`` goes on from the last complete checkpoint, and may ask for more epochs. Returns a row per epoch.
     """
-    if epochs < 1:
-        raise ValueError("Training needs at least one epoch")
-    spark, config = rows.sparkSession, start.config
-    texts = with_model_text(labelled(in_splits(rows, "train", "val"), config.num_labels))
-    history: dict[int, Measures] = {}
-    with runtime.cached(texts.select("ingest_seq", "split", "human_score", "model_text")) as examples:
-        run = {"start": start.model_id, **_fingerprint(examples)}
-        if run["n_train"] == 0:
-            raise ValueError("There are no labelled rows to train on")
-        training_set = cache(lambda: stage_training_set(in_splits(examples, "train"), run["n_train"], config))
-        encoder = start
-        for epoch in range(1, epochs + 1):
-            folder = _checkpoint_folder(output, epoch)
-            checkpoint = Versions(spark, f"{folder}/model").last_commit()
-            if checkpoint is None:
-                encoder = encoder.train_epoch(training_set(), epoch)
-                history[epoch] = _validate(encoder, in_splits(examples, "val"), folder)
-                encoder.save(spark, f"{folder}/model", run=run, val=history[epoch])
-            elif checkpoint["run"] == run:
-                encoder, history[epoch] = Encoder.load(spark, f"{folder}/model"), checkpoint["val"]
-            else:
-                raise ValueError(f"{folder} was trained on other rows or from another start; use a new output folder")
-
+    spark, model = rows.sparkSession, start.config
+    used = [name for name in _USED_COLUMNS if name in rows.columns]
+    with runtime.cached(labelled(in_splits(rows, "train", "val"), model.num_labels).select(used)) as examples:
+        run = _identify_run(examples, start, training)
+        history = _run_epochs(examples, output, start, training, run)
     best = best_by_kappa(history)
     Encoder.load(spark, f"{_checkpoint_folder(output, best)}/model").save(spark, f"{output}/model")
-    write_report(spark, output, {"settings": asdict(config), **run, "epochs": history, "best_epoch": best})
-    return small_table(
-        spark,
-        "epoch int, n_train long, n_val long, weighted_kappa double, adjacent_acc double, accuracy double, is_best boolean",
-        [
-            (epoch, run["n_train"], val["n"], val["weighted_kappa"], val["adjacent_acc"], val["accuracy"], epoch == best)
-            for epoch, val in history.items()
-        ],
-    )
+    write_report(spark, output, {"settings": asdict(model), **run, "epochs": history, "best_epoch": best})
+    summary = [
+        {"epoch": epoch, "n_train": run["n_train"], "n_val": on_val["n"], "is_best": epoch == best, **on_val}
+        for epoch, on_val in history.items()
+    ]
+    return small_table(spark, _HISTORY, summary)
+
+
+def _identify_run(examples: DataFrame, start: Encoder, training: TrainingConfig) -> dict[str, Any]:
+    """What a checkpoint must have in common with a run that goes on from it: start, settings and rows."""
+    n_train, checksum = examples.agg(F.count_if(F.col("split") == "train"), F.bit_xor(F.xxhash64("*"))).first()
+    if n_train == 0:
+        raise ValueError("There are no labelled rows to train on")
+    settings = {name: value for name, value in asdict(training).items() if name != "epochs"}
+    return {"start": start.model_id, "training": settings, "n_train": n_train, "checksum": checksum}
+
+
+def _run_epochs(
+    examples: DataFrame, output: str, start: Encoder, training: TrainingConfig, run: dict[str, Any]
+) -> dict[int, Measures]:
+    spark = examples.sparkSession
+    training_set = cache(lambda: TrainingSet.stage(in_splits(examples, "train"), start.config, training))
+    encoder, history = start, {}
+    for epoch in range(1, training.epochs + 1):
+        folder = _checkpoint_folder(output, epoch)
+        checkpoint = Versions(spark, f"{folder}/model").last_commit()
+        if checkpoint is None:
+            encoder = training_set().train_epoch(encoder, epoch)
+            history[epoch] = _validate(encoder, in_splits(examples, "val"), folder)
+            encoder.save(spark, f"{folder}/model", run=run, val=history[epoch])
+        elif checkpoint["run"] == run:
+            encoder, history[epoch] = Encoder.load(spark, f"{folder}/model"), checkpoint["val"]
+        else:
+            raise ValueError(f"{folder} comes from other rows, settings or start weights; use a new output folder")
+    return history
 
 
 def _checkpoint_folder(output: str, epoch: int) -> str:
     return f"{output}/checkpoints/epoch-{epoch}"
 
 
-def _fingerprint(examples: DataFrame) -> dict[str, Any]:
-    """Identifies the rows, so that a run cannot go on from a checkpoint that learned from others."""
-    totals = examples.agg(
-        F.count_if(F.col("split") == "train").alias("n_train"), F.bit_xor(F.xxhash64(*examples.columns)).alias("checksum")
-    )
-    return totals.first().asDict()
-
-
 def _validate(encoder: Encoder, val: DataFrame, folder: str) -> Measures:
     predictions = encoder.score(val, ["ingest_seq", "split", "human_score"])
     stored = Table(val.sparkSession, f"{folder}/val_predictions").replace(predictions)
-    return measure(stored, "split", ["val"], encoder.config.num_labels)["val"]
+    return measure(stored, "split", ["val"])["val"]

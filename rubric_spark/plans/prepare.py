@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rubric_spark import runtime
 from rubric_spark.config import ChunkConfig, PrepareConfig, QualityConfig, SplitConfig, TokenizerConfig
 from rubric_spark.operators.chunking import add_chunks, explode_chunks
-from rubric_spark.operators.columns import map_columns, require_columns
+from rubric_spark.operators.columns import map_columns, named, require_columns
 from rubric_spark.operators.dedupe import keep_first, later_duplicates
 from rubric_spark.operators.model_input import add_model_text, text_changed
 from rubric_spark.operators.quality import add_quality_flags
@@ -84,8 +84,9 @@ def run_document_chunking(
     tokenizer = config.tokenizer or TokenizerConfig()
     rows = add_quality_flags(map_columns(documents, columns, RESPONSES), config.quality)
     encoded = tokenize_in_full(add_model_text(rows, config.prompt), tokenizer)
+    document_id = named(columns.get("response_id", "response_id"))
     chunks = explode_chunks(encoded, config.chunks or ChunkConfig(pad_token_id=tokenizer.pad_id)).select(
-        columns.get("response_id", "response_id"), "chunk_index", "num_chunks", "needs_review", "input_ids", "attention_mask"
+        document_id, "chunk_index", "num_chunks", "needs_review", "input_ids", "attention_mask"
     )
     return Table(documents.sparkSession, f"{output}/chunks").replace(chunks)
 
@@ -94,14 +95,16 @@ def _store(responses: DataFrame, output: str, config: PrepareConfig, facts: dict
     spark = responses.sparkSession
     prepared = Table(spark, f"{output}/prepared", ["split"]).replace(prepare(responses, config))
     duplicates = Table(spark, f"{output}/duplicates").replace(later_duplicates(responses))
-    report = {"run_id": runtime.new_run_id(), "settings": asdict(config), **facts, **_count_stages(prepared, duplicates)}
+    stages = _count_stages(prepared, duplicates)
+    report = {"run_id": runtime.new_run_id(), "settings": asdict(config), **facts, "stages": stages}
     write_report(spark, output, report)
     return Preparation(prepared, duplicates, report)
 
 
 def _count_stages(prepared: DataFrame, duplicates: DataFrame) -> dict[str, Any]:
     """Counted from what was stored, so that the report describes the files and not the intent."""
-    kept = prepared.select(F.array(F.lit("raw"), F.lit("after_qc"), "split").alias("stages"), "needs_review", "norm_changed")
+    stages_passed = F.array(F.lit("raw"), F.lit("after_qc"), "split")
+    kept = prepared.select(stages_passed.alias("stages"), "needs_review", "norm_changed")
     removed = duplicates.select(F.lit(["raw", "duplicates"]).alias("stages"))
     checked = F.col("stage") != "raw"
     counted = (
@@ -116,4 +119,4 @@ def _count_stages(prepared: DataFrame, duplicates: DataFrame) -> dict[str, Any]:
     )
     empty = {"rows": 0, "needs_review_rate": None, "norm_changed_rate": None}
     found = {row.stage: {name: row[name] for name in empty} for row in counted.collect()}
-    return {"stages": dict.fromkeys(("raw", "duplicates", "after_qc", *SPLITS), empty) | found}
+    return dict.fromkeys(("raw", "duplicates", "after_qc", *SPLITS), empty) | found

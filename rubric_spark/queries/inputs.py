@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark.modeling.scorer import Scorer
 from rubric_spark.operators.dedupe import keep_first
-from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.splits import split_by_time
 from rubric_spark.runtime import scratch_path
 from rubric_spark.sources.readers import read_table, spread
@@ -32,7 +31,7 @@ def split_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     """A scorer fitted on all labelled, kept responses."""
-    return Scorer.fit(add_model_text(kept_responses(spark, data_dir)))
+    return Scorer.fit(kept_responses(spark, data_dir))
 
 
 def saved_main_scorer(spark: SparkSession, data_dir: str) -> str:

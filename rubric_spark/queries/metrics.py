@@ -64,7 +64,8 @@ def evaluate_by_student_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_by_quality_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robustness: each model's agreement on responses with each quality problem, and on clean ones."""
-    return evaluation.evaluate_by_flag(_predictions(spark, data_dir), add_quality_flags(kept_responses(spark, data_dir)))
+    flagged = add_quality_flags(kept_responses(spark, data_dir))
+    return evaluation.evaluate_by_flag(_predictions(spark, data_dir), flagged)
 
 
 def evaluate_pooling_methods(spark: SparkSession, data_dir: str) -> DataFrame:

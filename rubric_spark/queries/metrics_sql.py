@@ -67,7 +67,8 @@ _SET_FLAGS = ", ".join(f"CASE WHEN flag_{flag} THEN 'flag_{flag}' END" for flag
 EVALUATE_BY_QUALITY_FLAG = slice_report(
     f"""(
     SELECT * FROM (
-        SELECT model_name, y_true, y_pred, unnest([{_SET_FLAGS}, CASE WHEN NOT needs_review THEN 'none' END]) AS flag_name
+        SELECT model_name, y_true, y_pred,
+            unnest([{_SET_FLAGS}, CASE WHEN NOT needs_review THEN 'none' END]) AS flag_name
         FROM {PAIRS} JOIN {flagged(KEPT)} USING (response_id)
     )
     WHERE flag_name IS NOT NULL
@@ -127,7 +128,8 @@ QUALIFY rank_no <= 500"""
 
 ERROR_EXAMPLES = f"""
 SELECT model_name, errors.prompt_id,
-    (row_number() OVER (PARTITION BY model_name, errors.prompt_id ORDER BY gap DESC, prediction_id))::INTEGER AS rank_no,
+    (row_number() OVER (PARTITION BY model_name, errors.prompt_id ORDER BY gap DESC, prediction_id))::INTEGER
+        AS rank_no,
     prediction_id, response_id, y_true, y_pred, gap, response_text
 FROM (SELECT *, abs(y_true::BIGINT - y_pred) AS gap FROM predictions WHERE y_true <> y_pred) errors
 LEFT JOIN {KEPT} USING (response_id)

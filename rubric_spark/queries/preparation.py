@@ -115,4 +115,5 @@ def prompt_id_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, data_dir: str, config: PrepareConfig) -> DataFrame:
-    return run_preparation(read_table(spark, data_dir, "responses"), scratch_path(spark, "preparation"), config).prepared
+    responses = read_table(spark, data_dir, "responses")
+    return run_preparation(responses, scratch_path(spark, "preparation"), config).prepared

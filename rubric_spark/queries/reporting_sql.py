@@ -19,7 +19,8 @@ FROM {with_model_text(flagged(KEPT))}"""
 
 def _top_three(column: str) -> str:
     return f"""(
-    SELECT stage, string_agg(coalesce(value::VARCHAR, 'None') || ':' || n, '; ' ORDER BY n DESC, value NULLS LAST) AS top
+    SELECT stage,
+        string_agg(coalesce(value::VARCHAR, 'None') || ':' || n, '; ' ORDER BY n DESC, value NULLS LAST) AS top
     FROM (
         SELECT stage, {column} AS value, count(*) AS n FROM staged GROUP BY stage, value
         QUALIFY row_number() OVER (PARTITION BY stage ORDER BY count(*) DESC, value NULLS LAST) <= 3
@@ -31,7 +32,8 @@ def _top_three(column: str) -> str:
 DATASET_SUMMARY = f"""
 WITH staged AS (
     SELECT 'raw' AS stage, prompt_id, human_score, NULL::BOOLEAN AS needs_review FROM responses
-    UNION ALL SELECT unnest(['after_qc', split]), prompt_id, human_score, needs_review FROM {flagged(split_by_time(KEPT))}
+    UNION ALL
+    SELECT unnest(['after_qc', split]), prompt_id, human_score, needs_review FROM {flagged(split_by_time(KEPT))}
 )
 SELECT stage, coalesce(n, 0) AS n_rows, rate AS needs_review_rate,
     coalesce(prompts.top, '') AS top_prompts, coalesce(scores.top, '') AS top_scores

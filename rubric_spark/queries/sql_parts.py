@@ -6,7 +6,15 @@ import unicodedata
 
 WHITE_SPACE = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 CONTROLS = r"\x00-\x08\x0B\x0C\x0E-\x1F\x7F"
-FLAGS = ("missing_required", "blank", "too_short", "mostly_punct", "non_printable", "outlier_length", "repeated_char_run")
+FLAGS = (
+    "missing_required",
+    "blank",
+    "too_short",
+    "mostly_punct",
+    "non_printable",
+    "outlier_length",
+    "repeated_char_run",
+)
 
 # DuckDB has NFC but not NFKC, so compatibility characters are replaced first. These blocks hold the common ones:
 # Latin, punctuation and symbols, the ideographic space, unit signs, ligatures, full-width forms and bold letters.
@@ -124,7 +132,8 @@ def split_by_time(rows: str) -> str:
 def key_assignment(rows: str, key: str) -> str:
     """Each distinct non-null ``key`` with its ``split``."""
     return f"""(
-    SELECT {key}, CASE WHEN place <= held_out THEN 'test' WHEN place <= 2 * held_out THEN 'val' ELSE 'train' END AS split
+    SELECT {key},
+        CASE WHEN place <= held_out THEN 'test' WHEN place <= 2 * held_out THEN 'val' ELSE 'train' END AS split
     FROM (
         SELECT {key},
             row_number() OVER (ORDER BY md5('42:' || {key})) AS place,

@@ -45,7 +45,7 @@ def pad_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def pad_longest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded sequences cut to 256 tokens, then padded only as far as the longest of the whole table."""
     cut = tokenization.truncate_sequences(read_table(spark, data_dir, "token_sequences"), MAX_LENGTH)
-    padded = tokenization.pad_sequences(cut, tokenization.longest_sequence(cut, at_most=MAX_LENGTH), SEQUENCE_PAD_ID)
+    padded = tokenization.pad_sequences(cut, tokenization.longest_sequence(cut), SEQUENCE_PAD_ID)
     return padded.select("sequence_id", IDS, MASK, "pad_added")
 
 
@@ -70,7 +70,8 @@ def add_token_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pool_chunk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and the highest chunk score of every known response."""
-    return chunking.pool_scores_for(read_table(spark, data_dir, "responses"), read_table(spark, data_dir, "chunk_scores"))
+    responses = read_table(spark, data_dir, "responses")
+    return chunking.pool_scores_for(responses, read_table(spark, data_dir, "chunk_scores"))
 
 
 def pool_chunk_logits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from importlib.resources.abc import Traversable
 from typing import TypeVar
 from weakref import WeakSet
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark import files
@@ -68,9 +68,11 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
-    try:
+    if rows.storageLevel != StorageLevel.NONE:
         yield rows
+        return
+    try:
+        yield rows.persist()
     finally:
         rows.unpersist()
 

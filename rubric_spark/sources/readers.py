@@ -34,10 +34,10 @@ def read_declared(spark: SparkSession, path: str, declared: StructType, file_for
     """
     require_choice("file format", file_format, FORMAT_OPTIONS)
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    found = reader.load(path)
+    found = reader.load(path).schema
     types = {field.name: field.dataType for field in declared}
-    schema = StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in found.schema])
-    return found if schema == found.schema else reader.schema(schema).load(path)
+    schema = StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in found])
+    return reader.schema(schema).load(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -88,6 +88,11 @@ class Table(Versions):
             schema = _extended(StructType.fromJson(commit["schema"]), rows.schema)
             self._write(rows, schema, builds_on=_live_versions(commit), loads=[*commit["loads"], load])
 
+    def compact(self) -> None:
+        """Store the current rows as one version, which needs none of the earlier ones."""
+        current = self.read()
+        self._write(current, current.schema, builds_on=[], loads=self.require_commit()["loads"])
+
     def _write(self, rows: DataFrame, schema: StructType, builds_on: list[int], loads: list[str]) -> None:
         facts = {"builds_on": builds_on, "loads": loads, "schema": schema.jsonValue()}
         self.commit(facts, rows.write.partitionBy(self.partition_by).parquet)
@@ -129,11 +134,6 @@ class KeyedTable(Table):
         if len(self.require_commit()["builds_on"]) >= self.compact_after:
             self.compact()
 
-    def compact(self) -> None:
-        """Store the current rows as one version, which is then read without a shuffle."""
-        current = self.read()
-        self._write(current, current.schema, builds_on=[], loads=self.require_commit()["loads"])
-
 
 def write_report(spark: SparkSession, output: str, report: dict[str, Any]) -> None:
     """Store a run's settings and counts. Jobs do this last, so a report also says that its run finished."""

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rubric_spark import runtime
 from rubric_spark.config import QualityConfig
 from rubric_spark.functions import records as parsing
 from rubric_spark.operators.joins import salted_join
@@ -48,11 +49,12 @@ def parse_csv_uploads(records: DataFrame, required: Sequence[str] = _REQUIRED) -
     """One row per distinct record of the CSV files, headers aside. Fields are found by each file's own header."""
     records = records_of(records, CSV_SUFFIX)
     names = F.col("names")
+    positions = [F.array_position(names, name).cast("int").alias(name) for name in RESPONSE_FIELDS.names]
     headers = _csv_headers(records).select(
         "source_file",
         F.size(names).alias("width"),
         F.array_except(F.lit(list(required)), names).alias("missing"),
-        F.struct(*[F.array_position(names, name).cast("int").alias(name) for name in RESPONSE_FIELDS.names]).alias("at"),
+        F.struct(*positions).alias("at"),
     )
     body = records.where(F.col("record_no") != 1)
     raw = F.col("raw_record")
@@ -120,6 +122,8 @@ def summarize_intake(parsed: DataFrame, known_responses: DataFrame, required: Se
         "n_missing_required": F.count_if(loaded & missing_required(parsed, required)),
     }
     per_id = parsed.groupBy("source_file", "response_id").agg(*[count.alias(name) for name, count in counts.items()])
+    # The salted join reads this side twice, which must not parse the records twice.
+    per_id = runtime.materialize(per_id, "intake")
     known = known_responses.select("response_id").distinct().withColumn("is_known", F.lit(True))
     return (
         salted_join(per_id, known, ["response_id"], "source_file", "left")

@@ -8,7 +8,8 @@ late rows must still count.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -18,13 +19,16 @@ from rubric_spark import files, runtime
 from rubric_spark.sources.readers import read_declared
 from rubric_spark.sources.store import Table
 
-# State that is never forgotten belongs on disk rather than on the executors' heap.
-_STATE_ON_DISK = {
+# For state per id, which is never forgotten and so belongs on disk rather than on the executors' heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# For state per day. Every partition writes a state file per batch, and a few thousand counts need only a few.
+STATE_IN_FEW_FILES = {"spark.sql.shuffle.partitions": "4"}
+
 _MIN_ROWS_PER_FILE = 2_000
 
 
@@ -72,11 +76,12 @@ def store_batches(
     output: str,
     every: str | None,
     mode: str = "append",
-    large_state: bool = False,
+    state: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each batch to ``store`` with a load name that stays the same if the batch is replayed after a stop.
 
-    ``store`` writes its tables under that name, ``last_written`` last, which makes a replay harmless.
+    ``store`` writes its tables under that name, ``last_written`` last, which makes a replay harmless. ``state``
+    holds session settings for this query alone.
     """
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
@@ -87,15 +92,24 @@ def store_batches(
         else:
             store(batch, load)
 
-    conf = rows.sparkSession.conf
-    defaults = {key: value for key, value in _STATE_ON_DISK.items() if large_state and conf.get(key, None) is None}
-    for key, value in defaults.items():
-        conf.set(key, value)
-    try:
+    with _session_settings(rows.sparkSession, state or {}):
         return _start(rows.writeStream.outputMode(mode).foreachBatch(store_once), output, every)
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
     finally:
-        for key in defaults:
-            conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:

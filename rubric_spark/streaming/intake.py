@@ -16,7 +16,7 @@ from rubric_spark.operators.tokenization import tokenize
 from rubric_spark.plans.ingest import ingest, intake_table
 from rubric_spark.sources.store import Table
 from rubric_spark.sources.uploads import JSON_SUFFIX, parse_json_uploads, records_of
-from rubric_spark.streaming.feeds import append_to_files, read_appended, store_batches
+from rubric_spark.streaming.feeds import STATE_ON_DISK, append_to_files, read_appended, store_batches
 
 
 def ingest_feed(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -83,7 +83,7 @@ def dedupe_feed(responses: DataFrame, output: str, every: str | None = None) ->
 
     # Each batch brings its own rows together with the updated state of their ids.
     rows_and_state = responses.unionByName(seen, allowMissingColumns=True)
-    return store_batches(rows_and_state, store, first_rows, output, every, "update", large_state=True)
+    return store_batches(rows_and_state, store, first_rows, output, every, "update", STATE_ON_DISK)
 
 
 def read_first_rows(spark: SparkSession, output: str) -> DataFrame:

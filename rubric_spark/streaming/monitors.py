@@ -11,7 +11,7 @@ from rubric_spark.operators.agreement import SLICE_MEASURES, agreement, complete
 from rubric_spark.operators.columns import require_columns
 from rubric_spark.operators.quality import add_quality_flags, flag_counts
 from rubric_spark.sources.store import Table
-from rubric_spark.streaming.feeds import store_batches
+from rubric_spark.streaming.feeds import STATE_IN_FEW_FILES, store_batches
 
 
 def daily_quality(spark: SparkSession, output: str) -> Table:
@@ -26,7 +26,7 @@ def monitor_quality(
     day = F.col("created_ts").cast("date").alias("created_date")
     days = add_quality_flags(responses, config).groupBy(day).agg(*flag_counts())
     table = daily_quality(responses.sparkSession, output)
-    return store_batches(days, table.replace, table, output, every, "complete")
+    return store_batches(days, table.replace, table, output, every, "complete", STATE_IN_FEW_FILES)
 
 
 def rolling_agreement(spark: SparkSession, output: str) -> Table:
@@ -46,7 +46,9 @@ def monitor_agreement(predictions: DataFrame, output: str, days: int = 7, every:
 
     def store(daily: DataFrame, load: str) -> None:
         groups = ["model_name", "period_start"]
-        periods = daily.withColumn("period_start", F.explode(F.array(*[F.date_sub("day", back) for back in range(days)])))
+        starts = F.array(*[F.date_sub("day", back) for back in range(days)])
+        periods = daily.withColumn("period_start", F.explode(starts))
         table.replace(agreement(periods, groups, weight="n").select(*groups, *SLICE_MEASURES, "mean_error"), load)
 
-    return store_batches(confusion(dated, ["model_name", "day"]), store, table, output, every, "complete")
+    counts = confusion(dated, ["model_name", "day"])
+    return store_batches(counts, store, table, output, every, "complete", STATE_IN_FEW_FILES)

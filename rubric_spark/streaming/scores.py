@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rubric_spark.config import PromptConfig, QualityConfig
+from rubric_spark.config import QualityConfig
 from rubric_spark.functions.ordering import time_key
 from rubric_spark.functions.scores import pool
 from rubric_spark.modeling.scorer import Scorer
 from rubric_spark.operators.evaluation import is_publishable
 from rubric_spark.operators.joins import salt_hot_keys
-from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.review import add_route
 from rubric_spark.sources.store import KeyedTable, Table
-from rubric_spark.streaming.feeds import append_to_files, read_appended, store_batches
+from rubric_spark.streaming.feeds import STATE_ON_DISK, append_to_files, read_appended, store_batches
 
 # The state of a response is kept in blocks of this many chunks, so that no entry can grow without bound.
 CHUNKS_PER_BLOCK = 1024
@@ -30,15 +29,13 @@ def score_feed(
     output: str,
     min_confidence: float = 0.5,
     quality: QualityConfig = QualityConfig(),
-    prompt: PromptConfig = PromptConfig(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Score every arriving row with a saved scorer and append it to ``output/scored``, in a folder per route."""
-    rows = add_model_text(add_quality_flags(responses, quality), prompt)
+    """Score every arriving row with a saved linear scorer and append it to ``output/scored``, by route."""
+    flagged = add_quality_flags(responses, quality)
     scorer = Scorer.load(responses.sparkSession, model_path)
-    routed = add_route(scorer.predict(rows), min_confidence).select(
-        "ingest_seq", "response_id", "needs_review", "y_pred", "confidence", F.lit(scorer.model_id).alias("model_id"), "route"
-    )
+    scored = scorer.score(flagged, ["ingest_seq", "response_id", "needs_review"])
+    routed = add_route(scored.withColumn("model_id", F.lit(scorer.model_id)), min_confidence)
     return append_to_files(routed, output, "scored", every, ["route"])
 
 
@@ -66,7 +63,7 @@ def pool_feed(chunk_scores: DataFrame, output: str, every: str | None = None) ->
         F.array_max(indexes).cast("long").alias("last_index"),
     )
     table = _pooled_blocks(chunk_scores.sparkSession, output)
-    return store_batches(pooled, table.upsert, table, output, every, "update", large_state=True)
+    return store_batches(pooled, table.upsert, table, output, every, "update", STATE_ON_DISK)
 
 
 def read_pooled_scores(spark: SparkSession, output: str) -> DataFrame:

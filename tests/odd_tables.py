@@ -119,7 +119,9 @@ def write_odd_tables(folder: Path) -> None:
         "eval_logits": _with_repeats(dice, _eval_logits(dice)),
         "chunk_scores": _with_repeats(dice, _chunk_scores(dice)),
         "token_sequences": _token_sequences(dice),
-        "documents": [{"doc_id": 10 * n, "text": text, "source": dice.choice(["web", None])} for n, text in enumerate(TEXTS)],
+        "documents": [
+            {"doc_id": 10 * n, "text": text, "source": dice.choice(["web", None])} for n, text in enumerate(TEXTS)
+        ],
     }
     for name, rows in tables.items():
         dice.shuffle(rows)

@@ -45,13 +45,16 @@ def test_kappas_of_random_groups_follow_the_definition(spark):
 
 
 def test_a_trillion_pairs_do_not_overflow(spark):
-    cells = frame(spark, "y_true int, y_pred int, n long", [(y, p, 10**12) for y, p in [(0, 0), (1, 4), (4, 1), (4, 4)]])
+    cells = frame(
+        spark, "y_true int, y_pred int, n long", [(y, p, 10**12) for y, p in [(0, 0), (1, 4), (4, 1), (4, 4)]]
+    )
     assert_same_rows(agreement(cells, weight="n").select("n", *KAPPAS).collect(), [(4 * 10**12, 7 / 11, 3 / 7, 0.2)])
 
 
 def test_slices_come_largest_first_and_columns_are_settings(spark):
     rows = frame(spark, "topic string, human int, model int", [("a", 1, 1), (None, 1, 2), (None, 2, 2), ("b", None, 1)])
-    assert [row[:3] for row in evaluate_by_slice(rows, ["topic"], "human", "model").collect()] == [(None, 2, 0.5), ("a", 1, 1.0)]
+    slices = evaluate_by_slice(rows, ["topic"], "human", "model").collect()
+    assert [row[:3] for row in slices] == [(None, 2, 0.5), ("a", 1, 1.0)]
 
 
 def test_decisions_from_logits(spark):
@@ -75,7 +78,9 @@ def test_kappa_intervals_match_resampling_of_the_rows(spark, data_dir):
             pairs.setdefault(row["model_name"], []).append((row["y_true"], row["y_pred"]))
     intervals = sorted(queries.kappa_confidence_interval(spark, data_dir).collect())
     assert intervals == sorted(queries.kappa_confidence_interval(spark, data_dir).collect())
-    assert_same_rows([row[:3] for row in intervals], [(name, len(own), brute_force.kappa(own)) for name, own in pairs.items()])
+    assert_same_rows(
+        [row[:3] for row in intervals], [(name, len(own), brute_force.kappa(own)) for name, own in pairs.items()]
+    )
     dice = random.Random(0)
     for row in intervals:
         if row.weighted_kappa is None:
@@ -87,7 +92,9 @@ def test_kappa_intervals_match_resampling_of_the_rows(spark, data_dir):
 
 
 def log_loss(outputs, temperature):
-    labels, logits = np.array([label for label, _ in outputs]), np.array([values for _, values in outputs], np.longdouble)
+    labels, logits = np.array([label for label, _ in outputs]), np.array(
+        [values for _, values in outputs], np.longdouble
+    )
     scaled = (logits - logits.max(axis=1, keepdims=True)) / temperature
     return np.mean(np.log(np.exp(scaled).sum(axis=1)) - scaled[np.arange(len(labels)), labels])
 

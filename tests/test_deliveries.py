@@ -58,7 +58,10 @@ def test_published_scores_do_not_depend_on_the_loads(spark, odd_dir, output, sto
         current = publish(load)
     _, expected = run_sql(odd_dir, UPSERT_PUBLISHED_SCORES)
     assert_same_rows(current.collect(), expected)
-    assert_same_rows(Table(spark, f"{output}/set_aside").read().collect(), log.where("response_id IS NULL OR y_pred IS NULL").collect())
+    assert_same_rows(
+        Table(spark, f"{output}/set_aside").read().collect(),
+        log.where("response_id IS NULL OR y_pred IS NULL").collect(),
+    )
 
     scores = deliveries.published_scores(spark, output)
     scores.compact()

@@ -6,17 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rubric_spark import Table
-from rubric_spark.modeling.encoder import Encoder, EncoderConfig, stage_training_set
+from rubric_spark import Table, TokenizerConfig
+from rubric_spark.modeling.encoder import Encoder, EncoderConfig
+from rubric_spark.modeling.local_sgd import TrainingConfig, TrainingSet
 from rubric_spark.modeling.network import ForwardPass, softmax
-from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.plans.finetune import finetune, pretrain
 from rubric_spark.queries import training as queries
 from rubric_spark.queries.inputs import split_responses
 from tests import brute_force
 from tests.support import frame, table_rows
 
-TINY = EncoderConfig(layers=2, width=8, window=16, embedding_rows=512)
+TINY = EncoderConfig(layers=2, width=8, embedding_rows=512, tokenizer=TokenizerConfig(max_length=16))
 IDS = np.array([[5, 9, 5, 700, 2], [3, 4, 0, 0, 0]])
 MASK = IDS > 0
 
@@ -68,7 +68,7 @@ def test_another_rubric_gets_a_new_head_on_the_same_body():
 
 def test_the_end_of_a_long_text_counts(spark):
     texts = [(1, "word " * 600 + "good"), (2, "word " * 600 + "bad"), (3, "word " * 600 + "good")]
-    rows = frame(spark, "id int, model_text string", texts)
+    rows = frame(spark, "id int, response_text string", texts)
     logits = dict(Encoder.untrained(TINY).score(rows, ["id"]).select("id", "logits").collect())
     assert logits[1] == pytest.approx(logits[3], abs=1e-7)
     assert logits[1] != pytest.approx(logits[2], abs=1e-7)
@@ -76,13 +76,12 @@ def test_the_end_of_a_long_text_counts(spark):
 
 def test_an_epoch_of_several_waves_learns(spark):
     score = (F.col("id") % 2 * 4).cast("int")
-    rows = spark.range(90).select(
-        F.col("id").alias("ingest_seq"), score.alias("human_score"), F.when(score > 0, "good").otherwise("bad").alias("model_text")
-    )
-    config = replace(TINY, responses_per_shard=30, batch_size=4)
-    data = stage_training_set(rows, 90, config)
+    text = F.when(score > 0, "good").otherwise("bad")
+    rows = spark.range(90).select("id", score, text).toDF("ingest_seq", "human_score", "response_text")
+    model = replace(TINY, tokenizer=TokenizerConfig(max_length=32))
+    data = TrainingSet.stage(rows, model, TrainingConfig(learning_rate=1.0, batch_size=4, windows_per_shard=30))
     assert (data.waves, data.windows.count()) == (3, 90)
-    scored = Encoder.untrained(config).train_epoch(data, 1).score(rows, ["ingest_seq", "human_score"])
+    scored = data.train_epoch(Encoder.untrained(model), 1).score(rows, ["ingest_seq", "human_score"])
     assert all(row.y_pred == row.human_score for row in scored.collect())
 
 
@@ -99,14 +98,14 @@ def test_pretraining_learns_to_fill_in_tokens(spark, odd_dir, output):
 
 
 def test_a_stopped_run_resumes_to_the_same_weights(spark, odd_dir, tmp_path, stop_before_commit):
-    rows, start = add_model_text(split_responses(spark, odd_dir)), Encoder.untrained(replace(TINY, layers=0))
+    rows, start = split_responses(spark, odd_dir), Encoder.untrained(replace(TINY, layers=0))
     stopped, straight = str(tmp_path / "stopped"), str(tmp_path / "straight")
     stop_before_commit("epoch-2/model")
     with pytest.raises(RuntimeError):
-        finetune(rows, stopped, start, epochs=2)
-    history = finetune(rows, stopped, start, epochs=2).collect()
+        finetune(rows, stopped, start)
+    history = finetune(rows, stopped, start).collect()
     assert len(list(tmp_path.glob("stopped/checkpoints/epoch-1/model/*"))) == 1
-    assert history == finetune(rows.where("split <> 'test'").repartition(3), straight, start, epochs=2).collect()
+    assert history == finetune(rows.where("split <> 'test'").repartition(3), straight, start).collect()
     assert len({Encoder.load(spark, f"{run}/checkpoints/epoch-2/model").model_id for run in (stopped, straight)}) == 1
 
     (best,) = [row for row in history if row.is_best]
@@ -115,7 +114,7 @@ def test_a_stopped_run_resumes_to_the_same_weights(spark, odd_dir, tmp_path, sto
     stored = Table(spark, f"{checkpoint}/val_predictions").read().select("human_score", "y_pred").collect()
     assert (best.n_val, best.weighted_kappa) == (len(stored), pytest.approx(brute_force.kappa(stored)))
     with pytest.raises(ValueError, match="other rows"):
-        finetune(rows.where("ingest_seq > 100"), stopped, start, epochs=2)
+        finetune(rows.where("ingest_seq > 100"), stopped, start)
 
 
 def test_three_epochs_reach_good_agreement(spark, sample_dir):
@@ -130,7 +129,8 @@ def test_the_fine_tuned_transformer_scores_the_next_delivery_well(spark, sample_
     rows = queries.score_with_transformer(spark, sample_dir).collect()
     assert sorted(row.ingest_seq for row in rows) == sorted(delivery)
     for row in rows:
-        assert (row.y_pred, row.confidence) == (np.argmax(row.logits), pytest.approx(softmax(np.array(row.logits)).max()))
+        assert row.y_pred == np.argmax(row.logits)
+        assert row.confidence == pytest.approx(softmax(np.array(row.logits)).max())
     known = {row["response_id"] for row in table_rows(sample_dir, "responses")}
     pairs = [(delivery[row.ingest_seq]["human_score"], row.y_pred) for row in rows if row.response_id not in known]
     assert brute_force.kappa(pair for pair in pairs if pair[0] in range(5)) > 0.6

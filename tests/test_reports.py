@@ -38,12 +38,17 @@ def test_distinct_keys_are_close_week_by_week(spark, data_dir):
     assert {row[:2]: row.n_filled for row in rows} == {group: len(values) for group, values in weeks.items()}
     for row in rows:
         so_far = [values for (week, key), values in weeks.items() if key == row.key_column and week <= row.week_start]
-        for estimate, exact in ((row.distinct_in_week, set(weeks[row[:2]])), (row.distinct_so_far, set().union(*so_far))):
+        for estimate, exact in (
+            (row.distinct_in_week, set(weeks[row[:2]])),
+            (row.distinct_so_far, set().union(*so_far)),
+        ):
             assert abs(estimate - len(exact)) <= 0.03 * len(exact)
 
 
 def test_the_empty_string_is_a_key_and_null_is_none(spark):
-    rows = frame(spark, "created_ts string, key string", [("2025-01-05", None), ("2025-01-06", ""), ("2025-01-13", None)])
+    rows = frame(
+        spark, "created_ts string, key string", [("2025-01-05", None), ("2025-01-06", ""), ("2025-01-13", None)]
+    )
     estimates = sorted(sketches.estimate_distinct_by_week(rows, ["key"]).collect())
     assert [row[2:] for row in estimates] == [(0, 0, 0), (1, 1, 1), (0, 0, 1)]
 
@@ -73,7 +78,8 @@ def test_frequent_values_are_found_among_more_values_than_the_sketch_holds(spark
 
 def test_most_frequent_orders_numbers_as_numbers_and_skips_absent_columns(spark):
     rows = frame(spark, "score int", [(10,), (None,), (9,), (-1,)])
-    assert sorted(row[1:3] for row in reports.most_frequent(rows, ["score", "absent"]).collect()) == [(1, "-1"), (2, "9"), (3, "10")]
+    top = reports.most_frequent(rows, ["score", "absent"]).collect()
+    assert sorted(row[1:3] for row in top) == [(1, "-1"), (2, "9"), (3, "10")]
     assert reports.most_frequent(rows, ["absent"]).collect() == []
 
 
@@ -81,6 +87,7 @@ def test_reports_on_an_empty_delivery_keep_their_rows(spark, tmp_path):
     write_table(tmp_path, "responses", [])
     folder = str(tmp_path)
     assert queries.run_report(spark, folder).collect() == [(0, 0, 0, None, None)]
-    assert set(queries.dataset_summary(spark, folder).collect()) == {(stage, 0, None, "", "") for stage in reports.STAGES}
+    summary = queries.dataset_summary(spark, folder).collect()
+    assert set(summary) == {(stage, 0, None, "", "") for stage in reports.STAGES}
     assert [row[2:] for row in queries.qc_threshold_sweep(spark, folder).collect()] == [(0, 0)] * 12
     assert [row[2:] for row in split_leakage_audit(spark, folder).collect()] == [(0, 0, 0, 0, None)] * 4

@@ -2,18 +2,18 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
-from rubric_spark import MissingColumnsError, Table
+from rubric_spark import MissingColumnsError, PromptConfig, Table
 from rubric_spark.modeling import explain
 from rubric_spark.modeling.baselines import permute_labels
 from rubric_spark.modeling.cutpoints import fit_cut_points
 from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.modeling.selection import best_by_kappa
-from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.plans import train
 from rubric_spark.plans.score import score_delivery
 from rubric_spark.queries import streams
@@ -28,6 +28,10 @@ GOOD_KAPPA = 0.6
 QUICK = ScorerConfig(l2=1.0, max_iter=5)
 
 
+def arrivals(rows):
+    return sorted(row["ingest_seq"] for row in rows)
+
+
 def kappa_of(rows):
     return brute_force.kappa((row["human_score"], row["y_pred"]) for row in rows if row["human_score"] in range(5))
 
@@ -65,7 +69,9 @@ def test_held_out_labels_do_not_reach_the_model(spark, odd_dir, output):
 
 @pytest.mark.parametrize("scores", [[1, 1], [0, 2]])
 def test_a_saved_scorer_covers_labels_that_training_lacked(spark, output, scores):
-    rows = frame(spark, "model_text string, human_score int", [*zip(["poor", "good"], scores), (None, 9), ("", None)])
+    rows = frame(
+        spark, "response_text string, human_score int", [*zip(["poor", "good"], scores), (None, 9), ("", None)]
+    )
     scorer = Scorer.fit(rows, ScorerConfig(num_labels=4, l2=0.1, max_iter=5))
     scorer.save(spark, output)
     predicted = Scorer.load(spark, output).predict(rows).collect()
@@ -76,7 +82,7 @@ def test_a_saved_scorer_covers_labels_that_training_lacked(spark, output, scores
 
 def test_fitting_needs_labelled_rows(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
-        Scorer.fit(frame(spark, "model_text string, human_score int", [("text", None), ("text", 9)]))
+        Scorer.fit(frame(spark, "response_text string, human_score int", [("text", None), ("text", 9)]))
 
 
 def test_the_best_kappa_wins_with_undefined_lowest_and_ties_to_the_first():
@@ -101,10 +107,14 @@ def test_only_the_candidate_chosen_on_val_is_tested(spark, sample_dir, kept, out
 
 def assert_delivery_scored_well(rows, delivery, kept):
     received = {row["ingest_seq"]: row for row in delivery}
-    assert_same_rows([row[:3] for row in rows], [(seq, row["response_id"], brute_force.needs_review(row)) for seq, row in received.items()])
+    assert_same_rows(
+        [row[:3] for row in rows],
+        [(seq, row["response_id"], brute_force.needs_review(row)) for seq, row in received.items()],
+    )
     assert all(row.y_pred in range(5) and 0.2 <= row.confidence <= 1 for row in rows)
     known = {row["response_id"] for row in kept.values()}
-    assert kappa_of(received[row.ingest_seq] | row.asDict() for row in rows if row.response_id not in known) > GOOD_KAPPA
+    unseen = [received[row.ingest_seq] | row.asDict() for row in rows if row.response_id not in known]
+    assert kappa_of(unseen) > GOOD_KAPPA
 
 
 def test_the_next_delivery_is_scored_in_a_batch(spark, sample_dir, kept):
@@ -120,7 +130,7 @@ def test_the_next_delivery_is_scored_and_routed_as_a_stream(spark, sample_dir, k
 
 def test_scoring_again_leaves_one_stamped_score_per_response(spark, odd_dir, output):
     delivery = read_table(spark, odd_dir, "new_responses")
-    scorer = Scorer.fit(add_model_text(delivery), QUICK)
+    scorer = Scorer.fit(delivery, QUICK)
     scorer.save(spark, f"{output}/model")
     with pytest.raises(MissingColumnsError, match="response_text"):
         score_delivery(f"{output}/model", delivery.drop("response_text"), output)
@@ -132,7 +142,7 @@ def test_scoring_again_leaves_one_stamped_score_per_response(spark, odd_dir, out
 
 def test_every_chunk_of_a_test_response_is_scored(spark, sample_dir, kept):
     rows = dicts(queries.score_by_chunks(spark, sample_dir))
-    assert sorted(row["ingest_seq"] for row in rows) == sorted(seq for seq, row in kept.items() if row["split"] == "test")
+    assert arrivals(rows) == arrivals(row for row in kept.values() if row["split"] == "test")
     for row in rows:
         scores, tokens = row["chunk_scores"], brute_force.encoded(brute_force.model_text(kept[row["ingest_seq"]]))
         assert row["num_chunks"] == len(scores) == math.ceil(len(tokens) / 256)
@@ -144,7 +154,7 @@ def test_every_chunk_of_a_test_response_is_scored(spark, sample_dir, kept):
 
 def test_cross_validation_predicts_every_response_of_a_prompt(spark, sample_dir, kept):
     rows = dicts(queries.cross_validate_by_prompt(spark, sample_dir))
-    assert sorted(row["ingest_seq"] for row in rows) == sorted(seq for seq, row in kept.items() if row["prompt_id"] is not None)
+    assert arrivals(rows) == arrivals(row for row in kept.values() if row["prompt_id"] is not None)
     folds = {(row["prompt_id"], row["fold"]) for row in rows}
     sizes = Counter(fold for _, fold in folds)
     assert len(folds) == len(dict(folds))
@@ -156,7 +166,8 @@ def test_a_fold_never_learns_from_itself(spark, output):
     # Each prompt has a score of its own, which only a model that saw the prompt could give.
     rows = [(number, f"P{number % 2}", f"about P{number % 2}", 4 * (number % 2)) for number in range(10)]
     responses = frame(spark, "ingest_seq long, prompt_id string, response_text string, human_score int", rows)
-    assert all(row.y_pred == 4 - row.human_score for row in train.cross_validate(responses, output, config=QUICK).collect())
+    predictions = train.cross_validate(responses, output, config=QUICK).collect()
+    assert all(row.y_pred == 4 - row.human_score for row in predictions)
     assert [fold["accuracy"] for fold in read_report(spark, output)["folds"].values()] == [0, 0]
 
 
@@ -180,7 +191,9 @@ def test_the_text_scorer_beats_the_baselines(spark, sample_dir, kept):
 
 
 def test_shuffling_labels_is_a_permutation(spark):
-    rows = spark.range(100).select(F.col("id").alias("ingest_seq"), (2 * (F.col("id") >= 30).cast("int")).alias("human_score"))
+    rows = spark.range(100).select(
+        F.col("id").alias("ingest_seq"), (2 * (F.col("id") >= 30).cast("int")).alias("human_score")
+    )
     shuffled = column(permute_labels(rows, [30, 0, 70, 0], seed=1), "human_score")
     assert shuffled != sorted(shuffled) == column(rows, "human_score")
 
@@ -205,7 +218,9 @@ def test_cut_points_separate_squeezed_scores_and_fall_back_to_rounding(spark):
 
 
 def test_cut_points_are_saved(spark, odd_dir, output):
-    rows = train.learn_score_boundaries(split_responses(spark, odd_dir), read_table(spark, odd_dir, "chunk_scores"), output)
+    rows = train.learn_score_boundaries(
+        split_responses(spark, odd_dir), read_table(spark, odd_dir, "chunk_scores"), output
+    )
     assert all(map(math.isfinite, column(rows, "mean_score")))
     assert Versions(spark, f"{output}/cut_points").last_commit()["cut_points"] == rows.first().cut_points
 
@@ -226,9 +241,9 @@ def test_top_terms_have_exact_counts_and_follow_the_score(spark, sample_dir, kep
 
 def test_the_sentence_that_earned_the_score_is_shown_first(spark):
     examples = [("A plain start.", 2), ("Brilliant insight!", 4), ("Dull stuff?", 0)] * 5
-    scorer = Scorer.fit(frame(spark, "model_text string, human_score int", examples), QUICK)
+    scorer = Scorer.fit(frame(spark, "response_text string, human_score int", examples), QUICK)
     answers = [(1, "Unknown words here. Brilliant insight! Dull"), (2, None)]
-    rows = add_model_text(frame(spark, "ingest_seq long, response_text string", answers))
+    rows = frame(spark, "ingest_seq long, response_text string", answers)
     passages = sorted(explain.influential_passages(scorer, rows, ["ingest_seq"]).collect())
     assert (passages[0].y_pred, passages[0].passage_index, passages[0].passage) == (4, 1, "Brilliant insight!")
     assert passages[0].influence > 0 > passages[2].influence
@@ -236,7 +251,24 @@ def test_the_sentence_that_earned_the_score_is_shown_first(spark):
 
 
 def test_every_scored_response_is_explained_by_its_own_words(spark, odd_dir):
-    texts = {row["ingest_seq"]: row["response_text"] for row in brute_force.first_rows(table_rows(odd_dir, "new_responses"))}
+    texts = {
+        row["ingest_seq"]: row["response_text"] for row in brute_force.first_rows(table_rows(odd_dir, "new_responses"))
+    }
     rows = queries.explain_predictions(spark, odd_dir).collect()
     assert sorted(row.ingest_seq for row in rows if row.rank_no == 1) == sorted(texts)
     assert all(row.passage in brute_force.cleaned(texts[row.ingest_seq]) for row in rows)
+
+
+def test_scoring_lays_out_its_inputs_as_training_did(spark, output):
+    schema = "ingest_seq long, response_id string, prompt_id string, prompt_text string, response_text string"
+    rows = frame(
+        spark, f"{schema}, human_score int", [(n, f"R{n}", f"P{n}", "Why?", "Because.", 4 * n) for n in (0, 1)]
+    )
+    Scorer.fit(rows, replace(QUICK, prompt=PromptConfig("id_prefix"))).save(spark, f"{output}/model")
+    scores = score_delivery(f"{output}/model", rows, output)
+    assert dict(scores.select("response_id", "y_pred").collect()) == {"R0": 0, "R1": 4}
+
+
+@pytest.mark.parametrize("query", [queries.select_best_model, queries.finetune_transformer])
+def test_exactly_one_model_is_best_even_on_awkward_rows(spark, odd_dir, query):
+    assert column(query(spark, odd_dir), "is_best").count(True) == 1

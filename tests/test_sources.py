@@ -8,7 +8,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from rubric_spark import MissingColumnsError, Table, keep_first, later_duplicates, read_responses
 from rubric_spark.sources import uploads
@@ -19,13 +18,17 @@ from tests.support import assert_same_rows, column, frame
 
 def records(spark, file_name, lines):
     schema = "source_file string, record_no long, raw_record string, received_ts timestamp_ntz"
-    return frame(spark, schema, [(file_name, number, line, datetime(2026, 1, 1)) for number, line in enumerate(lines, 1)])
+    return frame(
+        spark, schema, [(file_name, number, line, datetime(2026, 1, 1)) for number, line in enumerate(lines, 1)]
+    )
 
 
 @pytest.mark.parametrize("file_format", FORMAT_OPTIONS)
 def test_every_format_is_read_typed_and_numbered_in_file_order(spark, output, file_format):
     rows = [(f"R{9 - n}", 'two\nlines, "quoted" \\', n, datetime(2025, 3, 9, 2, 30), "extra") for n in range(5)]
-    written = frame(spark, "id string, response_text string, human_score int, created_ts timestamp_ntz, note string", rows)
+    written = frame(
+        spark, "id string, response_text string, human_score int, created_ts timestamp_ntz, note string", rows
+    )
     written.coalesce(1).write.options(maxRecordsPerFile=2, **FORMAT_OPTIONS[file_format]).save(output, file_format)
     read = read_responses(spark, output, file_format, {"response_id": "id"})
     assert "prompt_id" not in read.columns
@@ -54,7 +57,9 @@ def test_damaged_json_loads_exactly_when_a_strict_parser_accepts_it(spark):
     lines = [intact[:length] for length in range(len(intact) + 1)]
     for _ in range(3000):
         place = dice.randrange(len(intact) + 1)
-        lines.append(intact[:place] + dice.choice(["", *'{}[]",:\\ 0\t\x00', "}]}", "},{"]) + intact[place + dice.randrange(3) :])
+        lines.append(
+            intact[:place] + dice.choice(["", *'{}[]",:\\ 0\t\x00', "}]}", "},{"]) + intact[place + dice.randrange(3) :]
+        )
     for row in uploads.parse_json_uploads(records(spark, "f.jsonl", lines)).collect():
         line = lines[row.record_no - 1]
         try:
@@ -76,14 +81,17 @@ def test_any_text_survives_a_round_trip_through_csv(spark):
 
     header = ["response_id", "prompt_id", "response_text"]
     parsed = uploads.parse_csv_uploads(records(spark, "f.csv", map(written, [header, *rows])))
-    assert parsed.orderBy("record_no").select(header).collect() == [tuple(field or None for field in row) for row in rows]
+    expected = [tuple(field or None for field in row) for row in rows]
+    assert parsed.orderBy("record_no").select(header).collect() == expected
 
 
 def test_only_real_times_and_plain_scores_are_read(spark):
     values = {
         "2024-02-29T23:59:59": (None, datetime(2024, 2, 29, 23, 59, 59)),
         "-000000012": (-12, None),
-        **dict.fromkeys(["2025-02-29 00:00:00", "2025-01-01 00:00:60", "2025-01-01 00:00:00Z", "2025-1-1 0:0:0"], (None, None)),
+        **dict.fromkeys(
+            ["2025-02-29 00:00:00", "2025-01-01 00:00:60", "2025-01-01 00:00:00Z", "2025-1-1 0:0:0"], (None, None)
+        ),
         **dict.fromkeys(["0000-01-01 00:00:00", "3\n", " 3", "３", "1e1", "-"], (None, None)),
     }
     lines = [json.dumps({"human_score": text, "created_ts": text}) for text in values]
@@ -95,7 +103,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     table = Table(spark, output)
     table.append(spark.range(3), "first")
     with pytest.raises(Exception, match="stopped"):
-        table.append(spark.range(3, 6).select(F.when(F.col("id") < 5, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")), "second")
+        table.append(spark.range(3, 6).selectExpr("if(id < 5, id, raise_error('stopped')) AS id"), "second")
     assert sorted(column(table.read(), "id")) == [0, 1, 2]
     for _ in range(2):
         table.append(spark.range(3, 6), "second")

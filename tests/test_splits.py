@@ -20,6 +20,11 @@ BY_TIME = SplitConfig(mode="time")
 TIMED = "ingest_seq long, created_ts timestamp_ntz"
 
 
+def assert_split_chronologically(rows):
+    splits = dict(add_split(rows, BY_TIME).select("ingest_seq", "split").collect())
+    assert splits == brute_force.time_splits(dicts(rows))
+
+
 def prompts(spark, count):
     return spark.range(count * 3).select(F.concat(F.lit("P"), F.col("id") % max(count, 1)).alias("prompt_id"))
 
@@ -46,7 +51,7 @@ def test_labelling_rows_with_their_split_needs_no_shuffle(spark):
 @pytest.mark.parametrize("count", [1, 3, 10, 30])
 def test_time_splits_have_no_minimum(spark, count):
     rows = frame(spark, TIMED, [(number, datetime(2025, 1, 1) - timedelta(days=number)) for number in range(count)])
-    assert dict(add_split(rows, BY_TIME).select("ingest_seq", "split").collect()) == brute_force.time_splits(dicts(rows))
+    assert_split_chronologically(rows)
 
 
 def test_time_splits_stay_exact_when_the_cuts_fall_in_huge_ties(spark, monkeypatch):
@@ -54,7 +59,7 @@ def test_time_splits_stay_exact_when_the_cuts_fall_in_huge_ties(spark, monkeypat
     dice = random.Random(1)
     arrivals = dice.sample(range(-(2**61), 2**61), 500) + list(range(1500))
     rows = frame(spark, TIMED, [(seq, dice.choice(TIMES + [TIMES[6]] * 30)) for seq in arrivals])
-    assert dict(add_split(rows, BY_TIME).select("ingest_seq", "split").collect()) == brute_force.time_splits(dicts(rows))
+    assert_split_chronologically(rows)
 
 
 @pytest.mark.parametrize("time_type", ["date", "timestamp", "string"])
@@ -95,7 +100,8 @@ def test_estimated_cut_offs_are_close_and_keep_ties_together(spark, data_dir):
 
 
 def test_without_times_there_are_no_cut_offs(spark):
-    assert tuple(split_at_estimated_times(frame(spark, TIMED, [(1, None)])).first()) == (1, None, None, None, "unassigned")
+    row = split_at_estimated_times(frame(spark, TIMED, [(1, None)])).first()
+    assert row == (1, None, None, None, "unassigned")
 
 
 def test_linked_groups_are_the_connected_rows(spark, data_dir):
@@ -147,7 +153,9 @@ def test_a_salted_join_equals_the_plain_one(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 500)
     rows = spark.range(9000).withColumn("key", key)
     lookup = spark.range(400).select((F.col("id") % 300).alias("key"), F.col("id").alias("value"))
-    assert_same_rows(joins.salted_join(rows, lookup, ["key"], "id", how).collect(), rows.join(lookup, "key", how).collect())
+    assert_same_rows(
+        joins.salted_join(rows, lookup, ["key"], "id", how).collect(), rows.join(lookup, "key", how).collect()
+    )
 
 
 def test_salting_spreads_a_hot_key_and_repeats_only_its_partners(spark):

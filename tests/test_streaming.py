@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from rubric_spark import MissingColumnsError, Table, TokenizerConfig
 from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.operators import joins
-from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.plans.ingest import intake_table
 from rubric_spark.queries import intake_sql, preparation_sql, streams, streams_sql
 from rubric_spark.sources.readers import read_table, table_path
@@ -88,7 +87,9 @@ def test_daily_quality_is_corrected_by_late_rows(spark, odd_dir, output, feed, r
 
 def test_rolling_agreement_is_corrected_by_late_rows(spark, odd_dir, output, feed, run_with_stops):
     predictions = feed("predictions")
-    run_with_stops(lambda: monitors.monitor_agreement(predictions.rows, output), predictions, marker="rolling_agreement")
+    run_with_stops(
+        lambda: monitors.monitor_agreement(predictions.rows, output), predictions, marker="rolling_agreement"
+    )
     assert_result_of(streams_sql.STREAM_ROLLING_AGREEMENT, monitors.rolling_agreement(spark, output).read(), odd_dir)
 
 
@@ -98,10 +99,12 @@ def test_repeated_chunks_count_once_across_batches(spark, odd_dir, output, feed,
     assert_result_of(streams_sql.STREAM_POOL_CHUNK_SCORES, scores.read_pooled_scores(spark, output), odd_dir)
 
 
-def test_matches_are_found_across_batches_with_hot_ids_on_both_sides(spark, odd_dir, output, feed, run_with_stops, monkeypatch):
+def test_hot_ids_are_matched_across_batches(spark, odd_dir, output, feed, run_with_stops, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     responses, predictions = feed("responses"), feed("predictions")
-    run_with_stops(lambda: scores.match_feeds(responses.rows, predictions.rows, output), responses, predictions, marker="arrivals")
+    run_with_stops(
+        lambda: scores.match_feeds(responses.rows, predictions.rows, output), responses, predictions, marker="arrivals"
+    )
     assert_result_of(streams_sql.STREAM_MATCH_PREDICTIONS, scores.read_matches(spark, output), odd_dir)
 
 
@@ -115,17 +118,18 @@ def test_streamed_rows_are_prepared_as_defined(spark, odd_dir):
     expected = []
     for row in table_rows(odd_dir, "new_responses"):
         text = brute_force.model_text(row)
-        expected.append((row["ingest_seq"], row["response_id"], brute_force.needs_review(row), text, *brute_force.fixed_length(text)))
+        ids, mask = brute_force.fixed_length(text)
+        expected.append((row["ingest_seq"], row["response_id"], brute_force.needs_review(row), text, ids, mask))
     assert_same_rows(streams.stream_prepare_responses(spark, odd_dir).collect(), expected)
 
 
 def test_streamed_scores_equal_batch_scores_and_are_stored_by_route(spark, odd_dir, output, feed, run_with_stops):
-    scorer = Scorer.fit(add_model_text(read_table(spark, odd_dir, "responses")), ScorerConfig(max_iter=3))
+    scorer = Scorer.fit(read_table(spark, odd_dir, "responses"), ScorerConfig(max_iter=3))
     scorer.save(spark, f"{output}/model")
     delivery = feed("new_responses")
     run_with_stops(lambda: scores.score_feed(f"{output}/model", delivery.rows, output, min_confidence=0.2), delivery)
     columns = ["ingest_seq", "y_pred", "confidence"]
-    expected = scorer.predict(add_model_text(read_table(spark, odd_dir, "new_responses"))).select(columns)
+    expected = scorer.predict(read_table(spark, odd_dir, "new_responses")).select(columns)
     assert_same_rows(scores.read_scored(spark, output).select(columns).collect(), expected.collect())
     assert {path.name for path in Path(output).glob("scored/route=*")} == {"route=auto", "route=human"}
 
