@@ -1,5 +1,7 @@
 """Every query that has a DuckDB statement must give that statement's result, on realistic and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rubric_spark.queries import (
@@ -37,10 +39,23 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries' columns and rows. Such small jobs leave cores idle, so several run side by side."""
+
+    def run(query):
+        rows = query(spark.newSession(), data_dir)
+        return rows.columns, rows.collect()
+
+    selected = {test.callspec.params["query"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(5) as pool:
+        return {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_gives_the_result_of_its_statement(spark, data_dir, query, statement):
-    columns, expected = run_sql(data_dir, statement)
-    result = query(spark, data_dir)
-    assert result.columns == columns
-    assert expected
-    assert_same_rows(result.collect(), expected)
+def test_query_gives_the_result_of_its_statement(results, data_dir, query, statement):
+    expected_columns, expected_rows = run_sql(data_dir, statement)
+    columns, rows = results[query].result()
+    assert columns == expected_columns
+    assert expected_rows
+    assert_same_rows(rows, expected_rows)
