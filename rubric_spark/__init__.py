@@ -3,6 +3,10 @@
 The names below cover the usual path from raw responses to metrics; the README maps the rest of the package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from rubric_spark.config import ChunkConfig, PrepareConfig, PromptConfig, QualityConfig, SplitConfig, TokenizerConfig
 from rubric_spark.operators.agreement import agreement, evaluate_by_slice
 from rubric_spark.operators.chunking import add_chunks, explode_chunks, pool_scores
@@ -17,6 +21,9 @@ from rubric_spark.plans.prepare import prepare, run_preparation
 from rubric_spark.sources.readers import read_responses
 from rubric_spark.sources.store import Table
 
+# The few functions that run in Python workers travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "ChunkConfig",
     "MissingColumnsError",

@@ -9,13 +9,12 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rubric_spark import files, runtime
+from rubric_spark import files
 from rubric_spark.config import NUM_LABELS, PromptConfig, TokenizerConfig, restore
-from rubric_spark.modeling.network import ForwardPass
+from rubric_spark.modeling.network import ForwardPass, Weights
 from rubric_spark.modeling.windows import batch_logits, explode_windows, pool_windows
 from rubric_spark.sources.store import Versions
 
@@ -95,7 +94,7 @@ class Encoder:
         """A fingerprint of the settings and weights, which stored scores and checkpoints refer to."""
         return hashlib.sha256(repr(self.config).encode() + self.vector.tobytes()).hexdigest()[:16]
 
-    def weights(self) -> dict[str, np.ndarray]:
+    def weights(self) -> Weights:
         """The named weight matrices, as views of the vector."""
         shapes = self.config.shapes
         pieces = np.split(self.vector, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
@@ -111,20 +110,17 @@ class Encoder:
                 values[...] = own[name]
         return adapted
 
-    def broadcast(self, spark: SparkSession) -> Broadcast[Encoder]:
-        runtime.ship_package(spark)
-        return spark.sparkContext.broadcast(self)
-
     def score(self, responses: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which identify a row, with ``logits``, ``y_pred`` and ``confidence`` for its text."""
-        config, shared = self.config, self.broadcast(responses.sparkSession)
+        heads, num_labels = self.config.heads, self.config.num_labels
+        weights = responses.sparkSession.sparkContext.broadcast(self.weights())
+
+        def forward(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
+            return ForwardPass(weights.value, heads, ids, mask).logits()
 
         @F.arrow_udf("array<double>")
         def window_logits(input_ids: pa.Array) -> pa.Array:
-            weights = shared.value.weights()
-            return batch_logits(
-                input_ids, lambda ids, mask: ForwardPass(weights, config.heads, ids, mask).logits(), config.num_labels
-            )
+            return batch_logits(input_ids, forward, num_labels)
 
-        windows = explode_windows(responses, config.prompt, config.tokenizer)
-        return pool_windows(windows.withColumn("logits", window_logits("input_ids")), keep, config.num_labels)
+        windows = explode_windows(responses, self.config.prompt, self.config.tokenizer)
+        return pool_windows(windows.withColumn("logits", window_logits("input_ids")), keep, num_labels)

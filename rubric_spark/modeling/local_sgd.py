@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rubric_spark import runtime
 from rubric_spark.functions.scores import is_label
 from rubric_spark.modeling.encoder import Encoder, EncoderConfig
-from rubric_spark.modeling.network import ForwardPass
+from rubric_spark.modeling.network import ForwardPass, Weights
 from rubric_spark.modeling.windows import explode_windows, padded_batches
 
 CONCEALED_SHARE = 0.15
@@ -94,27 +94,28 @@ class TrainingSet:
 
 
 def _train_and_average(start: Encoder, shards: DataFrame, config: TrainingConfig, supervised: bool) -> Encoder:
-    shared = start.broadcast(shards.sparkSession)
+    weights = shards.sparkSession.sparkContext.broadcast(start.weights())
+    train_copy = partial(_train_copy, weights, start.config.heads, config, supervised)
     try:
-        copies = shards.mapInArrow(
-            partial(_train_copy, shared, config, supervised), "block int, shard int, n long, values binary"
-        )
+        copies = shards.mapInArrow(train_copy, "block int, shard int, n long, values binary")
         blocks = sorted(copies.groupBy("block").applyInArrow(_average_block, "block int, values binary").collect())
     finally:
-        shared.destroy()
+        weights.destroy()
     if not blocks:
         return start
     return replace(start, vector=np.frombuffer(b"".join(block.values for block in blocks), np.float32))
 
 
 def _train_copy(
-    shared: Broadcast[Encoder], config: TrainingConfig, supervised: bool, batches: Iterator[pa.RecordBatch]
+    start: Broadcast[Weights], heads: int, config: TrainingConfig, supervised: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     received = list(batches)
     if not received:
         return
     shard = pa.concat_batches(received).sort_by("turn")
-    vector = _adagrad_pass(shared.value, shard, config, supervised)
+    weights = {name: values.copy() for name, values in start.value.items()}
+    _adagrad_pass(weights, heads, shard, config, supervised)
+    vector = np.concatenate([values.ravel() for values in weights.values()])
     blocks = [vector[start : start + _BLOCK_SIZE].tobytes() for start in range(0, len(vector), _BLOCK_SIZE)]
     yield pa.record_batch(
         {
@@ -126,28 +127,28 @@ def _train_copy(
     )
 
 
-def _adagrad_pass(start: Encoder, shard: pa.RecordBatch, config: TrainingConfig, supervised: bool) -> np.ndarray:
-    """The weights after one pass over a shard, at a rate that falls to zero."""
-    encoder = replace(start, vector=start.vector.copy())
-    weights, squares = encoder.weights(), replace(start, vector=np.zeros_like(start.vector)).weights()
+def _adagrad_pass(
+    weights: Weights, heads: int, shard: pa.RecordBatch, config: TrainingConfig, supervised: bool
+) -> None:
+    """Update the weights in place by one pass over a shard, at a rate that falls to zero."""
+    squares = {name: np.zeros_like(values) for name, values in weights.items()}
     labels, row_weights = shard["label"].fill_null(0).to_numpy(), shard["weight"].to_numpy()
     random = np.random.default_rng(abs(shard["turn"][0].as_py()))
     rates = np.linspace(config.learning_rate, 0, math.ceil(len(shard) / config.batch_size), endpoint=False).tolist()
     batches = padded_batches(shard["input_ids"], config.batch_size, random)
     for rate, (rows, ids, mask) in zip(rates, batches, strict=True):
         if supervised:
-            step = ForwardPass(weights, start.config.heads, ids, mask)
+            step = ForwardPass(weights, heads, ids, mask)
             step.learn_labels(labels[rows], row_weights[rows])
         else:
             concealed = mask & (random.random(mask.shape) < CONCEALED_SHARE)
-            step = ForwardPass(weights, start.config.heads, ids, mask, concealed)
+            step = ForwardPass(weights, heads, ids, mask, concealed)
             step.learn_concealed()
         for name, gradient in step.gradients.items():
             touched = step.tokens if name == "tokens" else slice(None)
             squares[name][touched] += gradient * gradient
             scale = rate * _PACES.get(name, _LAYER_PACE) / (np.sqrt(squares[name][touched]) + _DAMPING)
             weights[name][touched] -= scale * gradient
-    return encoder.vector
 
 
 def _average_block(copies: pa.Table) -> pa.Table:

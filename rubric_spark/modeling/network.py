@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 
+Weights = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray], np.ndarray]
 
 
@@ -35,14 +36,14 @@ class ForwardPass:
 
     def __init__(
         self,
-        weights: dict[str, np.ndarray],
+        weights: Weights,
         heads: int,
         ids: np.ndarray,
         mask: np.ndarray,
         concealed: np.ndarray | None = None,
     ) -> None:
         self.weights = weights
-        self.gradients: dict[str, np.ndarray] = {}
+        self.gradients: Weights = {}
         self.tokens, slots = np.unique(ids % len(weights["tokens"]), return_inverse=True)
         self._slots = slots.reshape(ids.shape)
         self._concealed = np.zeros_like(mask) if concealed is None else concealed

@@ -25,9 +25,7 @@ EDGES_PER_TASK = 1_000_000
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For distinct undirected edges ``(a, b)``, every ``node`` with its ``component``, one of the nodes in it."""
-    spark = edges.sparkSession
-    runtime.ship_package(spark)
-    return _contract(edges, edges_per_task, runtime.task_slots(spark), depth=0)
+    return _contract(edges, edges_per_task, runtime.task_slots(edges.sparkSession), depth=0)
 
 
 def _contract(edges: DataFrame, edges_per_task: int, min_tasks: int, depth: int) -> DataFrame:

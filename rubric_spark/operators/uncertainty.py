@@ -11,7 +11,6 @@ from numpy.polynomial import Chebyshev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rubric_spark import runtime
 from rubric_spark.config import NUM_LABELS
 from rubric_spark.functions.scores import is_label, usable_logits
 from rubric_spark.operators.agreement import complete_pairs, confusion
@@ -43,7 +42,6 @@ def kappa_intervals(
     Drawing n pairs with replacement is one multinomial draw over the confusion cells. So the rows are read once,
     and a resample costs the same for a billion pairs as for a hundred.
     """
-    runtime.ship_package(rows.sparkSession)
 
     def resample(cells: pd.DataFrame) -> pd.DataFrame:
         y_true, y_pred, counts = cells.sort_values(["y_true", "y_pred"])[["y_true", "y_pred", "n"]].to_numpy().T
@@ -66,7 +64,6 @@ def fit_temperatures(rows: DataFrame, by: Sequence[str], num_labels: int = NUM_L
     fixed grid of temperatures for all groups at once. The loss is smooth and has a single minimum, so interpolating
     between grid points locates it to about eight digits without reading the rows again.
     """
-    runtime.ship_package(rows.sparkSession)
     logits = F.col("logits")
     # Measured from the row's largest logit, no exponent is positive, so nothing overflows.
     gaps = {f"gap_{label}": logits[label] - F.col("largest") for label in range(num_labels)}

@@ -1,30 +1,24 @@
-"""What jobs need from the cluster: shared scratch space, durable intermediate results and this package's code."""
+"""What jobs need from the cluster: shared scratch space, intermediate results, and side-by-side work."""
 
 from __future__ import annotations
 
-import io
 import tempfile
 import uuid
-import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from importlib import resources
-from importlib.resources.abc import Traversable
 from typing import TypeVar
-from weakref import WeakSet
 
-from pyspark import SparkContext, StorageLevel, inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from rubric_spark import files
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 5
-_shipped_to: WeakSet[SparkContext] = WeakSet()
+# Lets adaptive execution size the partitions of a cached table as it sizes any others.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def new_run_id() -> str:
@@ -71,36 +65,32 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
+    with session_settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block, and then put the caller's back."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
     """Run independent chains of Spark jobs side by side, so that one fills the slots another leaves idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    if context in _shipped_to:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        _add_sources(archive, resources.files(__package__), __package__)
-    path = f"{scratch_path(spark, 'package')}.zip"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context)
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())

@@ -8,8 +8,7 @@ late rows must still count.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -92,26 +91,11 @@ def store_batches(
         else:
             store(batch, load)
 
-    with _session_settings(rows.sparkSession, state or {}):
+    # A query copies the session's settings when it starts.
+    with runtime.session_settings(rows.sparkSession, state or {}):
         return _start(rows.writeStream.outputMode(mode).foreachBatch(store_once), output, every)
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only for that moment."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", f"{output}/checkpoint").start()

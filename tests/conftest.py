@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,8 +12,8 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = (
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -22,8 +23,10 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving shows up any place where a clock reading is taken for an instant.
         .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
     )
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
