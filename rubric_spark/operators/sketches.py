@@ -1,4 +1,7 @@
-"""One-pass estimates in fixed memory, for sizing limits and splits before running them."""
+"""One-pass estimates in little memory, for sizing limits and splits before running them.
+
+Every scan task makes its own sketches. These are merged in two steps, so that no task has to merge them all.
+"""
 
 from __future__ import annotations
 
@@ -10,18 +13,23 @@ from pyspark.sql import functions as F
 
 from rubric_spark.operators.columns import as_text, named, require_columns, stack
 
+_MERGERS = 256
 
-def estimate_percentiles(
-    rows: DataFrame, measures: Mapping[str, Column], percents: Sequence[int], accuracy: int = 10_000
-) -> DataFrame:
-    """Per ``measure`` and ``pct``, an ``estimate`` that occurs in the data, off by ``n / accuracy`` ranks at most."""
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
+
+def length_percentiles(rows: DataFrame, lengths: Mapping[str, Column], percents: Sequence[int]) -> DataFrame:
+    """Per ``measure`` and ``pct``, the smallest length that at least this share of the ``n`` rows does not exceed.
+
+    Lengths take few distinct values, so their histogram serves as the sketch, and the ``estimate`` has no error.
+    """
+    histogram = rows.select(stack("measure", "length", lengths)).dropna().groupBy("measure", "length").count()
+    per_measure = Window.partitionBy("measure")
     return (
-        rows.select(stack("measure", "value", measures))
-        .groupBy("measure")
-        .agg(F.count("value").alias("n"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates"))
-        .select("measure", "n", F.explode("estimates").alias("pct", "estimate"))
-        .select("measure", "pct", "n", "estimate")
+        histogram.withColumn("n", F.sum("count").over(per_measure))
+        .withColumn("up_to_here", F.sum("count").over(per_measure.orderBy("length")))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(F.col("up_to_here") * 100 >= F.col("n") * F.col("pct"))
+        .groupBy("measure", "pct", "n")
+        .agg(F.min("length").alias("estimate"))
     )
 
 
@@ -39,8 +47,10 @@ def estimate_distinct_by_week(
     weekly = (
         rows.where(named(time_col).isNotNull())
         .select(F.date_sub(day, F.weekday(day)).alias("week_start"), stack("key_column", "key", hashes))
-        .groupBy("week_start", "key_column")
+        .groupBy("week_start", "key_column", _merger())
         .agg(F.count("key").alias("n_filled"), F.hll_sketch_agg("key", precision_bits).alias("sketch"))
+        .groupBy("week_start", "key_column")
+        .agg(F.sum("n_filled").alias("n_filled"), F.hll_union_agg("sketch").alias("sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("key_column").orderBy("week_start"))
     return weekly.withColumns(
@@ -58,9 +68,15 @@ def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], min_share:
     candidates, tracked = math.ceil(2 / min_share), math.ceil(11 / min_share)
     return (
         rows.select(stack("column_name", "value", as_text(*columns)))
+        .groupBy("column_name", _merger())
+        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k(value, {candidates}, {tracked})").alias("candidates"))
-        .select("column_name", "n", F.inline("candidates"))
+        .agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+        .select("column_name", "n", F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")))
         .where(F.col("count") >= F.col("n") * min_share)
         .select("column_name", F.col("item").alias("value_text"), F.col("count").alias("estimate"))
     )
+
+
+def _merger() -> Column:
+    return (F.spark_partition_id() % _MERGERS).alias("merger")

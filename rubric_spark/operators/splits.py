@@ -92,7 +92,7 @@ def split_by_time(rows: DataFrame, config: SplitConfig = SplitConfig(), require_
     return rows.withColumn("split", F.lit(list(SPLITS))[cut_into_parts(rows, order, sizes, COARSE_TIME_BITS)])
 
 
-def split_at_estimated_times(rows: DataFrame, config: SplitConfig = SplitConfig(), accuracy: int = 10_000) -> DataFrame:
+def split_at_estimated_times(rows: DataFrame, config: SplitConfig = SplitConfig(), accuracy: int = 2_000) -> DataFrame:
     """Split chronologically at two times estimated in one pass, added as ``train_end`` and ``val_end``.
 
     Equal times stay together, at the price of inexact sizes. Rows without a time are ``unassigned``. The cut-offs
@@ -101,8 +101,10 @@ def split_at_estimated_times(rows: DataFrame, config: SplitConfig = SplitConfig(
     require_columns(rows, config.time_col)
     time = named(config.time_col)
     shares = [1 - config.val_size - config.test_size, 1 - config.test_size]
-    # As text, the times reach Python and come back without passing through its time zone.
-    estimates = rows.agg(F.percentile_approx(time, shares, accuracy).cast("array<string>")).first()[0]
+    # One task merges the sketches of all partitions, so there should be no more of them than cores.
+    times = rows.select(time).coalesce(runtime.task_slots(rows.sparkSession))
+    # As text, the cut-offs reach Python and come back without passing through its time zone.
+    estimates = times.agg(F.percentile_approx(time, shares, accuracy).cast("array<string>")).first()[0]
     train_end, val_end = (F.lit(text).cast(rows.schema[config.time_col].dataType) for text in estimates or [None] * 2)
     split = F.when(time.isNull(), UNASSIGNED).when(time <= train_end, "train").when(time <= val_end, "val")
     return rows.withColumns({"train_end": train_end, "val_end": val_end, "split": split.otherwise("test")})

@@ -62,10 +62,10 @@ def length_bin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of length in characters, words and tokens, for choosing limits and chunk sizes."""
+    """Percentiles of length in characters, words and tokens, for choosing limits and chunk sizes."""
     measured = tokenize_in_full(add_model_text(quality.add_text_measures(all_responses(spark, data_dir))))
     lengths = {"chars": F.col("char_count"), "words": F.col("word_count"), "tokens": F.col("token_count")}
-    return sketches.estimate_percentiles(measured, lengths, PERCENTILES)
+    return sketches.length_percentiles(measured, lengths, PERCENTILES)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
