@@ -73,7 +73,7 @@ class TrainingSet:
         )
         stored = runtime.materialize(windows, "windows")
         count = stored.count()
-        shards = max(min(runtime.task_slots(responses.sparkSession), count // _MIN_WINDOWS_PER_SHARD), 1)
+        shards = max(min(runtime.task_slots(responses.sparkSession), count // _MIN_WINDOWS_PER_SHARD), 2)
         waves = max(math.ceil(count / (shards * config.windows_per_shard)), 1)
         in_waves = stored.withColumn("wave", F.pmod("window_id", F.lit(waves)))
         if waves > 1:

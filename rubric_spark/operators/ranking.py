@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -41,7 +42,8 @@ def cut_into_parts(
     with runtime.cached(rows.select(*columns)) as keys:
         buckets = _histogram(keys, 0, coarse_bits)
         total = sum(bucket.size for bucket in buckets)
-        starts = [_key_at(keys, buckets, position) for position in accumulate(part_sizes(total)) if position < total]
+        cuts = [position for position in accumulate(part_sizes(total)) if position < total]
+        starts = runtime.concurrently(rows.sparkSession, partial(_key_at, keys, buckets), cuts)
     return sum((_at_or_after(order, start).cast("int") for start in starts), F.lit(0))
 
 

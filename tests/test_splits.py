@@ -110,9 +110,9 @@ def test_linked_groups_are_the_connected_rows(spark, data_dir):
         for row in table_rows(data_dir, "responses")
         for key in ("prompt_id", "student_id")
     ]
-    groups = [[node for node in group if isinstance(node, int)] for group in brute_force.components(links)]
+    groups = [sorted(node for node in group if isinstance(node, int)) for group in brute_force.components(links)]
     rows = queries.split_by_linked_groups(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in rows], [(seq, min(group), len(group)) for group in groups for seq in group])
+    assert_same_rows([row[:3] for row in rows], [(seq, group[0], len(group)) for group in groups for seq in group])
     brute_force.assert_keys_split_exactly((row.group_id, row.split) for row in rows)
 
 
