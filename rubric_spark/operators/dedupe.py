@@ -14,29 +14,42 @@ from pyspark.sql import functions as F
 
 from rubric_spark.functions.text import normalize
 from rubric_spark.operators.columns import quoted, require_columns, stack
+from rubric_spark.operators.joins import salted_join
 
 
 def keep_first(rows: DataFrame, key: str = "response_id", order: str = "ingest_seq") -> DataFrame:
-    """Per key, the row that is first by ``order``, a filled and unique column."""
-    return keep_first_counted(rows, key, order, count_col="_removed").drop("_removed")
+    """Per key, the row that is first by ``order``, a filled and unique column.
 
-
-def keep_first_counted(
-    rows: DataFrame, key: str = "response_id", order: str = "ingest_seq", count_col: str = "n_removed"
-) -> DataFrame:
-    """:func:`keep_first`, with the number of each key's other rows."""
-    require_columns(rows, key, order)
-    # One aggregate per column, rather than one over a struct, lets Spark prune the columns that nobody reads.
-    firsts = [F.min_by(quoted(name), order).alias(name) for name in rows.columns if name != key]
-    kept = rows.groupBy(key).agg(*firsts, (F.count("*") - 1).alias(count_col))
-    return kept.select(*map(quoted, rows.columns), count_col)
+    This is a semi-join with the winning arrival numbers, so later filters reach the scan, and texts that a job
+    does not need are never shuffled.
+    """
+    return _join_firsts(rows, key, order, "left_semi")
 
 
 def later_duplicates(rows: DataFrame, key: str = "response_id", order: str = "ingest_seq") -> DataFrame:
     """The rows that :func:`keep_first` removes. Together the two results are the input."""
+    return _join_firsts(rows, key, order, "left_anti")
+
+
+def _join_firsts(rows: DataFrame, key: str, order: str, how: str) -> DataFrame:
     require_columns(rows, key, order)
     firsts = rows.groupBy(key).agg(F.min(order).alias(order)).select(order)
-    return rows.join(firsts, order, "left_anti").select(*map(quoted, rows.columns))
+    return rows.join(firsts, order, how).select(*map(quoted, rows.columns))
+
+
+def collapse_to_first(
+    rows: DataFrame, key: str = "response_id", order: str = "ingest_seq", count_col: str | None = None
+) -> DataFrame:
+    """The rows of :func:`keep_first` from a single aggregation, with each key's number of rows in ``count_col``.
+
+    This suits jobs that go on with a few narrow columns. Measure the texts before it, and they are not shuffled.
+    """
+    require_columns(rows, key, order)
+    # One aggregate per column, rather than one over a struct, lets Spark prune the columns that nobody reads.
+    firsts = [F.min_by(quoted(name), order).alias(name) for name in rows.columns if name != key]
+    counts = [count_col] if count_col else []
+    collapsed = rows.groupBy(key).agg(*firsts, *[F.count("*").alias(name) for name in counts])
+    return collapsed.select(*map(quoted, rows.columns), *counts)
 
 
 def mark_first(rows: DataFrame, key: str = "response_id", order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
@@ -58,8 +71,12 @@ def find_conflicts(responses: DataFrame) -> DataFrame:
     """Per repeated id, how many removed rows differ from the kept one in text, score, prompt or student.
 
     Rows that agree with the kept row are those holding the value that was seen first, so two aggregations
-    answer this without comparing rows. Texts are normalized and travel as SHA-256 digests.
+    answer this without comparing rows. Only the texts of repeated ids are normalized, and compared by SHA-256.
     """
+    # Inside a struct, null ids equal each other.
+    keyed = responses.withColumn("_id", F.struct("response_id"))
+    repeated_ids = keyed.groupBy("_id").count().where(F.col("count") > 1).select("_id")
+    repeated = salted_join(keyed, repeated_ids, ["_id"], "ingest_seq", "left_semi")
     compared = {
         "n_other_text": F.col("text_digest"),
         "n_other_score": F.col("human_score").cast("string"),
@@ -67,7 +84,7 @@ def find_conflicts(responses: DataFrame) -> DataFrame:
         "n_other_student": F.col("student_id"),
     }
     values = (
-        responses.withColumn("text_digest", F.sha2(normalize(F.col("response_text")), 256))
+        repeated.withColumn("text_digest", F.sha2(normalize(F.col("response_text")), 256))
         .select("response_id", "ingest_seq", stack("measure", "value", compared))
         .groupBy("response_id", "measure", "value")
         .agg(F.count("*").alias("n"), F.min("ingest_seq").alias("first_seq"))

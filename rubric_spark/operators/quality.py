@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from rubric_spark.config import QualityConfig, require_choice
 from rubric_spark.functions import text as measure
 from rubric_spark.operators.columns import named, require_columns
+from rubric_spark.operators.dedupe import collapse_to_first
 
 FLAG_PREFIX = "flag_"
 QUALITY_FLAGS = (
@@ -95,17 +96,18 @@ def flag_rates(flagged: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def sweep_thresholds(
-    rows: DataFrame,
+    responses: DataFrame,
     trials: Mapping[str, Sequence[int]],
     config: QualityConfig = QualityConfig(),
     text_col: str = "response_text",
 ) -> DataFrame:
     """The review workload if one threshold at a time took each value in ``trials``, from a single pass.
 
-    ``n_flagged`` counts the rows that the changed flag marks, ``n_needs_review`` those that any quality flag does.
+    Of each id's first row, ``n_flagged`` counts those that the changed flag marks, and ``n_needs_review`` those
+    that any quality flag does.
     """
-    require_columns(rows, *config.required_cols)
-    marks = _flags(rows, config, text_col)
+    require_columns(responses, *config.required_cols)
+    marks = _flags(responses, config, text_col)
     outcomes = []
     for setting, thresholds in trials.items():
         require_choice("threshold", setting, SWEPT_FLAGS)
@@ -114,7 +116,7 @@ def sweep_thresholds(
         for threshold in thresholds:
             change = {"punct_ratio_thresh": threshold / 100} if setting == "punct_percent" else {setting: threshold}
             trial = f"trial_{len(outcomes)}"
-            marks[trial] = _flags(rows, replace(config, **change), text_col)[swept]
+            marks[trial] = _flags(responses, replace(config, **change), text_col)[swept]
             outcomes.append(
                 F.struct(
                     F.lit(setting).alias("setting"),
@@ -123,7 +125,7 @@ def sweep_thresholds(
                     F.count_if(F.col(trial) | others).alias("n_needs_review"),
                 )
             )
-    marked = add_text_measures(rows, text_col).withColumns(marks)
+    marked = collapse_to_first(add_text_measures(responses, text_col).withColumns(marks))
     return marked.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 

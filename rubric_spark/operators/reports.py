@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rubric_spark.config import QualityConfig
-from rubric_spark.operators.columns import listed, named, require_columns
-from rubric_spark.operators.dedupe import keep_first_counted
-from rubric_spark.operators.evaluation import add_length_bin
+from rubric_spark.operators.columns import listed, named
+from rubric_spark.operators.dedupe import collapse_to_first
 from rubric_spark.operators.model_input import add_normalized_text, text_changed
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.ranking import top_k
-from rubric_spark.operators.splits import SPLITS
+from rubric_spark.operators.splits import SPLITS, in_splits
 
 STAGES = ("raw", "after_qc", *SPLITS)
 
@@ -49,14 +48,17 @@ def most_frequent(rows: DataFrame, columns: Sequence[str], k: int = 3, by: Seque
 
 def summarize_run(responses: DataFrame, config: QualityConfig = QualityConfig()) -> DataFrame:
     """One row: rows read, kept and removed, and the kept rows' review rate and share of texts changed by cleaning."""
-    require_columns(responses, *config.required_cols)
-    removed = F.coalesce(F.sum("n_removed"), F.lit(0))
-    return add_normalized_text(add_quality_flags(keep_first_counted(responses), config)).agg(
-        (F.count("*") + removed).alias("raw_rows"),
+    kept = collapse_to_first(
+        add_normalized_text(add_quality_flags(responses, config)).withColumn("changed", text_changed()),
+        count_col="n_received",
+    )
+    received = F.coalesce(F.sum("n_received"), F.lit(0))
+    return kept.agg(
+        received.alias("raw_rows"),
         F.count("*").alias("kept_rows"),
-        removed.alias("duplicates_removed"),
+        (received - F.count("*")).alias("duplicates_removed"),
         share(F.col("needs_review")).alias("needs_review_rate"),
-        share(text_changed()).alias("norm_changed_rate"),
+        share(F.col("changed")).alias("norm_changed_rate"),
     )
 
 
@@ -95,16 +97,16 @@ def summarize_stages(raw: DataFrame, prepared: DataFrame, k: int = 3) -> DataFra
     )
 
 
-def first_of_each_split(rows: DataFrame, k: int = 5, order: Sequence[str] = ("created_ts", "ingest_seq")) -> DataFrame:
-    """The first ``k`` rows of each split, nulls last, numbered in ``row_no``."""
-    return top_k(rows, ["split"], [F.asc_nulls_last(name) for name in order], k, "row_no")
+def first_of_each_split(rows: DataFrame, k: int = 5) -> DataFrame:
+    """``split``, ``row_no`` and ``ingest_seq`` of the ``k`` earliest rows of train, val and test: 3k rows at most."""
+    order = [F.asc_nulls_last("created_ts"), "ingest_seq"]
+    return top_k(in_splits(rows, *SPLITS), ["split"], order, k, "row_no").select("split", "row_no", "ingest_seq")
 
 
-def profile_lengths(flagged: DataFrame) -> DataFrame:
-    """Per length bin of the normalized text and human score: rows, share of the bin, mean length, rows to review."""
+def profile_lengths(rows: DataFrame) -> DataFrame:
+    """Per ``len_bin`` and human score of flagged, binned rows: their number, share of the bin, length and reviews."""
     return (
-        add_length_bin(add_normalized_text(flagged))
-        .groupBy("len_bin", "human_score")
+        rows.groupBy("len_bin", "human_score")
         .agg(
             F.count("*").alias("n"),
             F.avg("text_length").alias("mean_length"),

@@ -34,7 +34,8 @@ def worst_disagreements(predictions: DataFrame, responses: DataFrame, by: Sequen
     gap = F.abs(F.col("y_true").cast("long") - F.col("y_pred"))
     errors = predictions.withColumn("gap", gap).where(gap > 0)
     worst = top_k(errors, by, [F.desc("gap"), "prediction_id"], k)
-    texts = responses.select("response_id", "response_text")
+    wanted = worst.select("response_id").distinct()
+    texts = responses.select("response_id", "response_text").join(wanted, "response_id", "left_semi")
     return salted_join(worst, texts, ["response_id"], "prediction_id", "left", sized_by=errors).select(
         *by, "rank_no", "prediction_id", "response_id", "y_true", "y_pred", "gap", "response_text"
     )

@@ -29,9 +29,14 @@ COARSE_TIME_BITS = 38
 
 def add_split(rows: DataFrame, config: SplitConfig = SplitConfig()) -> DataFrame:
     """Add a ``split`` column by prompt, by group or by time, as ``config.mode`` says."""
+    return rows.withColumn("split", split_rule(rows, config))
+
+
+def split_rule(rows: DataFrame, config: SplitConfig = SplitConfig()) -> Column:
+    """Find the cut points for these rows, and return the expression that gives a row its split."""
     if config.mode == "time":
-        return split_by_time(rows, config)
-    return split_by_key(rows, config.prompt_col if config.mode == "by_prompt" else config.group_col, config)
+        return time_rule(rows, config)
+    return key_rule(rows, config.prompt_col if config.mode == "by_prompt" else config.group_col, config)
 
 
 def in_splits(rows: DataFrame, *splits: str) -> DataFrame:
@@ -44,8 +49,8 @@ def split_frames(rows: DataFrame) -> tuple[DataFrame, ...]:
     return tuple(in_splits(rows, split) for split in SPLITS)
 
 
-def split_by_key(rows: DataFrame, key_col: str, config: SplitConfig = SplitConfig()) -> DataFrame:
-    """Split so that no key spans two splits; rows with a null key are ``unassigned``.
+def key_rule(rows: DataFrame, key_col: str, config: SplitConfig = SplitConfig()) -> Column:
+    """A row's split such that no key spans two; rows with a null key are ``unassigned``.
 
     The shares count distinct keys, not rows. Test and then val get at least one key each while there are any.
     """
@@ -56,7 +61,7 @@ def split_by_key(rows: DataFrame, key_col: str, config: SplitConfig = SplitConfi
 
     part = _deal_keys(rows, key_col, config.seed, sizes)
     split = F.lit(list(reversed(SPLITS)))[part]
-    return rows.withColumn("split", F.when(named(key_col).isNull(), UNASSIGNED).otherwise(split))
+    return F.when(named(key_col).isNull(), UNASSIGNED).otherwise(split)
 
 
 def add_folds(rows: DataFrame, key_col: str, folds: int, seed: int = SplitConfig.seed) -> DataFrame:
@@ -74,8 +79,8 @@ def _deal_keys(rows: DataFrame, key_col: str, seed: int, sizes: Callable[[int],
     return cut_into_parts(keys, [shuffle_key(key, seed)], sizes, COARSE_KEY_BITS)
 
 
-def split_by_time(rows: DataFrame, config: SplitConfig = SplitConfig(), require_train: bool = True) -> DataFrame:
-    """Split chronologically: the earliest rows train, the latest test, and rows without a time come last.
+def time_rule(rows: DataFrame, config: SplitConfig = SplitConfig(), require_train: bool = True) -> Column:
+    """A row's chronological split: the earliest rows train, the latest test, and rows without a time come last.
 
     The shares count rows, so equal times may fall on both sides of a cut. Raises ``ValueError`` if no row would
     be left for training, unless ``require_train`` is off, as for a report on an empty table.
@@ -89,7 +94,7 @@ def split_by_time(rows: DataFrame, config: SplitConfig = SplitConfig(), require_
         return [total - sum(held_out), *held_out]
 
     order = [time_key(named(config.time_col), rows.schema[config.time_col].dataType), named(config.order_col)]
-    return rows.withColumn("split", F.lit(list(SPLITS))[cut_into_parts(rows, order, sizes, COARSE_TIME_BITS)])
+    return F.lit(list(SPLITS))[cut_into_parts(rows, order, sizes, COARSE_TIME_BITS)]
 
 
 def split_at_estimated_times(rows: DataFrame, config: SplitConfig = SplitConfig(), accuracy: int = 2_000) -> DataFrame:
@@ -133,7 +138,7 @@ def split_by_linked_groups(rows: DataFrame, config: SplitConfig = SplitConfig())
         "linked-nodes",
     )
     groups = nodes.groupBy("component").agg(F.min("first_row").alias("group_id"), F.sum("n").alias("group_rows"))
-    assigned = split_by_key(groups, "group_id", config)
+    assigned = groups.withColumn("split", key_rule(groups, "group_id", config))
     placed = salted_join(nodes.select("_node", "component"), assigned, ["component"], "_node")
     return salted_join(anchored, placed.drop("component"), ["_node"], order).drop("_node")
 

@@ -12,11 +12,11 @@ from rubric_spark import files, runtime
 from rubric_spark.config import PromptConfig, QualityConfig, SplitConfig
 from rubric_spark.functions.text import normalize
 from rubric_spark.operators.columns import require_columns
-from rubric_spark.operators.dedupe import keep_first, mark_first
+from rubric_spark.operators.dedupe import collapse_to_first, mark_first
 from rubric_spark.operators.evaluation import PREDICTION_KEY, PREDICTION_RECENCY, current_predictions, is_publishable
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.quality import add_quality_flags
-from rubric_spark.operators.splits import split_by_key
+from rubric_spark.operators.splits import key_rule
 from rubric_spark.sources.store import KeyedTable, Table
 
 
@@ -36,14 +36,15 @@ def merge_delivery(
     spark = responses.sparkSession
     table = Table(spark, f"{output}/responses")
     received = responses.withColumn("delivery", F.lit(delivery))
-    accepted = keep_first(received)
+    winners = collapse_to_first(responses.select("response_id", "ingest_seq"))
     if table.exists():
         known = table.read().select(F.col("response_id").alias("known_id"))
-        accepted = accepted.join(known, F.col("response_id").eqNullSafe(F.col("known_id")), "left_anti")
-    # The duplicates go first: until the table itself has the delivery, a rerun finds the same ones.
-    rejected = received.join(accepted.select("ingest_seq"), "ingest_seq", "left_anti")
-    Table(spark, f"{output}/duplicates").append(rejected, delivery)
-    table.append(add_model_text(add_quality_flags(accepted, quality), prompt), delivery)
+        winners = winners.join(known, F.col("response_id").eqNullSafe(F.col("known_id")), "left_anti")
+    with runtime.cached(winners.select("ingest_seq")) as arrivals:
+        # The duplicates go first: until the table itself has the delivery, a rerun finds the same ones.
+        Table(spark, f"{output}/duplicates").append(received.join(arrivals, "ingest_seq", "left_anti"), delivery)
+        accepted = runtime.spread(received).join(arrivals, "ingest_seq", "left_semi")
+        table.append(add_model_text(add_quality_flags(accepted, quality), prompt), delivery)
     return table.read()
 
 
@@ -75,7 +76,8 @@ def extend_split_table(
     if table.exists():
         unseen = unseen.join(table.read(), key, "left_anti")
     with runtime.cached(unseen):
-        table.append(split_by_key(unseen, key, config).withColumn("delivery", F.lit(delivery)), delivery)
+        assigned = unseen.withColumns({"split": key_rule(unseen, key, config), "delivery": F.lit(delivery)})
+        table.append(assigned, delivery)
     return table.read()
 
 

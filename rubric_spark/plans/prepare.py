@@ -13,12 +13,12 @@ from rubric_spark import runtime
 from rubric_spark.config import ChunkConfig, PrepareConfig, QualityConfig, SplitConfig, TokenizerConfig
 from rubric_spark.operators.chunking import add_chunks, explode_chunks
 from rubric_spark.operators.columns import map_columns, named, require_columns
-from rubric_spark.operators.dedupe import keep_first, later_duplicates
+from rubric_spark.operators.dedupe import collapse_to_first, keep_first, later_duplicates
 from rubric_spark.operators.model_input import add_model_text, text_changed
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.ranking import number_rows
 from rubric_spark.operators.reports import share
-from rubric_spark.operators.splits import SPLITS, add_split
+from rubric_spark.operators.splits import SPLITS, split_rule
 from rubric_spark.operators.tokenization import tokenize, tokenize_in_full
 from rubric_spark.sources.schemas import RESPONSES
 from rubric_spark.sources.store import Table, write_report
@@ -37,14 +37,14 @@ class Preparation:
 def keep_and_split(responses: DataFrame, split: SplitConfig, quality: QualityConfig = QualityConfig()) -> DataFrame:
     """Check the required columns, keep each id's first row, and add ``split``: how every run on raw rows starts."""
     require_columns(responses, *quality.required_cols)
-    return add_split(keep_first(responses), split)
+    return runtime.spread(keep_first(responses)).withColumn("split", split_rule(collapse_to_first(responses), split))
 
 
 def prepare(responses: DataFrame, config: PrepareConfig = PrepareConfig()) -> DataFrame:
     """De-duplicate, split, flag, normalize, add the prompt, and encode and chunk as configured. Flagged rows stay.
 
-    De-duplication is the only shuffle of the texts. It comes before the stages that make rows several times wider,
-    and so does the sort that writing by split would otherwise need.
+    The texts are shuffled once at most, for de-duplication. That comes before the stages that make rows several
+    times wider, and so does the sort that writing by split would otherwise need.
     """
     rows = keep_and_split(responses, config.split, config.quality).sortWithinPartitions("split")
     rows = add_model_text(add_quality_flags(rows, config.quality), config.prompt)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rubric_spark.modeling.scorer import Scorer
-from rubric_spark.operators.dedupe import keep_first
-from rubric_spark.operators.splits import split_by_time
-from rubric_spark.runtime import scratch_path
-from rubric_spark.sources.readers import read_table, spread
+from rubric_spark.operators.dedupe import collapse_to_first, keep_first
+from rubric_spark.operators.quality import add_quality_flags
+from rubric_spark.operators.splits import time_rule
+from rubric_spark.runtime import scratch_path, spread
+from rubric_spark.sources.readers import read_table
 
 # How the ``documents`` table's columns stand in for those of a response.
 DOCUMENT_COLUMNS = {"response_id": "doc_id", "prompt_id": "source", "response_text": "text"}
@@ -20,13 +21,28 @@ def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first row received for each response id of the main delivery."""
-    return keep_first(read_table(spark, data_dir, "responses"))
+    """The first row received for each response id of the main delivery, for work on its texts."""
+    return spread(keep_first(read_table(spark, data_dir, "responses")))
+
+
+def kept_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows gathered by id, for jobs that join on the id or need no text."""
+    return collapse_to_first(read_table(spark, data_dir, "responses"))
+
+
+def kept_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept rows' measures and flags, taken before de-duplication so that no text is shuffled."""
+    return collapse_to_first(add_quality_flags(all_responses(spark, data_dir)))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> Column:
+    """A kept row's split by time of writing."""
+    return time_rule(kept_by_id(spark, data_dir), require_train=False)
 
 
 def split_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept responses, split chronologically."""
-    return split_by_time(kept_responses(spark, data_dir), require_train=False)
+    """The kept responses with their chronological ``split``."""
+    return kept_responses(spark, data_dir).withColumn("split", chronological_split(spark, data_dir))
 
 
 def main_scorer(spark: SparkSession, data_dir: str) -> Scorer:

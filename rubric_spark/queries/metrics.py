@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark.operators import agreement, evaluation, review, uncertainty
 from rubric_spark.operators.evaluation import CHECKPOINT
-from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.plans.evaluate import run_evaluation
-from rubric_spark.queries.inputs import kept_responses
+from rubric_spark.queries.inputs import kept_by_id, kept_flags
 from rubric_spark.runtime import scratch_path
 from rubric_spark.sources.readers import read_table
 
@@ -64,18 +63,17 @@ def evaluate_by_student_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_by_quality_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robustness: each model's agreement on responses with each quality problem, and on clean ones."""
-    flagged = add_quality_flags(kept_responses(spark, data_dir))
-    return evaluation.evaluate_by_flag(_predictions(spark, data_dir), flagged)
+    return evaluation.evaluate_by_flag(_predictions(spark, data_dir), kept_flags(spark, data_dir))
 
 
 def evaluate_pooling_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mean, the maximum or the first chunk alone agrees best with people."""
-    return evaluation.evaluate_pooling(kept_responses(spark, data_dir), read_table(spark, data_dir, "chunk_scores"))
+    return evaluation.evaluate_pooling(kept_by_id(spark, data_dir), read_table(spark, data_dir, "chunk_scores"))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models head to head on the responses that both scored, before one replaces the other."""
-    return evaluation.compare_head_to_head(kept_responses(spark, data_dir), _predictions(spark, data_dir))
+    return evaluation.compare_head_to_head(kept_by_id(spark, data_dir), _predictions(spark, data_dir))
 
 
 def confidence_review_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +83,12 @@ def confidence_review_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 500 responses per model that people should review first."""
-    flagged = add_quality_flags(kept_responses(spark, data_dir))
-    return review.build_review_queue(flagged, _predictions(spark, data_dir), size=500)
+    return review.build_review_queue(kept_flags(spark, data_dir), _predictions(spark, data_dir), size=500)
 
 
 def error_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's three worst disagreements per prompt, with the response's text."""
-    responses = kept_responses(spark, data_dir)
+    responses = kept_by_id(spark, data_dir)
     return review.worst_disagreements(_predictions(spark, data_dir), responses, ["model_name", "prompt_id"], k=3)
 
 

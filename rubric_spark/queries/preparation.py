@@ -11,9 +11,9 @@ from rubric_spark.operators.columns import column_or_null
 from rubric_spark.operators.model_input import add_model_text, add_normalized_text
 from rubric_spark.operators.tokenization import IDS, MASK
 from rubric_spark.plans.prepare import run_document_chunking, run_preparation
-from rubric_spark.queries.inputs import DOCUMENT_COLUMNS, all_responses, kept_responses
-from rubric_spark.runtime import scratch_path
-from rubric_spark.sources.readers import read_table, spread
+from rubric_spark.queries.inputs import DOCUMENT_COLUMNS, all_responses
+from rubric_spark.runtime import scratch_path, spread
+from rubric_spark.sources.readers import read_table
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def prepare_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first row received for each response id."""
-    return kept_responses(spark, data_dir)
+    return dedupe.keep_first(read_table(spark, data_dir, "responses"))
 
 
 def dedupe_rejected(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubric_spark.operators import quality, reports, sketches
-from rubric_spark.operators.model_input import add_model_text
+from rubric_spark.operators.dedupe import collapse_to_first
+from rubric_spark.operators.evaluation import add_length_bin
+from rubric_spark.operators.model_input import add_model_text, add_normalized_text
 from rubric_spark.operators.tokenization import tokenize_in_full
-from rubric_spark.queries.inputs import all_responses, kept_responses, split_responses
+from rubric_spark.queries.inputs import all_responses, chronological_split, kept_by_id, kept_flags
 from rubric_spark.sources.readers import read_table
 
 ID_COLUMNS = ("response_id", "prompt_id", "student_id")
@@ -24,12 +26,12 @@ THRESHOLD_TRIALS = {
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preparation run's audit line: rows read, kept and removed, the review rate, and the share of texts cleaned."""
-    return reports.summarize_run(read_table(spark, data_dir, "responses"))
+    return reports.summarize_run(all_responses(spark, data_dir))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, review rate and leading prompts and scores of each stage and chronological split."""
-    prepared = quality.add_quality_flags(split_responses(spark, data_dir))
+    prepared = kept_flags(spark, data_dir).withColumn("split", chronological_split(spark, data_dir))
     return reports.summarize_stages(read_table(spark, data_dir, "responses"), prepared)
 
 
@@ -40,7 +42,9 @@ def top_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five prepared rows of each chronological split, for a quick look."""
-    first = reports.first_of_each_split(split_responses(spark, data_dir))
+    kept = kept_by_id(spark, data_dir).withColumn("split", chronological_split(spark, data_dir))
+    fifteen_rows = reports.first_of_each_split(kept, k=5)
+    first = read_table(spark, data_dir, "responses").join(F.broadcast(fifteen_rows), "ingest_seq")
     return add_model_text(quality.add_quality_flags(first)).select(
         "split", "row_no", "ingest_seq", "response_id", "prompt_id", "human_score", "needs_review", "model_text"
     )
@@ -48,17 +52,18 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qc_rates_by_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which prompts draw which quality problems."""
-    return quality.flag_rates(quality.add_quality_flags(kept_responses(spark, data_dir)), ["prompt_id"])
+    return quality.flag_rates(kept_flags(spark, data_dir), ["prompt_id"])
 
 
 def qc_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the review workload would change with each quality threshold."""
-    return quality.sweep_thresholds(kept_responses(spark, data_dir), THRESHOLD_TRIALS)
+    return quality.sweep_thresholds(all_responses(spark, data_dir), THRESHOLD_TRIALS)
 
 
 def length_bin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a response's length goes with its human score and its need for review."""
-    return reports.profile_lengths(quality.add_quality_flags(kept_responses(spark, data_dir)))
+    binned = add_length_bin(add_normalized_text(quality.add_quality_flags(all_responses(spark, data_dir))))
+    return reports.profile_lengths(collapse_to_first(binned))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

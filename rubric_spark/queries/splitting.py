@@ -5,28 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rubric_spark.config import SplitConfig
 from rubric_spark.operators import splits
 from rubric_spark.plans.deliveries import extend_split_table
-from rubric_spark.queries.inputs import split_responses
+from rubric_spark.queries.inputs import chronological_split, kept_by_id
 from rubric_spark.runtime import scratch_path
 from rubric_spark.sources.readers import read_table
 
 
 def split_by_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's split, such that no prompt is in two."""
-    rows = splits.split_by_key(read_table(spark, data_dir, "responses"), "prompt_id")
+    rows = splits.add_split(read_table(spark, data_dir, "responses"), SplitConfig(mode="by_prompt"))
     return rows.select("ingest_seq", "prompt_id", "split")
 
 
 def split_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's split, such that no student is in two."""
-    rows = splits.split_by_key(read_table(spark, data_dir, "responses"), "student_id")
+    rows = splits.add_split(read_table(spark, data_dir, "responses"), SplitConfig(mode="by_group"))
     return rows.select("ingest_seq", "student_id", "split")
 
 
 def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's split by time of writing, with exact sizes."""
-    return splits.split_by_time(read_table(spark, data_dir, "responses")).select("ingest_seq", "created_ts", "split")
+    rows = splits.add_split(read_table(spark, data_dir, "responses"), SplitConfig(mode="time"))
+    return rows.select("ingest_seq", "created_ts", "split")
 
 
 def approx_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +54,5 @@ def extend_split_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many prompts and students of val and test also occur in train under the chronological split."""
-    return splits.audit_leakage(split_responses(spark, data_dir), ["prompt_id", "student_id"])
+    rows = kept_by_id(spark, data_dir).withColumn("split", chronological_split(spark, data_dir))
+    return splits.audit_leakage(rows, ["prompt_id", "student_id"])

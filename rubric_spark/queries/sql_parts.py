@@ -168,20 +168,20 @@ def agreement(pairs: str, by: str) -> str:
     observed AS (
         SELECT grp, count(*) AS n, avg((i = j)::INTEGER) AS strict_acc,
             avg((abs(y_true - y_pred) <= 1)::INTEGER) AS adjacent_acc, avg(y_pred - y_true) AS mean_error,
-            avg((i - j) ** 2) AS squared, avg(abs(i - j)) AS linear, avg((i <> j)::INTEGER) AS unequal
+            sum((i - j) ** 2) AS squared, sum(abs(i - j)) AS linear, sum((i <> j)::INTEGER) AS unequal
         FROM ranked GROUP BY grp
     ),
     chance AS (
-        SELECT t.grp, weighted_avg((i - j) ** 2, t.n * p.n) AS squared, weighted_avg(abs(i - j), t.n * p.n) AS linear,
-            weighted_avg((i <> j)::INTEGER, t.n * p.n) AS unequal
+        SELECT t.grp, sum((i - j) ** 2 * t.n * p.n) AS squared, sum(abs(i - j) * t.n * p.n) AS linear,
+            sum((i <> j)::INTEGER * t.n * p.n) AS unequal
         FROM (SELECT grp, i, count(*) AS n FROM ranked GROUP BY ALL) t
         JOIN (SELECT grp, j, count(*) AS n FROM ranked GROUP BY ALL) p ON t.grp IS NOT DISTINCT FROM p.grp
         GROUP BY t.grp
     )
     SELECT unnest(o.grp), n, strict_acc, adjacent_acc, mean_error,
-        1 - o.squared / nullif(c.squared, 0) AS weighted_kappa,
-        1 - o.linear / nullif(c.linear, 0) AS linear_kappa,
-        1 - o.unequal / nullif(c.unequal, 0) AS unweighted_kappa
+        1 - n * o.squared / nullif(c.squared, 0) AS weighted_kappa,
+        1 - n * o.linear / nullif(c.linear, 0) AS linear_kappa,
+        1 - n * o.unequal / nullif(c.unequal, 0) AS unweighted_kappa
     FROM observed o JOIN chance c ON o.grp IS NOT DISTINCT FROM c.grp
 )"""
 

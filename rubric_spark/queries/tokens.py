@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark.config import ChunkConfig, TokenizerConfig
 from rubric_spark.operators import chunking, tokenization
+from rubric_spark.operators.dedupe import collapse_to_first
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.tokenization import IDS, MASK
-from rubric_spark.queries.inputs import all_responses, kept_responses
+from rubric_spark.queries.inputs import all_responses
 from rubric_spark.sources.readers import read_table
 
 MAX_LENGTH = TokenizerConfig.max_length
@@ -26,8 +27,8 @@ def tokenize_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncation_loss_by_prompt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per prompt, what a limit of 256 tokens loses and wastes, and how many chunks would avoid the loss."""
-    encoded = tokenization.tokenize_in_full(add_model_text(kept_responses(spark, data_dir)))
-    return tokenization.truncation_loss(encoded, ["prompt_id"], MAX_LENGTH)
+    encoded = tokenization.tokenize_in_full(add_model_text(all_responses(spark, data_dir)))
+    return tokenization.truncation_loss(collapse_to_first(encoded), ["prompt_id"], MAX_LENGTH)
 
 
 def truncate_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,19 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from rubric_spark import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 5
+# By default Spark gives a scan task at least this much of a file.
+SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
 # Lets adaptive execution size the partitions of a cached table as it sizes any others.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -31,6 +36,20 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a table too small to occupy the cluster across all cores, ahead of costly work on text.
+
+    A large table already has enough scan tasks and is returned as it is, without a shuffle.
+    """
+    spark = rows.sparkSession
+    slots = task_slots(spark)
+    paths = rows.inputFiles()
+    if not 0 < len(paths) < slots:
+        return rows
+    size = sum(files.size_of(spark, unquote(path)) for path in paths)
+    return rows.repartition(slots) if size < slots * SMALLEST_SCAN_BYTES else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rubric_spark import files, runtime
 from rubric_spark.config import require_choice
 from rubric_spark.operators.columns import map_columns
 from rubric_spark.operators.ranking import number_rows
@@ -22,9 +20,6 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 
-# By default Spark gives a scan task at least this much of a file.
-_SMALLEST_SCAN_BYTES = 4 * 1024 * 1024
-
 
 def read_declared(spark: SparkSession, path: str, declared: StructType, file_format: str = "parquet") -> DataFrame:
     """Read a table with the declared types.
@@ -65,17 +60,3 @@ def read_responses(
         "_row": F.monotonically_increasing_id(),
     }
     return number_rows(rows.withColumns(position), list(position), "ingest_seq").drop(*position)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a table too small to occupy the cluster across all cores, ahead of costly work on text.
-
-    A large table already has enough scan tasks and is returned as it is, without a shuffle.
-    """
-    spark = rows.sparkSession
-    slots = runtime.task_slots(spark)
-    paths = rows.inputFiles()
-    if not 0 < len(paths) < slots:
-        return rows
-    size = sum(files.size_of(spark, unquote(path)) for path in paths)
-    return rows.repartition(slots) if size < slots * _SMALLEST_SCAN_BYTES else rows

@@ -28,16 +28,24 @@ STATE_ON_DISK = {
 # For state per day. Every partition writes a state file per batch, and a few thousand counts need only a few.
 STATE_IN_FEW_FILES = {"spark.sql.shuffle.partitions": "4"}
 
+MAX_FILES_PER_BATCH = 10_000
 _MIN_ROWS_PER_FILE = 2_000
 
 
-def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the Parquet files that appear in ``folder``."""
+def read_feed(
+    spark: SparkSession, folder: str, declared: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """A stream of the Parquet files that appear in ``folder``, with the declared types.
+
+    Files that are already there decide the columns, as in a batch, so that a job fails on a missing one at once.
+    """
+    is_empty = not spark.read.schema(declared).parquet(folder).inputFiles()
+    schema = declared if is_empty else read_declared(spark, folder, declared).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, declared: StructType, batches: int = 3) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches, as for a backfill.
+    """A stored Parquet table as a stream of about ``batches`` batches, or more if it is huge, as for a backfill.
 
     A table of many files is streamed in place. One with too few is first divided into more in the shared folder.
     """
@@ -48,7 +56,7 @@ def replay(spark: SparkSession, path: str, declared: StructType, batches: int =
         path = runtime.scratch_path(spark, "feed")
         table.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch)).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    return read_feed(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))
+    return read_feed(spark, path, table.schema, min(math.ceil(len(table.inputFiles()) / batches), MAX_FILES_PER_BATCH))
 
 
 def append_to_files(
@@ -84,7 +92,9 @@ def store_batches(
     """
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
+        # The query's id is kept in its checkpoint. With a new checkpoint, batch numbers start again.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load = f"{query_id}-{batch_id}"
         if last_written.has_load(load):
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()

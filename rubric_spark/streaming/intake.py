@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rubric_spark import runtime
 from rubric_spark.config import PromptConfig, QualityConfig, TokenizerConfig
 from rubric_spark.operators.columns import require_columns
-from rubric_spark.operators.dedupe import keep_first
+from rubric_spark.operators.dedupe import collapse_to_first
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.tokenization import tokenize
@@ -77,7 +77,8 @@ def dedupe_feed(responses: DataFrame, output: str, every: str | None = None) ->
             overtaken = winners.where("seen_before").select(F.col("response_id").alias("overtaken_id"))
             if overtaken.count():
                 same_id = F.col("response_id").eqNullSafe(F.col("overtaken_id"))
-                removed = removed.unionByName(keep_first(first_rows.read().join(overtaken, same_id, "left_semi")))
+                displaced = collapse_to_first(first_rows.read().join(overtaken, same_id, "left_semi"))
+                removed = removed.unionByName(displaced)
             duplicates.append(removed, load)
             first_rows.append(arrived.join(winners.select("ingest_seq"), "ingest_seq", "left_semi"), load)
 
@@ -90,7 +91,8 @@ def read_first_rows(spark: SparkSession, output: str) -> DataFrame:
     """The current first row of every id that :func:`dedupe_feed` has seen, with its number of duplicates."""
     first_rows, duplicates = _dedupe_tables(spark, output)
     removed = duplicates.read().groupBy(F.col("response_id").alias("removed_id")).agg(F.count("*").alias("n_removed"))
-    counted = keep_first(first_rows.read()).join(removed, F.col("response_id").eqNullSafe(F.col("removed_id")), "left")
+    same_id = F.col("response_id").eqNullSafe(F.col("removed_id"))
+    counted = collapse_to_first(first_rows.read()).join(removed, same_id, "left")
     return counted.drop("removed_id").fillna({"n_removed": 0})
 
 

@@ -71,6 +71,15 @@ def test_uploads_are_loaded_or_quarantined_once(spark, odd_dir, output, feed, ru
     assert_result_of(intake_sql.INGEST_JSON_UPLOADS, intake_table(spark, output).read(), odd_dir)
 
 
+def test_a_stream_with_a_new_checkpoint_neither_skips_nor_repeats_records(spark, odd_dir, output, feed):
+    records = feed("upload_records")
+    for half in (0, 1):
+        records.deliver(half)
+        intake.ingest_feed(records.rows, output).awaitTermination()
+        Path(output, "checkpoint").rename(Path(output, f"retired-checkpoint-{half}"))
+    assert_result_of(intake_sql.INGEST_JSON_UPLOADS, intake_table(spark, output).read(), odd_dir)
+
+
 def test_ids_are_remembered_and_overtaken_rows_become_duplicates(spark, odd_dir, output, feed, run_with_stops):
     responses = feed("responses")
     run_with_stops(lambda: intake.dedupe_feed(responses.rows, output), responses, marker="first_rows")
