@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,6 +13,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
@@ -22,10 +24,13 @@ def parse_json_line(line: Column, members: Sequence[str] | None = None) -> Colum
     array entries; the second, its checksum, comes through only if the line was exactly one complete value.
     """
     if members is None:
-        entry = "map<string,string>"
+        entry, readable = "map<string,string>", line
     else:
         entry = f"struct<{','.join(f'`{name}`:string' for name in (*members, '_checksum'))}>"
-    framed = F.concat(F.lit('{"entries":['), line, F.lit(',{"_checksum":"'), _checksum(line), F.lit('"}]}'))
+        # Numbers are quoted so that they stay as written; the parser would turn 3.10 into 3.1.
+        names = "|".join(map(re.escape, members))
+        readable = F.regexp_replace(line, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
+    framed = F.concat(F.lit('{"entries":['), readable, F.lit(',{"_checksum":"'), _checksum(line), F.lit('"}]}'))
     return F.from_json(framed, f"entries array<{entry}>, error string", _STRICT_JSON)
 
 

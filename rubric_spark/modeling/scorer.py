@@ -33,9 +33,9 @@ class ScorerConfig:
     """
 
     num_labels: int = NUM_LABELS
-    hash_bits: int = 14
+    hash_bits: int = 13
     l2: float = 10.0
-    max_iter: int = 15
+    max_iter: int = 10
     prompt: PromptConfig = PromptConfig()
 
     def __post_init__(self) -> None:

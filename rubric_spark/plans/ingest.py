@@ -22,7 +22,8 @@ def intake_table(spark: SparkSession, output: str) -> Table:
 def ingest(parsed: DataFrame, output: str, run_id: str | None = None) -> DataFrame:
     """Add the parsed upload records that are not stored yet, stamped with ``run_id``, and return the whole table.
 
-    Stored records are looked up only within the load's range of file names, which lets the scan skip older files.
+    Each load needs a ``run_id`` of its own, and gets a new one by default. Stored records are looked up only within
+    the load's range of file names, which lets the scan skip older files.
     """
     run_id = run_id or runtime.new_run_id()
     table = intake_table(parsed.sparkSession, output)

@@ -60,6 +60,12 @@ def qc_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sweep_thresholds(all_responses(spark, data_dir), THRESHOLD_TRIALS)
 
 
+def length_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response's length after cleaning and its bin, for slicing any result by length."""
+    binned = add_length_bin(add_normalized_text(all_responses(spark, data_dir)))
+    return binned.select("ingest_seq", "text_length", "len_bin")
+
+
 def length_bin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a response's length goes with its human score and its need for review."""
     binned = add_length_bin(add_normalized_text(quality.add_quality_flags(all_responses(spark, data_dir))))

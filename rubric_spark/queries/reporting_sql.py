@@ -81,6 +81,10 @@ FROM (
 )
 GROUP BY setting, threshold"""
 
+LENGTH_BINS = f"""
+SELECT ingest_seq, length(response_text_norm) AS text_length, {length_bin("text_length")} AS len_bin
+FROM {with_model_text("responses")}"""
+
 LENGTH_BIN_PROFILE = f"""
 SELECT len_bin, human_score, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY len_bin) AS share_of_bin,
     avg(length(response_text_norm)) AS mean_length, count(*) FILTER (needs_review) AS n_needs_review

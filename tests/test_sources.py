@@ -53,7 +53,7 @@ def test_kept_and_removed_rows_are_the_input_and_keeping_again_changes_nothing(s
 
 def test_damaged_json_loads_exactly_when_a_strict_parser_accepts_it(spark):
     dice = random.Random(2)
-    intact = json.dumps({"response_id": "R1", "device": {"tags": [1, "é\n"]}, "response_text": 'a "b" \\ }', "x": None})
+    intact = json.dumps({"response_id": 10.5, "device": {"tags": [1, "é\n"]}, "response_text": 'a "b" \\ }', "x": None})
     lines = [intact[:length] for length in range(len(intact) + 1)]
     for _ in range(3000):
         place = dice.randrange(len(intact) + 1)
@@ -69,6 +69,15 @@ def test_damaged_json_loads_exactly_when_a_strict_parser_accepts_it(spark):
         assert (row.status, row.response_text, row.raw_record) == expected
 
 
+def test_json_values_that_are_no_strings_keep_their_text(spark):
+    values = ["3.10", "-0", "1E+3", "12345678901234567890.5", "true", '{"a":[1,null]}']
+    not_numbers = ["01", "1.", "1e", "+1", "NaN"]
+    lines = [f'{{"response_text" : {value} }}' for value in values + not_numbers]
+    parsed = uploads.parse_json_uploads(records(spark, "f.jsonl", lines)).orderBy("record_no")
+    expected = [("loaded", value) for value in values] + [("malformed", None)] * len(not_numbers)
+    assert parsed.select("status", "response_text").collect() == expected
+
+
 def test_any_text_survives_a_round_trip_through_csv(spark):
     dice = random.Random(4)
     rows = [["".join(dice.choices('a ,"\n\r\\\x00é', k=dice.randrange(6))) for _ in range(3)] for _ in range(1000)]
