@@ -8,13 +8,15 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space plus the four information separators. Java matches listed characters several times
-# faster than ranges, so the class is spelled without any.
+# The character classes of the cleaning rules. Java matches a class with several ranges a few times slower than
+# listed characters or a named class, and these are run over every character of every text.
+# White space: U+0009-000D, U+001C-001F, U+0085, and the Unicode space, line and paragraph separators.
 WHITE_SPACE = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
-# Zero-width space, non-joiner and joiner, and the byte order mark.
+# Zero-width: U+200B-200D and U+FEFF.
 ZERO_WIDTH = r"[\x{200B}-\x{200D}\x{FEFF}]"
-# An ASCII control character other than tab, line feed and carriage return.
+# Non-printable: U+0000-001F and U+007F, except tab, line feed and carriage return.
 NON_PRINTABLE = r"\p{Cntrl}(?<![\t\n\r])"
+
 # Edges, in characters, of the length bins that evaluations are sliced by.
 LENGTH_BIN_EDGES = (0, 50, 150, 300, 10000)
 
@@ -61,7 +63,7 @@ def has_char_run(text: Column, length: int) -> Column:
 def normalize(text: Column) -> Column:
     """Apply NFKC, delete zero-width characters, and turn runs of white space or controls into single spaces.
 
-    Case, spelling and punctuation stay, since a rubric may judge them. NFKC comes from the ICU library that
+    Case, spelling and punctuation stay, since a rubric may mark them. NFKC comes from the ICU library that
     Spark ships, called through ``reflect``. Spark allows such a call in a projection but not inside an
     aggregate function or a join condition, so add the result as a column first.
     """

@@ -33,10 +33,9 @@ class ChunkScorer:
         tokenizer: TokenizerConfig = TokenizerConfig(),
         chunks: ChunkConfig = ChunkConfig(pad_to_chunk=False),
     ) -> ChunkScorer:
-        """Fit on every chunk of the labelled responses. A response's chunks share its score and a weight of 1."""
+        """Fit on every chunk of the labelled responses, each with the score of its response."""
         pieces = _chunk_features(labelled(responses, config.num_labels), config, tokenizer, chunks)
-        weighted = pieces.select(FEATURES, "human_score", (1 / F.col("num_chunks")).alias("weight"))
-        with runtime.cached(weighted) as examples:
+        with runtime.cached(pieces.select(FEATURES, "human_score")) as examples:
             return cls(Scorer.fit_features(examples, config), tokenizer, chunks)
 
     def score(self, responses: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -106,7 +106,7 @@ class Scorer:
 
     @classmethod
     def fit_features(cls, examples: DataFrame, config: ScorerConfig) -> Scorer:
-        """Fit on rows with ``features``, a ``human_score`` on the rubric and perhaps a ``weight``. Cache them first."""
+        """Fit on rows with ``features`` and a ``human_score`` on the rubric. They are read thrice, so cache them."""
         n_train = examples.count()
         if n_train == 0:
             raise ValueError("There are no labelled rows to fit a scorer on")
@@ -116,8 +116,6 @@ class Scorer:
         regression = LogisticRegression(
             family="multinomial", regParam=config.l2 / n_train, maxIter=config.max_iter, standardization=False
         )
-        if "weight" in examples.columns:
-            regression.setWeightCol("weight")
         # Every partition sends a whole gradient per iteration, so there should be no more of them than cores.
         gathered = examples.select("*", label).coalesce(runtime.task_slots(examples.sparkSession))
         return cls(config, regression.fit(gathered), n_train, runtime.new_run_id())

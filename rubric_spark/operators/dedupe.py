@@ -95,6 +95,5 @@ def find_conflicts(responses: DataFrame) -> DataFrame:
     return (
         values.groupBy("response_id")
         .agg(F.min("first_seq").alias("kept_seq"), (total - 1).alias("n_removed"), *differing)
-        .where(F.col("n_removed") > 0)
         .select("kept_seq", "response_id", "n_removed", *compared, (F.greatest(*compared) > 0).alias("has_conflict"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rubric_spark import runtime
 
-# Only this many keys are salted, which bounds their broadcast list to 120 kB. Every other key then holds less
+# Only this many keys are salted, which bounds their broadcast list to 160 kB. Every other key then holds less
 # than a ten-thousandth of the rows and is joined as it is.
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 500

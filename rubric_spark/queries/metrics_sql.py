@@ -109,13 +109,13 @@ JOIN {agreement("(SELECT *, pred_a AS y_pred FROM shared)", _MODELS)} a USING ({
 JOIN {agreement("(SELECT *, pred_b AS y_pred FROM shared)", _MODELS)} b USING ({_MODELS})"""
 
 CONFIDENCE_REVIEW_TRADEOFF = f"""
-WITH judged AS (
+WITH sorted_out AS (
     SELECT *, coalesce(confidence >= threshold_pct / 100 AND NOT isnan(confidence), false) AS accepted
     FROM (SELECT *, unnest(range(0, 101, 5))::INTEGER AS threshold_pct FROM {PAIRS})
 )
 SELECT model_name, threshold_pct, review_share, coalesce(n, 0) AS n, strict_acc, adjacent_acc, weighted_kappa
-FROM (SELECT model_name, threshold_pct, avg((NOT accepted)::INTEGER) AS review_share FROM judged GROUP BY ALL)
-LEFT JOIN {agreement("(SELECT * FROM judged WHERE accepted)", "model_name, threshold_pct")}
+FROM (SELECT model_name, threshold_pct, avg((NOT accepted)::INTEGER) AS review_share FROM sorted_out GROUP BY ALL)
+LEFT JOIN {agreement("(SELECT * FROM sorted_out WHERE accepted)", "model_name, threshold_pct")}
     USING (model_name, threshold_pct)"""
 
 REVIEW_QUEUE = f"""

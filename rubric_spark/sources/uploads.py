@@ -41,8 +41,8 @@ def parse_json_uploads(records: DataFrame) -> DataFrame:
         .withColumn("members", parsing.json_object(raw, F.col("members")))
     )
     unreadable = F.col("members").isNull()
-    judged = lines.withColumn("problem", F.when(unreadable, _problem("malformed", "not exactly one JSON object")))
-    return _typed(judged, {name: F.col("members")[name] for name in RESPONSE_FIELDS.names})
+    checked = lines.withColumn("problem", F.when(unreadable, _problem("malformed", "not exactly one JSON object")))
+    return _typed(checked, {name: F.col("members")[name] for name in RESPONSE_FIELDS.names})
 
 
 def parse_csv_uploads(records: DataFrame, required: Sequence[str] = _REQUIRED) -> DataFrame:
@@ -65,13 +65,13 @@ def parse_csv_uploads(records: DataFrame, required: Sequence[str] = _REQUIRED) -
         .when(~parsing.is_csv_record(raw), _problem("malformed", "open or stray quote"))
         .when(F.size("fields") != F.col("width"), _problem("malformed", "field count differs from the header"))
     )
-    judged = (
+    checked = (
         salted_join(body.dropDuplicates(RECORD_KEY), headers, ["source_file"], "record_no", "left", sized_by=body)
         .withColumn("fields", parsing.csv_fields(raw))
         .withColumn("problem", problem)
     )
     texts = {name: parsing.csv_value(F.get("fields", F.col("at")[name] - 1)) for name in RESPONSE_FIELDS.names}
-    return _typed(judged, texts)
+    return _typed(checked, texts)
 
 
 def parse_uploads(records: DataFrame, required: Sequence[str] = _REQUIRED) -> DataFrame:
@@ -148,11 +148,11 @@ def _problem(status: str, reason: Column | str) -> Column:
     return F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason"))
 
 
-def _typed(judged: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+def _typed(checked: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     """Give records without a ``problem`` their typed fields, and the others their reason and raw text."""
     problem = F.col("problem")
     return (
-        judged.select(
+        checked.select(
             *RECORD_KEY,
             "received_ts",
             F.coalesce(problem["status"], F.lit("loaded")).alias("status"),

@@ -21,6 +21,8 @@ from rubric_spark.streaming.feeds import STATE_ON_DISK, append_to_files, read_ap
 
 # The state of a response is kept in blocks of this many chunks, so that no entry can grow without bound.
 CHUNKS_PER_BLOCK = 1024
+# The ids of a batch of up to this many rows are broadcast, as 16 MB of hashes at most.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def score_feed(
@@ -115,9 +117,7 @@ def match_feeds(
     def store(batch: DataFrame, load: str) -> None:
         rows = batch.withColumn("is_new", F.lit(True))
         if arrivals.exists():
-            periods = [row.period for row in batch.select("period").dropna().distinct().collect()]
-            nearby = sorted({period + step for period in periods for step in (-span, 0, span)})
-            earlier = arrivals.read().where(F.col("period").isin(nearby))
+            earlier = _possible_partners(arrivals.read(), batch, span)
             rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
         matches.append(_new_matches(rows, span), load)
         arrivals.append(batch.dropna(subset=["response_id", "time"]), load)
@@ -129,6 +129,17 @@ def match_feeds(
     return store_batches(both, store, arrivals, output, every)
 
 
+def _possible_partners(logged: DataFrame, batch: DataFrame, span: int) -> DataFrame:
+    """The logged rows in or next to the batch's periods, and for a small batch only those with one of its ids."""
+    rows_per_period = dict(batch.dropna(subset="period").groupBy("period").count().collect())
+    nearby = sorted({period + step for period in rows_per_period for step in (-span, 0, span)})
+    in_reach = logged.where(F.col("period").isin(nearby))
+    if sum(rows_per_period.values()) > MAX_BROADCAST_IDS:
+        return in_reach
+    id_hashes = batch.dropna(subset="period").select(F.xxhash64("response_id").alias("id_hash"))
+    return in_reach.join(F.broadcast(id_hashes), F.xxhash64("response_id") == F.col("id_hash"), "left_semi")
+
+
 def _new_matches(rows: DataFrame, span: int) -> DataFrame:
     """The pairs in which at least one side is new, and the new responses that have no partner."""
     written = rows.where(F.col("ingest_seq").isNotNull()).drop("prediction_id", "model_name", "y_pred")

@@ -80,7 +80,7 @@ def test_an_epoch_of_several_waves_learns(spark):
     rows = spark.range(90).select("id", score, text).toDF("ingest_seq", "human_score", "response_text")
     model = replace(TINY, tokenizer=TokenizerConfig(max_length=32))
     data = TrainingSet.stage(rows, model, TrainingConfig(learning_rate=1.0, batch_size=4, windows_per_shard=30))
-    assert (data.waves, data.windows.count()) == (3, 90)
+    assert (data.waves, data.shards, data.windows.count()) == (2, 2, 90)
     scored = data.train_epoch(Encoder.untrained(model), 1).score(rows, ["ingest_seq", "human_score"])
     assert all(row.y_pred == row.human_score for row in scored.collect())
 

@@ -1,4 +1,4 @@
-"""The linear scorers and their diagnostics, judged on held-out rows."""
+"""The linear scorers and their diagnostics, measured on held-out rows."""
 
 import math
 from collections import Counter

@@ -108,8 +108,9 @@ def test_repeated_chunks_count_once_across_batches(spark, odd_dir, output, feed,
     assert_result_of(streams_sql.STREAM_POOL_CHUNK_SCORES, scores.read_pooled_scores(spark, output), odd_dir)
 
 
-def test_hot_ids_are_matched_across_batches(spark, odd_dir, output, feed, run_with_stops, monkeypatch):
+def test_hot_ids_are_matched_across_large_batches(spark, odd_dir, output, feed, run_with_stops, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
+    monkeypatch.setattr(scores, "MAX_BROADCAST_IDS", 0)
     responses, predictions = feed("responses"), feed("predictions")
     run_with_stops(
         lambda: scores.match_feeds(responses.rows, predictions.rows, output), responses, predictions, marker="arrivals"
@@ -152,8 +153,11 @@ def test_a_stream_is_checked_before_it_starts(output, feed):
     assert not Path(output).exists()
 
 
-def test_a_single_file_is_replayed_in_several_batches(spark, odd_dir, output):
-    rows = replay(spark, table_path(odd_dir, "responses"), TABLES["responses"], batches=4)
+@pytest.mark.parametrize("rows_per_file", [240, 30])
+def test_a_table_of_one_or_many_files_is_replayed_in_batches(spark, odd_dir, tmp_path, output, rows_per_file):
+    path = str(tmp_path / "responses")
+    read_table(spark, odd_dir, "responses").write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    rows = replay(spark, path, TABLES["responses"], batches=4)
     query = rows.writeStream.format("noop").option("checkpointLocation", output).trigger(availableNow=True).start()
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [60] * 4
