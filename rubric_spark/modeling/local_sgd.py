@@ -28,6 +28,7 @@ CONCEALED_SHARE = 0.15
 
 # The copies of one block meet in one task: 32 kB per shard.
 _BLOCK_SIZE = 2**13
+# On fewer windows a copy takes too few steps to learn, so a small training set gets fewer shards.
 _MIN_WINDOWS_PER_SHARD = 750
 # Copies that drift apart in the weights that every token uses average badly, so those take smaller steps.
 _PACES = {"tokens": 1.0, "head_bias": 1.0, "positions": 0.3, "head": 0.2}
@@ -73,7 +74,7 @@ class TrainingSet:
         )
         stored = runtime.materialize(windows, "windows")
         count = stored.count()
-        shards = max(min(runtime.task_slots(responses.sparkSession), count // _MIN_WINDOWS_PER_SHARD), 2)
+        shards = max(min(runtime.task_slots(responses.sparkSession), count // _MIN_WINDOWS_PER_SHARD), 1)
         waves = max(math.ceil(count / (shards * config.windows_per_shard)), 1)
         in_waves = stored.withColumn("wave", F.pmod("window_id", F.lit(waves)))
         if waves > 1:
