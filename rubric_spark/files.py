@@ -9,8 +9,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -65,7 +69,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def copy(spark: SparkSession, source: str, target: str) -> None:
     """Copy a file to a path that does not exist yet."""
     delete_source = overwrite = False
-    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+    _hadoop(spark, "fs.FileUtil").copy(
         *_locate(spark, source), *_locate(spark, target), delete_source, overwrite, spark._jsc.hadoopConfiguration()
     )
 

@@ -1,7 +1,8 @@
 """Leakage-safe splits into train, val and test.
 
-Every split has exact sizes and is independent of how the rows are stored. Finding the cut points runs a few small
-jobs on the key columns alone; labelling the rows is then a projection, in which a dominant key costs nothing extra.
+Apart from the estimated one, every split has exact sizes and is independent of how the rows are stored. Finding the
+cut points runs a few small jobs on the key columns alone; labelling the rows is then a projection, in which a
+dominant key costs nothing extra.
 """
 
 from __future__ import annotations
@@ -123,6 +124,7 @@ def split_by_linked_groups(rows: DataFrame, config: SplitConfig = SplitConfig())
     """
     order = config.order_col
     require_columns(rows, config.prompt_col, config.group_col, order)
+    # Members and prompts are the nodes of a graph, kept apart by a first letter. A row with neither is its own node.
     member, prompt, alone = (
         F.concat(F.lit(kind), named(name).cast("string"))
         for kind, name in (("m", config.group_col), ("p", config.prompt_col), ("r", order))

@@ -11,7 +11,7 @@ from rubric_spark.runtime import scratch_path
 from rubric_spark.sources.readers import table_path
 from rubric_spark.sources.schemas import TABLES
 from rubric_spark.sources.uploads import loaded_rows
-from rubric_spark.streaming import intake, monitors, scores
+from rubric_spark.streaming import intake, matching, monitors, scores
 from rubric_spark.streaming.feeds import replay
 
 
@@ -63,8 +63,8 @@ def stream_match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live responses with the scores given to them within two days, and those that got none."""
     output = scratch_path(spark, "matching-stream")
     responses, predictions = _feed(spark, data_dir, "responses"), _feed(spark, data_dir, "predictions")
-    scores.match_feeds(responses, predictions, output).awaitTermination()
-    return scores.read_matches(spark, output)
+    matching.match_feeds(responses, predictions, output).awaitTermination()
+    return matching.read_matches(spark, output)
 
 
 def stream_score_responses(spark: SparkSession, data_dir: str) -> DataFrame:

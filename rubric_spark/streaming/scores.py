@@ -1,28 +1,22 @@
-"""Live scores: producing them, pooling them from chunks, and pairing them with the responses they belong to."""
+"""Live scores: producing them, and pooling them from chunks."""
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rubric_spark.config import QualityConfig
-from rubric_spark.functions.ordering import time_key
 from rubric_spark.functions.scores import pool
 from rubric_spark.modeling.scorer import Scorer
-from rubric_spark.operators.evaluation import is_publishable
-from rubric_spark.operators.joins import salt_hot_keys
+from rubric_spark.operators.columns import require_columns
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.review import add_route
-from rubric_spark.sources.store import KeyedTable, Table
+from rubric_spark.sources.store import KeyedTable
 from rubric_spark.streaming.feeds import STATE_ON_DISK, append_to_files, read_appended, store_batches
 
 # The state of a response is kept in blocks of this many chunks, so that no entry can grow without bound.
 CHUNKS_PER_BLOCK = 1024
-# The ids of a batch of up to this many rows are broadcast, as 16 MB of hashes at most.
-MAX_BROADCAST_IDS = 2_000_000
 
 
 def score_feed(
@@ -51,6 +45,7 @@ def pool_feed(chunk_scores: DataFrame, output: str, every: str | None = None) ->
     The state is the set of chunks received, so a repeated row changes nothing. A batch rewrites only the
     responses that it touches.
     """
+    require_columns(chunk_scores, "response_id", "chunk_index", "score")
     blocks = chunk_scores.groupBy("response_id", F.floor(F.col("chunk_index") / CHUNKS_PER_BLOCK).alias("block")).agg(
         F.collect_set(F.struct("chunk_index", "score")).alias("chunks")
     )
@@ -87,94 +82,3 @@ def read_pooled_scores(spark: SparkSession, output: str) -> DataFrame:
 
 def _pooled_blocks(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/pooled", ["response_id", "block"])
-
-
-def match_feeds(
-    responses: DataFrame,
-    predictions: DataFrame,
-    output: str,
-    within: timedelta = timedelta(hours=48),
-    every: str | None = None,
-) -> StreamingQuery:
-    """Pair each response row with the predictions for its id that were made from its writing to ``within`` later.
-
-    Either side may arrive first, by any margin. A stream-to-stream outer join would drop what comes after its
-    watermark, so ids and times are logged in ``arrivals`` instead, by periods as long as ``within``, and a batch
-    is joined with the logged rows of the periods that it touches. A response without a match is stored as such,
-    until a match supersedes it.
-    """
-    if within <= timedelta(0):
-        raise ValueError("within must be positive")
-    span = within // timedelta(microseconds=1)
-    spark = responses.sparkSession
-    arrivals, matches = Table(spark, f"{output}/arrivals"), _match_table(spark, output)
-
-    def timed(rows: DataFrame, time_col: str, *columns: str) -> DataFrame:
-        time = F.when(F.col(time_col).isNotNull(), time_key(F.col(time_col), rows.schema[time_col].dataType))
-        with_time = rows.select("response_id", *columns, time.alias("time"))
-        return with_time.withColumn("period", F.col("time") - F.pmod("time", F.lit(span)))
-
-    def store(batch: DataFrame, load: str) -> None:
-        rows = batch.withColumn("is_new", F.lit(True))
-        if arrivals.exists():
-            earlier = _possible_partners(arrivals.read(), batch, span)
-            rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        matches.append(_new_matches(rows, span), load)
-        arrivals.append(batch.dropna(subset=["response_id", "time"]), load)
-
-    scores = predictions.where(is_publishable() & F.col("scored_ts").isNotNull())
-    both = timed(responses, "created_ts", "ingest_seq", "human_score").unionByName(
-        timed(scores, "scored_ts", "prediction_id", "model_name", "y_pred"), allowMissingColumns=True
-    )
-    return store_batches(both, store, arrivals, output, every)
-
-
-def _possible_partners(logged: DataFrame, batch: DataFrame, span: int) -> DataFrame:
-    """The logged rows in or next to the batch's periods, and for a small batch only those with one of its ids."""
-    rows_per_period = dict(batch.dropna(subset="period").groupBy("period").count().collect())
-    nearby = sorted({period + step for period in rows_per_period for step in (-span, 0, span)})
-    in_reach = logged.where(F.col("period").isin(nearby))
-    if sum(rows_per_period.values()) > MAX_BROADCAST_IDS:
-        return in_reach
-    id_hashes = batch.dropna(subset="period").select(F.xxhash64("response_id").alias("id_hash"))
-    return in_reach.join(F.broadcast(id_hashes), F.xxhash64("response_id") == F.col("id_hash"), "left_semi")
-
-
-def _new_matches(rows: DataFrame, span: int) -> DataFrame:
-    """The pairs in which at least one side is new, and the new responses that have no partner."""
-    written = rows.where(F.col("ingest_seq").isNotNull()).drop("prediction_id", "model_name", "y_pred")
-    scored = rows.where(F.col("prediction_id").isNotNull()).select(
-        "response_id",
-        F.explode(F.array(F.col("period"), F.col("period") - span)).alias("period"),
-        "prediction_id",
-        "model_name",
-        "y_pred",
-        F.col("time").alias("scored_at"),
-        F.col("is_new").alias("is_new_score"),
-    )
-    keys = ["response_id", "period"]
-    left, right = salt_hot_keys(written, scored, keys, "ingest_seq", "response_salt")
-    right, left = salt_hot_keys(right, left, keys, "prediction_id", "score_salt", sized_by=scored)
-    pairing = [
-        *[F.col(f"written.{key}") == F.col(f"scored.{key}") for key in (*keys, "response_salt", "score_salt")],
-        (F.col("scored_at") - F.col("time")).between(0, span),
-        F.col("is_new") | F.col("is_new_score"),
-    ]
-    return (
-        left.alias("written")
-        .join(right.alias("scored"), pairing, "left")
-        .where(F.col("is_new") | F.col("prediction_id").isNotNull())
-        .select("ingest_seq", "prediction_id", "written.response_id", "human_score", "model_name", "y_pred")
-    )
-
-
-def read_matches(spark: SparkSession, output: str) -> DataFrame:
-    """Every match that :func:`match_feeds` has found, and one row with a null prediction per response without any."""
-    stored = _match_table(spark, output).read()
-    matched = stored.where(F.col("prediction_id").isNotNull())
-    waiting = stored.where(F.col("prediction_id").isNull()).distinct()
-    return matched.unionByName(waiting.join(matched.select("ingest_seq").distinct(), "ingest_seq", "left_anti"))
-
-
-def _match_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/matches")

@@ -13,7 +13,7 @@ from rubric_spark.plans.ingest import intake_table
 from rubric_spark.queries import intake_sql, preparation_sql, streams, streams_sql
 from rubric_spark.sources.readers import read_table, table_path
 from rubric_spark.sources.schemas import TABLES
-from rubric_spark.streaming import intake, monitors, scores
+from rubric_spark.streaming import intake, matching, monitors, scores
 from rubric_spark.streaming.feeds import read_feed, replay
 from tests import brute_force
 from tests.odd_tables import write_table
@@ -110,12 +110,15 @@ def test_repeated_chunks_count_once_across_batches(spark, odd_dir, output, feed,
 
 def test_hot_ids_are_matched_across_large_batches(spark, odd_dir, output, feed, run_with_stops, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(scores, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(matching, "MAX_BROADCAST_IDS", 0)
     responses, predictions = feed("responses"), feed("predictions")
     run_with_stops(
-        lambda: scores.match_feeds(responses.rows, predictions.rows, output), responses, predictions, marker="arrivals"
+        lambda: matching.match_feeds(responses.rows, predictions.rows, output),
+        responses,
+        predictions,
+        marker="arrivals",
     )
-    assert_result_of(streams_sql.STREAM_MATCH_PREDICTIONS, scores.read_matches(spark, output), odd_dir)
+    assert_result_of(streams_sql.STREAM_MATCH_PREDICTIONS, matching.read_matches(spark, output), odd_dir)
 
 
 def test_prepared_rows_are_appended_once(spark, odd_dir, output, feed, run_with_stops):
