@@ -91,7 +91,7 @@ def _merge(spark: SparkSession, options: Options) -> object:
 def _publish(spark: SparkSession, options: Options) -> object:
     """Upsert a load of predictions into the table of current scores."""
     load = _input(spark, options, "predictions")
-    return {"rows": deliveries.publish_scores(load, options.name, options.output).count()}
+    return {"rows": deliveries.publish_scores(load, options.name, options.output, options.compact).count()}
 
 
 def _evaluate(spark: SparkSession, options: Options) -> object:
@@ -264,6 +264,7 @@ def _parser() -> Parser:
     merging.add_argument("--name", required=True, help="the delivery's name; each is merged once")
     publishing = job("publish", _publish, _format_option)
     publishing.add_argument("--name", required=True, help="the load's name; each is applied once")
+    publishing.add_argument("--compact", action="store_true", help="rewrite the table as one folder, a row per key")
     evaluating = job("evaluate", _evaluate, _response_options, _split_options)
     evaluating.add_argument("--predictions", required=True, help="the scoring log, in Parquet")
     job("train", _train, _response_options, _split_options, _label_option)

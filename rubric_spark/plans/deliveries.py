@@ -53,12 +53,17 @@ def published_scores(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/scores", PREDICTION_KEY, PREDICTION_RECENCY)
 
 
-def publish_scores(predictions: DataFrame, load: str, output: str) -> DataFrame:
-    """Upsert a named load of predictions and return the current scores. Rows without id or score are ``set_aside``."""
+def publish_scores(predictions: DataFrame, load: str, output: str, compact: bool = False) -> DataFrame:
+    """Upsert a named load of predictions and return the current scores. Rows without id or score are ``set_aside``.
+
+    With ``compact`` the table is then rewritten as one folder with a row per key, for readers without this library.
+    """
     spark = predictions.sparkSession
     Table(spark, f"{output}/set_aside").append(predictions.where(~is_publishable()), load)
     scores = published_scores(spark, output)
     scores.upsert(current_predictions(predictions), load)
+    if compact:
+        scores.compact()
     return scores.read()
 
 

@@ -71,7 +71,7 @@ def upsert_published_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     log, output = read_table(spark, data_dir, "predictions"), scratch_path(spark, "published")
     earlier = F.col("prediction_id") <= log.agg(F.percentile_approx("prediction_id", 0.5, 100)).first()[0]
     publish_scores(log.where(earlier), "earlier", output)
-    return publish_scores(log.where(~earlier), "later", output)
+    return publish_scores(log.where(~earlier), "later", output, compact=True)
 
 
 def add_provenance(spark: SparkSession, data_dir: str) -> DataFrame:

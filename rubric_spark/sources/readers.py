@@ -25,7 +25,8 @@ def read_declared(spark: SparkSession, path: str, declared: StructType, file_for
     """Read a table with the declared types.
 
     Extra columns pass through. A declared column that the files lack stays absent instead of being filled
-    with nulls, so that a job which needs it fails by name.
+    with nulls, so that a job which needs it fails by name. Since answers hold line breaks, Spark cannot divide a
+    CSV file among tasks; deliver a large table as many files or in another format.
     """
     require_choice("file format", file_format, FORMAT_OPTIONS)
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
