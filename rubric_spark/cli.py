@@ -22,7 +22,7 @@ from rubric_spark.sources import uploads
 from rubric_spark.sources.readers import FORMAT_OPTIONS, read_declared, read_responses
 from rubric_spark.sources.schemas import RESPONSES, TABLES
 from rubric_spark.sources.store import Table, read_report
-from rubric_spark.streaming import monitors, scores
+from rubric_spark.streaming import matching, monitors, scores
 from rubric_spark.streaming.feeds import read_feed
 from rubric_spark.streaming.intake import dedupe_feed, ingest_feed, prepare_feed
 
@@ -35,14 +35,16 @@ QUERIES = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
-# The streaming jobs that need nothing but one feed, and the table whose schema that feed has.
+# The streaming jobs, and the table whose schema each one's input has.
 STREAMS = {
     "ingest": (ingest_feed, "upload_records"),
     "dedupe": (dedupe_feed, "new_responses"),
     "prepare": (prepare_feed, "new_responses"),
+    "score": (scores.score_feed, "new_responses"),
+    "pool": (scores.pool_feed, "chunk_scores"),
+    "match": (matching.match_feeds, "responses"),
     "quality": (monitors.monitor_quality, "responses"),
     "agreement": (monitors.monitor_agreement, "predictions"),
-    "pool": (scores.pool_feed, "chunk_scores"),
 }
 
 
@@ -133,7 +135,12 @@ def _score(spark: SparkSession, options: Options) -> object:
 def _stream(spark: SparkSession, options: Options) -> object:
     """Run a streaming job on the Parquet files that appear in a folder."""
     start, table = STREAMS[options.name]
-    query = start(read_feed(spark, options.input, TABLES[table]), options.output, every=options.every)
+    inputs = [read_feed(spark, options.input, TABLES[table])]
+    if options.name == "score":
+        inputs.insert(0, _required(options.model, "--model"))
+    if options.name == "match":
+        inputs.append(read_feed(spark, _required(options.predictions, "--predictions"), TABLES["predictions"]))
+    query = start(*inputs, options.output, every=options.every)
     query.awaitTermination()
     return {"last_batch": query.lastProgress and query.lastProgress.batchId}
 
@@ -143,6 +150,12 @@ def _query(spark: SparkSession, options: Options) -> object:
     return {"rows": Table(spark, options.output).replace(QUERIES[options.name](spark, options.input)).count()}
 
 
+def _required(value: str | None, option: str) -> str:
+    if value is None:
+        raise ValueError(f"This job needs {option}")
+    return value
+
+
 def _input(spark: SparkSession, options: Options, table: str) -> DataFrame:
     return read_declared(spark, options.input, TABLES[table], options.format)
 
@@ -277,5 +290,7 @@ def _parser() -> Parser:
     streaming = job("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help="such as '10 minutes'; by default the job ends once it has caught up")
+    streaming.add_argument("--model", help="for score: the folder of a saved linear scorer")
+    streaming.add_argument("--predictions", help="for match: the folder in which predictions appear")
     job("query", _query).add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     return parser

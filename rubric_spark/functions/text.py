@@ -52,6 +52,7 @@ def punct_ratio(text: Column) -> Column:
 
 
 def has_non_printable(text: Column) -> Column:
+    """Whether there is a control character other than tab, line feed and carriage return."""
     return text_or_empty(text).rlike(NON_PRINTABLE)
 
 

@@ -27,6 +27,7 @@ def missing_columns(rows: DataFrame, required: Iterable[str]) -> list[str]:
 
 
 def require_columns(rows: DataFrame, *required: str) -> None:
+    """Raise :class:`MissingColumnsError` unless the table has all these columns."""
     if missing := missing_columns(rows, required):
         raise MissingColumnsError(missing)
 

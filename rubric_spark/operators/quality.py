@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -26,13 +25,6 @@ QUALITY_FLAGS = (
     "flag_outlier_length",
     "flag_repeated_char_run",
 )
-# The thresholds that can be swept, and the flag that each one controls.
-SWEPT_FLAGS = {
-    "min_words": "flag_too_short",
-    "max_chars_outlier": "flag_outlier_length",
-    "punct_percent": "flag_mostly_punct",
-    "repeated_char_run": "flag_repeated_char_run",
-}
 
 
 def add_text_measures(rows: DataFrame, text_col: str = "response_text") -> DataFrame:
@@ -67,6 +59,7 @@ def add_timestamp_flag(rows: DataFrame, time_col: str = "created_ts") -> DataFra
 
 
 def flag_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that can send a row to review, the sender's own included."""
     return [name for name in rows.columns if name.startswith(FLAG_PREFIX)]
 
 
@@ -110,13 +103,12 @@ def sweep_thresholds(
     marks = _flags(responses, config, text_col)
     outcomes = []
     for setting, thresholds in trials.items():
-        require_choice("threshold", setting, SWEPT_FLAGS)
-        swept = SWEPT_FLAGS[setting]
+        require_choice("threshold", setting, _SWEPT)
+        swept, flag_at = _SWEPT[setting]
         others = _any(F.col(flag) for flag in QUALITY_FLAGS if flag != swept)
         for threshold in thresholds:
-            change = {"punct_ratio_thresh": threshold / 100} if setting == "punct_percent" else {setting: threshold}
             trial = f"trial_{len(outcomes)}"
-            marks[trial] = _flags(responses, replace(config, **change), text_col)[swept]
+            marks[trial] = flag_at(named(text_col), threshold)
             outcomes.append(
                 F.struct(
                     F.lit(setting).alias("setting"),
@@ -131,18 +123,38 @@ def sweep_thresholds(
 
 def _flags(rows: DataFrame, config: QualityConfig, text_col: str) -> dict[str, Column]:
     text = named(text_col)
-    has_text = measure.has_words(text, 1)
     return {
         "flag_missing_required": missing_required(rows, config.required_cols),
-        "flag_blank": ~has_text,
-        "flag_too_short": ~measure.has_words(text, config.min_words) & has_text,
-        "flag_mostly_punct": (F.col("punct_ratio") >= config.punct_ratio_thresh) & has_text,
+        "flag_blank": ~measure.has_words(text, 1),
+        "flag_too_short": _too_short(text, config.min_words),
+        "flag_mostly_punct": _mostly_punct(text, config.punct_ratio_thresh),
         "flag_non_printable": measure.has_non_printable(text),
-        "flag_outlier_length": F.col("char_count") > config.max_chars_outlier,
+        "flag_outlier_length": _too_long(text, config.max_chars_outlier),
         "flag_repeated_char_run": measure.has_char_run(text, config.repeated_char_run),
     }
 
 
+def _too_short(text: Column, min_words: int) -> Column:
+    return ~measure.has_words(text, min_words) & measure.has_words(text, 1)
+
+
+def _too_long(text: Column, max_chars: int) -> Column:
+    return measure.char_count(text) > max_chars
+
+
+def _mostly_punct(text: Column, min_ratio: float) -> Column:
+    return (F.col("punct_ratio") >= min_ratio) & measure.has_words(text, 1)
+
+
+# The thresholds that can be swept: the flag that each controls, and that flag for a text and a threshold.
+_SWEPT = {
+    "min_words": ("flag_too_short", _too_short),
+    "max_chars_outlier": ("flag_outlier_length", _too_long),
+    "punct_percent": ("flag_mostly_punct", lambda text, percent: _mostly_punct(text, percent / 100)),
+    "repeated_char_run": ("flag_repeated_char_run", measure.has_char_run),
+}
+
+
 def _is_set(flag: str) -> Column:
     return F.coalesce(named(flag).try_cast("boolean"), F.lit(False))
 

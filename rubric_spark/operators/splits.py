@@ -41,6 +41,7 @@ def split_rule(rows: DataFrame, config: SplitConfig = SplitConfig()) -> Column:
 
 
 def in_splits(rows: DataFrame, *splits: str) -> DataFrame:
+    """The rows whose ``split`` is one of those named."""
     require_columns(rows, "split")
     return rows.where(F.col("split").isin(*splits))
 

@@ -48,6 +48,7 @@ def prepare_feed(
 
 
 def read_prepared(spark: SparkSession, output: str) -> DataFrame:
+    """The rows that :func:`prepare_feed` has stored so far."""
     return read_appended(spark, output, "prepared")
 
 

@@ -15,6 +15,7 @@ from rubric_spark.streaming.feeds import STATE_IN_FEW_FILES, store_batches
 
 
 def daily_quality(spark: SparkSession, output: str) -> Table:
+    """The table that :func:`monitor_quality` keeps under ``output``."""
     return Table(spark, f"{output}/daily_quality")
 
 
@@ -30,6 +31,7 @@ def monitor_quality(
 
 
 def rolling_agreement(spark: SparkSession, output: str) -> Table:
+    """The table that :func:`monitor_agreement` keeps under ``output``."""
     return Table(spark, f"{output}/rolling_agreement")
 
 

@@ -36,6 +36,7 @@ def score_feed(
 
 
 def read_scored(spark: SparkSession, output: str) -> DataFrame:
+    """The scores that :func:`score_feed` has stored so far, of both routes."""
     return read_appended(spark, output, "scored")
 
 

@@ -9,7 +9,9 @@ from rubric_spark import Table, cli
 from rubric_spark.modeling.encoder import Encoder, EncoderConfig
 from rubric_spark.sources.readers import table_path
 from rubric_spark.sources.store import read_report
+from rubric_spark.streaming.matching import read_matches
 from rubric_spark.streaming.monitors import daily_quality
+from rubric_spark.streaming.scores import read_scored
 from tests import brute_force
 from tests.support import column, table_rows
 
@@ -39,6 +41,7 @@ def test_preparation_options_reach_the_run(spark, odd_dir, output, run):
         ("prepare", "documents", "response_id, prompt_id, response_text"),
         ("prepare", "absent", "absent.parquet"),
         ("score --model nowhere", "responses", "nowhere"),
+        ("stream score", "responses", "needs --model"),
     ],
 )
 def test_mistakes_end_with_a_message(odd_dir, run, capsys, arguments, table, message):
@@ -62,13 +65,33 @@ def test_a_fine_tuned_model_scores_a_delivery(spark, odd_dir, output, run):
     assert set(map(len, column(Table(spark, f"{output}/scores").read(), "logits"))) == {3}
 
 
-def test_a_stream_catches_up_with_its_folder(spark, odd_dir, output, run, tmp_path):
-    (tmp_path / "feed").mkdir()
-    shutil.copy(table_path(odd_dir, "responses"), tmp_path / "feed")
-    run("stream quality", tmp_path / "feed")
+@pytest.fixture
+def inbox(odd_dir, tmp_path):
+    def folder_with(table):
+        (tmp_path / table).mkdir()
+        shutil.copy(table_path(odd_dir, table), tmp_path / table)
+        return tmp_path / table
+
+    return folder_with
+
+
+def test_a_stream_catches_up_with_its_folder(spark, output, run, inbox):
+    run("stream quality", inbox("responses"))
     assert sum(column(daily_quality(spark, output).read(), "n")) == 240
 
 
+def test_a_trained_scorer_scores_a_stream(spark, odd_dir, output, run, inbox):
+    model_id = run("train", table_path(odd_dir, "responses"))["model_id"]
+    run(f"stream score --model {output}/model", inbox("new_responses"))
+    assert column(read_scored(spark, output), "model_id") == [model_id] * 60
+
+
+def test_responses_wait_unmatched_while_no_prediction_has_come(spark, output, run, inbox, tmp_path):
+    (tmp_path / "nothing-yet").mkdir()
+    run(f"stream match --predictions {tmp_path}/nothing-yet", inbox("responses"))
+    assert column(read_matches(spark, output), "prediction_id") == [None] * 240
+
+
 def test_a_query_is_stored(spark, odd_dir, output, run):
     assert run("query top_counts", odd_dir) == {"rows": 12}
     assert Table(spark, output).read().columns == ["column_name", "rank_no", "value_text", "n"]
