@@ -20,9 +20,11 @@ MIN_TEMPERATURE, MAX_TEMPERATURE = 0.05, 50.0
 # The loss is measured at temperatures evenly spaced in their logarithm, with a margin beyond both limits so
 # that every interval has neighbours to interpolate from.
 _STEPS, _MARGIN = 48, 5
-_LOG_TEMPERATURES = math.log(MIN_TEMPERATURE) + math.log(MAX_TEMPERATURE / MIN_TEMPERATURE) / _STEPS * np.arange(
-    -_MARGIN, _STEPS + _MARGIN + 1
-)
+_LOG_STEP = math.log(MAX_TEMPERATURE / MIN_TEMPERATURE) / _STEPS
+_LOG_TEMPERATURES = math.log(MIN_TEMPERATURE) + _LOG_STEP * np.arange(-_MARGIN, _STEPS + _MARGIN + 1)
+
+# Resamples are drawn this many at a time, which keeps memory small even on a scale with hundreds of scores.
+_RESAMPLES_AT_ONCE = 100
 
 
 def kappa_of_counts(y_true: np.ndarray, y_pred: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -46,7 +48,9 @@ def kappa_intervals(
     def resample(cells: pd.DataFrame) -> pd.DataFrame:
         y_true, y_pred, counts = cells.sort_values(["y_true", "y_pred"])[["y_true", "y_pred", "n"]].to_numpy().T
         n = counts.sum()
-        kappas = kappa_of_counts(y_true, y_pred, np.random.default_rng(seed).multinomial(n, counts / n, resamples))
+        random, blocks = np.random.default_rng(seed), range(0, resamples, _RESAMPLES_AT_ONCE)
+        draws = (random.multinomial(n, counts / n, min(_RESAMPLES_AT_ONCE, resamples - done)) for done in blocks)
+        kappas = np.concatenate([kappa_of_counts(y_true, y_pred, drawn) for drawn in draws])
         low, high = pd.Series(kappas).quantile([(1 - level) / 2, (1 + level) / 2])
         kappa = float(kappa_of_counts(y_true, y_pred, counts))
         return cells.head(1)[list(by)].assign(n=n, weighted_kappa=kappa, kappa_low=low, kappa_high=high)
