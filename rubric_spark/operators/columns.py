@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 class MissingColumnsError(ValueError, KeyError):
@@ -42,6 +42,15 @@ def named(name: str) -> Column:
     return F.expr(quoted(name))
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that no column of these tables has, whatever its case."""
+    taken = {name.lower() for rows in tables for name in rows.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def column_or_null(rows: DataFrame, name: str) -> Column:
     """An optional column, read as null where the table does not have it."""
     return named(name) if name in rows.columns else F.lit(None)
@@ -70,7 +79,7 @@ def small_table(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, ob
     """A few rows of constants, such as a run's summary. Unlike ``createDataFrame`` it needs no Python workers."""
     struct = StructType.fromDDL(schema)
     entries = [F.struct(*[F.lit(row[name]) for name in struct.names]).cast(struct) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*entries).cast(ArrayType(struct))))
 
 
 def listed(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
+from rubric_spark.operators.columns import named, unused_name
 
 # Only this many keys are salted, which bounds their broadcast list to 160 kB. Every other key then holds less
 # than a ten-thousandth of the rows and is joined as it is.
@@ -31,22 +32,23 @@ def salt_hot_keys(
     ``sized_by`` if given, a cheaper table with about the same keys as ``rows``; they affect only the balance.
     """
     key = F.xxhash64(*on)
+    hot_key, salt_count = (unused_name(stem, rows, partners) for stem in ("hot_key", "salts"))
     most_salts = _SALTS_PER_SLOT * runtime.task_slots(rows.sparkSession)
     hot = (
         (rows if sized_by is None else sized_by)
-        .groupBy(key.alias("_hot_key"))
+        .groupBy(key.alias(hot_key))
         .count()
         .where(F.col("count") > ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_hot_key")
+        .orderBy(F.desc("count"), hot_key)
         .limit(MAX_HOT_KEYS)
-        .select("_hot_key", F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts)).alias("_salts"))
+        .select(hot_key, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts)).alias(salt_count))
     )
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    salts = F.coalesce(F.col(salt_count), F.lit(1))
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
-        return side.join(F.broadcast(hot), key == F.col("_hot_key"), "left").withColumn(salt, value).drop(*hot.columns)
+        return side.join(F.broadcast(hot), key == F.col(hot_key), "left").withColumn(salt, value).drop(*hot.columns)
 
-    one_salt, every_salt = F.pmod(F.xxhash64(spread_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    one_salt, every_salt = F.pmod(F.xxhash64(named(spread_by)), salts), F.explode(F.sequence(F.lit(0), salts - 1))
     return salted(rows, one_salt), salted(partners, every_salt)
 
 
@@ -62,5 +64,6 @@ def salted_join(
 
     The key columns must have the same types on both sides.
     """
-    left, right = salt_hot_keys(rows, lookup, on, spread_by, "_salt", sized_by)
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name("salt", rows, lookup)
+    left, right = salt_hot_keys(rows, lookup, on, spread_by, salt, sized_by)
+    return left.join(right, [*on, salt], how).drop(salt)

@@ -41,7 +41,8 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the session's own process; those of a ``local-cluster`` do not."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def spread(rows: DataFrame) -> DataFrame:
