@@ -1,21 +1,22 @@
-"""Measuring and lightly cleaning text. Everything runs in the JVM, and a null text reads as empty."""
+"""Measuring and lightly cleaning text. All but NFKC runs in the JVM, and a null text reads as empty."""
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The character classes of the cleaning rules. Java matches a class with several ranges a few times slower than
-# listed characters or a named class, and these are run over every character of every text.
+# The character classes of the cleaning rules.
 # White space: U+0009-000D, U+001C-001F, U+0085, and the Unicode space, line and paragraph separators.
 WHITE_SPACE = r"\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}"
 # Zero-width: U+200B-200D and U+FEFF.
 ZERO_WIDTH = r"[\x{200B}-\x{200D}\x{FEFF}]"
 # Non-printable: U+0000-001F and U+007F, except tab, line feed and carriage return.
-NON_PRINTABLE = r"\p{Cntrl}(?<![\t\n\r])"
+NON_PRINTABLE = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x7F]"
 
 # Edges, in characters, of the length bins that evaluations are sliced by.
 LENGTH_BIN_EDGES = (0, 50, 150, 300, 10000)
@@ -64,17 +65,21 @@ def has_char_run(text: Column, length: int) -> Column:
 def normalize(text: Column) -> Column:
     """Apply NFKC, delete zero-width characters, and turn runs of white space or controls into single spaces.
 
-    Case, spelling and punctuation stay, since a rubric may mark them. NFKC comes from the ICU library that
-    Spark ships, called through ``reflect``. Spark allows such a call in a projection but not inside an
-    aggregate function or a join condition, so add the result as a column first.
+    Case, spelling and punctuation stay, since a rubric may mark them. Spark has no Unicode normalization, so the texts
+    with a character beyond ASCII, and only those, are sent to Python for that step.
     """
     text = text_or_empty(text)
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+    beyond_ascii = F.when(F.octet_length(text) > F.length(text), F.make_valid_utf8(text))
+    composed = F.coalesce(F.arrow_udf(_compose, "string")(beyond_ascii), text)
     cleaned = F.regexp_replace(F.regexp_replace(composed, ZERO_WIDTH, ""), r"[\p{Cntrl}\x85\p{Z}]+", " ")
     untidy = text.contains("  ") | text.rlike(r"\P{Print}")
     return F.trim(F.when(untidy, cleaned).otherwise(text))
 
 
+def _compose(texts: pa.Array) -> pa.Array:
+    return pa.array([text and unicodedata.normalize("NFKC", text) for text in texts.to_numpy(False)], pa.string())
+
+
 def length_bin(length: Column, edges: Sequence[int] = LENGTH_BIN_EDGES) -> Column:
     """The label of a length's bin, such as ``[0,50]`` or ``(50,150]``; null outside the edges."""
     if len(edges) < 2 or any(low >= high for low, high in pairwise(edges)):
