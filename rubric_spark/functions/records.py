@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,7 +12,11 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_TOKEN = rf'{_JSON_STRING}|[^"\[\]{{}},]++|.'
+_JSON_MEMBER = rf"(?s)\A\s*+({_JSON_STRING})\s*+:\s*+(.*\S)"
+# The start of a value that a parser may write back differently: an object, an array, or a number such as 3.10 or -0.
+_RESPELLED_VALUE = r'"\s*+:\s*+(?:[\[{]|-0|-?\d++[.eE])'
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 
 
@@ -23,14 +26,9 @@ def parse_json_line(line: Column, members: Sequence[str] | None = None) -> Colum
     ``from_json`` ignores whatever follows the first value. The line is therefore parsed as the first of two
     array entries; the second, its checksum, comes through only if the line was exactly one complete value.
     """
-    if members is None:
-        entry, readable = "map<string,string>", line
-    else:
-        entry = f"struct<{','.join(f'`{name}`:string' for name in (*members, '_checksum'))}>"
-        # Numbers are quoted so that they stay as written; the parser would turn 3.10 into 3.1.
-        names = "|".join(map(re.escape, members))
-        readable = F.regexp_replace(line, rf'("(?:{names})"\s*+:\s*+)({_JSON_NUMBER})', '$1"$2"')
-    framed = F.concat(F.lit('{"entries":['), readable, F.lit(',{"_checksum":"'), _checksum(line), F.lit('"}]}'))
+    fields = ",".join(f"`{name}`:string" for name in (*(members or ()), "_checksum"))
+    entry = "map<string,string>" if members is None else f"struct<{fields}>"
+    framed = F.concat(F.lit('{"entries":['), line, F.lit(',{"_checksum":"'), _checksum(line), F.lit('"}]}'))
     return F.from_json(framed, f"entries array<{entry}>, error string", _STRICT_JSON)
 
 
@@ -41,6 +39,39 @@ def json_object(line: Column, parsed: Column) -> Column:
     return F.when(intact, F.get(entries, 0))
 
 
+def written_members(line: Column) -> Column:
+    """The ``name`` and the ``text`` as written of each top-level member of a valid JSON object.
+
+    The line is cut at the commas outside strings and brackets. It is null if parsing spells all values as written.
+    """
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        opens = token.isin("{", ",") & (depth == 1)
+        closes = token.isin("}", ",") & (state["depth"] == 1)
+        member = line.substr(state["start"], state["at"] - state["start"])
+        return F.struct(
+            depth.alias("depth"),
+            (state["at"] + F.length(token)).alias("at"),
+            F.when(opens, state["at"] + 1).otherwise(state["start"]).alias("start"),
+            F.when(closes, F.concat(state["members"], F.array(member))).otherwise(state["members"]).alias("members"),
+        )
+
+    def divided(member: Column) -> Column:
+        name, text = (F.regexp_extract(member, _JSON_MEMBER, group) for group in (1, 2))
+        return F.struct(F.get_json_object(name, "$").alias("name"), text.alias("text"))
+
+    before = F.expr("struct(0 AS depth, 1 AS at, 1 AS start, CAST(array() AS array<string>) AS members)")
+    members = F.aggregate(F.regexp_extract_all(line, F.lit(_JSON_TOKEN), 0), before, read)["members"]
+    return F.when(line.rlike(_RESPELLED_VALUE), F.transform(members, divided))
+
+
+def json_text(members: Column, written: Column, name: str) -> Column:
+    """A member of :func:`json_object` as text: a string unescaped, and any other value but null as it was written."""
+    text = F.try_element_at(F.filter(written, lambda member: member["name"] == name), F.lit(-1))["text"]
+    return F.when(members[name].isNotNull() & ~text.startswith('"'), text).otherwise(members[name])
+
+
 def _checksum(line: Column) -> Column:
     return F.xxhash64(line).cast("string")
 

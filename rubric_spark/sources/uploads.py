@@ -39,10 +39,12 @@ def parse_json_uploads(records: DataFrame) -> DataFrame:
         .dropDuplicates(RECORD_KEY)
         .withColumn("members", parsing.parse_json_line(raw, RESPONSE_FIELDS.names))
         .withColumn("members", parsing.json_object(raw, F.col("members")))
+        .withColumn("written", parsing.written_members(raw))
     )
     unreadable = F.col("members").isNull()
     checked = lines.withColumn("problem", F.when(unreadable, _problem("malformed", "not exactly one JSON object")))
-    return _typed(checked, {name: F.col("members")[name] for name in RESPONSE_FIELDS.names})
+    texts = {name: parsing.json_text(F.col("members"), F.col("written"), name) for name in RESPONSE_FIELDS.names}
+    return _typed(checked, texts)
 
 
 def parse_csv_uploads(records: DataFrame, required: Sequence[str] = _REQUIRED) -> DataFrame:

@@ -100,6 +100,9 @@ CSV_RECORDS = [
 ]
 CSV_HEADER = "response_id,prompt_id,response_text,human_score,created_ts"
 
+# Values that a JSON parser would write back differently.
+NESTED_JSON_VALUES = ['{"human_score":3}', "[3.10,1e3]", '{"a": 1, "b": [1, 2]}']
+
 
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
     table = pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
