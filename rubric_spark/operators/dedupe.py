@@ -7,9 +7,9 @@ which is unique, so they cannot be skewed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark.functions.text import normalize
@@ -60,11 +60,22 @@ def mark_first(rows: DataFrame, key: str = "response_id", order: Sequence[str] =
     return marked.select(*map(quoted, rows.columns), F.col("_kept").isNotNull().alias("is_kept"))
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    """Per key, the row that is highest by the ``newest_by`` columns, in which null is oldest."""
+def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is highest by the ``order`` columns, in which null is oldest."""
+    return _one_per_key(rows, keys, order, F.max_by)
+
+
+def keep_earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is lowest by the ``order`` columns."""
+    return _one_per_key(rows, keys, order, F.min_by)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
+) -> DataFrame:
     rest = F.struct(*[quoted(name) for name in rows.columns if name not in keys])
-    latest = rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*newest_by)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*map(quoted, rows.columns))
+    picked = rows.groupBy(*keys).agg(pick(rest, F.struct(*order)).alias("_picked"))
+    return picked.select(*keys, "_picked.*").select(*map(quoted, rows.columns))
 
 
 def find_conflicts(responses: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from rubric_spark.operators.evaluation import PREDICTION_KEY, PREDICTION_RECENCY
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.splits import key_rule
-from rubric_spark.sources.store import KeyedTable, Table
+from rubric_spark.sources.store import KeyedTable, Load, Table
 
 
 def merge_delivery(
@@ -30,11 +30,14 @@ def merge_delivery(
     """Prepare a named delivery's rows with ids not seen before, add them to the stored table, and return the table.
 
     A stored row never changes, even if it is resent with other content; resends go to ``duplicates``. A delivery
-    may bring extra columns, such as flags of its own. One whose name is already stored is skipped.
+    may bring extra columns, such as flags of its own. One that is already stored is skipped, and other rows under a
+    name that was used before raise ``ValueError``.
     """
     require_columns(responses, *quality.required_cols)
     spark = responses.sparkSession
-    table = Table(spark, f"{output}/responses")
+    table, load = Table(spark, f"{output}/responses"), Load.of(delivery, responses)
+    if table.has_load(load):
+        return table.read()
     received = responses.withColumn("delivery", F.lit(delivery))
     winners = collapse_to_first(responses.select("response_id", "ingest_seq"))
     if table.exists():
@@ -42,9 +45,9 @@ def merge_delivery(
         winners = winners.join(known, F.col("response_id").eqNullSafe(F.col("known_id")), "left_anti")
     with runtime.cached(winners.select("ingest_seq")) as arrivals:
         # The duplicates go first: until the table itself has the delivery, a rerun finds the same ones.
-        Table(spark, f"{output}/duplicates").append(received.join(arrivals, "ingest_seq", "left_anti"), delivery)
+        Table(spark, f"{output}/duplicates").append(received.join(arrivals, "ingest_seq", "left_anti"), load)
         accepted = runtime.spread(received).join(arrivals, "ingest_seq", "left_semi")
-        table.append(add_model_text(add_quality_flags(accepted, quality), prompt), delivery)
+        table.append(add_model_text(add_quality_flags(accepted, quality), prompt), load)
     return table.read()
 
 
@@ -53,12 +56,13 @@ def published_scores(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/scores", PREDICTION_KEY, PREDICTION_RECENCY)
 
 
-def publish_scores(predictions: DataFrame, load: str, output: str, compact: bool = False) -> DataFrame:
+def publish_scores(predictions: DataFrame, name: str, output: str, compact: bool = False) -> DataFrame:
     """Upsert a named load of predictions and return the current scores. Rows without id or score are ``set_aside``.
 
     With ``compact`` the table is then rewritten as one folder with a row per key, for readers without this library.
+    Other rows under a name that was used before raise ``ValueError``.
     """
-    spark = predictions.sparkSession
+    spark, load = predictions.sparkSession, Load.of(name, predictions)
     Table(spark, f"{output}/set_aside").append(predictions.where(~is_publishable()), load)
     scores = published_scores(spark, output)
     scores.upsert(current_predictions(predictions), load)
@@ -82,7 +86,7 @@ def extend_split_table(
         unseen = unseen.join(table.read(), key, "left_anti")
     with runtime.cached(unseen):
         assigned = unseen.withColumns({"split": key_rule(unseen, key, config), "delivery": F.lit(delivery)})
-        table.append(assigned, delivery)
+        table.append(assigned, Load.of(delivery, responses.select(key)))
     return table.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
-from rubric_spark.sources.store import Table
+from rubric_spark.sources.store import Load, Table
 from rubric_spark.sources.uploads import RECORD_KEY
 
 
@@ -22,13 +22,16 @@ def intake_table(spark: SparkSession, output: str) -> Table:
 def ingest(parsed: DataFrame, output: str, run_id: str | None = None) -> DataFrame:
     """Add the parsed upload records that are not stored yet, stamped with ``run_id``, and return the whole table.
 
-    Each load needs a ``run_id`` of its own, and gets a new one by default. Stored records are looked up only within
-    the load's range of file names, which lets the scan skip older files.
+    A load gets a new ``run_id`` by default. Giving one that was used for other records raises ``ValueError``.
     """
-    run_id = run_id or runtime.new_run_id()
     table = intake_table(parsed.sparkSession, output)
+    add_new_records(table, parsed, Load.of(run_id, parsed) if run_id else Load(runtime.new_run_id()))
+    return table.read()
+
+
+def add_new_records(table: Table, parsed: DataFrame, load: Load) -> None:
+    """Append the records that the table lacks. Only their own range of file names is searched for them."""
     if table.exists():
         first, last = parsed.agg(F.min("source_file"), F.max("source_file")).first()
         parsed = parsed.join(table.read().where(F.col("source_file").between(first, last)), RECORD_KEY, "left_anti")
-    table.append(parsed.withColumn("run_id", F.lit(run_id)), run_id)
-    return table.read()
+    table.append(parsed.withColumn("run_id", F.lit(load.name)), load)

@@ -7,18 +7,24 @@ available to an audit. One job at a time may write to a path.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from rubric_spark import files
-from rubric_spark.operators.columns import quoted
-from rubric_spark.operators.dedupe import keep_latest
+from rubric_spark.config import require_choice
+from rubric_spark.operators.columns import named, quoted
+from rubric_spark.operators.dedupe import keep_earliest, keep_latest
 
 VERSION = "table_version"
+COMPACT_AFTER = 16
 _MARKER = "_commit.json"
+_KEEP = {"latest": keep_latest, "earliest": keep_earliest}
 
 
 class Versions:
@@ -27,13 +33,14 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._highest_seen = 0
 
     def folder(self, version: int) -> str:
         return f"{self.path}/{VERSION}={version}"
 
     def last_commit(self) -> dict[str, Any] | None:
         """The marker of the newest complete version, if there is one."""
-        for version in sorted(self._started(), reverse=True):
+        for version in range(self._last_started(), 0, -1):
             marker = f"{self.folder(version)}/{_MARKER}"
             if files.exists(self.spark, marker):
                 return files.read_json(self.spark, marker)
@@ -50,64 +57,129 @@ class Versions:
 
     def commit(self, facts: dict[str, Any], write: Callable[[str], None] | None = None) -> None:
         """Let ``write`` fill the next folder, then complete it with a marker that holds ``facts``."""
-        version = max(self._started(), default=0) + 1
+        version = self._last_started() + 1
         if write:
             write(self.folder(version))
         files.write_json(self.spark, f"{self.folder(version)}/{_MARKER}", {**facts, "version": version})
 
-    def _started(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        return [int(name.partition("=")[2]) for name in names if name.startswith(f"{VERSION}=")]
+    def _last_started(self) -> int:
+        """The highest number in use. The path is listed once; from then on only the next numbers are tried."""
+        if not files.exists(self.spark, self.folder(self._highest_seen)):
+            names = [name for name in files.list_names(self.spark, self.path) if name.startswith(f"{VERSION}=")]
+            self._highest_seen = max((int(name.partition("=")[2]) for name in names), default=0)
+        while files.exists(self.spark, self.folder(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen
+
+
+@dataclass(frozen=True)
+class Load:
+    """An addition to a table, which is applied once. A name that cannot be reused needs no ``fingerprint``."""
+
+    name: str
+    fingerprint: str | None = None
+
+    @classmethod
+    def of(cls, name: str, rows: DataFrame) -> Load:
+        """A load of these rows. The fingerprint takes a pass over them and ignores the order of rows and columns."""
+        values = [named(name).cast("string") if "map<" in kind else named(name) for name, kind in sorted(rows.dtypes)]
+        row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+        count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
+        return cls(name, f"{count}:{checksum}")
 
 
 class Table(Versions):
-    """A Parquet table that can be replaced as a whole or extended by loads."""
+    """A Parquet table that can be replaced as a whole or extended by loads.
+
+    Whenever more than ``compact_after`` versions of one size have piled up, they are merged into one. So the versions
+    in use, and the times that a row is rewritten, grow only with the logarithm of the number of loads.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), compact_after: int = COMPACT_AFTER
+    ) -> None:
         super().__init__(spark, path)
+        if compact_after < 1:
+            raise ValueError("compact_after must be at least 1")
         self.partition_by = list(partition_by)
+        self.compact_after = compact_after
+        self._one_per: dict[str, Any] | None = None
 
     def read(self) -> DataFrame:
-        return self._scan(self.require_commit()).drop(VERSION)
+        """The current rows. The marker says if the table has keys, so every reader gets one row for each."""
+        commit = self.require_commit()
+        return self._current_rows(commit, _live_versions(commit))
 
-    def replace(self, rows: DataFrame, load: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
-        self._write(rows, rows.schema, builds_on=[], loads=[load] if load else [])
+        self._write(rows, self._layout(rows), builds_on=[], tiers=[0], load=load)
         return self.read()
 
-    def has_load(self, load: str) -> bool:
-        commit = self.last_commit()
-        return commit is not None and load in commit["loads"]
-
-    def append(self, rows: DataFrame, load: str) -> None:
-        """Add rows, unless a load of this name is already stored. New columns are null in earlier rows."""
+    def has_load(self, load: Load) -> bool:
+        """Whether the load is stored. Raises ``ValueError`` if its name was used for other rows."""
+        stored = (self.last_commit() or {}).get("load")
+        if not stored or stored["name"] != load.name:
+            receipt = self._receipt(load.name)
+            stored = files.read_json(self.spark, receipt) if files.exists(self.spark, receipt) else None
+        if stored and stored != asdict(load):
+            raise ValueError(f"{self.path} already holds a load named {load.name!r} with other rows; use a new name")
+        return stored is not None
+
+    def append(self, rows: DataFrame, load: Load | str) -> None:
+        """Add rows, unless this load is already stored. New columns are null in earlier rows."""
+        load = Load.of(load, rows) if isinstance(load, str) else load
+        if self.has_load(load):
+            return
         commit = self.last_commit()
         if commit is None:
-            self._write(rows, rows.schema, builds_on=[], loads=[load])
-        elif load not in commit["loads"]:
-            schema = _extended(StructType.fromJson(commit["schema"]), rows.schema)
-            self._write(rows, schema, builds_on=_live_versions(commit), loads=[*commit["loads"], load])
+            self._write(rows, self._layout(rows), builds_on=[], tiers=[0], load=load)
+            return
+        schema = _extended(StructType.fromJson(commit["schema"]), rows.schema)
+        layout = commit | {"schema": schema.jsonValue()}
+        self._write(rows, layout, builds_on=_live_versions(commit), tiers=[*commit["tiers"], 0], load=load)
+        while (tiers := self.require_commit()["tiers"]).count(tiers[-1]) > self.compact_after:
+            self._merge_from(tiers.index(tiers[-1]), tiers[-1] + 1)
 
     def compact(self) -> None:
         """Store the current rows as one version, which needs none of the earlier ones."""
-        current = self.read()
-        self._write(current, current.schema, builds_on=[], loads=self.require_commit()["loads"])
+        self._merge_from(0, self.require_commit()["tiers"][0])
+
+    def _merge_from(self, first: int, tier: int) -> None:
+        """Rewrite the live versions from this position on as one, without the rows that they supersede."""
+        commit = self.require_commit()
+        live = _live_versions(commit)
+        rows = self._current_rows(commit, live[first:]).hint("rebalance", *commit["partition_by"])
+        self._write(rows, commit, builds_on=live[:first], tiers=[*commit["tiers"][:first], tier], load=None)
+
+    def _layout(self, rows: DataFrame) -> dict[str, Any]:
+        return {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by, "one_per": self._one_per}
+
+    def _write(
+        self, rows: DataFrame, layout: dict[str, Any], builds_on: list[int], tiers: list[int], load: Load | None
+    ) -> None:
+        # A marker names only its own load. Before it is superseded, that load gets a receipt which outlasts it.
+        earlier = (self.last_commit() or {}).get("load")
+        if earlier and not files.exists(self.spark, self._receipt(earlier["name"])):
+            files.write_json(self.spark, self._receipt(earlier["name"]), earlier)
+        facts = layout | {"builds_on": builds_on, "tiers": tiers, "load": load and asdict(load)}
+        self.commit(facts, rows.write.partitionBy(layout["partition_by"]).parquet)
 
-    def _write(self, rows: DataFrame, schema: StructType, builds_on: list[int], loads: list[str]) -> None:
-        facts = {"builds_on": builds_on, "loads": loads, "schema": schema.jsonValue()}
-        self.commit(facts, rows.write.partitionBy(self.partition_by).parquet)
+    def _receipt(self, name: str) -> str:
+        return f"{self.path}/_loads/{hashlib.sha256(name.encode()).hexdigest()}.json"
 
-    def _scan(self, commit: dict[str, Any]) -> DataFrame:
+    def _current_rows(self, commit: dict[str, Any], versions: list[int]) -> DataFrame:
         schema = StructType.fromJson(commit["schema"]).add(VERSION, IntegerType())
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self.folder, _live_versions(commit))).select(*map(quoted, schema.names))
+        rows = reader.parquet(*map(self.folder, versions)).select(*map(quoted, schema.names))
+        if (one_per := commit["one_per"]) and len(versions) > 1:
+            rows = _KEEP[one_per["keep"]](rows, one_per["keys"], one_per["order"])
+        return rows.drop(VERSION)
 
 
 class KeyedTable(Table):
-    """A table with one current row per key: the highest by ``newest_by``, by default the one loaded last.
+    """Writes a table with one current row per key: the ``latest`` or ``earliest`` by ``order``, by default of loading.
 
-    A load writes only its own rows and superseded ones are skipped on reading, so its cost does not grow with
-    the table. Once ``compact_after`` loads have piled up they are folded into one version.
+    A load writes only its own rows. Superseded ones are skipped on reading and dropped when versions are merged.
     """
 
     def __init__(
@@ -115,24 +187,17 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         keys: Sequence[str],
-        newest_by: Sequence[str] = (VERSION,),
-        compact_after: int = 32,
+        order: Sequence[str] = (VERSION,),
+        keep: str = "latest",
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
-        super().__init__(spark, path)
-        self.keys = keys
-        self.newest_by = newest_by
-        self.compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        commit = self.require_commit()
-        rows = self._scan(commit)
-        return (keep_latest(rows, self.keys, self.newest_by) if commit["builds_on"] else rows).drop(VERSION)
+        super().__init__(spark, path, compact_after=compact_after)
+        require_choice("row to keep", keep, _KEEP)
+        self._one_per = {"keys": list(keys), "order": list(order), "keep": keep}
 
-    def upsert(self, rows: DataFrame, load: str) -> None:
+    def upsert(self, rows: DataFrame, load: Load | str) -> None:
         """Insert new keys and update known ones. ``rows`` has at most one row per key."""
         self.append(rows, load)
-        if len(self.require_commit()["builds_on"]) >= self.compact_after:
-            self.compact()
 
 
 def write_report(spark: SparkSession, output: str, report: dict[str, Any]) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from rubric_spark import files, runtime
 from rubric_spark.sources.readers import read_declared
-from rubric_spark.sources.store import Table
+from rubric_spark.sources.store import Load, Table
 
 # For state per id, which is never forgotten and so belongs on disk rather than on the executors' heap.
 STATE_ON_DISK = {
@@ -78,7 +78,7 @@ def read_appended(spark: SparkSession, output: str, name: str) -> DataFrame:
 
 def store_batches(
     rows: DataFrame,
-    store: Callable[[DataFrame, str], object],
+    store: Callable[[DataFrame, Load], object],
     last_written: Table,
     output: str,
     every: str | None,
@@ -94,7 +94,7 @@ def store_batches(
     def store_once(batch: DataFrame, batch_id: int) -> None:
         # The query's id is kept in its checkpoint. With a new checkpoint, batch numbers start again.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load = f"{query_id}-{batch_id}"
+        load = Load(f"{query_id}-{batch_id}")
         if last_written.has_load(load):
             # Spark saves a batch's state only if the batch is computed.
             batch.write.format("noop").mode("append").save()

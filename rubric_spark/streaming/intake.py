@@ -9,12 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from rubric_spark import runtime
 from rubric_spark.config import PromptConfig, QualityConfig, TokenizerConfig
 from rubric_spark.operators.columns import require_columns
-from rubric_spark.operators.dedupe import collapse_to_first
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.tokenization import tokenize
-from rubric_spark.plans.ingest import ingest, intake_table
-from rubric_spark.sources.store import Table
+from rubric_spark.plans.ingest import add_new_records, intake_table
+from rubric_spark.sources.store import KeyedTable, Load, Table
 from rubric_spark.sources.uploads import JSON_SUFFIX, parse_json_uploads, records_of
 from rubric_spark.streaming.feeds import STATE_ON_DISK, append_to_files, read_appended, store_batches
 
@@ -25,8 +24,8 @@ def ingest_feed(records: DataFrame, output: str, every: str | None = None) -> St
     The table itself remembers what was loaded, so this stream and the batch loader can take turns on it.
     """
 
-    def load_batch(batch: DataFrame, load: str) -> None:
-        ingest(parse_json_uploads(batch), output, run_id=load)
+    def load_batch(batch: DataFrame, load: Load) -> None:
+        add_new_records(table, parse_json_uploads(batch), load)
 
     table = intake_table(records.sparkSession, output)
     return store_batches(records_of(records, JSON_SUFFIX), load_batch, table, output, every)
@@ -56,13 +55,14 @@ def dedupe_feed(responses: DataFrame, output: str, every: str | None = None) ->
     """Store each response id's first row in ``first_rows`` and all its others in ``duplicates``.
 
     The state holds two numbers per id and no text, so ids can be remembered for ever. If a row overtook an earlier
-    one on the way, it is moved to the duplicates when that one arrives; only then are stored rows read.
+    one on the way, it is moved to the duplicates when that one arrives; only then are stored rows read. After
+    every batch the two tables are disjoint and together hold all rows received.
     """
     require_columns(responses, "response_id", "ingest_seq")
     first_rows, duplicates = _dedupe_tables(responses.sparkSession, output)
     seen = responses.groupBy("response_id").agg(F.min("ingest_seq").alias("first_seq"), F.count("*").alias("n_seen"))
 
-    def store(batch: DataFrame, load: str) -> None:
+    def store(batch: DataFrame, load: Load) -> None:
         arrived = batch.where(F.col("ingest_seq").isNotNull()).drop("first_seq", "n_seen")
         winners = (
             batch.groupBy("response_id")
@@ -78,10 +78,9 @@ def dedupe_feed(responses: DataFrame, output: str, every: str | None = None) ->
             overtaken = winners.where("seen_before").select(F.col("response_id").alias("overtaken_id"))
             if overtaken.count():
                 same_id = F.col("response_id").eqNullSafe(F.col("overtaken_id"))
-                displaced = collapse_to_first(first_rows.read().join(overtaken, same_id, "left_semi"))
-                removed = removed.unionByName(displaced)
+                removed = removed.unionByName(first_rows.read().join(overtaken, same_id, "left_semi"))
             duplicates.append(removed, load)
-            first_rows.append(arrived.join(winners.select("ingest_seq"), "ingest_seq", "left_semi"), load)
+            first_rows.upsert(arrived.join(winners.select("ingest_seq"), "ingest_seq", "left_semi"), load)
 
     # Each batch brings its own rows together with the updated state of their ids.
     rows_and_state = responses.unionByName(seen, allowMissingColumns=True)
@@ -93,9 +92,10 @@ def read_first_rows(spark: SparkSession, output: str) -> DataFrame:
     first_rows, duplicates = _dedupe_tables(spark, output)
     removed = duplicates.read().groupBy(F.col("response_id").alias("removed_id")).agg(F.count("*").alias("n_removed"))
     same_id = F.col("response_id").eqNullSafe(F.col("removed_id"))
-    counted = collapse_to_first(first_rows.read()).join(removed, same_id, "left")
+    counted = first_rows.read().join(removed, same_id, "left")
     return counted.drop("removed_id").fillna({"n_removed": 0})
 
 
-def _dedupe_tables(spark: SparkSession, output: str) -> tuple[Table, Table]:
-    return Table(spark, f"{output}/first_rows"), Table(spark, f"{output}/duplicates")
+def _dedupe_tables(spark: SparkSession, output: str) -> tuple[KeyedTable, Table]:
+    first_rows = KeyedTable(spark, f"{output}/first_rows", ["response_id"], ["ingest_seq"], keep="earliest")
+    return first_rows, Table(spark, f"{output}/duplicates")

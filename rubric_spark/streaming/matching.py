@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rubric_spark import runtime
 from rubric_spark.functions.ordering import time_key
 from rubric_spark.operators.columns import require_columns
 from rubric_spark.operators.evaluation import is_publishable
 from rubric_spark.operators.joins import salt_hot_keys
-from rubric_spark.sources.store import Table
+from rubric_spark.sources.store import Load, Table
 from rubric_spark.streaming.feeds import store_batches
 
 # The ids of a batch of up to this many rows are broadcast, as 16 MB of hashes at most.
 MAX_BROADCAST_IDS = 2_000_000
+# A batch that touches more periods than this, as a backfill of years may, is joined with the whole log.
+MAX_LISTED_PERIODS = 1_000
 
 
 def match_feeds(
@@ -29,15 +32,15 @@ def match_feeds(
     """Pair each response row with the predictions for its id that were made from its writing to ``within`` later.
 
     Either side may arrive first, by any margin. A stream-to-stream outer join would drop what comes after its
-    watermark, so ids and times are logged in ``arrivals`` instead, by periods as long as ``within``, and a batch
-    is joined with the logged rows of the periods that it touches. A response without a match is stored as such,
+    watermark, so ids and times are logged in ``arrivals`` instead, in a folder per period as long as ``within``, and
+    a batch opens only the folders of the periods that it touches. A response without a match is stored as such,
     until a match supersedes it.
     """
     if within <= timedelta(0):
         raise ValueError("within must be positive")
     span = within // timedelta(microseconds=1)
     spark = responses.sparkSession
-    arrivals, matches = Table(spark, f"{output}/arrivals"), _match_table(spark, output)
+    arrivals, matches = Table(spark, f"{output}/arrivals", ["period"]), _match_table(spark, output)
 
     def timed(rows: DataFrame, time_col: str, *columns: str) -> DataFrame:
         require_columns(rows, "response_id", time_col, *columns)
@@ -45,13 +48,15 @@ def match_feeds(
         with_time = rows.select("response_id", *columns, time.alias("time"))
         return with_time.withColumn("period", F.col("time") - F.pmod("time", F.lit(span)))
 
-    def store(batch: DataFrame, load: str) -> None:
-        rows = batch.withColumn("is_new", F.lit(True))
-        if arrivals.exists():
-            earlier = _possible_partners(arrivals.read(), batch, span)
-            rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        matches.append(_new_matches(rows, span), load)
-        arrivals.append(batch.dropna(subset=["response_id", "time"]), load)
+    def store(batch: DataFrame, load: Load) -> None:
+        with runtime.cached(batch):
+            rows, matchable = batch.withColumn("is_new", F.lit(True)), batch.dropna(subset=["response_id", "time"])
+            if arrivals.exists():
+                earlier = _possible_partners(arrivals.read(), matchable, span)
+                rows = rows.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            with runtime.cached(rows):
+                matches.append(_new_matches(rows, span), load)
+            arrivals.append(matchable.hint("rebalance", "period"), load)
 
     scores = predictions.where(is_publishable() & F.col("scored_ts").isNotNull())
     both = timed(responses, "created_ts", "ingest_seq", "human_score").unionByName(
@@ -62,12 +67,14 @@ def match_feeds(
 
 def _possible_partners(logged: DataFrame, batch: DataFrame, span: int) -> DataFrame:
     """The logged rows in or next to the batch's periods, and for a small batch only those with one of its ids."""
-    rows_per_period = dict(batch.dropna(subset="period").groupBy("period").count().collect())
+    rows_per_period = dict(batch.groupBy("period").count().take(MAX_LISTED_PERIODS + 1))
+    if len(rows_per_period) > MAX_LISTED_PERIODS:
+        return logged
     nearby = sorted({period + step for period in rows_per_period for step in (-span, 0, span)})
     in_reach = logged.where(F.col("period").isin(nearby))
     if sum(rows_per_period.values()) > MAX_BROADCAST_IDS:
         return in_reach
-    id_hashes = batch.dropna(subset="period").select(F.xxhash64("response_id").alias("id_hash"))
+    id_hashes = batch.select(F.xxhash64("response_id").alias("id_hash"))
     return in_reach.join(F.broadcast(id_hashes), F.xxhash64("response_id") == F.col("id_hash"), "left_semi")
 
 

@@ -10,7 +10,7 @@ from rubric_spark.config import QualityConfig
 from rubric_spark.operators.agreement import SLICE_MEASURES, agreement, complete_pairs, confusion
 from rubric_spark.operators.columns import require_columns
 from rubric_spark.operators.quality import add_quality_flags, flag_counts
-from rubric_spark.sources.store import Table
+from rubric_spark.sources.store import Load, Table
 from rubric_spark.streaming.feeds import STATE_IN_FEW_FILES, store_batches
 
 
@@ -46,7 +46,7 @@ def monitor_agreement(predictions: DataFrame, output: str, days: int = 7, every:
     dated = complete_pairs(predictions).withColumn("day", F.col("scored_ts").cast("date")).dropna(subset="day")
     table = rolling_agreement(predictions.sparkSession, output)
 
-    def store(daily: DataFrame, load: str) -> None:
+    def store(daily: DataFrame, load: Load) -> None:
         groups = ["model_name", "period_start"]
         starts = F.array(*[F.date_sub("day", back) for back in range(days)])
         periods = daily.withColumn("period_start", F.explode(starts))

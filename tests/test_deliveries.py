@@ -36,6 +36,8 @@ def test_a_stopped_or_repeated_merge_gives_the_same_table(spark, odd_dir, output
         deliveries.merge_delivery(second, "new_responses", output)
     for _ in range(2):
         merged = deliveries.merge_delivery(second, "new_responses", output)
+    with pytest.raises(ValueError, match="other rows"):
+        deliveries.merge_delivery(second, "responses", output)
 
     columns, expected = run_sql(odd_dir, MERGE_NEW_RESPONSES)
     assert_same_rows(merged.select(columns).collect(), expected)
@@ -56,6 +58,8 @@ def test_published_scores_do_not_depend_on_the_loads(spark, odd_dir, output, sto
         publish(0)
     for load in (0, 1, 0):
         current = publish(load)
+    with pytest.raises(ValueError, match="other rows"):
+        deliveries.publish_scores(log, "1", output)
     _, expected = run_sql(odd_dir, UPSERT_PUBLISHED_SCORES)
     assert_same_rows(current.collect(), expected)
     assert_same_rows(

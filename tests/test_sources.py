@@ -12,7 +12,8 @@ import pytest
 from rubric_spark import MissingColumnsError, Table, keep_first, later_duplicates, read_responses
 from rubric_spark.sources import uploads
 from rubric_spark.sources.readers import FORMAT_OPTIONS, read_table
-from rubric_spark.sources.store import KeyedTable
+from rubric_spark.sources.store import KeyedTable, Load
+from tests.odd_tables import NESTED_JSON_VALUES
 from tests.support import assert_same_rows, column, frame
 
 
@@ -70,7 +71,7 @@ def test_damaged_json_loads_exactly_when_a_strict_parser_accepts_it(spark):
 
 
 def test_json_values_that_are_no_strings_keep_their_text(spark):
-    values = ["3.10", "-0", "1E+3", "12345678901234567890.5", "true", '{"a":[1,null]}']
+    values = ["3.10", "-0", "1E+3", "12345678901234567890.5", "true", '{"a":[1,null]}', *NESTED_JSON_VALUES]
     not_numbers = ["01", "1.", "1e", "+1", "NaN"]
     lines = [f'{{"response_text" : {value} }}' for value in values + not_numbers]
     parsed = uploads.parse_json_uploads(records(spark, "f.jsonl", lines)).orderBy("record_no")
@@ -78,6 +79,18 @@ def test_json_values_that_are_no_strings_keep_their_text(spark):
     assert parsed.select("status", "response_text").collect() == expected
 
 
+def test_json_values_are_cut_from_the_right_member(spark):
+    expected = {
+        r'{"é😀": "\"response_text\": [1], }", "response\u005ftext" :	[ 1.0, "],{" ] , "x": {}}': '[ 1.0, "],{" ]',
+        '{"x": {"response_text": 1.0}, "response_text": "2.0", "y": [{"response_text": 3.0}]}': "2.0",
+        '{"response_text": [1.0], "response_text": {\n}}': "{\n}",
+        '{"response_text": null, "x": 1.0}': None,
+        '{"x": {"response_text": 1.0}}': None,
+    }
+    parsed = uploads.parse_json_uploads(records(spark, "f.jsonl", expected)).orderBy("record_no")
+    assert parsed.select("status", "response_text").collect() == [("loaded", text) for text in expected.values()]
+
+
 def test_any_text_survives_a_round_trip_through_csv(spark):
     dice = random.Random(4)
     rows = [["".join(dice.choices('a ,"\n\r\\\x00é', k=dice.randrange(6))) for _ in range(3)] for _ in range(1000)]
@@ -112,7 +125,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output):
     table = Table(spark, output)
     table.append(spark.range(3), "first")
     with pytest.raises(Exception, match="stopped"):
-        table.append(spark.range(3, 6).selectExpr("if(id < 5, id, raise_error('stopped')) AS id"), "second")
+        table.append(spark.range(3, 6).selectExpr("if(id < 5, id, raise_error('stopped')) AS id"), Load("second"))
     assert sorted(column(table.read(), "id")) == [0, 1, 2]
     for _ in range(2):
         table.append(spark.range(3, 6), "second")
@@ -142,10 +155,36 @@ def test_a_keyed_table_is_compacted_without_changing_its_rows(spark, output):
     table = KeyedTable(spark, output, ["key"], compact_after=2)
     for load in [0, 1, 2, 3, 0]:
         table.upsert(frame(spark, "key int, value int", [(None, load), (load, load)]), str(load))
-    assert dict(table.read().collect()) == {None: 3, 0: 0, 1: 1, 2: 2, 3: 3}
+    assert dict(Table(spark, output).read().collect()) == {None: 3, 0: 0, 1: 1, 2: 2, 3: 3}
     assert len(table.last_commit()["builds_on"]) == 1
 
 
+def test_an_append_table_keeps_few_versions_and_small_markers_yet_remembers_every_load(spark, output):
+    table = Table(spark, output, ["part"], compact_after=2)
+    loads = [spark.range(at, at + 1, numPartitions=1).selectExpr("id", "id % 2 AS part") for at in range(10)]
+    live = []
+    for at, rows in enumerate(loads):
+        table.append(rows, f"load {at}")
+        live.append(len(table.last_commit()["builds_on"]) + 1)
+    assert live == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert "load 8" not in json.dumps(table.last_commit())
+    Table(spark, output).append(loads[0], "load 0")
+    Table(spark, output).compact()
+    assert sorted(table.read().collect()) == [(at, at % 2) for at in range(10)]
+    assert all("/part=" in path for path in table.read().inputFiles())
+
+
+def test_a_load_name_cannot_be_reused_for_other_rows(spark, output):
+    table, schema = Table(spark, output), "a int, b int"
+    table.append(frame(spark, schema, [(1, None), (2, 2)]), "first")
+    table.append(frame(spark, schema, [(3, 3)]), "second")
+    table.append(frame(spark, schema, [(2, 2), (1, None)]).select("b", "a"), "first")
+    for name in ("first", "second"):
+        with pytest.raises(ValueError, match="other rows"):
+            table.append(frame(spark, schema, [(None, 1), (2, 2)]), name)
+    assert table.read().count() == 3
+
+
 def test_reading_a_table_that_was_never_written_fails(spark, output):
     with pytest.raises(FileNotFoundError):
         Table(spark, output).read()

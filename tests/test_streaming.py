@@ -16,8 +16,8 @@ from rubric_spark.sources.schemas import TABLES
 from rubric_spark.streaming import intake, matching, monitors, scores
 from rubric_spark.streaming.feeds import read_feed, replay
 from tests import brute_force
-from tests.odd_tables import write_table
-from tests.support import assert_same_rows, run_sql, table_rows
+from tests.odd_tables import NESTED_JSON_VALUES, write_table
+from tests.support import assert_same_rows, column, physical_plan, run_sql, table_rows
 
 
 class Feed:
@@ -80,10 +80,32 @@ def test_a_stream_with_a_new_checkpoint_neither_skips_nor_repeats_records(spark,
     assert_result_of(intake_sql.INGEST_JSON_UPLOADS, intake_table(spark, output).read(), odd_dir)
 
 
+def test_streamed_json_values_keep_their_text(spark, tmp_path):
+    lines = [f'{{"response_text": {value}}}' for value in NESTED_JSON_VALUES]
+    records = [{"source_file": "f.jsonl", "record_no": at, "raw_record": line} for at, line in enumerate(lines)]
+    write_table(tmp_path, "upload_records", records)
+    loaded = streams.stream_ingest_uploads(spark, str(tmp_path))
+    assert column(loaded.orderBy("record_no"), "response_text") == NESTED_JSON_VALUES
+
+
+def test_batches_in_reverse_leave_disjoint_tables_even_for_plain_readers(spark, output, feed):
+    responses = feed("responses")
+    responses.table = responses.table.sort_by("ingest_seq")
+    for half in (1, 0):
+        responses.deliver(half)
+        intake.dedupe_feed(responses.rows, output).awaitTermination()
+    first_rows, duplicates = (Table(spark, f"{output}/{name}") for name in ("first_rows", "duplicates"))
+    kept = sorted(column(first_rows.read(), "ingest_seq"))
+    assert sorted(kept + column(duplicates.read(), "ingest_seq")) == responses.table["ingest_seq"].to_pylist()
+    first_rows.compact()
+    assert sorted(column(spark.read.parquet(*first_rows.read().inputFiles()), "ingest_seq")) == kept
+
+
 def test_ids_are_remembered_and_overtaken_rows_become_duplicates(spark, odd_dir, output, feed, run_with_stops):
     responses = feed("responses")
     run_with_stops(lambda: intake.dedupe_feed(responses.rows, output), responses, marker="first_rows")
     assert_result_of(streams_sql.STREAM_DEDUPE_RESPONSES, intake.read_first_rows(spark, output), odd_dir)
+    assert_result_of(preparation_sql.DEDUPE_KEEP_FIRST, Table(spark, f"{output}/first_rows").read(), odd_dir)
     assert_result_of(preparation_sql.DEDUPE_REJECTED, Table(spark, f"{output}/duplicates").read(), odd_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -121,6 +143,26 @@ def test_hot_ids_are_matched_across_large_batches(spark, odd_dir, output, feed,
     assert_result_of(streams_sql.STREAM_MATCH_PREDICTIONS, matching.read_matches(spark, output), odd_dir)
 
 
+def test_matching_reads_each_row_once_and_opens_only_nearby_periods(spark, output, feed, monkeypatch):
+    plans, possible_partners = [], matching._possible_partners
+
+    def recording(*arguments):
+        partners = possible_partners(*arguments)
+        plans.append(physical_plan(partners))
+        return partners
+
+    monkeypatch.setattr(matching, "_possible_partners", recording)
+    responses, predictions, rows_read = feed("responses"), feed("predictions"), 0
+    for half in (0, 1):
+        responses.deliver(half)
+        predictions.deliver(half)
+        query = matching.match_feeds(responses.rows, predictions.rows, output)
+        query.awaitTermination()
+        rows_read += sum(progress.numInputRows for progress in query.recentProgress)
+    assert rows_read == len(responses.table) + len(predictions.table)
+    assert len(plans) == 1 and "PartitionFilters: [period#" in plans[0]
+
+
 def test_prepared_rows_are_appended_once(spark, odd_dir, output, feed, run_with_stops):
     delivery = feed("new_responses")
     run_with_stops(lambda: intake.prepare_feed(delivery.rows, output), delivery)
