@@ -15,6 +15,12 @@ from rubric_spark.operators.columns import named, unused_name
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 500
 _SALTS_PER_SLOT = 8
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if a count shows it small; a larger one is shuffled as usual."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 
 def salt_hot_keys(

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rubric_spark import runtime
 from rubric_spark.operators.evaluation import current_predictions
-from rubric_spark.operators.joins import salted_join
+from rubric_spark.operators.joins import broadcast_if_few, salted_join
 from rubric_spark.operators.ranking import top_k
 
 
@@ -29,16 +30,19 @@ def build_review_queue(flagged: DataFrame, predictions: DataFrame, size: int) ->
 def worst_disagreements(predictions: DataFrame, responses: DataFrame, by: Sequence[str], k: int) -> DataFrame:
     """Per group, the ``k`` predictions furthest from the human score, with the text where the response is known.
 
-    ``responses`` has one row per response id. Texts are joined only to the chosen predictions.
+    The text is that of the first row of ``responses`` with the id. Those rows are picked on narrow columns, and only
+    their texts are fetched.
     """
     gap = F.abs(F.col("y_true").cast("long") - F.col("y_pred"))
     errors = predictions.withColumn("gap", gap).where(gap > 0)
     worst = top_k(errors, by, [F.desc("gap"), "prediction_id"], k)
-    wanted = worst.select("response_id").distinct()
-    texts = responses.select("response_id", "response_text").join(wanted, "response_id", "left_semi")
-    return salted_join(worst, texts, ["response_id"], "prediction_id", "left", sized_by=errors).select(
-        *by, "rank_no", "prediction_id", "response_id", "y_true", "y_pred", "gap", "response_text"
-    )
+    worst = worst.select(*by, "rank_no", "prediction_id", "response_id", "y_true", "y_pred", "gap")
+    worst = runtime.materialize(worst, "disagreements")
+    firsts = responses.groupBy("response_id").agg(F.min("ingest_seq").alias("ingest_seq"))
+    wanted = firsts.join(worst.select("response_id").distinct(), "response_id", "left_semi").select("ingest_seq")
+    chosen = responses.join(broadcast_if_few(runtime.materialize(wanted, "wanted")), "ingest_seq", "left_semi")
+    texts = chosen.select("response_id", "response_text")
+    return salted_join(worst, texts, ["response_id"], "prediction_id", "left").select(*worst.columns, "response_text")
 
 
 def add_route(scored: DataFrame, min_confidence: float = 0.5) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rubric_spark import runtime
 from rubric_spark.config import TokenizerConfig
 from rubric_spark.functions import tokens
 from rubric_spark.functions.encoding import encode
@@ -23,7 +24,8 @@ def tokenize(
     """Add ``<prefix>input_ids``, ``<prefix>attention_mask`` and ``token_count``, the length before cutting.
 
     Only the vocabulary lookup runs in Python. Markers, cutting and padding are array expressions, so a row's result
-    never depends on the batch it was in. Padding to the ``longest`` row measures the whole table first.
+    never depends on the batch it was in. For padding to the ``longest`` row the unpadded rows are stored first, so
+    that no text is encoded twice.
     """
     require_columns(rows, text_col)
     ids_col, mask_col = f"{prefix}input_ids", f"{prefix}attention_mask"
@@ -36,8 +38,12 @@ def tokenize(
         }
     )
     encoded = marked.withColumn(mask_col, F.array_repeat(F.lit(1), F.size(ids)))
+    length = config.max_length
+    if config.padding == "longest":
+        encoded = runtime.materialize(encoded, "encoded")
+        longest = encoded.agg(F.max("token_count")).first()[0] or 0
+        length = min(longest, length) if config.truncation else longest
     if config.padding != "none":
-        length = longest_sequence(encoded, ids_col) if config.padding == "longest" else config.max_length
         encoded = pad_sequences(encoded, length, config.pad_id, ids_col, mask_col).drop("pad_added")
     if config.token_type_ids:
         encoded = encoded.withColumn(f"{prefix}token_type_ids", F.array_repeat(F.lit(0), F.size(ids)))
@@ -49,6 +55,12 @@ def tokenize_in_full(rows: DataFrame, config: TokenizerConfig = TokenizerConfig(
     return tokenize(rows, replace(config, truncation=False, padding="none"))
 
 
+def tokenize_as(rows: DataFrame, config: TokenizerConfig, text_col: str, ids_col: str, mask_col: str) -> DataFrame:
+    """Add only the ids of the whole text, with their markers, and their mask, under these names."""
+    encoded = rows.withColumn(ids_col, tokens.with_markers(encode(named(text_col), config.vocabulary), config))
+    return encoded.withColumn(mask_col, F.array_repeat(F.lit(1), F.size(named(ids_col))))
+
+
 def longest_sequence(rows: DataFrame, ids_col: str = IDS) -> int:
     """The length of the table's longest sequence."""
     return rows.agg(F.max(F.size(ids_col))).first()[0] or 0

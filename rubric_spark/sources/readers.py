@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from rubric_spark import runtime
 from rubric_spark.config import require_choice
-from rubric_spark.operators.columns import map_columns
-from rubric_spark.operators.ranking import number_rows
+from rubric_spark.operators.columns import map_columns, unused_name
+from rubric_spark.operators.joins import broadcast_if_few
 from rubric_spark.sources.schemas import RESPONSES, TABLES
 
 FORMAT_OPTIONS = {
@@ -52,12 +53,26 @@ def read_responses(
 
     A table without ``ingest_seq`` gets one, in the order of its file names and of the rows within each file.
     """
-    rows = map_columns(read_declared(spark, path, RESPONSES, file_format), columns or {}, RESPONSES)
-    if "ingest_seq" in rows.columns:
-        return rows
-    position = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(rows.withColumns(position), list(position), "ingest_seq").drop(*position)
+    rows, columns = read_declared(spark, path, RESPONSES, file_format), columns or {}
+    if "ingest_seq" not in map_columns(rows, columns, RESPONSES).columns:
+        rows = _numbered_in_file_order(rows, file_format)
+    return map_columns(rows, columns, RESPONSES)
+
+
+def _numbered_in_file_order(rows: DataFrame, file_format: str) -> DataFrame:
+    """Add ``ingest_seq``: the rows in all earlier file blocks plus the row's place in its own. No text is shuffled.
+
+    Parquet knows a row's place in its file. In other formats only the task that reads a block does, so those rows
+    are stored with their places first.
+    """
+    block, place, shift = (unused_name(stem, rows) for stem in ("block", "place", "shift"))
+    if file_format == "parquet":
+        placed = rows.withColumns({block: F.col("_metadata.file_path"), place: F.col("_metadata.row_index")})
+    else:
+        start = F.struct("_metadata.file_path", "_metadata.file_block_start")
+        placed = runtime.materialize(rows.withColumns({block: start, place: F.monotonically_increasing_id()}), "placed")
+    sizes = placed.groupBy(block).agg(F.count("*").alias("size"), F.max(place).alias("last"))
+    # One row per block: no more than the list of files that Spark holds to plan the scan.
+    shifts = sizes.select(block, (F.sum("size").over(Window.orderBy(block)) - F.col("last")).alias(shift))
+    shifted = placed.join(broadcast_if_few(runtime.materialize(shifts, "shifts")), block)
+    return shifted.withColumn("ingest_seq", F.col(place) + F.col(shift)).drop(block, place, shift)
