@@ -100,7 +100,7 @@ def time_rule(rows: DataFrame, config: SplitConfig = SplitConfig(), require_trai
 
 
 def split_at_estimated_times(rows: DataFrame, config: SplitConfig = SplitConfig(), accuracy: int = 2_000) -> DataFrame:
-    """Split chronologically at two times estimated in one pass, added as ``train_end`` and ``val_end``.
+    """Split chronologically at two times estimated by a sketch, added as ``train_end`` and ``val_end``.
 
     Equal times stay together, at the price of inexact sizes. Rows without a time are ``unassigned``. The cut-offs
     are fixed before this returns, so that every later action on the result sees the same split.
@@ -108,11 +108,13 @@ def split_at_estimated_times(rows: DataFrame, config: SplitConfig = SplitConfig(
     require_columns(rows, config.time_col)
     time = named(config.time_col)
     shares = [1 - config.val_size - config.test_size, 1 - config.test_size]
-    # One task merges the sketches of all partitions, so there should be no more of them than cores.
-    times = rows.select(time).coalesce(runtime.task_slots(rows.sparkSession))
+    data_type = rows.schema[config.time_col].dataType
+    times = rows.select(time.alias("time"), time_key(time, data_type).cast("double").alias("key")).dropna()
+    # This merges the tasks' sketches in a tree, where an aggregate would leave them all to one task.
+    keys = times.approxQuantile("key", shares, 1 / accuracy) or [None] * len(shares)
     # As text, the cut-offs reach Python and come back without passing through its time zone.
-    estimates = times.agg(F.percentile_approx(time, shares, accuracy).cast("array<string>")).first()[0]
-    train_end, val_end = (F.lit(text).cast(rows.schema[config.time_col].dataType) for text in estimates or [None] * 2)
+    estimates = times.agg(*(F.max(F.when(F.col("key") == key, F.col("time"))).cast("string") for key in keys)).first()
+    train_end, val_end = (F.lit(text).cast(data_type) for text in estimates)
     split = F.when(time.isNull(), UNASSIGNED).when(time <= train_end, "train").when(time <= val_end, "val")
     return rows.withColumns({"train_end": train_end, "val_end": val_end, "split": split.otherwise("test")})
 
