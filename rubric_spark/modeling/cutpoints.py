@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from rubric_spark.config import NUM_LABELS
 from rubric_spark.functions.scores import is_finite
 from rubric_spark.modeling.scorer import labelled
+from rubric_spark.operators.columns import named
 from rubric_spark.operators.uncertainty import kappa_of_counts
 
-# Cuts are multiples of 1/64. A power of two keeps "which step" and "at or above the cut" exactly consistent.
-_STEPS_PER_POINT = 64
+_QUANTILES = 500
+_QUANTILE_ERROR = 0.1 / _QUANTILES
 
 
 def apply_cut_points(score: Column, cut_points: Sequence[float]) -> Column:
@@ -25,21 +26,26 @@ def apply_cut_points(score: Column, cut_points: Sequence[float]) -> Column:
 def fit_cut_points(rows: DataFrame, score_col: str, num_labels: int = NUM_LABELS) -> list[float]:
     """Ascending cut points whose weighted kappa on the labelled rows is never below that of plain rounding.
 
-    Spark counts all rows by human score and by step of the continuous score, from one point below the rubric to
-    one above. Those few thousand counts give the exact kappa of any cuts, so the search needs no further job.
+    The candidates are the rounding cuts and the gaps between the scores' own quantiles, so the scores may be on any
+    scale. Spark counts all rows by human score and by step between candidates. Those few thousand counts give the
+    exact kappa of any cuts, so the search needs no further job.
     """
-    lowest, highest = -_STEPS_PER_POINT, num_labels * _STEPS_PER_POINT
-    step = F.floor(F.least(F.greatest(F.col(score_col) * _STEPS_PER_POINT, F.lit(lowest)), F.lit(highest))) - lowest
-    counts = labelled(rows, num_labels).where(is_finite(F.col(score_col))).groupBy(step, "human_score").count()
-    below = np.zeros((highest - lowest + 2, num_labels))
-    for index, label, count in counts.collect():
-        below[index + 1 :, label] += count
-
-    rounding = ((np.arange(num_labels - 1) + 0.5) * _STEPS_PER_POINT).astype(int) - lowest
-    same_shares = np.searchsorted(below.sum(axis=1), np.cumsum(below[-1])[:-1]).clip(1, len(below) - 2)
-    starts = [start.tolist() for start in (rounding, same_shares) if (np.diff(start) > 0).all()]
-    best = max((_climb(below, start) for start in starts), key=lambda cuts: _kappa(below, cuts))
-    return [(cut + lowest) / _STEPS_PER_POINT for cut in best]
+    score = named(score_col).cast("double")
+    scored = labelled(rows, num_labels).where(is_finite(score)).select(score.alias("score"), "human_score")
+    quantiles = np.unique(scored.approxQuantile("score", np.linspace(0, 1, _QUANTILES).tolist(), _QUANTILE_ERROR))
+    rounding = np.arange(num_labels - 1) + 0.5
+    edges = np.unique([-np.inf, *(quantiles[:-1] / 2 + quantiles[1:] / 2), *rounding, np.inf])
+    stepped = Bucketizer(splits=edges.tolist(), inputCol="score", outputCol="step").transform(scored)
+    below = np.zeros((len(edges), num_labels))
+    for step, label, count in stepped.groupBy("step", "human_score").count().collect():
+        below[int(step) + 1 :, label] += count
+
+    places = np.arange(1, num_labels)
+    same_shares = np.searchsorted(below.sum(axis=1), np.cumsum(below[-1])[:-1])
+    kept_apart = np.maximum.accumulate((same_shares - places).clip(0, len(edges) - 1 - num_labels)) + places
+    starts = (np.searchsorted(edges, rounding), kept_apart)
+    best = max((_climb(below, start.tolist()) for start in starts), key=lambda cuts: _kappa(below, cuts))
+    return edges[best].tolist()
 
 
 def _kappa(below: np.ndarray, cuts: list[int]) -> float:
