@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from rubric_spark.config import NUM_LABELS, ChunkConfig, require_choice
 from rubric_spark.functions import tokens
 from rubric_spark.functions.scores import POOLING_METHODS, argmax, usable_logits
-from rubric_spark.operators.columns import require_columns
+from rubric_spark.operators.columns import named, require_columns
 from rubric_spark.operators.tokenization import IDS, MASK
 
 CHUNK_KEY = ["response_id", "chunk_index"]
@@ -19,19 +20,36 @@ LOGIT_POOLING_METHODS = (*POOLING_METHODS, "first")
 _AGGREGATES = {"mean": F.avg, "max": F.max, "first": lambda value: F.min_by(value, "chunk_index")}
 
 
+class ChunkColumns(NamedTuple):
+    """The names under which a row's chunks of ids, its chunks of the mask and their number are added."""
+
+    ids: str
+    mask: str
+    number: str
+
+    @classmethod
+    def prefixed(cls, prefix: str) -> ChunkColumns:
+        return cls(f"{prefix}input_ids_chunks", f"{prefix}attention_mask_chunks", f"{prefix}num_chunks")
+
+
 def add_chunks(
-    rows: DataFrame, config: ChunkConfig = ChunkConfig(), ids_col: str = IDS, mask_col: str = MASK
+    rows: DataFrame,
+    config: ChunkConfig = ChunkConfig(),
+    ids_col: str = IDS,
+    mask_col: str = MASK,
+    names: ChunkColumns | None = None,
 ) -> DataFrame:
-    """Add ``<ids_col>_chunks``, ``<mask_col>_chunks`` and ``num_chunks``; the row count stays.
+    """Add each row's chunks, by default as ``<ids_col>_chunks``, ``<mask_col>_chunks`` and ``num_chunks``.
 
     Padding that is already there is chunked like any other entry, and chunks get no markers of their own.
     """
     require_columns(rows, ids_col, mask_col)
+    names = names or ChunkColumns(f"{ids_col}_chunks", f"{mask_col}_chunks", "num_chunks")
     return rows.withColumns(
         {
-            f"{ids_col}_chunks": tokens.chunks(F.col(ids_col), config, config.pad_token_id),
-            f"{mask_col}_chunks": tokens.chunks(F.col(mask_col), config, 0),
-            "num_chunks": tokens.chunk_count(F.size(ids_col), config),
+            names.ids: tokens.chunks(named(ids_col), config, config.pad_token_id),
+            names.mask: tokens.chunks(named(mask_col), config, 0),
+            names.number: tokens.chunk_count(F.size(named(ids_col)), config),
         }
     )
 

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from rubric_spark.config import QualityConfig
-from rubric_spark.operators.columns import listed, named
+from rubric_spark.operators.columns import listed, named, small_table
 from rubric_spark.operators.dedupe import collapse_to_first
 from rubric_spark.operators.model_input import add_normalized_text, text_changed
 from rubric_spark.operators.quality import add_quality_flags
-from rubric_spark.operators.ranking import top_k
+from rubric_spark.operators.ranking import number_rows, top_k
 from rubric_spark.operators.splits import SPLITS, in_splits
 
 STAGES = ("raw", "after_qc", *SPLITS)
+# The columns whose most frequent values a summary lists, and the names of those lists.
+LEADING_VALUES = {"prompt_id": "top_prompts", "human_score": "top_scores"}
 
 _VALUES = "array<struct<column_name:string,value_text:string,number:double>>"
 
@@ -26,10 +28,13 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("double"))
 
 
-def most_frequent(rows: DataFrame, columns: Sequence[str], k: int = 3, by: Sequence[str] = ()) -> DataFrame:
+def most_frequent(
+    rows: DataFrame, columns: Sequence[str], k: int = 3, by: Sequence[str] = (), flags: Sequence[str] = ()
+) -> DataFrame:
     """The ``k`` most frequent values of each column, per group, from one pass. Absent columns give no rows.
 
-    Null is a value. Ties go to the smaller value, with null last.
+    Null is a value. Ties go to the smaller value, with null last. Each of the boolean ``flags`` becomes its share of
+    the value's rows.
     """
     values = [
         F.struct(
@@ -40,10 +45,57 @@ def most_frequent(rows: DataFrame, columns: Sequence[str], k: int = 3, by: Seque
         for field in rows.schema
         if field.name in columns
     ]
-    stacked = rows.select(*by, F.inline(F.array(*values).cast(_VALUES)))
-    counts = stacked.groupBy(*stacked.columns).agg(F.count("*").alias("n"))
+    stacked = rows.select(*by, *flags, F.inline(F.array(*values).cast(_VALUES)))
+    measures = [F.count("*").alias("n"), *(share(F.col(flag)).alias(flag) for flag in flags)]
+    counts = stacked.groupBy(*by, "column_name", "value_text", "number").agg(*measures)
     order = [F.desc("n"), F.asc_nulls_last("number"), F.asc_nulls_last("value_text")]
-    return top_k(counts, [*by, "column_name"], order, k).select(*by, "column_name", "rank_no", "value_text", "n")
+    leaders = top_k(counts, [*by, "column_name"], order, k)
+    return leaders.select(*by, "column_name", "rank_no", "value_text", "n", *flags)
+
+
+def describe_groups(rows: DataFrame, by: str, rates: Mapping[str, Column], k: int = 3) -> DataFrame:
+    """Per group, from one pass: ``n_rows``, the shares named in ``rates``, and the ``k`` leading prompts and scores."""
+    reported = [name for name in LEADING_VALUES if name in rows.columns]
+    # A constant column has a single value, whose figures are those of the whole group.
+    narrow = rows.select(by, *reported, F.lit(0).alias("whole"), *(flag.alias(name) for name, flag in rates.items()))
+    leaders = most_frequent(narrow, [*reported, "whole"], k, [by], list(rates)).withColumnRenamed("n", "n_rows")
+    entry = F.concat_ws(":", F.coalesce("value_text", F.lit("None")), "n_rows")
+
+    def of(column: str, rank: int, value: Column) -> Column:
+        return F.max(F.when((F.col("column_name") == column) & (F.col("rank_no") == rank), value))
+
+    def listing(column: str) -> Column:
+        return F.concat_ws("; ", *(of(column, rank, entry) for rank in range(1, k + 1)))
+
+    return leaders.groupBy(by).agg(
+        *(of("whole", 1, F.col(name)).alias(name) for name in ("n_rows", *rates)),
+        *(listing(column).alias(name) for column, name in LEADING_VALUES.items()),
+    )
+
+
+def compose_splits(prepared: DataFrame, k: int = 3) -> DataFrame:
+    """Per split and prompt: its rows, their share and rank in the split, and the split's leading prompts and scores.
+
+    Prompts can be very many, so they are ranked by one numbering over all splits instead of a window per split.
+    """
+    summaries = describe_groups(prepared, "split", {}, k).collect()
+    counts = prepared.groupBy("split", "prompt_id").agg(F.count("*").alias("n"))
+    keys = {"fewer": -F.col("n"), "unnamed": F.col("prompt_id").isNull()}
+    numbered = number_rows(counts.withColumns(keys), ["split", *keys, "prompt_id"], "place")
+    first_places = dict(numbered.groupBy("split").agg(F.min("place")).collect())
+    splits = small_table(
+        prepared.sparkSession,
+        "split string, n_rows long, top_prompts string, top_scores string, first_place long",
+        [row.asDict() | {"first_place": first_places[row.split]} for row in summaries],
+    )
+    return numbered.join(F.broadcast(splits), "split").select(
+        "prompt_id",
+        "split",
+        "n",
+        (F.col("n") / F.col("n_rows")).alias("share_of_split"),
+        (F.col("place") - F.col("first_place") + 1).cast("int").alias("rank_no"),
+        *(F.col(name).alias(f"split_{name}") for name in LEADING_VALUES.values()),
+    )
 
 
 def summarize_run(responses: DataFrame, config: QualityConfig = QualityConfig()) -> DataFrame:
@@ -67,34 +119,16 @@ def summarize_stages(raw: DataFrame, prepared: DataFrame, k: int = 3) -> DataFra
 
     ``prepared`` holds the kept rows with ``needs_review`` and ``split``. Every stage has a row, even an empty one.
     """
-    reported = {"prompt_id": "top_prompts", "human_score": "top_scores"}
-    columns = [name for name in reported if name in raw.columns]
+    columns = [name for name in LEADING_VALUES if name in raw.columns]
     staged = raw.select(F.lit("raw").alias("stage"), *columns).unionByName(
         prepared.select("needs_review", "split", *columns)
         .withColumn("stage", F.explode(F.array(F.lit("after_qc"), "split")))
         .drop("split"),
         allowMissingColumns=True,
     )
-    sizes = staged.groupBy("stage").agg(
-        F.count("*").alias("n_rows"), share(F.col("needs_review")).alias("needs_review_rate")
-    )
-    entry = F.concat_ws(":", F.coalesce("value_text", F.lit("None")), "n")
-
-    def listing(column: str) -> Column:
-        ranks = [(F.col("column_name") == column) & (F.col("rank_no") == rank + 1) for rank in range(k)]
-        return F.concat_ws("; ", *[F.max(F.when(at_rank, entry)) for at_rank in ranks])
-
-    return (
-        listed(raw.sparkSession, "stage", STAGES)
-        .unionByName(sizes, allowMissingColumns=True)
-        .unionByName(most_frequent(staged, columns, k, by=["stage"]), allowMissingColumns=True)
-        .groupBy("stage")
-        .agg(
-            F.coalesce(F.max("n_rows"), F.lit(0)).alias("n_rows"),
-            F.max("needs_review_rate").alias("needs_review_rate"),
-            *[listing(column).alias(name) for column, name in reported.items()],
-        )
-    )
+    described = describe_groups(staged, "stage", {"needs_review_rate": F.col("needs_review")}, k)
+    every_stage = listed(raw.sparkSession, "stage", STAGES).join(described, "stage", "full")
+    return every_stage.fillna({"n_rows": 0, **dict.fromkeys(LEADING_VALUES.values(), "")})
 
 
 def first_of_each_split(rows: DataFrame, k: int = 5) -> DataFrame:

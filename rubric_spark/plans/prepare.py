@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from rubric_spark import runtime
 from rubric_spark.config import ChunkConfig, PrepareConfig, QualityConfig, SplitConfig, TokenizerConfig
-from rubric_spark.operators.chunking import add_chunks, explode_chunks
+from rubric_spark.operators.chunking import ChunkColumns, add_chunks, explode_chunks
 from rubric_spark.operators.columns import map_columns, named, require_columns
 from rubric_spark.operators.dedupe import collapse_to_first, keep_first, later_duplicates
 from rubric_spark.operators.model_input import add_model_text, text_changed
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.ranking import number_rows
-from rubric_spark.operators.reports import share
+from rubric_spark.operators.reports import LEADING_VALUES, describe_groups
 from rubric_spark.operators.splits import SPLITS, split_rule
-from rubric_spark.operators.tokenization import tokenize, tokenize_in_full
+from rubric_spark.operators.tokenization import tokenize, tokenize_as, tokenize_in_full
 from rubric_spark.sources.schemas import RESPONSES
 from rubric_spark.sources.store import Table, write_report
 from rubric_spark.sources.uploads import STATUSES, loaded_rows, parse_uploads, quarantined_rows
@@ -91,6 +91,26 @@ def run_document_chunking(
     return Table(documents.sparkSession, f"{output}/chunks").replace(chunks)
 
 
+def run_reencoding(
+    prepared: DataFrame,
+    output: str,
+    tokenizer: TokenizerConfig,
+    chunks: ChunkConfig,
+    names: ChunkColumns,
+    text_col: str = "model_text",
+) -> DataFrame:
+    """Store prepared rows again by split, with the chunks of their whole text in another vocabulary under ``names``.
+
+    Every earlier column stays as it is, so models with different vocabularies can be compared on the same splits.
+    """
+    require_columns(prepared, text_col, "split")
+    if taken := [name for name in names if name.lower() in map(str.lower, prepared.columns)]:
+        raise ValueError(f"The table already has {', '.join(taken)}; choose other names for the new columns")
+    encoded = tokenize_as(prepared, tokenizer, text_col, names.ids, names.mask)
+    chunked = add_chunks(encoded, chunks, names.ids, names.mask, names)
+    return Table(prepared.sparkSession, f"{output}/prepared", ["split"]).replace(chunked)
+
+
 def _store(responses: DataFrame, output: str, config: PrepareConfig, facts: dict[str, Any]) -> Preparation:
     spark = responses.sparkSession
     prepared = Table(spark, f"{output}/prepared", ["split"]).replace(prepare(responses, config))
@@ -103,20 +123,13 @@ def _store(responses: DataFrame, output: str, config: PrepareConfig, facts: dict
 
 def _count_stages(prepared: DataFrame, duplicates: DataFrame) -> dict[str, Any]:
     """Counted from what was stored, so that the report describes the files and not the intent."""
+    reported = [name for name in LEADING_VALUES if name in duplicates.columns]
     stages_passed = F.array(F.lit("raw"), F.lit("after_qc"), "split")
-    kept = prepared.select(stages_passed.alias("stages"), "needs_review", "norm_changed")
-    removed = duplicates.select(F.lit(["raw", "duplicates"]).alias("stages"))
-    checked = F.col("stage") != "raw"
-    counted = (
-        kept.unionByName(removed, allowMissingColumns=True)
-        .withColumn("stage", F.explode("stages"))
-        .groupBy("stage")
-        .agg(
-            F.count("*").alias("rows"),
-            share(F.when(checked, F.col("needs_review"))).alias("needs_review_rate"),
-            share(F.when(checked, F.col("norm_changed"))).alias("norm_changed_rate"),
-        )
-    )
-    empty = {"rows": 0, "needs_review_rate": None, "norm_changed_rate": None}
-    found = {row.stage: {name: row[name] for name in empty} for row in counted.collect()}
+    kept = prepared.select(stages_passed.alias("stages"), *reported, "needs_review", "norm_changed")
+    removed = duplicates.select(F.lit(["raw", "duplicates"]).alias("stages"), *reported)
+    staged = kept.unionByName(removed, allowMissingColumns=True).withColumn("stage", F.explode("stages"))
+    rates = {f"{flag}_rate": F.when(F.col("stage") != "raw", F.col(flag)) for flag in ("needs_review", "norm_changed")}
+    described = describe_groups(staged, "stage", rates).withColumnRenamed("n_rows", "rows")
+    empty = {"rows": 0, **dict.fromkeys(rates), **dict.fromkeys(LEADING_VALUES.values(), "")}
+    found = {row.stage: {name: row[name] for name in empty} for row in described.collect()}
     return dict.fromkeys(("raw", "duplicates", "after_qc", *SPLITS), empty) | found

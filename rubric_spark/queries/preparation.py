@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark.config import ChunkConfig, PrepareConfig, PromptConfig, SplitConfig, TokenizerConfig
+from rubric_spark.functions.encoding import installed_vocabulary
 from rubric_spark.functions.prompts import prompt_context
 from rubric_spark.operators import dedupe, quality
+from rubric_spark.operators.chunking import ChunkColumns
 from rubric_spark.operators.columns import column_or_null
 from rubric_spark.operators.model_input import add_model_text, add_normalized_text
+from rubric_spark.operators.reports import compose_splits
 from rubric_spark.operators.tokenization import IDS, MASK
-from rubric_spark.plans.prepare import run_document_chunking, run_preparation
+from rubric_spark.plans.prepare import run_document_chunking, run_preparation, run_reencoding
 from rubric_spark.queries.inputs import DOCUMENT_COLUMNS, all_responses
 from rubric_spark.runtime import scratch_path, spread
 from rubric_spark.sources.readers import read_table
 
+CHUNKED_BY_STUDENT = PrepareConfig(
+    prompt=PromptConfig(mode="template"),
+    chunks=ChunkConfig(chunk_size=128, stride=128, pad_token_id=TokenizerConfig.pad_id),
+    split=SplitConfig(mode="by_group"),
+)
+
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default run: flagged rows encoded to 256 tokens and stored so that no prompt spans two splits."""
@@ -25,17 +34,26 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_chunked_by_student(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run with the prompt's wording in a template, chunks of 128 tokens, and each student in one split."""
-    config = PrepareConfig(
-        prompt=PromptConfig(mode="template"),
-        chunks=ChunkConfig(chunk_size=128, stride=128, pad_token_id=TokenizerConfig.pad_id),
-        split=SplitConfig(mode="by_group"),
-    )
     chunks = [f"{IDS}_chunks", f"{MASK}_chunks", "num_chunks"]
-    return _prepared(spark, data_dir, config).select(
+    return _prepared(spark, data_dir, CHUNKED_BY_STUDENT).select(
         "ingest_seq", "response_id", "student_id", "needs_review", "model_text", *chunks, "split"
     )
 
 
+def reencode_prepared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunked run's stored rows, with 256-token chunks in a lower-casing word vocabulary beside their own."""
+    tokenizer = TokenizerConfig(installed_vocabulary("word_bpe_49k.json"), bos_id=49406, eos_id=49407, pad_id=0)
+    prepared, names = _prepared(spark, data_dir, CHUNKED_BY_STUDENT), ChunkColumns.prefixed("word_")
+    output = scratch_path(spark, "reencoding")
+    stored = run_reencoding(prepared, output, tokenizer, ChunkConfig(pad_token_id=tokenizer.pad_id), names)
+    return stored.select("ingest_seq", "student_id", "split", f"{IDS}_chunks", "num_chunks", *names)
+
+
+def split_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prompt's weight in its split of the default run, to expose one that dominates validation or test."""
+    return compose_splits(_prepared(spark, data_dir, PrepareConfig()))
+
+
 def prepare_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run for longitudinal work: the prompt id as prefix, padding to the longest row, and a chronological split."""
     config = PrepareConfig(

@@ -1,6 +1,18 @@
 """DuckDB statements for :mod:`rubric_spark.queries.preparation`."""
 
-from rubric_spark.queries.sql_parts import FLAGS, KEPT, flagged, with_model_text
+from rubric_spark.queries.sql_parts import FLAGS, KEPT, flagged, key_assignment, top_three, with_model_text
+
+SPLIT_COMPOSITION = f"""
+WITH prepared AS (
+    SELECT prompt_id, human_score, coalesce(split, 'unassigned') AS split
+    FROM {KEPT} LEFT JOIN {key_assignment(KEPT, "prompt_id")} USING (prompt_id)
+)
+SELECT prompt_id, split, n, n / sum(n) OVER (PARTITION BY split) AS share_of_split,
+    (row_number() OVER (PARTITION BY split ORDER BY n DESC, prompt_id NULLS LAST))::INTEGER AS rank_no,
+    prompts.top AS split_top_prompts, scores.top AS split_top_scores
+FROM (SELECT prompt_id, split, count(*) AS n FROM prepared GROUP BY prompt_id, split)
+JOIN {top_three("prepared", "split", "prompt_id")} prompts USING (split)
+JOIN {top_three("prepared", "split", "human_score")} scores USING (split)"""
 
 DEDUPE_KEEP_FIRST = f"SELECT * FROM {KEPT}"
 

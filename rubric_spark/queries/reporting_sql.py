@@ -7,6 +7,7 @@ from rubric_spark.queries.sql_parts import (
     has_run,
     length_bin,
     split_by_time,
+    top_three,
     with_model_text,
 )
 
@@ -16,19 +17,6 @@ SELECT (SELECT count(*) FROM responses) AS raw_rows, count(*) AS kept_rows,
     avg(needs_review::INTEGER) AS needs_review_rate, avg((raw_text <> response_text_norm)::INTEGER) AS norm_changed_rate
 FROM {with_model_text(flagged(KEPT))}"""
 
-
-def _top_three(column: str) -> str:
-    return f"""(
-    SELECT stage,
-        string_agg(coalesce(value::VARCHAR, 'None') || ':' || n, '; ' ORDER BY n DESC, value NULLS LAST) AS top
-    FROM (
-        SELECT stage, {column} AS value, count(*) AS n FROM staged GROUP BY stage, value
-        QUALIFY row_number() OVER (PARTITION BY stage ORDER BY count(*) DESC, value NULLS LAST) <= 3
-    )
-    GROUP BY stage
-)"""
-
-
 DATASET_SUMMARY = f"""
 WITH staged AS (
     SELECT 'raw' AS stage, prompt_id, human_score, NULL::BOOLEAN AS needs_review FROM responses
@@ -39,8 +27,8 @@ SELECT stage, coalesce(n, 0) AS n_rows, rate AS needs_review_rate,
     coalesce(prompts.top, '') AS top_prompts, coalesce(scores.top, '') AS top_scores
 FROM (SELECT unnest(['raw', 'after_qc', 'train', 'val', 'test']) AS stage)
 LEFT JOIN (SELECT stage, count(*) AS n, avg(needs_review::INTEGER) AS rate FROM staged GROUP BY stage) USING (stage)
-LEFT JOIN {_top_three("prompt_id")} prompts USING (stage)
-LEFT JOIN {_top_three("human_score")} scores USING (stage)"""
+LEFT JOIN {top_three("staged", "stage", "prompt_id")} prompts USING (stage)
+LEFT JOIN {top_three("staged", "stage", "human_score")} scores USING (stage)"""
 
 TOP_COUNTS = " UNION ALL ".join(
     f"""

@@ -143,6 +143,19 @@ def key_assignment(rows: str, key: str) -> str:
 )"""
 
 
+def top_three(rows: str, group: str, column: str) -> str:
+    """Per ``group``, the three most frequent values of a column with their counts, as the text ``top``."""
+    return f"""(
+    SELECT {group},
+        string_agg(coalesce(value::VARCHAR, 'None') || ':' || n, '; ' ORDER BY n DESC, value NULLS LAST) AS top
+    FROM (
+        SELECT {group}, {column} AS value, count(*) AS n FROM {rows} GROUP BY {group}, value
+        QUALIFY row_number() OVER (PARTITION BY {group} ORDER BY count(*) DESC, value NULLS LAST) <= 3
+    )
+    GROUP BY {group}
+)"""
+
+
 def argmax(values: str) -> str:
     return f"CASE WHEN list_count({values}) = len({values}) THEN list_position({values}, list_max({values})) - 1 END"
 
