@@ -21,8 +21,9 @@ def stand_in_session(master, **settings):
 def test_a_cluster_must_name_its_shared_folder():
     named = stand_in_session("yarn", **{"spark.checkpoint.dir": "hdfs:///shared/"})
     assert runtime.scratch_path(named, "rows").startswith("hdfs:///shared/rubric-spark/rows-")
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        runtime.scratch_path(stand_in_session("yarn"), "rows")
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            runtime.scratch_path(stand_in_session(master), "rows")
 
 
 def test_a_single_machine_gets_one_temporary_folder():
