@@ -6,17 +6,18 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark import config
 from rubric_spark.functions.encoding import config_for_vocabulary
-from rubric_spark.modeling.encoder import Encoder, EncoderConfig
 from rubric_spark.modeling.exported import ExportConfig, ExportedModel
-from rubric_spark.modeling.local_sgd import TrainingConfig
 from rubric_spark.modeling.scorer import ScorerConfig
-from rubric_spark.plans import deliveries, evaluate, finetune, ingest, prepare, score, train
+from rubric_spark.modeling.stepwise import StepwiseScorer, TrainingConfig
+from rubric_spark.operators.chunking import ChunkColumns
+from rubric_spark.plans import checkpoints, deliveries, evaluate, ingest, prepare, score, train
 from rubric_spark.queries import intake, metrics, preparation, reporting, splitting, streams, tokens, training
 from rubric_spark.sources import uploads
 from rubric_spark.sources.readers import FORMAT_OPTIONS, read_declared, read_responses
@@ -46,6 +47,7 @@ STREAMS = {
     "quality": (monitors.monitor_quality, "responses"),
     "agreement": (monitors.monitor_agreement, "predictions"),
 }
+_TOKEN_IDS = {"bos_id": "opens a sequence", "eos_id": "closes a sequence", "pad_id": "fills a sequence"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -79,6 +81,14 @@ def _chunk_documents(spark: SparkSession, options: Options) -> object:
     return {"chunks": prepare.run_document_chunking(documents, options.output, dict(options.column), settings).count()}
 
 
+def _reencode(spark: SparkSession, options: Options) -> object:
+    """Add chunks in another vocabulary to the table that prepare stored, keeping its columns and splits."""
+    prepared, tokenizer = Table(spark, options.input).read(), _tokenizer_config(spark, options)
+    chunks, names = _chunk_config(options, tokenizer), ChunkColumns(*options.names)
+    stored = prepare.run_reencoding(prepared, options.output, tokenizer, chunks, names, options.text_col)
+    return {"rows": stored.count()}
+
+
 def _ingest(spark: SparkSession, options: Options) -> object:
     """Load uploaded records that are not stored yet, and quarantine the unreadable ones."""
     stored = ingest.ingest(uploads.parse_uploads(_input(spark, options, "upload_records")), options.output)
@@ -105,30 +115,34 @@ def _evaluate(spark: SparkSession, options: Options) -> object:
 
 def _train(spark: SparkSession, options: Options) -> object:
     """Fit the linear scorer on the train split, save it, and report its agreement on val."""
-    train.train_scorer(_training_rows(spark, options), options.output, ScorerConfig(options.num_labels))
+    settings = ScorerConfig(options.num_labels, options.hash_bits, options.l2, options.tolerance, options.max_iter)
+    train.train_scorer(_training_rows(spark, options), options.output, settings)
     return read_report(spark, options.output)
 
 
-def _finetune(spark: SparkSession, options: Options) -> object:
-    """Fine-tune the transformer encoder epoch by epoch and keep the best checkpoint."""
-    rows = _training_rows(spark, options)
-    if options.pretrained:
-        start = Encoder.load(spark, options.pretrained).for_labels(options.num_labels)
-    else:
-        start = finetune.pretrain(rows, f"{options.output}/pretraining", EncoderConfig(options.num_labels))
-    finetune.finetune(rows, options.output, start, TrainingConfig(options.epochs))
+def _train_epochs(spark: SparkSession, options: Options) -> object:
+    """Train the linear scorer epoch by epoch, resuming after a stop, and keep the best checkpoint."""
+    untrained = StepwiseScorer.untrained(ScorerConfig(options.num_labels, options.hash_bits))
+    start = StepwiseScorer.load(spark, options.start) if options.start else untrained
+    schedule = TrainingConfig(options.epochs, options.batches, options.learning_rate, options.seed)
+    checkpoints.train_in_epochs(_training_rows(spark, options), options.output, start, schedule)
     return read_report(spark, options.output)
 
 
 def _adopt(spark: SparkSession, options: Options) -> object:
     """Save a transformer that was fine-tuned elsewhere, a folder with model.onnx and tokenizer.json, as a model."""
     tokenizer = config.TokenizerConfig(max_length=options.max_length)
-    settings = ExportConfig(options.num_labels, _prompt_config(options), tokenizer)
-    return {"model_id": ExportedModel.adopt(spark, options.input, options.output, settings).model_id}
+    settings = ExportConfig(options.num_labels, _prompt_config(options), tokenizer, options.whole_text)
+    if options.name:
+        registry = spark.read.parquet(options.input)
+        model = ExportedModel.adopt_from_registry(registry, options.name, options.output, settings)
+    else:
+        model = ExportedModel.adopt(spark, options.input, options.output, settings)
+    return {"model_id": model.model_id, "name": model.name}
 
 
 def _score(spark: SparkSession, options: Options) -> object:
-    """Score a delivery with a model that train, finetune or adopt saved."""
+    """Score a delivery with a model that train, train-epochs or adopt saved."""
     return {"rows": score.score_delivery(options.model, _responses(spark, options), options.output).count()}
 
 
@@ -180,7 +194,9 @@ def _prompt_config(options: Options) -> config.PromptConfig:
 
 def _tokenizer_config(spark: SparkSession, options: Options, **shape: object) -> config.TokenizerConfig:
     base = config.TokenizerConfig(**shape)
-    return config_for_vocabulary(spark, options.vocabulary, base) if options.vocabulary else base
+    defined = config_for_vocabulary(spark, options.vocabulary, base) if options.vocabulary else base
+    given = {name: vars(options)[name] for name in _TOKEN_IDS}
+    return replace(defined, **{name: value for name, value in given.items() if value is not None})
 
 
 def _chunk_config(options: Options, tokenizer: config.TokenizerConfig) -> config.ChunkConfig:
@@ -230,6 +246,8 @@ def _model_input_options(job: Parser) -> None:
 
 def _chunk_options(job: Parser) -> None:
     job.add_argument("--vocabulary", help="a tokenizer.json; by default the installed byte-level BPE")
+    for name, role in _TOKEN_IDS.items():
+        job.add_argument(f"--{name.replace('_', '-')}", type=int, help=f"the id that {role}, if not the vocabulary's")
     job.add_argument("--chunk-size", type=int, default=128)
     job.add_argument("--chunk-stride", type=int, help="step between chunks; by default the chunk size")
 
@@ -256,6 +274,11 @@ def _label_option(job: Parser) -> None:
     job.add_argument("--num-labels", type=int, default=config.NUM_LABELS, help="scores run from 0 to one below this")
 
 
+def _scorer_options(job: Parser) -> None:
+    _label_option(job)
+    job.add_argument("--hash-bits", type=int, default=ScorerConfig.hash_bits, help="words share 2**this features")
+
+
 def _parser() -> Parser:
     parser = Parser(prog="rubric-spark", description="Prepare, score and evaluate written responses.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -272,6 +295,15 @@ def _parser() -> Parser:
     job("prepare", _prepare, _response_options, _preparation_options)
     job("prepare-uploads", _prepare_uploads, _format_option, _preparation_options)
     job("chunk-documents", _chunk_documents, _response_options, _chunk_options)
+    recoding = job("reencode", _reencode, _chunk_options)
+    recoding.add_argument("--text-col", default="model_text")
+    recoding.add_argument(
+        "--names",
+        nargs=3,
+        default=ChunkColumns.prefixed("new_"),
+        metavar=("IDS", "MASK", "NUMBER"),
+        help="the names of the three added columns",
+    )
     job("ingest", _ingest, _format_option)
     merging = job("merge", _merge, _response_options)
     merging.add_argument("--name", required=True, help="the delivery's name; each is merged once")
@@ -280,11 +312,18 @@ def _parser() -> Parser:
     publishing.add_argument("--compact", action="store_true", help="rewrite the table as one folder, a row per key")
     evaluating = job("evaluate", _evaluate, _response_options, _split_options)
     evaluating.add_argument("--predictions", required=True, help="the scoring log, in Parquet")
-    job("train", _train, _response_options, _split_options, _label_option)
-    tuning = job("finetune", _finetune, _response_options, _split_options, _label_option)
-    tuning.add_argument("--pretrained", help="a saved encoder to start from; by default one is pretrained first")
-    tuning.add_argument("--epochs", type=int, default=TrainingConfig.epochs)
-    job("adopt", _adopt, _model_input_options, _label_option)
+    fitting = job("train", _train, _response_options, _split_options, _scorer_options)
+    fitting.add_argument("--l2", type=float, default=ScorerConfig.l2, help="penalty, weighed against the summed loss")
+    fitting.add_argument("--tolerance", type=float, default=ScorerConfig.tolerance, help="at which the fit ends")
+    fitting.add_argument("--max-iter", type=int, default=ScorerConfig.max_iter, help="give up after so many iterations")
+    stepping = job("train-epochs", _train_epochs, _response_options, _split_options, _scorer_options)
+    stepping.add_argument("--start", help="a model that train-epochs saved, to go on from with its own settings")
+    stepping.add_argument("--epochs", type=int, default=TrainingConfig.epochs)
+    stepping.add_argument("--batches", type=int, default=TrainingConfig.batches, help="steps per epoch")
+    stepping.add_argument("--learning-rate", type=float, default=TrainingConfig.learning_rate)
+    adopting = job("adopt", _adopt, _model_input_options, _label_option)
+    adopting.add_argument("--name", help="take the model of this name from a table of model_name and model_file")
+    adopting.add_argument("--whole-text", action=argparse.BooleanOptionalAction, default=True, help="pool all windows")
     scoring = job("score", _score, _response_options)
     scoring.add_argument("--model", required=True, help="the folder of a saved model")
     streaming = job("stream", _stream)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rubric_spark import runtime
 from rubric_spark.config import ChunkConfig, TokenizerConfig
 from rubric_spark.functions.scores import POOLING_METHODS, pool
-from rubric_spark.modeling.scorer import FEATURES, Scorer, ScorerConfig, hash_terms_and_length, labelled
+from rubric_spark.modeling.scorer import FEATURES, Scorer, ScorerConfig, labelled, with_features
 from rubric_spark.operators.chunking import explode_chunks
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.tokenization import tokenize_in_full
@@ -19,7 +19,7 @@ from rubric_spark.operators.tokenization import tokenize_in_full
 
 @dataclass(frozen=True)
 class ChunkScorer:
-    """A scorer that sees only a chunk's token ids, with the settings that cut a response into chunks."""
+    """A scorer with a weight for each token id of a chunk, and the settings that cut a response into chunks."""
 
     scorer: Scorer
     tokenizer: TokenizerConfig
@@ -61,4 +61,4 @@ def _chunk_features(
     responses: DataFrame, config: ScorerConfig, tokenizer: TokenizerConfig, chunks: ChunkConfig
 ) -> DataFrame:
     encoded = tokenize_in_full(add_model_text(responses, config.prompt), tokenizer)
-    return hash_terms_and_length(explode_chunks(encoded, chunks), F.col("input_ids"), config)
+    return with_features(explode_chunks(encoded, chunks), F.col("input_ids"))

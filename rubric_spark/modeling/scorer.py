@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 from functools import cache
+from typing import Any
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,28 +24,35 @@ from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.sources.store import Versions
 
 FEATURES = "features"
+# Bounds the weights, which are broadcast, to four million per label.
+MAX_HASH_BITS = 22
 
 
 @dataclass(frozen=True)
 class ScorerConfig:
     """What a scorer reads and how it is fitted.
 
-    ``l2`` weighs the penalty against the summed loss, not the mean, so one value suits a small training set and a
-    huge one. ``prompt`` is saved with the model, so that scoring lays out its inputs as training did.
+    Words are hashed to ``2 ** hash_bits`` features, and only those that occur in training get weights. ``l2`` weighs
+    the penalty against the summed loss, not the mean, so one value suits a small training set and a huge one. A fit
+    ends once the loss has settled to within ``tolerance``; ``max_iter`` only guards against one that never does.
+    ``prompt`` is saved with the model, so that scoring lays out its inputs as training did.
     """
 
     num_labels: int = NUM_LABELS
-    hash_bits: int = 13
+    hash_bits: int = 20
     l2: float = 10.0
-    max_iter: int = 10
+    tolerance: float = 1e-3
+    max_iter: int = 1000
     prompt: PromptConfig = PromptConfig()
 
     def __post_init__(self) -> None:
         if self.num_labels < 2:
             raise ValueError("A scorer needs at least two labels")
+        if not 1 <= self.hash_bits <= MAX_HASH_BITS:
+            raise ValueError(f"hash_bits must be between 1 and {MAX_HASH_BITS}")
 
     def describe(self) -> str:
-        return f"{self.prompt.mode} layout, 2^{self.hash_bits} features, l2={self.l2}, {self.max_iter} iterations"
+        return f"{self.prompt.mode} layout, 2^{self.hash_bits} features, l2={self.l2}, tolerance {self.tolerance}"
 
 
 def labelled(rows: DataFrame, num_labels: int = NUM_LABELS) -> DataFrame:
@@ -52,38 +61,32 @@ def labelled(rows: DataFrame, num_labels: int = NUM_LABELS) -> DataFrame:
     return rows.where(is_label(F.col("human_score"), num_labels))
 
 
-def terms_of(text: Column) -> Column:
-    """The lower-cased words and single punctuation marks of a whole text."""
-    return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(r"[\p{L}\p{N}]+|\S"), 0)
+def hashed_terms(text: Column, config: ScorerConfig) -> Column:
+    """The feature of each lower-cased word and each punctuation mark of a whole text."""
+    terms = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(r"[\p{L}\p{N}]+|\S"), 0)
+    return F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(2**config.hash_bits)))
 
 
-def hash_terms(rows: DataFrame, terms: Column, config: ScorerConfig) -> DataFrame:
-    """Add ``features``, which says which of the terms occur. Hashing needs no vocabulary, and so leaks nothing."""
-    hashing = HashingTF(inputCol="_terms", outputCol=FEATURES, numFeatures=2**config.hash_bits, binary=True)
-    return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
-
-
-def hash_terms_and_length(rows: DataFrame, terms: Column, config: ScorerConfig) -> DataFrame:
-    """:func:`hash_terms` for words or token ids, with one more term for their number, in steps of half a doubling."""
-    with_terms = rows.withColumn("_terms", terms)
-    # No word or token id is a negative number, so the length cannot be mistaken for one.
-    length = -1 - F.floor(2 * F.log2(F.size("_terms") + 1))
-    as_term = length.cast(with_terms.schema["_terms"].dataType.elementType)
-    return hash_terms(with_terms, F.concat("_terms", F.array(as_term)), config)
+def with_features(rows: DataFrame, terms: Column) -> DataFrame:
+    """Add ``features``: the distinct hashed terms or token ids, and one for their number, by half doublings."""
+    # No term is a negative number, so the length cannot be mistaken for one.
+    length = (-1 - F.floor(2 * F.log2(F.size(FEATURES) + 1))).cast("int")
+    return rows.withColumn(FEATURES, terms).withColumn(FEATURES, F.array_union(FEATURES, F.array(length)))
 
 
 def add_features(responses: DataFrame, config: ScorerConfig) -> DataFrame:
-    """Add the responses' ``model_text`` and its ``features``."""
-    return hash_terms_and_length(add_model_text(responses, config.prompt), terms_of(F.col("model_text")), config)
+    """Add the responses' ``model_text`` and its ``features``. They depend on no other row, and so leak nothing."""
+    return with_features(add_model_text(responses, config.prompt), hashed_terms(F.col("model_text"), config))
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """A fitted scorer, with the number of rows that it learned from and an id that stored scores refer to."""
+    """A fitted scorer, with the rows and iterations that it took and an id that stored scores refer to."""
 
     config: ScorerConfig
-    model: LogisticRegressionModel
+    model: PipelineModel
     n_train: int
+    iterations: int
     model_id: str
 
     @classmethod
@@ -101,36 +104,56 @@ class Scorer:
                 described = add_features(labelled(responses, inputs.num_labels), inputs)
                 return caches.enter_context(runtime.cached(described.select(FEATURES, "human_score")))
 
-            jobs = [(examples_for(replace(config, l2=0, max_iter=0)), config) for config in configs]
+            jobs = [(examples_for(replace(config, l2=0, tolerance=0, max_iter=0)), config) for config in configs]
             return runtime.concurrently(responses.sparkSession, lambda job: cls.fit_features(*job), jobs)
 
     @classmethod
     def fit_features(cls, examples: DataFrame, config: ScorerConfig) -> Scorer:
-        """Fit on rows with ``features`` and a ``human_score`` on the rubric. They are read thrice, so cache them."""
+        """Fit on rows with ``features`` and a ``human_score`` on the rubric. They are read often, so cache them."""
         n_train = examples.count()
         if n_train == 0:
             raise ValueError("There are no labelled rows to fit a scorer on")
         # Declaring the number of classes gives a probability even to a score that no training row has.
         classes = {"ml_attr": {"type": "nominal", "num_vals": config.num_labels}}
         label = F.col("human_score").cast("double").alias("label", metadata=classes)
-        regression = LogisticRegression(
-            family="multinomial", regParam=config.l2 / n_train, maxIter=config.max_iter, standardization=False
-        )
         # Every partition sends a whole gradient per iteration, so there should be no more of them than cores.
-        gathered = examples.select("*", label).coalesce(runtime.task_slots(examples.sparkSession))
-        return cls(config, regression.fit(gathered), n_train, runtime.new_run_id())
+        gathered = _with_names(examples).select("_names", label).coalesce(runtime.task_slots(examples.sparkSession))
+        numbering = CountVectorizer(inputCol="_names", outputCol="_vector", vocabSize=2 << MAX_HASH_BITS).fit(gathered)
+        regression = LogisticRegression(
+            featuresCol="_vector",
+            probabilityCol="_probability",
+            rawPredictionCol="",
+            predictionCol="",
+            family="multinomial",
+            regParam=config.l2 / n_train,
+            tol=config.tolerance,
+            maxIter=config.max_iter,
+            standardization=False,
+        ).fit(numbering.transform(gathered))
+        model = PipelineModel([numbering, regression])
+        return cls(config, model, n_train, regression.summary.totalIterations, runtime.new_run_id())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorer:
         """The scorer saved last at ``path``."""
         versions = Versions(spark, path)
         commit = versions.require_commit()
-        model = LogisticRegressionModel.load(versions.folder(commit["version"]))
-        return cls(restore(ScorerConfig, commit["settings"]), model, commit["n_train"], commit["model_id"])
+        model = PipelineModel.load(versions.folder(commit["version"]))
+        config = restore(ScorerConfig, commit["settings"])
+        return cls(config, model, commit["n_train"], commit["iterations"], commit["model_id"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        facts = {"kind": "linear", "model_id": self.model_id, "n_train": self.n_train, "settings": asdict(self.config)}
-        Versions(spark, path).commit(facts, self.model.save)
+        Versions(spark, path).commit({"kind": "linear", **self.facts()}, self.model.save)
+
+    def facts(self) -> dict[str, Any]:
+        """What a report says about this scorer. It has not ``converged`` if the fit ran into ``max_iter``."""
+        return {
+            "model_id": self.model_id,
+            "settings": asdict(self.config),
+            "n_train": self.n_train,
+            "iterations": self.iterations,
+            "converged": self.iterations < self.config.max_iter,
+        }
 
     def predict(self, responses: DataFrame) -> DataFrame:
         """Add ``probabilities``, the likeliest score ``y_pred`` and its probability, ``confidence``."""
@@ -142,11 +165,13 @@ class Scorer:
 
     def predict_features(self, rows: DataFrame) -> DataFrame:
         """:meth:`predict` for rows that already have their ``features``."""
-        model = self.model
-        outputs = {model.probabilityCol: "_probability", model.rawPredictionCol: "", model.predictionCol: ""}
         return (
-            model.transform(rows, outputs)
+            self.model.transform(_with_names(rows))
             .withColumn("probabilities", vector_to_array("_probability"))
             .withColumns({"y_pred": argmax(F.col("probabilities")), "confidence": F.array_max("probabilities")})
-            .drop("_probability")
+            .drop("_names", "_vector", "_probability")
         )
+
+
+def _with_names(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_names", F.col(FEATURES).cast("array<string>"))

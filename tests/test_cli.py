@@ -6,7 +6,7 @@ import shutil
 import pytest
 
 from rubric_spark import Table, cli
-from rubric_spark.modeling.encoder import Encoder, EncoderConfig
+from rubric_spark.functions.encoding import installed_vocabulary
 from rubric_spark.sources.readers import table_path
 from rubric_spark.sources.store import read_report
 from rubric_spark.streaming.matching import read_matches
@@ -56,9 +56,18 @@ def test_columns_are_mapped(spark, odd_dir, output, run):
     assert list(map(len, column(Table(spark, f"{output}/chunks").read(), "input_ids"))) == [64] * report["chunks"]
 
 
-def test_a_fine_tuned_model_scores_a_delivery(spark, odd_dir, output, run):
-    Encoder.untrained(EncoderConfig(layers=0, width=4, embedding_rows=64)).save(spark, f"{output}/start")
-    report = run(f"finetune --pretrained {output}/start --epochs 1 --num-labels 3", table_path(odd_dir, "responses"))
+def test_a_stored_dataset_is_encoded_again_with_the_markers_given(spark, odd_dir, output, run):
+    run("prepare --max-length 4 --pad-id 7 --bos-id 5", table_path(odd_dir, "responses"))
+    vocabulary = f"--vocabulary {installed_vocabulary('word_bpe_49k.json')} --bos-id 49406 --eos-id 49407 --pad-id 3"
+    run(f"reencode {vocabulary} --names ids mask pieces --text-col split --chunk-size 8", f"{output}/prepared")
+    for row in Table(spark, f"{output}/prepared").read().collect():
+        ids = [49406, *brute_force.tokenizer("word_bpe_49k.json").encode(row.split).ids, 49407]
+        assert (row.ids, row.pieces) == ([ids + [3] * (8 - len(ids))], 1)
+        assert row.tok_input_ids[::3] == [5, brute_force.MARKER]
+
+
+def test_a_model_trained_in_epochs_scores_a_delivery(spark, odd_dir, output, run):
+    report = run("train-epochs --epochs 1 --batches 1 --num-labels 3", table_path(odd_dir, "responses"))
     assert report["best_epoch"] == 1
     scored = run(f"score --model {output}/model", table_path(odd_dir, "new_responses"))
     assert scored["rows"] == len(brute_force.first_rows(table_rows(odd_dir, "new_responses")))
@@ -81,9 +90,10 @@ def test_a_stream_catches_up_with_its_folder(spark, output, run, inbox):
 
 
 def test_a_trained_scorer_scores_a_stream(spark, odd_dir, output, run, inbox):
-    model_id = run("train", table_path(odd_dir, "responses"))["model_id"]
+    report = run("train --hash-bits 10 --max-iter 2", table_path(odd_dir, "responses"))
+    assert (report["settings"]["hash_bits"], report["iterations"], report["converged"]) == (10, 2, False)
     run(f"stream score --model {output}/model", inbox("new_responses"))
-    assert column(read_scored(spark, output), "model_id") == [model_id] * 60
+    assert column(read_scored(spark, output), "model_id") == [report["model_id"]] * 60
 
 
 def test_responses_wait_unmatched_while_no_prediction_has_come(spark, output, run, inbox, tmp_path):

@@ -3,14 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from rubric_spark import prepare, runtime
-from rubric_spark.modeling.encoder import Encoder, EncoderConfig
+from rubric_spark import PromptConfig, TokenizerConfig, prepare, runtime, tokenize
+from rubric_spark.modeling.windows import explode_windows
+from rubric_spark.operators import tokenization
+from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.splits import in_splits
-from rubric_spark.queries import metrics, preparation, reporting, splitting, tokens
+from rubric_spark.queries import intake, metrics, preparation, reporting, splitting, tokens
 from rubric_spark.queries.inputs import split_responses
 from rubric_spark.sources.readers import read_table
-from tests.support import physical_plan
+from tests.support import column, frame, physical_plan
 
 
 @pytest.fixture
@@ -40,13 +43,19 @@ def name(query):
 
 @pytest.mark.parametrize(
     "query",
-    [preparation.qc_flags, preparation.prompt_concat, tokens.chunk_tokens, splitting.split_by_group],
+    [preparation.qc_flags, tokens.chunk_tokens, splitting.split_by_group],
     ids=name,
 )
 def test_row_by_row_stages_need_neither_a_shuffle_nor_python(cluster, odd_dir, query):
     assert not re.search("Exchange|Python", physical_plan(query(cluster, odd_dir)))
 
 
+def test_filters_pass_normalization_and_reach_the_scan(cluster, odd_dir):
+    plan = physical_plan(add_model_text(read_table(cluster, odd_dir, "responses")).where("prompt_id = 'P1'"))
+    assert "PushedFilters: [IsNotNull(prompt_id), EqualTo(prompt_id,P1)]" in plan
+    assert "Exchange" not in plan and plan.count("_compose(") == 1
+
+
 def test_a_preparation_run_shuffles_its_texts_once_and_no_tokens(cluster, odd_dir, shuffled_columns):
     shuffles = shuffled_columns(prepare(read_table(cluster, odd_dir, "responses")))
     assert sum("response_text" in columns for columns in shuffles) == 1
@@ -55,8 +64,28 @@ def test_a_preparation_run_shuffles_its_texts_once_and_no_tokens(cluster, odd_di
 
 def test_each_text_is_encoded_once(cluster, odd_dir):
     responses = read_table(cluster, odd_dir, "responses")
-    scored = Encoder.untrained(EncoderConfig(embedding_rows=8)).score(responses, ["ingest_seq"])
-    assert [physical_plan(rows).count("encode_texts") for rows in (prepare(responses), scored)] == [1, 1]
+    windows = explode_windows(responses, PromptConfig(), TokenizerConfig())
+    assert [physical_plan(rows).count("encode_texts") for rows in (prepare(responses), windows)] == [1, 1]
+
+
+def test_padding_to_the_longest_row_encodes_each_text_once(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<int>")
+    def counting(text):
+        calls.add(1)
+        return [7] * len(text)
+
+    monkeypatch.setattr(tokenization, "encode", lambda text, vocabulary: counting(text))
+    padded = tokenize(frame(spark, "model_text string", [("a",), ("abc",)]), TokenizerConfig(padding="longest"))
+    assert sorted(column(padded, "tok_attention_mask")) == [[1, 1, 1, 0, 0], [1] * 5]
+    assert calls.value == 2
+
+
+def test_only_the_texts_of_the_chosen_errors_leave_the_scan(cluster, odd_dir):
+    plan = physical_plan(metrics.error_examples(cluster, odd_dir))
+    assert not re.search(r"Aggregate.*response_text", plan)
+    assert re.search(r"BroadcastHashJoin.*LeftSemi.*\n(.*(Filter|Project).*\n)*.*FileScan.*response_text", plan)
 
 
 @pytest.mark.parametrize(
@@ -69,6 +98,7 @@ def test_each_text_is_encoded_once(cluster, odd_dir):
         reporting.preview_rows,
         tokens.truncation_loss_by_prompt,
         metrics.review_queue,
+        intake.load_responses,
     ],
     ids=name,
 )

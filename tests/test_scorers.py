@@ -12,7 +12,7 @@ from rubric_spark import MissingColumnsError, PromptConfig, Table
 from rubric_spark.modeling import explain
 from rubric_spark.modeling.baselines import permute_labels
 from rubric_spark.modeling.cutpoints import fit_cut_points
-from rubric_spark.modeling.scorer import Scorer, ScorerConfig
+from rubric_spark.modeling.scorer import FEATURES, Scorer, ScorerConfig, with_features
 from rubric_spark.modeling.selection import best_by_kappa
 from rubric_spark.plans import train
 from rubric_spark.plans.score import score_delivery
@@ -57,7 +57,9 @@ def test_the_scorer_agrees_with_people_on_held_out_rows(spark, sample_dir, kept,
         assert row["y_pred"] == chances.index(max(chances))
     assert kappa_of(row for row in rows if row["split"] == "test") > GOOD_KAPPA
     on_val = kappa_of(row for row in rows if row["split"] == "val")
-    assert read_report(spark, output)["val"]["weighted_kappa"] == pytest.approx(on_val)
+    report = read_report(spark, output)
+    assert report["val"]["weighted_kappa"] == pytest.approx(on_val)
+    assert report["converged"] and 20 < report["iterations"] < ScorerConfig.max_iter
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, odd_dir, output):
@@ -80,6 +82,12 @@ def test_a_saved_scorer_covers_labels_that_training_lacked(spark, output, scores
     assert all(len(row.probabilities) == 4 and math.isclose(sum(row.probabilities), 1) for row in predicted)
 
 
+def test_every_token_id_has_a_feature_of_its_own(spark):
+    ids = [5, 5 + 2**13, 5 + 2**15, 50256]
+    described = with_features(frame(spark, "ids array<int>", [(ids + ids,)]), F.col("ids"))
+    assert column(described, FEATURES) == [[*ids, -7]]
+
+
 def test_fitting_needs_labelled_rows(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Scorer.fit(frame(spark, "response_text string, human_score int", [("text", None), ("text", 9)]))
@@ -209,9 +217,11 @@ def test_learned_cut_points_beat_rounding(spark, sample_dir, kept):
     assert kappa_of(trained) > kappa_of(rounded) + 0.03
 
 
-def test_cut_points_separate_squeezed_scores_and_fall_back_to_rounding(spark):
+@pytest.mark.parametrize(
+    "scores", [[-1e300, 1.9, 2.0, 2.1, 2.2], [10.0, 30.0, 50.0, 70.0, 90.0], [2.001, 2.003, 2.005, 2.007, 2.009]]
+)
+def test_cut_points_separate_scores_on_any_scale_and_fall_back_to_rounding(spark, scores):
     schema = "score double, human_score int"
-    scores = [-1e300, 1.9, 2.0, 2.1, 2.2]
     cuts = fit_cut_points(frame(spark, schema, [*zip(scores, range(5)), (math.nan, 0), (2.0, 9)]), "score")
     assert [sum(cut <= score for cut in cuts) for score in scores] == list(range(5))
     assert fit_cut_points(frame(spark, schema, []), "score") == [0.5, 1.5, 2.5, 3.5]
@@ -250,6 +260,20 @@ def test_the_sentence_that_earned_the_score_is_shown_first(spark):
     assert [(row.passage, row.influence) for row in passages[3:]] == [("", pytest.approx(0))]
 
 
+def test_influences_add_up_to_the_margin_and_a_repeated_sentence_counts_once(spark):
+    examples = [("A plain start.", 2), ("Brilliant insight!", 4), ("Dull stuff?", 0), ("Fair.", 1), ("Good.", 3)] * 5
+    scorer = Scorer.fit(frame(spark, "response_text string, human_score int", examples), QUICK)
+    answers = [(1, "Brilliant start", "Brilliant insight! " * 4 + "Dull insight? A plain start."), (2, None, "")]
+    rows = frame(spark, "ingest_seq long, prompt_text string, response_text string", answers)
+    passages = explain.influential_passages(scorer, rows, ["ingest_seq"], k=99).collect()
+    for scored in scorer.predict(rows).collect():
+        own = [row for row in passages if row.ingest_seq == scored.ingest_seq]
+        logits = list(map(math.log, scored.probabilities))
+        assert len({row.passage for row in own}) == len(own) == (3 if scored.response_text else 1)
+        assert own[0].baseline + sum(row.influence for row in own) == pytest.approx(own[0].margin)
+        assert own[0].margin == pytest.approx(max(logits) - mean(logits))
+
+
 def test_every_scored_response_is_explained_by_its_own_words(spark, odd_dir):
     texts = {
         row["ingest_seq"]: row["response_text"] for row in brute_force.first_rows(table_rows(odd_dir, "new_responses"))
@@ -269,6 +293,5 @@ def test_scoring_lays_out_its_inputs_as_training_did(spark, output):
     assert dict(scores.select("response_id", "y_pred").collect()) == {"R0": 0, "R1": 4}
 
 
-@pytest.mark.parametrize("query", [queries.select_best_model, queries.finetune_transformer])
-def test_exactly_one_model_is_best_even_on_awkward_rows(spark, odd_dir, query):
-    assert column(query(spark, odd_dir), "is_best").count(True) == 1
+def test_exactly_one_model_is_best_even_on_awkward_rows(spark, odd_dir):
+    assert column(queries.select_best_model(spark, odd_dir), "is_best").count(True) == 1
