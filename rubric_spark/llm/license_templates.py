@@ -74,8 +74,8 @@ _GNU = [("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL",
 _ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _COMMONS_VERSIONS = ("3.0", "4.0")
-# How a one-line notice leads up to the licence's name.
-_LEADS = ("Licensed under", "Released under", "Available under", "Distributed under", "This work is licensed under")
+# How a one-line notice begins. It must go on with "under", which a mere mention of a licence lacks.
+_LEADS = ("Licensed", "Released", "Available", "Distributed", "This work is licensed")
 
 
 def standard_templates() -> list[Template]:
@@ -111,5 +111,6 @@ def standard_templates() -> list[Template]:
             short, long = f"CC {combination} {version}", f"{spelled_out} {version}"
             license_id = short.replace(" ", "-")
             names += [(license_id, short, short), (license_id, f"a Creative Commons {long} License", long)]
-    notices = [Template(license_id, f"{lead} {name}.", words) for license_id, name, words in names for lead in _LEADS]
-    return templates + notices
+    for license_id, name, required in names:
+        templates += [Template(license_id, f"{lead} under {name}.", f"under {required}") for lead in _LEADS]
+    return templates

@@ -2,13 +2,13 @@
 
 A licence is usually a small part of its document, so the comparison is made on passages. One vectorized pass finds
 the stretches in which the templates' bigrams cluster. A Dice coefficient of ``t`` needs at least ``t / (2 - t)`` of a
-template's bigrams, so a stretch is compared only with the templates small enough for it, and a passage may have no
-more than ``(2 - t) / t`` times as many. Within those bounds the best passage for each template is found exactly.
+template's bigrams, so a stretch is compared only with the templates small enough for it, and a passage may be no
+more than ``(2 - t) / t`` times as long. Within those bounds the best passages for each template are found exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,22 +146,19 @@ def _least_share(threshold: float) -> float:
 def _matches(
     words: np.ndarray, bigrams: np.ndarray, numbers: np.ndarray, catalogue: _Catalogue, threshold: float
 ) -> list[tuple[int, int, float, int]]:
-    """A stretch's matches as first word, last word, Dice and template: the best one, then those on either side."""
-    found, open_ranges = [], [(0, len(bigrams))]
-    while open_ranges:
-        start, stop = open_ranges.pop()
-        own_words, own_bigrams, own_numbers = words[start : stop + 1], bigrams[start:stop], numbers[start:stop]
-        rivals = []
-        for template in _candidates(own_words, own_numbers, catalogue, threshold):
-            shared = np.isin(own_numbers, catalogue.own_bigrams[template])
-            size, required = catalogue.sizes[template], catalogue.required[template]
-            dice, overlap, first, last = _best_passage(own_words, own_bigrams, shared, size, required, threshold)
-            if dice >= threshold - _ROUNDING:
-                rivals.append((-overlap * dice, template, start + first, start + last, dice))
-        if rivals:
-            _, template, first, last, dice = min(rivals)
+    """A stretch's matches as first word, last word, Dice and template. The best claim their words first."""
+    rivals, previous = [], _previous_occurrences(bigrams)
+    for template in _candidates(words, numbers, catalogue, threshold):
+        shared, size = np.isin(numbers, catalogue.own_bigrams[template]), catalogue.sizes[template]
+        is_required = words == catalogue.required[template][:, None]
+        for first, last, dice in _passages(shared, previous, is_required, size, threshold):
+            # Weighed so, a template beats both a smaller one inside it and a larger one that merely includes it.
+            rivals.append((-size * dice**2, template, first, last, dice))
+    found, taken = [], np.zeros(len(words), bool)
+    for _, template, first, last, dice in sorted(rivals):
+        if not taken[first : last + 1].any():
+            taken[first : last + 1] = True
             found.append((first, last, dice, template))
-            open_ranges += [side for side in ((start, first - 1), (last + 1, stop)) if side[0] < side[1]]
     return sorted(found)
 
 
@@ -175,25 +172,23 @@ def _candidates(words: np.ndarray, numbers: np.ndarray, catalogue: _Catalogue, t
     return [template for template in in_reach if np.isin(catalogue.required[template], words).all()]
 
 
-def _best_passage(
-    words: np.ndarray, bigrams: np.ndarray, shared: np.ndarray, size: int, required: np.ndarray, threshold: float
-) -> tuple[float, int, int, int]:
-    """Dice, overlap, first and last word of the passage most like a template of ``size`` bigrams."""
-    order = np.argsort(bigrams, kind="stable")
-    previous = np.full(len(bigrams), -1)
-    previous[order[1:]] = np.where(bigrams[order[1:]] == bigrams[order[:-1]], order[:-1], -1)
+def _previous_occurrences(values: np.ndarray) -> np.ndarray:
+    """For each place the last earlier one with the same value, or -1."""
+    order = np.argsort(values, kind="stable")
+    previous = np.full(len(values), -1)
+    previous[order[1:]] = np.where(values[order[1:]] == values[order[:-1]], order[:-1], -1)
+    return previous
+
+
+def _passages(
+    shared: np.ndarray, previous: np.ndarray, is_required: np.ndarray, size: int, threshold: float
+) -> Iterator[tuple[int, int, float]]:
+    """From each bigram ``shared`` with a template of ``size``, the passage most like it, if that is close enough."""
     longest = int(size / _least_share(threshold))
-    best = (0.0, 0, 0, 0)
     starts = np.flatnonzero(shared)
-    for start in starts[: len(starts) + 1 - int(_least_share(threshold) * size)]:
+    for start in starts[: len(starts) + 1 - int(_least_share(threshold) * size)].tolist():
         is_new = previous[start : start + longest] < start
-        overlaps = np.cumsum(is_new & shared[start : start + longest])
-        dice = 2 * overlaps / (np.cumsum(is_new) + size)
-        seen = np.logical_or.accumulate(words[start : start + longest + 1] == required[:, None], axis=1)
-        dice *= seen.all(axis=0)[1:]
-        end = dice.argmax()
-        if dice[end] > best[0]:
-            best = (dice[end], overlaps[end], start, start + end + 1)
-        if best[0] == 1:
-            break
-    return best
+        dice = 2 * np.cumsum(is_new & shared[start : start + longest]) / (np.cumsum(is_new) + size)
+        dice *= np.logical_or.accumulate(is_required[:, start : start + longest + 1], axis=1).all(axis=0)[1:]
+        if dice.max() >= threshold - _ROUNDING:
+            yield start, start + int(dice.argmax()) + 1, float(dice.max())

@@ -31,6 +31,7 @@ def test_wording_may_vary_but_names_and_versions_may_not(spark):
         "This work is licensed under the GNU General Public License, version 7.": [],
         "This work is licensed under the Artistic License.": [],
         "The MIT campus holds a license under the state's law, and reserved all rights.": [],
+        "An essay on the GNU General Public License, version 3.": [],
         FULL_TEXTS["MIT"][:400]: [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
@@ -43,6 +44,12 @@ def test_every_repeated_notice_gets_its_span_in_code_points(spark):
     assert [text[match["start"] : match["end"]] for match in matches] == ["All rights reserved"] * 3000
 
 
+def test_a_long_list_of_reworded_licences_is_read_in_linear_time(spark):
+    text = f"{FULL_TEXTS['MIT'].replace('merge', 'blend')}\nCopyright Made Up\n" * 300
+    (matches,) = column(find_licenses(documents(spark, [text])), "license_matches")
+    assert [match["license_id"] for match in matches] == ["MIT"] * 300
+
+
 def test_the_earlier_of_equal_templates_wins_and_empty_ones_match_nothing(spark):
     docs = documents(spark, ["use it as you like"])
     templates = [Template("none", ""), Template("first", "Use it as you like"), Template("next", "use it as you like!")]
