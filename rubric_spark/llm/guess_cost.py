@@ -11,7 +11,6 @@ import math
 import re
 import string
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -42,14 +41,14 @@ _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, str
 _OTHER_CHARACTERS = 100
 _SEPARATORS = tuple("_-. ")
 
-_YEAR = re.compile(r"(?=((?:19|20)[0-9]{2}))")
-_SEPARATED_DATES = ("%d-%m-%Y", "%m-%d-%Y", "%Y-%m-%d", "%d-%m-%y", "%m-%d-%y")
-_DATES = {
-    re.compile(r"(?=([0-9]{6}))"): ("%d%m%y", "%m%d%y", "%y%m%d"),
-    re.compile(r"(?=([0-9]{8}))"): ("%d%m%Y", "%m%d%Y", "%Y%m%d"),
-    re.compile(r"(?=([0-9]{1,4}([-/._])[0-9]{1,2}\2[0-9]{1,4}))"): _SEPARATED_DATES,
+_DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
+_YEARS = 200
+# The ways to write a date, each with the number of dates that it covers. The lookahead lets matches overlap.
+_DATES = {f"(?=({_YEAR}))": _YEARS} | {
+    rf"(?=({first}([-/._]?){second}\2{third}))": 366 * _YEARS
+    for year in (_YEAR, "[0-9]{2}")
+    for first, second, third in ((_DAY, _MONTH, year), (_MONTH, _DAY, year), (year, _MONTH, _DAY))
 }
-_YEARS = range(1900, 2100)
 _REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 _SHORTEST_RUN = 3
 # An attacker must also guess what kind of piece comes next.
@@ -105,7 +104,8 @@ def brute_force_cost(value: str) -> float:
 def matches(value: str, ranks: dict[str, int]) -> Iterator[Piece]:
     """All parts of a value that follow a pattern. They may overlap."""
     yield from _words(value, ranks)
-    yield from _dates(value)
+    for pattern, dates in _DATES.items():
+        yield from (Piece("date", *found.span(1), math.log10(dates)) for found in re.finditer(pattern, value))
     for found in _REPEAT.finditer(value):
         times = len(found[0]) // len(found[1])
         yield Piece("repeat", *found.span(), guess_cost(found[1], ranks)[0] + math.log10(times))
@@ -140,22 +140,6 @@ def _disguise_cost(word: str) -> float:
     return (math.log10(2) if usual else _log_choose(len(word), capitals)) + substitutions * math.log10(2)
 
 
-def _dates(value: str) -> Iterator[Piece]:
-    for found in _YEAR.finditer(value):
-        yield Piece("date", *found.span(1), math.log10(len(_YEARS)))
-    for pattern, layouts in _DATES.items():
-        for found in pattern.finditer(value):
-            if any(_is_date(re.sub("[/._]", "-", found[1]), layout) for layout in layouts):
-                yield Piece("date", *found.span(1), math.log10(366 * len(_YEARS)))
-
-
-def _is_date(text: str, layout: str) -> bool:
-    try:
-        return datetime.strptime(text, layout).year in _YEARS
-    except ValueError:
-        return False
-
-
 def _alphabet_step(left: str, right: str) -> int | None:
     step = ord(right) - ord(left)
     return step if abs(step) == 1 and left.isalnum() and right.isalnum() else None
