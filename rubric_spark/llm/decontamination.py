@@ -90,10 +90,9 @@ def _scanned(
     require_columns(benchmark, "item_id", "text")
     text, scan = text_of(docs, text_col), unused_name("scan", docs)
     items = benchmark.select(F.col("item_id").cast("string"), text_of(benchmark, "text").alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    shards = math.ceil((total_bytes or 1) / config.shard_bytes)
+    shards = _shard_count(items, config.shard_bytes)
     for shard in range(shards):
-        own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
+        own_items = items.where(_shard_of(shards) == shard)
         earlier = [F.col(scan)] if shard else []
         docs = runtime.materialize(docs, "scanned") if shard else docs
         is_last = shard == shards - 1
@@ -101,6 +100,21 @@ def _scanned(
     return docs, scan
 
 
+def _shard_of(shards: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+
+
+def _shard_count(items: DataFrame, shard_bytes: int) -> int:
+    """A number of shards none of which holds more than ``shard_bytes`` besides its longest item."""
+    size, shards = F.octet_length(F.concat_ws(" ", "item_id", "text")), 1
+    while True:
+        loads = items.groupBy(_shard_of(shards).alias("shard")).agg((F.sum(size) - F.max(size)).alias("load"))
+        fullest = loads.agg(F.max("load")).first()[0] or 0
+        if fullest <= shard_bytes:
+            return shards
+        shards = math.ceil(shards * fullest / shard_bytes)
+
+
 def _scan_column(items: DataFrame, window_words: int, cut: bool, *columns: Column) -> Column:
     shared = items.sparkSession.sparkContext.broadcast(_index(items.toArrow(), window_words))
 
