@@ -6,7 +6,9 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from rubric_spark import Table
 from rubric_spark.llm import queries, queries_sql
+from rubric_spark.llm.__main__ import main
 from rubric_spark.sources.readers import table_path
 from tests.llm import brute_force
 
@@ -104,6 +106,11 @@ def test_token_round_trip(with_docs):
         assert row[1:] == (len(ids), brute_force.sha256(" ".join(map(str, ids))), brute_force.sha256(doc["text"]))
 
 
+def test_the_command_line_stores_a_querys_result(spark, sample_dir, docs, output, capsys):
+    main(["secret_findings", "--input", sample_dir, "--output", output])
+    assert int(capsys.readouterr().out) == Table(spark, output).read().count() == len(docs)
+
+
 def test_language_predictions(with_docs):
     right = [row.lang_pred == doc["lang"] for row, doc in with_docs(queries.language_predictions) if row.held_out]
     assert sum(right) >= 0.98 * len(right) > 0
