@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from rubric_spark import runtime
 from rubric_spark.llm.batches import text_of
 from rubric_spark.llm.shingle_order import ordered_sets
+from rubric_spark.llm.stars import parts_for, star_components
 from rubric_spark.operators.columns import named, require_columns, unused_name
-from rubric_spark.operators.components import connected_components
 from rubric_spark.operators.joins import salt_hot_keys, salted_join
 
 # Every step is stored before the next begins, so the shuffle files that made it are not needed again.
@@ -97,39 +97,36 @@ def _members(docs: DataFrame, config: JaccardConfig, id_col: str, text_col: str)
         sets = ordered_sets(texts, config.shingle_words, config.ratio, config.fragments, config.block_bytes)
         sets = runtime.materialize(sets, "shingle-sets")
         linkable = sets.where(F.col("fingerprint").isNotNull())
-        distinct = linkable.groupBy("fingerprint").agg(F.min("node").alias("node"), F.min("row_key").alias("first"))
-        distinct = runtime.materialize(distinct, "distinct-sets")
-        grouped = _with_component(distinct, _components(linkable, distinct.select("node"), config.ratio))
-        grouped = runtime.materialize(grouped, "grouped-sets")
-    leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_join(grouped, leaders, ["component"], "node").select("fingerprint", "leader")
-    linked = salted_join(linkable.select("fingerprint", "node", "row_key", "n_shingles"), led, ["fingerprint"], "node")
+        contents = [F.min_by(name, "row_key").alias(name) for name in ("n_shingles", "n_shared", "prefix", "segments")]
+        distinct = linkable.groupBy("fingerprint").agg(F.min("row_key").alias("node"), *contents)
+        parts = parts_for(sets, linkable.agg(F.sum(F.size("prefix"))).first()[0] or 0)
+        distinct = runtime.materialize(distinct.coalesce(parts), "distinct-sets")
+        components = _components(distinct, config.ratio, parts)
+    leaders = _with_component(distinct, components).select("fingerprint", F.col("component").alias("leader"))
+    linked = salted_join(linkable, leaders, ["fingerprint"], "row_key")
     alone = sets.where(F.col("fingerprint").isNull()).withColumn("leader", F.col("row_key"))
     columns = ("row_key", "n_shingles", "leader")
     return linked.select(*columns).union(alone.select(*columns))
 
 
-def _components(sets: DataFrame, representatives: DataFrame, ratio: Fraction) -> DataFrame:
-    """The ``component`` of every representative ``node`` that has a link."""
-    postings = runtime.materialize(_shared_postings(sets, representatives, ratio), "postings")
+def _components(sets: DataFrame, ratio: Fraction, parts: int) -> DataFrame:
+    """For each of the distinct sets that has a link, its ``node`` and the smallest node of its ``component``."""
+    postings = runtime.materialize(_shared_postings(sets, ratio).coalesce(parts), "postings")
     near_centre = postings.where((F.col("node") != F.col("other.node")) & _may_link(F.col("other"), ratio))
-    first_links = runtime.materialize(_links(_pairs(near_centre), sets, ratio), "links")
-    early = runtime.materialize(connected_components(first_links), "components")
-    remaining = _across_components(_with_component(postings.drop("other"), early), ratio)
-    later_links = runtime.materialize(_links(_pairs(remaining), sets, ratio), "links")
-    return early if later_links.isEmpty() else connected_components(first_links.union(later_links))
+    early = star_components(_links(_pairs(near_centre), sets, ratio))
+    placed = runtime.materialize(_with_component(postings.drop("other"), early).coalesce(parts), "postings")
+    remaining = _pairs(_across_components(placed, ratio))
+    return early if remaining.isEmpty() else star_components(_links(remaining, sets, ratio).union(early))
 
 
-def _shared_postings(sets: DataFrame, representatives: DataFrame, ratio: Fraction) -> DataFrame:
+def _shared_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """A row per set and prefix shingle at which it may meet another set, with the shingle's most typical holder.
 
     ``rest`` counts the set's shingles from this one on. The holder with the largest share left, here ``other``, has
     the least of its own, so in a group of edited copies it is the one closest to the original.
     """
-    postings = (
-        sets.join(representatives, "node", "left_semi")
-        .select("node", "n_shingles", "n_shared", F.posexplode("prefix").alias("place", "shingle"))
-        .selectExpr("shingle", "node", "n_shingles AS size", "n_shared - place AS rest")
+    postings = sets.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
+        "shingle", "node", "n_shingles AS size", "n_shared - place AS rest"
     )
     holder = F.struct((F.col("rest") / F.col("size")).alias("share"), "node", "size", "rest")
     centres = (
@@ -146,7 +143,6 @@ def _across_components(postings: DataFrame, ratio: Fraction) -> DataFrame:
 
     A posting meets whole components first and their members only then, so pairs within one are never formed.
     """
-    postings = runtime.materialize(postings, "postings")
     smaller = postings.where(_may_be_smaller(F.col("rest"), F.col("size"), ratio)).select(
         "shingle", F.col("component").alias("other_component"), F.struct("node", "size", "rest").alias("other")
     )

@@ -25,18 +25,15 @@ from rubric_spark.llm.words import NON_SPACE, Words, window_hashes
 _HASH_BITS = 57
 # What a row weighs in a block besides its text.
 _ROW_BYTES = 64
-_SET_COLUMNS = (
-    "node long, n_shingles long, n_shared long, fingerprint binary, prefix array<long>, segments array<array<long>>"
-)
+_SET_COLUMNS = "n_shingles long, n_shared long, fingerprint binary, prefix array<long>, segments array<array<long>>"
 
 
 def ordered_sets(texts: DataFrame, size: int, ratio: Fraction, fragments: int, block_bytes: int) -> DataFrame:
     """Turn rows of ``(row_key, text)`` into their sets of ``size``-word shingles, for a join at similarity ``ratio``.
 
-    Each row gets a unique ``node`` number, ``n_shingles`` and ``n_shared``, the number that other rows may hold too.
+    Each row gets ``n_shingles`` and ``n_shared``, the number of them that other rows may hold too.
     If those are enough for a link, the row also has a ``fingerprint`` of its whole set, its shared shingles as one
     of ``segments`` per fragment, and as ``prefix`` those of which any similar set must hold one.
-    Node numbers depend on the order in which rows arrive, so store the result before using it twice.
     """
     spark = texts.sparkSession
     total_bytes = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
@@ -135,7 +132,6 @@ def _sets_of_block(rows: pa.Table, answers: pa.Table, size: int, ratio: Fraction
     return pa.table(
         {
             "row_key": rows["row_key"],
-            "node": (rows["block"][0].as_py() << 32) + np.arange(len(rows)),
             "n_shingles": n_shingles,
             "n_shared": n_shared,
             "fingerprint": pa.array(fingerprints, pa.binary()),

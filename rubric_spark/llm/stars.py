@@ -7,6 +7,7 @@ in number, and end as one star per component after a polylogarithmic number of s
 
 from __future__ import annotations
 
+import math
 from itertools import cycle
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from rubric_spark import runtime
 from rubric_spark.operators.joins import salted_join
 
+_ROWS_PER_PART = 200_000
+
 
 def star_components(edges: DataFrame) -> DataFrame:
     """For undirected edges ``(a, b)``, every ``node`` with its ``component``, the smallest node connected to it.
@@ -22,16 +25,20 @@ def star_components(edges: DataFrame) -> DataFrame:
     Loops and edges with a null end are ignored.
     """
     a, b = F.col("a"), F.col("b")
-    pointers = _stored(edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")))
+    downward = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
+    with runtime.cached(downward.distinct()) as pointers:
+        parts = parts_for(pointers, pointers.count())
+        pointers = runtime.materialize(pointers.coalesce(parts), "stars")
     steps = cycle([_small_star, _large_star])
     while not _are_stars(pointers):
-        pointers = _stored(next(steps)(pointers))
+        pointers = runtime.materialize(next(steps)(pointers).distinct().coalesce(parts), "stars")
     roots = pointers.select(F.col("parent").alias("node"), "parent").distinct()
-    return pointers.union(roots).withColumnRenamed("parent", "component")
+    return runtime.materialize(pointers.union(roots).toDF("node", "component").coalesce(parts), "components")
 
 
-def _stored(pointers: DataFrame) -> DataFrame:
-    return runtime.materialize(pointers.distinct(), "stars")
+def parts_for(rows: DataFrame, count: int) -> int:
+    """The most files worth writing for ``count`` narrow rows, which are often a tiny share of a job's data."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _ROWS_PER_PART))
 
 
 def _lowest_parents(pointers: DataFrame) -> DataFrame:
