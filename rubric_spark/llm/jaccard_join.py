@@ -64,11 +64,33 @@ def similar_groups(
 
     A null or wordless text has the empty set, links with nothing and is its own component. Rows with the same id
     are judged each by its own text. A null id links like any other, and names a component only if all its ids are null.
+    Long texts count in full, an empty table has no groups, and other columns are ignored whatever their names.
     """
-    members = _members(docs, config, id_col, text_col)
+    members = _group_members(docs, config, id_col, text_col)
     return members.select(F.col("row_key.id").alias(id_col), "n_shingles", F.col("leader.id").alias("component_id"))
 
 
+def similar_pairs(
+    docs: DataFrame, config: JaccardConfig = JaccardConfig(), id_col: str = "doc_id", text_col: str = "text"
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`similar_groups` between different sets, and the membership of those sets.
+
+    The first table has ``class_a``, ``class_b``, their ``overlap`` and their ``jaccard`` similarity. The second has
+    each row's id, ``n_shingles`` and ``class_id``, the smallest id with the same set. Copies are thus not expanded into
+    pairs, but ``n`` different near copies do have about ``n * n / 2`` links. Finding only the groups avoids that cost.
+    """
+    with runtime.session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        index = _Index.of(docs, config, id_col, text_col)
+        apart = index.postings.drop("other").withColumn("component", F.col("node"))
+        links = _links(_pairs(_across_components(apart, config.ratio)), index.distinct, config.ratio)
+    members = index.members(index.distinct.withColumnRenamed("node", "leader"))
+    jaccard = "overlap / (size_a + size_b - overlap) AS jaccard"
+    return (
+        links.selectExpr("a.id AS class_a", "b.id AS class_b", "overlap", jaccard),
+        members.select(F.col("row_key.id").alias(id_col), "n_shingles", F.col("leader.id").alias("class_id")),
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, config: JaccardConfig = JaccardConfig(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -77,7 +99,7 @@ def drop_near_duplicates(
     Of rows that are equal in id and text one stays. Wordless texts form no groups, so they stay.
     """
     key = unused_name("row_key", docs)
-    members = _members(docs, config, id_col, text_col)
+    members = _group_members(docs, config, id_col, text_col)
     leaders = members.where(F.col("row_key") == F.col("leader")).select(F.col("leader").alias(key))
     keyed = docs.withColumn(key, _row_key(id_col, text_col))
     return keyed.join(leaders.distinct(), key, "left_semi").dropDuplicates([key]).drop(key)
@@ -89,34 +111,58 @@ def _row_key(id_col: str, text_col: str) -> Column:
     return F.struct(row_id.isNull().alias("no_id"), row_id.alias("id"), F.xxhash64(named(text_col)).alias("text_hash"))
 
 
-def _members(docs: DataFrame, config: JaccardConfig, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``row_key`` and ``n_shingles``, and the smallest row key of its group as ``leader``."""
-    require_columns(docs, id_col, text_col)
-    texts = docs.select(_row_key(id_col, text_col).alias("row_key"), text_of(docs, text_col).alias("text"))
-    with runtime.session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+@dataclass(frozen=True)
+class _Index:
+    """What the join stores: each row's set, the ``distinct`` sets that may link, and their shared ``postings``.
+
+    A distinct set goes by its ``node``, the smallest row key that has it.
+    """
+
+    sets: DataFrame
+    distinct: DataFrame
+    postings: DataFrame
+    parts: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, config: JaccardConfig, id_col: str, text_col: str) -> _Index:
+        require_columns(docs, id_col, text_col)
+        texts = docs.select(_row_key(id_col, text_col).alias("row_key"), text_of(docs, text_col).alias("text"))
         sets = ordered_sets(texts, config.shingle_words, config.ratio, config.fragments, config.block_bytes)
         sets = runtime.materialize(sets, "shingle-sets")
         linkable = sets.where(F.col("fingerprint").isNotNull())
+        parts = parts_for(sets, linkable.agg(F.sum(F.size("prefix"))).first()[0] or 0)
         contents = [F.min_by(name, "row_key").alias(name) for name in ("n_shingles", "n_shared", "prefix", "segments")]
         distinct = linkable.groupBy("fingerprint").agg(F.min("row_key").alias("node"), *contents)
-        parts = parts_for(sets, linkable.agg(F.sum(F.size("prefix"))).first()[0] or 0)
         distinct = runtime.materialize(distinct.coalesce(parts), "distinct-sets")
-        components = _components(distinct, config.ratio, parts)
-    leaders = _with_component(distinct, components).select("fingerprint", F.col("component").alias("leader"))
-    linked = salted_join(linkable, leaders, ["fingerprint"], "row_key")
-    alone = sets.where(F.col("fingerprint").isNull()).withColumn("leader", F.col("row_key"))
-    columns = ("row_key", "n_shingles", "leader")
-    return linked.select(*columns).union(alone.select(*columns))
+        postings = runtime.materialize(_shared_postings(distinct, config.ratio).coalesce(parts), "postings")
+        return cls(sets, distinct, postings, parts)
+
+    def members(self, leaders: DataFrame) -> DataFrame:
+        """Each row's ``row_key``, ``n_shingles`` and the ``leader`` of its fingerprint; its own key if it has none."""
+        linkable, columns = F.col("fingerprint").isNotNull(), ("row_key", "n_shingles", "leader")
+        leaders = leaders.select("fingerprint", "leader")
+        led = salted_join(self.sets.where(linkable), leaders, ["fingerprint"], "row_key")
+        alone = self.sets.where(~linkable).withColumn("leader", F.col("row_key"))
+        return led.select(*columns).union(alone.select(*columns))
+
+
+def _group_members(docs: DataFrame, config: JaccardConfig, id_col: str, text_col: str) -> DataFrame:
+    """The members of the index, led by the smallest row key of their group."""
+    with runtime.session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        index = _Index.of(docs, config, id_col, text_col)
+        components = _components(index, config.ratio)
+    return index.members(_with_component(index.distinct, components).withColumnRenamed("component", "leader"))
 
 
-def _components(sets: DataFrame, ratio: Fraction, parts: int) -> DataFrame:
-    """For each of the distinct sets that has a link, its ``node`` and the smallest node of its ``component``."""
-    postings = runtime.materialize(_shared_postings(sets, ratio).coalesce(parts), "postings")
-    near_centre = postings.where((F.col("node") != F.col("other.node")) & _may_link(F.col("other"), ratio))
-    early = star_components(_links(_pairs(near_centre), sets, ratio))
-    placed = runtime.materialize(_with_component(postings.drop("other"), early).coalesce(parts), "postings")
-    remaining = _pairs(_across_components(placed, ratio))
-    return early if remaining.isEmpty() else star_components(_links(remaining, sets, ratio).union(early))
+def _components(index: _Index, ratio: Fraction) -> DataFrame:
+    """For each distinct set that has a link, its ``node`` and the smallest node of its ``component``."""
+    near_centre = index.postings.where((F.col("node") != F.col("other.node")) & _may_link(F.col("other"), ratio))
+    early = star_components(_links(_pairs(near_centre), index.distinct, ratio))
+    placed = _with_component(index.postings.drop("other"), early).coalesce(index.parts)
+    remaining = _pairs(_across_components(runtime.materialize(placed, "postings"), ratio))
+    if remaining.isEmpty():
+        return early
+    return star_components(_links(remaining, index.distinct, ratio).select("a", "b").union(early))
 
 
 def _shared_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -184,7 +230,6 @@ def _links(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.sum(partial).alias("overlap"))
         .where(_enough(F.col("overlap"), F.col("size_a") + F.col("size_b"), ratio))
-        .select("a", "b")
     )
 
 

@@ -1,11 +1,12 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from rubric_spark.llm import jaccard_join
-from rubric_spark.llm.jaccard_join import JaccardConfig, drop_near_duplicates, similar_groups
+from rubric_spark.llm.jaccard_join import JaccardConfig, drop_near_duplicates, similar_groups, similar_pairs
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, invented_words
 
@@ -37,6 +38,17 @@ def test_groups_equal_those_of_all_pairs(spark, config):
     assert sorted(similar_groups(documents(spark, texts), config).collect()) == expected
 
 
+def test_every_link_between_different_sets_is_listed_with_its_overlap(spark):
+    texts = made_up_texts()
+    sets = [brute_force.shingle_set(text) for text in texts]
+    classes = [sets.index(own) if own else at for at, own in enumerate(sets)]
+    overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(set(classes)), 2)]
+    measured = [(a, b, overlap, overlap / len(sets[a] | sets[b])) for a, b, overlap in overlaps if overlap]
+    pairs, members = similar_pairs(documents(spark, texts))
+    assert sorted(pairs.collect()) == [pair for pair in measured if pair[-1] >= 0.75]
+    assert sorted(members.collect()) == [(at, len(own), classes[at]) for at, own in enumerate(sets)]
+
+
 def test_a_large_group_of_near_copies_costs_linearly_many_comparisons(spark, monkeypatch):
     lot, compared, links = random.Random(17), [], jaccard_join._links
 
