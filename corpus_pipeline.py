@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder with the
 ``documents``, ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given. Null and
-empty texts pass every stage and get no tokens, and an empty table stays empty.
+empty texts pass every stage and get no tokens, long texts are read whole, and an empty table stays empty. Nulls in
+other columns make no difference, and further columns pass through whatever their names. Repeated rows are treated
+alike until the second stage leaves one of them.
 
     spark-submit corpus_pipeline.py <folder of tables> <new output folder>
 """

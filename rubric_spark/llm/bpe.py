@@ -85,7 +85,11 @@ def encode(
 ) -> DataFrame:
     """Add the token ids of each whole text, without special tokens. A null or empty text has none.
 
-    With ``decoded_col`` the ids are also decoded again in the same pass, to prove that they hold the text.
+    With ``decoded_col`` the ids are also decoded again in the same pass, to prove that they hold the text. Where equal
+    pairs overlap, the leftmost merges first.
+
+    Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 

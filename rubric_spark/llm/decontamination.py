@@ -54,7 +54,9 @@ def find_contamination(
     a window, and a span covers a run of hit words.
 
     Null and wordless texts, on either side, match nothing. Rows of the benchmark with one id are one item. An item
-    with a null id hits words but is not listed.
+    with a null id hits words but is not listed. Items that share a window are all listed.
+    Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
     """
     scanned, scan = _scanned(docs, benchmark, config, text_col, cut=False)
     found = {name: F.col(scan)[name] for name in _REPORTED}

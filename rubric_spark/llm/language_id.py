@@ -88,6 +88,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, text_col: str =
 
     A tie goes to the better attested language. A text that is null or has no letter is ``und`` with a score of 0, and
     so is every text if no language was learned.
+
+    Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
     """
     tables = (vars(filters), filters.false_positive_rates(), _character_kinds())
     shared = docs.sparkSession.sparkContext.broadcast(tables)

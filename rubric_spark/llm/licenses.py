@@ -59,6 +59,8 @@ def find_licenses(
 
     Case, punctuation, line breaks and British spellings make no difference. Matches do not overlap: of rivals for a
     passage the one that explains the most of it wins, then the earlier template. A null or empty text has none.
+    Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
     """
     templates = standard_templates() if templates is None else templates
     if sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:

@@ -193,6 +193,9 @@ def find_pii(
 
     Spans of different certain kinds may overlap. Another span is left out where an earlier kind's has taken its
     place. A null or empty text has none.
+
+    Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
     """
     return docs.withColumn(out_col, text_udf(_finder(config), pa.list_(_SPAN))(text_of(docs, text_col)))
 

@@ -43,7 +43,9 @@ def learn_quality_rules(
 def apply_quality_rules(statistics: DataFrame, rules: DecisionList, limits: Column | None = None) -> DataFrame:
     """Add ``base_failed`` for the fixed ``limits``, the first rule that a row is ``rejected_by``, and ``kept``.
 
-    A row is kept if it passes the limits and no rule covers it. Null and empty texts fail the default limits.
+    A row is kept if it passes the limits and no rule covers it. Null and empty texts fail the default limits. A value
+    on a threshold is not above it. Repeated rows get equal results, an empty table stays empty, and a column named
+    like an added one is replaced.
     """
     verdicts = statistics.withColumns({"base_failed": _or_default(limits), "rejected_by": rules.first_match()})
     return verdicts.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

@@ -68,6 +68,8 @@ def find_secrets(
 
     Spans of one kind do not overlap, but those of different kinds may. An ``assign`` span includes the name. A
     ``credential`` is the value alone, and has its ``guesses_log10`` and the ``pattern`` of its cheapest spelling.
+    Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
     """
     return docs.withColumn(out_col, text_udf(_finder(config), pa.list_(_SPAN))(text_of(docs, text_col)))
 

@@ -29,6 +29,9 @@ def add_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     are capitals, ``n_non_letters`` no letters and ``n_symbols`` one of ``#*$%&|<>``. ``n_lines`` counts the lines with
     a word, and ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts the words that lie in a
     three-word window which the text has twice or more.
+
+    Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
     """
     require_columns(docs, text_col)
     text = F.coalesce(named(text_col).cast("string"), F.lit(""))

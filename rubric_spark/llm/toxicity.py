@@ -111,7 +111,11 @@ class ToxicityModel:
 
 
 def add_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", out_col: str = "toxicity") -> DataFrame:
-    """Add a score from 0 to 1, drawn from all windows of the text. A null or wordless text scores 0."""
+    """Add a score from 0 to 1, drawn from all windows of the text. A null or wordless text scores 0.
+
+    Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score_toxicity(texts: pa.Array) -> pa.Array:

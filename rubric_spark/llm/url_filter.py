@@ -68,6 +68,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path and no group, and is allowed. Null or absent HTML
     declares nothing. A rule's null path fits all paths; rules without a host or a known verdict are ignored.
+    Long pages are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
+    an added one is replaced.
     """
     edges = alias_edges(pages, url_col, html_col, conventions)
     if redirects is not None:
