@@ -77,7 +77,7 @@ def _chunk_documents(spark: SparkSession, options: Options) -> object:
     """Encode long texts in full and store a row per token chunk."""
     tokenizer = _tokenizer_config(spark, options)
     settings = config.PrepareConfig(tokenizer=tokenizer, chunks=_chunk_config(options, tokenizer))
-    documents = read_declared(spark, options.input, RESPONSES, options.format)
+    documents = read_declared(spark, options.input, RESPONSES, options.format, options.schema)
     return {"chunks": prepare.run_document_chunking(documents, options.output, dict(options.column), settings).count()}
 
 
@@ -171,11 +171,11 @@ def _required(value: str | None, option: str) -> str:
 
 
 def _input(spark: SparkSession, options: Options, table: str) -> DataFrame:
-    return read_declared(spark, options.input, TABLES[table], options.format)
+    return read_declared(spark, options.input, TABLES[table], options.format, options.schema)
 
 
 def _responses(spark: SparkSession, options: Options) -> DataFrame:
-    return read_responses(spark, options.input, options.format, dict(options.column))
+    return read_responses(spark, options.input, options.format, dict(options.column), options.schema)
 
 
 def _training_rows(spark: SparkSession, options: Options) -> DataFrame:
@@ -224,6 +224,7 @@ def _column_mapping(text: str) -> tuple[str, str]:
 
 def _format_option(job: Parser) -> None:
     job.add_argument("--format", choices=FORMAT_OPTIONS, default="parquet", help="format of the input")
+    job.add_argument("--schema", help="the input's columns, such as 'id string, answer string'; spares JSON a pass")
 
 
 def _response_options(job: Parser) -> None:

@@ -22,16 +22,19 @@ FORMAT_OPTIONS = {
 }
 
 
-def read_declared(spark: SparkSession, path: str, declared: StructType, file_format: str = "parquet") -> DataFrame:
+def read_declared(
+    spark: SparkSession, path: str, declared: StructType, file_format: str = "parquet", own_schema: str | None = None
+) -> DataFrame:
     """Read a table with the declared types.
 
     Extra columns pass through. A declared column that the files lack stays absent instead of being filled
     with nulls, so that a job which needs it fails by name. Since answers hold line breaks, Spark cannot divide a
-    CSV file among tasks; deliver a large table as many files or in another format.
+    CSV file among tasks; deliver a large table as many files or in another format. Finding the columns of JSON files
+    takes a pass over them, which is saved if ``own_schema`` lists them, as in ``"id string, answer string"``.
     """
     require_choice("file format", file_format, FORMAT_OPTIONS)
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
-    found = reader.load(path).schema
+    found = StructType.fromDDL(own_schema) if own_schema else reader.load(path).schema
     types = {field.name: field.dataType for field in declared}
     schema = StructType([StructField(field.name, types.get(field.name, field.dataType)) for field in found])
     return reader.schema(schema).load(path)
@@ -47,13 +50,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_responses(
-    spark: SparkSession, path: str, file_format: str = "parquet", columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    columns: Mapping[str, str] | None = None,
+    own_schema: str | None = None,
 ) -> DataFrame:
     """Read a delivery of responses. ``columns`` maps this library's column names to the table's own.
 
     A table without ``ingest_seq`` gets one, in the order of its file names and of the rows within each file.
     """
-    rows, columns = read_declared(spark, path, RESPONSES, file_format), columns or {}
+    rows, columns = read_declared(spark, path, RESPONSES, file_format, own_schema), columns or {}
     if "ingest_seq" not in map_columns(rows, columns, RESPONSES).columns:
         rows = _numbered_in_file_order(rows, file_format)
     return map_columns(rows, columns, RESPONSES)

@@ -38,6 +38,12 @@ def test_every_format_is_read_typed_and_numbered_in_file_order(spark, output, fi
     ]
 
 
+def test_json_with_a_given_schema_is_not_read_ahead(spark, tmp_path):
+    (tmp_path / "rows.json").write_text("not JSON, which a pass over the file would refuse")
+    read = read_responses(spark, str(tmp_path), "json", {"response_text": "body"}, "ingest_seq int, body string")
+    assert read.dtypes == [("ingest_seq", "bigint"), ("body", "string"), ("response_text", "string")]
+
+
 def test_a_mapping_must_name_real_columns(spark, odd_dir):
     with pytest.raises(MissingColumnsError, match="body"):
         read_responses(spark, f"{odd_dir}/documents.parquet", columns={"response_text": "body"})
