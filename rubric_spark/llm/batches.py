@@ -25,11 +25,16 @@ def text_of(rows: DataFrame, name: str) -> Column:
 def text_udf(
     function: Callable[..., pa.Array], result_type: pa.DataType, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """A column function that hands ``function`` its texts, and any further columns, in slices of ``slice_bytes``."""
+    """A column function that hands ``function`` its texts, and any further columns, in slices of ``slice_bytes``.
 
-    def over_slices(*columns: pa.Array) -> pa.Array:
-        parts = [function(*(column[rows] for column in columns)) for rows in slices(columns[0], slice_bytes)]
-        return pa.chunked_array([part.cast(result_type) for part in parts], result_type).combine_chunks()
+    Each slice's result is sent back on its own, so neither side holds the results of a whole batch.
+    """
+
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices(columns[0], slice_bytes):
+                yield function(*(column[rows] for column in columns)).cast(result_type)
 
     over_slices.__name__ = function.__name__
     return F.arrow_udf(over_slices, from_arrow_type(result_type))
