@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import pyarrow as pa
@@ -76,8 +76,10 @@ def normalize(text: Column) -> Column:
     return F.trim(F.when(untidy, cleaned).otherwise(text))
 
 
-def _compose(texts: pa.Array) -> pa.Array:
-    return pa.array([text and unicodedata.normalize("NFKC", text) for text in texts.to_numpy(False)], pa.string())
+def _compose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    # An iterator, because Spark would fuse a plain function with the tokenizer's and so repeat the cleaning in between.
+    for texts in batches:
+        yield pa.array([text and unicodedata.normalize("NFKC", text) for text in texts.to_numpy(False)], pa.string())
 
 
 def length_bin(length: Column, edges: Sequence[int] = LENGTH_BIN_EDGES) -> Column:

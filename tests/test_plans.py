@@ -62,10 +62,11 @@ def test_a_preparation_run_shuffles_its_texts_once_and_no_tokens(cluster, odd_di
     assert not any({"model_text", "tok_input_ids"} & columns for columns in shuffles)
 
 
-def test_each_text_is_encoded_once(cluster, odd_dir):
+def test_each_text_is_cleaned_and_encoded_once(cluster, odd_dir):
     responses = read_table(cluster, odd_dir, "responses")
     windows = explode_windows(responses, PromptConfig(), TokenizerConfig())
     assert [physical_plan(rows).count("encode_texts") for rows in (prepare(responses), windows)] == [1, 1]
+    assert "encode_texts(model_text#" in physical_plan(prepare(responses))
 
 
 def test_padding_to_the_longest_row_encodes_each_text_once(spark, monkeypatch):
