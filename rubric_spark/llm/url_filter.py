@@ -54,6 +54,7 @@ def judge_urls(
     pages: DataFrame,
     rules: DataFrame,
     redirects: DataFrame | None = None,
+    id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
     conventions: bool = True,
@@ -64,13 +65,15 @@ def judge_urls(
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path starts
     with its own. The longest decides, and allow wins a tie. A URL that no rule fits is blocked if an address of its
     group is, be that a page or only a link's target, and else allowed. ``redirects`` may add a crawler's log of
-    ``source`` and ``target`` URLs to the edges of :func:`alias_edges`.
+    ``source`` and ``target`` URLs to the edges of :func:`alias_edges`. The id serves only to spread the pages of a
+    frequent URL over several tasks, and may be null.
 
     A null URL, or one without ``://``, has an empty host and path and no group, and is allowed. Null or absent HTML
     declares nothing. A rule's null path fits all paths; rules without a host or a known verdict are ignored.
     Long pages are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
     an added one is replaced.
     """
+    require_columns(pages, id_col)
     edges = alias_edges(pages, url_col, html_col, conventions)
     if redirects is not None:
         require_columns(redirects, "source", "target")
@@ -95,7 +98,7 @@ def judge_urls(
         .withColumn("verdict", F.coalesce("verdict", inherited))
         .select(F.col("url").alias(key), F.struct(*outputs).alias(found))
     )
-    judged = salted_join(keyed, verdicts, [key], pages.columns[0])
+    judged = salted_join(keyed, verdicts, [key], id_col)
     return judged.withColumns({name: F.col(found)[name] for name in outputs}).drop(key, found)
 
 

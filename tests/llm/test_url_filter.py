@@ -43,7 +43,7 @@ def test_the_longest_fitting_rule_decides(spark, max_broadcast_bytes):
     odd_rules = [("tie.org", "/", "block"), ("tie.org", "/", "allow"), ("ALL.org", None, "block"), (None, None, None)]
     rules = rule_table(spark, URL_RULES)
     rules = rules.union(rules).union(spark.createDataFrame(odd_rules, rules.schema))
-    schema = "id long, url string, _url string, Verdict string"
+    schema = "page_id long, url string, _url string, Verdict string"
     pages = spark.createDataFrame([(None, url, "own", "own") for url in expected] * 2, schema)
     judged = judge_urls(pages, rules, max_broadcast_bytes=max_broadcast_bytes)
     rows = judged.collect()
