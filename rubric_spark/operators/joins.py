@@ -19,7 +19,7 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcast if a count shows it small; a larger one is shuffled as usual."""
+    """Mark stored or cached narrow rows for broadcast if a count shows them few; more are shuffled as usual."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rubric_spark import runtime
 from rubric_spark.config import PromptConfig, QualityConfig, TokenizerConfig
 from rubric_spark.operators.columns import require_columns
+from rubric_spark.operators.joins import broadcast_if_few
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.tokenization import tokenize
@@ -78,7 +79,8 @@ def dedupe_feed(responses: DataFrame, output: str, every: str | None = None) ->
             overtaken = winners.where("seen_before").select(F.col("response_id").alias("overtaken_id"))
             if overtaken.count():
                 same_id = F.col("response_id").eqNullSafe(F.col("overtaken_id"))
-                removed = removed.unionByName(first_rows.read().join(overtaken, same_id, "left_semi"))
+                displaced = first_rows.read().join(broadcast_if_few(overtaken), same_id, "left_semi")
+                removed = removed.unionByName(displaced)
             duplicates.append(removed, load)
             first_rows.upsert(arrived.join(winners.select("ingest_seq"), "ingest_seq", "left_semi"), load)
 
