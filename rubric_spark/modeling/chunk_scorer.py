@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rubric_spark import runtime
 from rubric_spark.config import ChunkConfig, TokenizerConfig
 from rubric_spark.functions.scores import POOLING_METHODS, pool
-from rubric_spark.modeling.scorer import FEATURES, Scorer, ScorerConfig, labelled, with_features
+from rubric_spark.modeling.scorer import Scorer, ScorerConfig, labelled, with_features
 from rubric_spark.operators.chunking import explode_chunks
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.tokenization import tokenize_in_full
@@ -35,8 +34,7 @@ class ChunkScorer:
     ) -> ChunkScorer:
         """Fit on every chunk of the labelled responses, each with the score of its response."""
         pieces = _chunk_features(labelled(responses, config.num_labels), config, tokenizer, chunks)
-        with runtime.cached(pieces.select(FEATURES, "human_score")) as examples:
-            return cls(Scorer.fit_features(examples, config), tokenizer, chunks)
+        return cls(Scorer.fit_features(pieces, config), tokenizer, chunks)
 
     def score(self, responses: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, which identify a row, with its ``chunk_scores`` in order and their mean and maximum.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
@@ -26,6 +27,7 @@ from rubric_spark.sources.store import Versions
 FEATURES = "features"
 # Bounds the weights, which are broadcast, to four million per label.
 MAX_HASH_BITS = 22
+_ROWS_PER_GRADIENT = 6_000
 
 
 @dataclass(frozen=True)
@@ -109,15 +111,18 @@ class Scorer:
 
     @classmethod
     def fit_features(cls, examples: DataFrame, config: ScorerConfig) -> Scorer:
-        """Fit on rows with ``features`` and a ``human_score`` on the rubric. They are read often, so cache them."""
+        """Fit on rows with ``features`` and a ``human_score`` on the rubric."""
+        # Stored first, or every task of every iteration would be sent the whole plan that made the rows.
+        examples = runtime.materialize(examples.select(FEATURES, "human_score"), "examples")
         n_train = examples.count()
         if n_train == 0:
             raise ValueError("There are no labelled rows to fit a scorer on")
         # Declaring the number of classes gives a probability even to a score that no training row has.
         classes = {"ml_attr": {"type": "nominal", "num_vals": config.num_labels}}
         label = F.col("human_score").cast("double").alias("label", metadata=classes)
-        # Every partition sends a whole gradient per iteration, so there should be no more of them than cores.
-        gathered = _with_names(examples).select("_names", label).coalesce(runtime.task_slots(examples.sparkSession))
+        # Every partition sends a whole gradient per iteration, so it should have a core and enough rows to be worth it.
+        partitions = min(runtime.task_slots(examples.sparkSession), math.ceil(n_train / _ROWS_PER_GRADIENT))
+        gathered = _with_names(examples).select("_names", label).coalesce(partitions)
         numbering = CountVectorizer(inputCol="_names", outputCol="_vector", vocabSize=2 << MAX_HASH_BITS).fit(gathered)
         regression = LogisticRegression(
             featuresCol="_vector",
