@@ -29,8 +29,8 @@ from rubric_spark.operators.columns import named, require_columns
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 32 << 20
-# The text whose words one replay covers. More saves time and costs about twenty times as much memory.
-SHARE_BYTES = 8 << 20
+# The text whose words one replay covers. More saves time and costs about forty times as much memory.
+SHARE_BYTES = 4 << 20
 
 _IDS = pa.list_(pa.int32())
 _NONE = -1
