@@ -113,8 +113,11 @@ def run_reencoding(
 
 def _store(responses: DataFrame, output: str, config: PrepareConfig, facts: dict[str, Any]) -> Preparation:
     spark = responses.sparkSession
-    prepared = Table(spark, f"{output}/prepared", ["split"]).replace(prepare(responses, config))
-    duplicates = Table(spark, f"{output}/duplicates").replace(later_duplicates(responses))
+    writes = [
+        (Table(spark, f"{output}/prepared", ["split"]), prepare(responses, config)),
+        (Table(spark, f"{output}/duplicates"), later_duplicates(responses)),
+    ]
+    prepared, duplicates = runtime.concurrently(spark, lambda write: Table.replace(*write), writes)
     stages = _count_stages(prepared, duplicates)
     report = {"run_id": runtime.new_run_id(), "settings": asdict(config), **facts, "stages": stages}
     write_report(spark, output, report)
