@@ -16,13 +16,14 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def _alphabet(byte_class: bytes) -> bytes:
+def alphabet_of(byte_class: bytes) -> bytes:
+    """A table that translates the bytes of a character class to 1, and all others to 0."""
     return bytes(bool(re.fullmatch(byte_class, bytes([value]))) for value in range(256))
 
 
 # The bytes that words are made of. Characters beyond ASCII belong to words in both alphabets.
-NON_SPACE = _alphabet(rb"[^\x20\x09-\x0D]")
-ALPHANUMERIC = _alphabet(rb"[0-9a-z\x80-\xFF]")
+NON_SPACE = alphabet_of(rb"[^\x20\x09-\x0D]")
+ALPHANUMERIC = alphabet_of(rb"[0-9a-z\x80-\xFF]")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
