@@ -23,6 +23,9 @@ QUERIES = {
         queries.personal_data_findings,
         queries.language_predictions,
         queries.near_duplicate_groups,
+        queries.embedding_clusters,
+        queries.top_collocations,
+        queries.language_model_scores,
     )
 }
 

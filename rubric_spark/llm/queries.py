@@ -1,8 +1,8 @@
 """Each operator with its production settings over a folder of Parquet tables, as a function of ``(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). Results have a row per document or page. Long lists are given as
-SHA-256 digests, so that runs can be compared without storing them.
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Most results have a row per
+input row. Long lists are given as SHA-256 digests, so that runs can be compared without storing them.
 """
 
 from __future__ import annotations
@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from rubric_spark import runtime
 from rubric_spark.llm import bpe, pii, secret_scan, toxicity
+from rubric_spark.llm.clustering import Centroids, assign_clusters, describe_clusters
+from rubric_spark.llm.collocations import mine_collocations
 from rubric_spark.llm.decontamination import find_contamination
 from rubric_spark.llm.jaccard_join import similar_groups
 from rubric_spark.llm.language_id import LanguageFilters, identify_language
+from rubric_spark.llm.language_model import LanguageModel, score_texts
 from rubric_spark.llm.licenses import find_licenses
 from rubric_spark.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from rubric_spark.llm.text_statistics import add_text_statistics
@@ -37,9 +40,9 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def held_out() -> Column:
-    """The quarter of the documents that no model learns from, and on which models can therefore be judged."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+def held_out(one_in: int = 4) -> Column:
+    """The share of the documents that a model does not learn from, and on which it can therefore be judged."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == 2
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
@@ -131,6 +134,28 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read(spark, data_dir, "documents"))
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every usable embedding one of 40 clusters, with its distance and how tight that cluster and all are."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    centroids = Centroids.fit(vectors)
+    described = describe_clusters(assign_clusters(vectors, centroids).drop("embedding"), centroids)
+    return described.drop("cluster_size")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times or more."""
+    return mine_collocations(runtime.spread(read(spark, data_dir, "documents").select("text", "lang")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model of six sevenths of the corpus, with the other seventh marked."""
+    texts, unseen = _texts(spark, data_dir), held_out(one_in=7)
+    model = LanguageModel.fit(texts.where(~unseen))
+    scored = score_texts(texts, model).withColumn("train_tokens", F.lit(model.size.n_tokens).cast("long"))
+    measures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select("doc_id", unseen.alias("held_out"), *measures)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runtime.spread(read(spark, data_dir, "documents").select("doc_id", "text"))
 

@@ -2,6 +2,10 @@
 
 _LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+# The CRC-32 of a document's id, bit by bit: the constants are its polynomial and 32 ones.
+_CHECKSUM = """xor(list_reduce(
+    flatten([[(ascii(digit) >> bit) & 1 FOR bit IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384), 4294967295), 4294967295)"""
 
 BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
@@ -51,3 +55,97 @@ SELECT doc_id, coalesce(any_value(len(members)), 0)::BIGINT AS n_shingles, min(r
 FROM reach LEFT JOIN sets USING (doc_id)
 GROUP BY doc_id
 """
+
+
+def _assigned(centroids: str) -> str:
+    return f"""(
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM components JOIN {centroids} USING (axis)
+    GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+
+
+def _moved(centroids: str) -> str:
+    return f"""MATERIALIZED (
+    SELECT cluster, axis, coalesce((total - (total % members + members) % members) // members, c) AS c
+    FROM {centroids} LEFT JOIN (
+        SELECT cluster, axis, sum(x) AS total, count(*) AS members
+        FROM components JOIN {_assigned(centroids)} USING (vec_id) GROUP BY cluster, axis
+    ) USING (cluster, axis)
+)"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::HUGEINT FOR x IN embedding] AS vector
+    FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+components AS MATERIALIZED (SELECT vec_id, unnest(range(64)) AS axis, unnest(vector) AS x FROM kept),
+starts AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INTEGER AS cluster
+    FROM kept QUALIFY cluster < 40
+),
+centroids_0 AS (SELECT cluster, axis, x AS c FROM starts JOIN components USING (vec_id)),
+{", ".join(f"centroids_{done + 1} AS {_moved(f'centroids_{done}')}" for done in range(5))},
+digests AS (
+    SELECT cluster, sha256(string_agg(c::VARCHAR, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_5 GROUP BY cluster
+)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM {_assigned("centroids_5")} JOIN digests USING (cluster)
+"""
+
+TOP_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (
+        SELECT lang, size,
+               unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+        FROM (SELECT *, unnest(range(1, 6)) AS size FROM pieces)
+    )
+    GROUP BY ALL HAVING f >= 100
+),
+cuts AS (
+    SELECT lang, phrase, f AS a, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k
+    FROM counts candidate
+    WHERE NOT EXISTS (
+        FROM counts longer
+        WHERE longer.lang = candidate.lang AND longer.size > candidate.size AND longer.f >= candidate.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || candidate.phrase || ' ')
+    )
+),
+scored AS (
+    SELECT cuts.lang, cuts.phrase, a, head.f AS l, tail.f AS r, n,
+           ((1000::HUGEINT * a * n) // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+# The exact columns of ``language_model_scores``; what a Bloom filter answers cannot be stated in SQL.
+UNIGRAM_SCORES = rf"""
+WITH tokens AS (
+    SELECT doc_id, held_out, unnest(list_append(regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+'), ' ')) AS token
+    FROM (SELECT *, {_CHECKSUM} % 7 = 2 AS held_out FROM documents)
+),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, (SELECT sum(c) FROM counts)::BIGINT AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c) + count(*) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""

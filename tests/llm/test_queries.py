@@ -11,6 +11,7 @@ from rubric_spark.llm import queries, queries_sql
 from rubric_spark.llm.__main__ import main
 from rubric_spark.sources.readers import table_path
 from tests.llm import brute_force
+from tests.support import assert_same_rows
 
 
 def table(sample_dir, name):
@@ -18,6 +19,13 @@ def table(sample_dir, name):
     return rows.sort_by(rows.column_names[0]).to_pylist()
 
 
+def run_sql(sample_dir, statement):
+    database = duckdb.connect()
+    for name in ("documents", "benchmark", "embeddings"):
+        database.read_parquet(table_path(sample_dir, name)).create_view(name)
+    return database.sql(statement)
+
+
 def listed(spans):
     return ",".join(":".join(map(str, span)) for span in spans)
 
@@ -37,15 +45,22 @@ def with_docs(spark, sample_dir, docs):
     [
         pytest.param(queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP, id="benchmark_overlap"),
         pytest.param(queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS, id="near_duplicate_groups"),
+        pytest.param(queries.embedding_clusters, queries_sql.EMBEDDING_CLUSTERS, id="embedding_clusters"),
+        pytest.param(queries.top_collocations, queries_sql.TOP_COLLOCATIONS, id="top_collocations"),
     ],
 )
 def test_query_equals_its_statement(spark, sample_dir, query, statement):
-    database = duckdb.connect()
-    for name in ("documents", "benchmark"):
-        database.read_parquet(table_path(sample_dir, name)).create_view(name)
-    result, expected = query(spark, sample_dir), database.sql(statement)
+    result, expected = query(spark, sample_dir), run_sql(sample_dir, statement)
     assert result.columns == expected.columns
-    assert sorted(result.collect()) == sorted(expected.fetchall())
+    assert sorted(result.collect()) == sorted(expected.fetchall()) != []
+
+
+def test_language_model_scores(spark, sample_dir):
+    rows = queries.language_model_scores(spark, sample_dir).collect()
+    expected = run_sql(sample_dir, queries_sql.UNIGRAM_SCORES)
+    assert_same_rows([[row[name] for name in expected.columns] for row in rows], expected.fetchall())
+    unseen = [row for row in rows if row.held_out]
+    assert sum(row.base_score for row in unseen) < sum(row.score for row in unseen) < 0
 
 
 def test_url_verdicts(spark, sample_dir):
