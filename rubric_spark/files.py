@@ -24,6 +24,12 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root, unescaped."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -14,9 +14,11 @@ from rubric_spark.functions.text import normalize
 from rubric_spark.operators.columns import require_columns
 from rubric_spark.operators.dedupe import collapse_to_first, mark_first
 from rubric_spark.operators.evaluation import PREDICTION_KEY, PREDICTION_RECENCY, current_predictions, is_publishable
+from rubric_spark.operators.joins import salted_join
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.splits import key_rule
+from rubric_spark.sources.key_index import KeyIndex
 from rubric_spark.sources.store import KeyedTable, Load, Table
 
 
@@ -31,7 +33,8 @@ def merge_delivery(
 
     A stored row never changes, even if it is resent with other content; resends go to ``duplicates``. A delivery
     may bring extra columns, such as flags of its own. One that is already stored is skipped, and other rows under a
-    name that was used before raise ``ValueError``.
+    name that was used before raise ``ValueError``. Ids are checked against an index, so the stored rows are neither
+    read nor shuffled.
     """
     require_columns(responses, *quality.required_cols)
     spark = responses.sparkSession
@@ -39,18 +42,39 @@ def merge_delivery(
     if table.has_load(load):
         return table.read()
     received = responses.withColumn("delivery", F.lit(delivery))
-    winners = collapse_to_first(responses.select("response_id", "ingest_seq"))
-    if table.exists():
-        known = table.read().select(F.col("response_id").alias("known_id"))
-        winners = winners.join(known, F.col("response_id").eqNullSafe(F.col("known_id")), "left_anti")
-    with runtime.cached(winners.select("ingest_seq")) as arrivals:
-        # The duplicates go first: until the table itself has the delivery, a rerun finds the same ones.
-        Table(spark, f"{output}/duplicates").append(received.join(arrivals, "ingest_seq", "left_anti"), load)
-        accepted = runtime.spread(received).join(arrivals, "ingest_seq", "left_semi")
-        table.append(add_model_text(add_quality_flags(accepted, quality), prompt), load)
+    with runtime.cached(collapse_to_first(responses.select("response_id", "ingest_seq"))) as winners:
+        arrivals = runtime.materialize(_id_index(table).unseen(winners).select("ingest_seq"), "arrivals")
+    # The duplicates go first: until the table itself has the delivery, a rerun finds the same ones.
+    Table(spark, f"{output}/duplicates").append(received.join(arrivals, "ingest_seq", "left_anti"), load)
+    accepted = runtime.spread(received).join(arrivals, "ingest_seq", "left_semi")
+    table.append(add_model_text(add_quality_flags(accepted, quality), prompt), load)
     return table.read()
 
 
+def screen_delivery(responses: DataFrame, output: str) -> DataFrame:
+    """What :func:`merge_delivery` would do with each row of a delivery, without merging it or reading any text.
+
+    The ``outcome`` is ``new``, ``repeated`` within the delivery, or ``resent`` if the id is stored. ``kept_seq`` is the
+    arrival number of the row that holds the id, and ``kept_delivery`` the earlier delivery that brought it, if any.
+    """
+    require_columns(responses, "ingest_seq", "response_id")
+    index = _id_index(Table(responses.sparkSession, f"{output}/responses"))
+    # Inside a struct, null ids equal each other.
+    rows = responses.select("ingest_seq", "response_id", F.struct("response_id").alias("id"))
+    with runtime.cached(collapse_to_first(rows)) as winners:
+        kept_seq = F.coalesce("stored.ingest_seq", "ingest_seq").alias("kept_seq")
+        holders = index.look_up(winners).select("id", F.col("stored.delivery").alias("kept_delivery"), kept_seq)
+        holders = runtime.materialize(holders, "holders")
+    outcome = F.when(F.col("kept_delivery").isNotNull(), "resent").when(F.col("kept_seq") == F.col("ingest_seq"), "new")
+    return salted_join(rows, holders, ["id"], "ingest_seq").select(
+        "ingest_seq", "response_id", outcome.otherwise("repeated").alias("outcome"), "kept_delivery", "kept_seq"
+    )
+
+
+def _id_index(responses: Table) -> KeyIndex:
+    return KeyIndex(responses, "response_id", ["delivery", "ingest_seq"])
+
+
 def published_scores(spark: SparkSession, output: str) -> KeyedTable:
     """The current score per model and response. An older score never replaces a newer one, however late it comes."""
     return KeyedTable(spark, f"{output}/scores", PREDICTION_KEY, PREDICTION_RECENCY)

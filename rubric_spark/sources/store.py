@@ -105,10 +105,18 @@ class Table(Versions):
         self.compact_after = compact_after
         self._one_per: dict[str, Any] | None = None
 
-    def read(self) -> DataFrame:
-        """The current rows. The marker says if the table has keys, so every reader gets one row for each."""
+    def read(self, after: int = 0) -> DataFrame:
+        """The current rows, or only those held by the versions ``after`` a given one.
+
+        The marker says if the table has keys, so every reader gets one row for each.
+        """
         commit = self.require_commit()
-        return self._current_rows(commit, _live_versions(commit))
+        wanted = [version for version in _live_versions(commit) if version > after]
+        return self._current_rows(commit, wanted) if wanted else self.read().limit(0)
+
+    def live_versions(self) -> list[int]:
+        """The versions that hold the current rows, oldest first."""
+        return _live_versions(self.require_commit())
 
     def replace(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -162,15 +170,21 @@ class Table(Versions):
         if earlier and not files.exists(self.spark, self._receipt(earlier["name"])):
             files.write_json(self.spark, self._receipt(earlier["name"]), earlier)
         facts = layout | {"builds_on": builds_on, "tiers": tiers, "load": load and asdict(load)}
-        self.commit(facts, rows.write.partitionBy(layout["partition_by"]).parquet)
+        self.commit(facts, lambda folder: self._save(rows, layout, folder))
+
+    def _save(self, rows: DataFrame, layout: dict[str, Any], folder: str) -> None:
+        rows.write.partitionBy(layout["partition_by"]).parquet(folder)
+
+    def _scan(self, schema: StructType, versions: list[int]) -> DataFrame:
+        schema = StructType([*schema]).add(VERSION, IntegerType())
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self.folder, versions)).select(*map(quoted, schema.names))
 
     def _receipt(self, name: str) -> str:
         return f"{self.path}/_loads/{hashlib.sha256(name.encode()).hexdigest()}.json"
 
     def _current_rows(self, commit: dict[str, Any], versions: list[int]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"]).add(VERSION, IntegerType())
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*map(self.folder, versions)).select(*map(quoted, schema.names))
+        rows = self._scan(StructType.fromJson(commit["schema"]), versions)
         if (one_per := commit["one_per"]) and len(versions) > 1:
             rows = _KEEP[one_per["keep"]](rows, one_per["keys"], one_per["order"])
         return rows.drop(VERSION)
