@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,8 +11,10 @@ from pyspark.sql.types import StructField, StructType
 
 from rubric_spark import runtime
 from rubric_spark.config import require_choice
-from rubric_spark.operators.columns import map_columns, unused_name
+from rubric_spark.operators.columns import map_columns, require_columns, unused_name
 from rubric_spark.operators.joins import broadcast_if_few
+from rubric_spark.operators.ranking import number_rows
+from rubric_spark.sources.csv_blocks import IrregularCsvError, read_csv_in_blocks
 from rubric_spark.sources.schemas import RESPONSES, TABLES
 
 FORMAT_OPTIONS = {
@@ -20,6 +23,7 @@ FORMAT_OPTIONS = {
     "csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
+CSV_BLOCK_BYTES = 128 << 20
 
 
 def read_declared(
@@ -28,9 +32,9 @@ def read_declared(
     """Read a table with the declared types.
 
     Extra columns pass through. A declared column that the files lack stays absent instead of being filled
-    with nulls, so that a job which needs it fails by name. Since answers hold line breaks, Spark cannot divide a
-    CSV file among tasks; deliver a large table as many files or in another format. Finding the columns of JSON files
-    takes a pass over them, which is saved if ``own_schema`` lists them, as in ``"id string, answer string"``.
+    with nulls, so that a job which needs it fails by name. Since answers hold line breaks, each CSV file gets
+    one task here; :func:`read_responses` divides large ones. Finding the columns of JSON files takes a pass over
+    them, which is saved if ``own_schema`` lists them, as in ``"id string, answer string"``.
     """
     require_choice("file format", file_format, FORMAT_OPTIONS)
     reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
@@ -55,15 +59,43 @@ def read_responses(
     file_format: str = "parquet",
     columns: Mapping[str, str] | None = None,
     own_schema: str | None = None,
+    block_bytes: int = CSV_BLOCK_BYTES,
 ) -> DataFrame:
     """Read a delivery of responses. ``columns`` maps this library's column names to the table's own.
 
-    A table without ``ingest_seq`` gets one, in the order of its file names and of the rows within each file.
+    A table without ``ingest_seq`` gets one, in the order of its file names and of the rows within each file. If a CSV
+    file is larger than ``block_bytes``, several tasks read it, with the same result.
     """
     rows, columns = read_declared(spark, path, RESPONSES, file_format, own_schema), columns or {}
-    if "ingest_seq" not in map_columns(rows, columns, RESPONSES).columns:
-        rows = _numbered_in_file_order(rows, file_format)
-    return map_columns(rows, columns, RESPONSES)
+    is_numbered = "ingest_seq" in map_columns(rows, columns, RESPONSES).columns
+    if file_format == "csv" and _has_file_above(spark, path, block_bytes):
+        spare = unused_name("number", rows)
+        try:
+            rows = read_csv_in_blocks(spark, path, rows.schema, spare if is_numbered else "ingest_seq", block_bytes)
+            return map_columns(rows.drop(spare), columns, RESPONSES)
+        except IrregularCsvError as error:
+            logging.getLogger(__name__).warning("Reading each CSV file in one task, because %s", error)
+    return map_columns(rows if is_numbered else _numbered_in_file_order(rows, file_format), columns, RESPONSES)
+
+
+def one_after_another(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two deliveries as one, numbered so that the second arrived after the first. A column that one lacks is null.
+
+    The second one's arrival numbers are shifted, which needs no shuffle, unless they would pass 64 bits.
+    """
+    for rows in (first, second):
+        require_columns(rows, "ingest_seq")
+    last = first.agg(F.max("ingest_seq")).first()[0] or 0
+    low, high = (end or 0 for end in second.agg(F.min("ingest_seq"), F.max("ingest_seq")).first())
+    if (shift := max(last + 1 - low, 0)) + max(high, 0) < 2**63:
+        return first.unionByName(second.withColumn("ingest_seq", F.col("ingest_seq") + shift), allowMissingColumns=True)
+    turn = unused_name("turn", first, second)
+    both = first.withColumn(turn, F.lit(1)).unionByName(second.withColumn(turn, F.lit(2)), allowMissingColumns=True)
+    return number_rows(both, [turn, "ingest_seq"], "ingest_seq").drop(turn)
+
+
+def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
 
 
 def _numbered_in_file_order(rows: DataFrame, file_format: str) -> DataFrame:
