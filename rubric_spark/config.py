@@ -9,6 +9,7 @@ from typing import Any, TypeVar
 PROMPT_MODES = ("concat", "template", "id_prefix")
 PADDING_MODES = ("max_length", "longest", "none")
 SPLIT_MODES = ("by_prompt", "by_group", "time")
+SPLIT_BALANCES = ("keys", "rows")
 
 # Scores of the default rubric run from 0 to 4.
 NUM_LABELS = 5
@@ -101,7 +102,10 @@ class ChunkConfig:
 
 @dataclass(frozen=True)
 class SplitConfig:
-    """How rows are divided into train, val and test. ``order_col`` breaks ties between equal times."""
+    """How rows are divided into train, val and test. ``order_col`` breaks ties between equal times.
+
+    ``balance`` says whether the shares of a split by prompt or group count the distinct ``keys`` or their ``rows``.
+    """
 
     mode: str = "by_prompt"
     test_size: float = 0.15
@@ -111,9 +115,11 @@ class SplitConfig:
     group_col: str = "student_id"
     time_col: str = "created_ts"
     order_col: str = "ingest_seq"
+    balance: str = "keys"
 
     def __post_init__(self) -> None:
         require_choice("split mode", self.mode, SPLIT_MODES)
+        require_choice("split balance", self.balance, SPLIT_BALANCES)
         shares = (self.test_size, self.val_size)
         if not (min(shares) > 0 and sum(shares) < 0.9):
             raise ValueError(f"The test and val shares must be positive and sum to less than 0.9, got {shares}")
@@ -121,13 +127,17 @@ class SplitConfig:
 
 @dataclass(frozen=True)
 class PrepareConfig:
-    """All settings of a preparation run. By default the prompt is named by its id and nothing is chunked."""
+    """All settings of a preparation run. By default the prompt is named by its id and nothing is chunked.
+
+    ``digests`` takes one more pass over the stored rows, and makes every later comparison with this run cheap.
+    """
 
     quality: QualityConfig = QualityConfig()
     prompt: PromptConfig = PromptConfig(include_prompt_text=False)
     tokenizer: TokenizerConfig | None = TokenizerConfig()
     chunks: ChunkConfig | None = None
     split: SplitConfig = SplitConfig()
+    digests: bool = False
 
     def __post_init__(self) -> None:
         if self.chunks and not self.tokenizer:

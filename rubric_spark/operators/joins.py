@@ -73,3 +73,17 @@ def salted_join(
     salt = unused_name("salt", rows, lookup)
     left, right = salt_hot_keys(rows, lookup, on, spread_by, salt, sized_by)
     return left.join(right, [*on, salt], how).drop(salt)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
+    """Join with stored, narrow rows: by broadcast if a count shows them few, and else by :func:`salted_join`."""
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how, sized_by)

@@ -2,7 +2,7 @@
 
 Apart from the estimated one, every split has exact sizes and is independent of how the rows are stored. Finding the
 cut points runs a few small jobs on the key columns alone; labelling the rows is then a projection, in which a
-dominant key costs nothing extra.
+dominant key costs nothing extra. Only splits that depend on each key's size or links need a join.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from rubric_spark import runtime
 from rubric_spark.config import SplitConfig
 from rubric_spark.functions.ordering import SHUFFLE_KEY_BITS, shuffle_key, time_key
-from rubric_spark.operators.columns import as_text, named, require_columns, stack
+from rubric_spark.operators.balancing import fill_parts
+from rubric_spark.operators.columns import as_text, named, require_columns, stack, unused_name
 from rubric_spark.operators.components import connected_components
-from rubric_spark.operators.joins import salted_join
+from rubric_spark.operators.joins import lookup_join, salted_join
 from rubric_spark.operators.ranking import cut_into_parts
 
 SPLITS = ("train", "val", "test")
@@ -28,16 +29,33 @@ COARSE_KEY_BITS = SHUFFLE_KEY_BITS - 10
 COARSE_TIME_BITS = 38
 
 
-def add_split(rows: DataFrame, config: SplitConfig = SplitConfig()) -> DataFrame:
-    """Add a ``split`` column by prompt, by group or by time, as ``config.mode`` says."""
-    return rows.withColumn("split", split_rule(rows, config))
+def add_split(rows: DataFrame, config: SplitConfig = SplitConfig(), like: DataFrame | None = None) -> DataFrame:
+    """Add a ``split`` column by prompt, by group or by time, as ``config.mode`` says.
 
-
-def split_rule(rows: DataFrame, config: SplitConfig = SplitConfig()) -> Column:
-    """Find the cut points for these rows, and return the expression that gives a row its split."""
+    The division is worked out on ``like`` if given: the same rows, in a form whose narrow columns are cheaper to read.
+    """
+    like = rows if like is None else like
     if config.mode == "time":
-        return time_rule(rows, config)
-    return key_rule(rows, config.prompt_col if config.mode == "by_prompt" else config.group_col, config)
+        return rows.withColumn("split", time_rule(like, config))
+    key_col = config.prompt_col if config.mode == "by_prompt" else config.group_col
+    if config.balance == "rows":
+        return _split_by_row_shares(rows, like, key_col, config)
+    return rows.withColumn("split", key_rule(like, key_col, config))
+
+
+def _split_by_row_shares(rows: DataFrame, like: DataFrame, key_col: str, config: SplitConfig) -> DataFrame:
+    """Keep each key whole, and fill test and then val until no key left for training would fit in their row shares."""
+
+    def targets(total: int) -> dict[str, int]:
+        return {"test": round(total * config.test_size), "val": round(total * config.val_size)}
+
+    key, part, lot = (unused_name(stem, rows) for stem in ("key", "part", "lot"))
+    held_out = fill_parts(like, key_col, targets, config.seed).toDF(key, part)
+    keyed, sized_by = (table.withColumn(key, named(key_col)) for table in (rows, like))
+    row_id = named(config.order_col) if config.order_col in rows.columns else F.xxhash64("*")
+    placed = lookup_join(keyed.withColumn(lot, row_id), held_out, [key], lot, "left", sized_by)
+    split = F.when(F.col(key).isNull(), UNASSIGNED).otherwise(F.coalesce(part, F.lit("train")))
+    return placed.withColumn("split", split).drop(key, part, lot)
 
 
 def in_splits(rows: DataFrame, *splits: str) -> DataFrame:

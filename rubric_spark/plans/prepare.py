@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
@@ -17,13 +17,27 @@ from rubric_spark.operators.dedupe import collapse_to_first, keep_first, later_d
 from rubric_spark.operators.model_input import add_model_text, text_changed
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.ranking import number_rows
+from rubric_spark.operators.reconcile import Meter, Tally, tally_by
 from rubric_spark.operators.reports import LEADING_VALUES, describe_groups
-from rubric_spark.operators.splits import SPLITS, split_rule
+from rubric_spark.operators.splits import SPLITS, add_split
 from rubric_spark.operators.tokenization import tokenize, tokenize_as, tokenize_in_full
+from rubric_spark.sources.digests import DigestTree
 from rubric_spark.sources.schemas import RESPONSES
-from rubric_spark.sources.store import Table, write_report
+from rubric_spark.sources.store import Table, read_report, write_report
 from rubric_spark.sources.uploads import STATUSES, loaded_rows, parse_uploads, quarantined_rows
 
+# The columns by which two runs are compared unless others are named.
+DIGESTED = (
+    "created_ts",
+    "human_score",
+    "model_text",
+    "needs_review",
+    "prompt_id",
+    "response_text",
+    "split",
+    "student_id",
+)
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -32,12 +46,13 @@ class Preparation:
     prepared: DataFrame
     duplicates: DataFrame
     report: dict[str, Any]
+    digests: DigestTree | None = None
 
 
 def keep_and_split(responses: DataFrame, split: SplitConfig, quality: QualityConfig = QualityConfig()) -> DataFrame:
     """Check the required columns, keep each id's first row, and add ``split``: how every run on raw rows starts."""
     require_columns(responses, *quality.required_cols)
-    return runtime.spread(keep_first(responses)).withColumn("split", split_rule(collapse_to_first(responses), split))
+    return add_split(runtime.spread(keep_first(responses)), split, like=collapse_to_first(responses))
 
 
 def prepare(responses: DataFrame, config: PrepareConfig = PrepareConfig()) -> DataFrame:
@@ -57,10 +72,35 @@ def prepare(responses: DataFrame, config: PrepareConfig = PrepareConfig()) -> Da
 
 
 def run_preparation(responses: DataFrame, output: str, config: PrepareConfig = PrepareConfig()) -> Preparation:
-    """Store the ``prepared`` rows by split, the removed ``duplicates`` and a ``report`` under ``output``."""
+    """Store the ``prepared`` rows by split, the removed ``duplicates`` and a ``report`` under ``output``.
+
+    The report records the rows that were ``read``. Unless the two tables hold exactly those, the run ends with a
+    :class:`~rubric_spark.operators.reconcile.ReconciliationError` and without a report.
+    """
     return _store(responses, output, config, {})
 
 
+def read_preparation(spark: SparkSession, output: str) -> Preparation:
+    """What the last run in ``output`` stored. Raises ``ValueError`` if that run did not finish."""
+    report = read_report(spark, output)
+    tables = {name: Table(spark, f"{output}/{name}") for name in ("prepared", "duplicates")}
+    if report.get("versions") != _versions(tables):
+        raise ValueError(f"The tables in {output} are not those of its last finished run; prepare them again")
+    tree = report["digests"] and DigestTree(_digest_folder(output, report["run_id"]), **report["digests"])
+    return Preparation(*(table.read() for table in tables.values()), report, tree)
+
+
+def tally_destinations(prepared: DataFrame, duplicates: DataFrame) -> dict[str, Tally]:
+    """The rows stored in each split and as duplicates."""
+    removed = duplicates.select(F.lit("duplicates"), "ingest_seq")
+    return tally_by(prepared.select("split", "ingest_seq").union(removed), "split")
+
+
+def digest_rows(prepared: DataFrame, path: str, columns: Sequence[str] = DIGESTED) -> DigestTree:
+    """Store the digests of prepared rows in a new folder."""
+    return DigestTree.build(prepared, path, "response_id", columns, carries=["split"])
+
+
 def run_upload_preparation(records: DataFrame, output: str, config: PrepareConfig = PrepareConfig()) -> Preparation:
     """:func:`run_preparation` for uploaded JSON and CSV files, taken in order of arrival.
 
@@ -112,16 +152,37 @@ def run_reencoding(
 
 
 def _store(responses: DataFrame, output: str, config: PrepareConfig, facts: dict[str, Any]) -> Preparation:
-    spark = responses.sparkSession
-    writes = [
-        (Table(spark, f"{output}/prepared", ["split"]), prepare(responses, config)),
-        (Table(spark, f"{output}/duplicates"), later_duplicates(responses)),
-    ]
+    spark, run_id = responses.sparkSession, runtime.new_run_id()
+    tables = {
+        "prepared": Table(spark, f"{output}/prepared", ["split"]),
+        "duplicates": Table(spark, f"{output}/duplicates"),
+    }
+    kept, meter = prepare(responses, config), Meter(responses)
+    writes = list(zip(tables.values(), (kept, later_duplicates(meter.rows))))
     prepared, duplicates = runtime.concurrently(spark, lambda write: Table.replace(*write), writes)
-    stages = _count_stages(prepared, duplicates)
-    report = {"run_id": runtime.new_run_id(), "settings": asdict(config), **facts, "stages": stages}
+    counts = (_count_stages, tally_destinations)
+    stages, stored = runtime.concurrently(spark, lambda count: count(prepared, duplicates), counts)
+    read = meter.reconcile(stored)
+    tree = digest_rows(prepared, _digest_folder(output, run_id)) if config.digests else None
+    report = {
+        "run_id": run_id,
+        "settings": asdict(config),
+        **facts,
+        "read": asdict(read),
+        "stages": stages,
+        "versions": _versions(tables),
+        "digests": tree and {name: value for name, value in asdict(tree).items() if name != "path"},
+    }
     write_report(spark, output, report)
-    return Preparation(prepared, duplicates, report)
+    return Preparation(prepared, duplicates, report, tree)
+
+
+def _versions(tables: Mapping[str, Table]) -> dict[str, int]:
+    return {name: table.require_commit()["version"] for name, table in tables.items()}
+
+
+def _digest_folder(output: str, run_id: str) -> str:
+    return f"{output}/digests/{run_id}"
 
 
 def _count_stages(prepared: DataFrame, duplicates: DataFrame) -> dict[str, Any]:
