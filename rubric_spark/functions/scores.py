@@ -43,6 +43,12 @@ def top_probability(logits: Column) -> Column:
     return F.when(F.forall(logits, is_finite), F.try_divide(F.lit(1.0), total))
 
 
+def softmax(logits: Column, num_labels: int = NUM_LABELS) -> Column:
+    """The probability of each label. Only the differences between the logits matter, however large they all are."""
+    odds = [F.exp(logits[label] - F.array_max(logits)) for label in range(num_labels)]
+    return F.array(*(own / sum(odds) for own in odds))
+
+
 def pool(scores: Column, method: str = "mean") -> Column:
     """The mean or the maximum of an array of chunk scores, skipping nulls; null if there are none."""
     require_choice("pooling method", method, POOLING_METHODS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import accumulate
@@ -18,6 +20,8 @@ SORT_LIMIT = 20_000
 _BUCKET_BITS = 12
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
+# Enough for every digit of a double, even if rounding has made its exponent one too large.
+_DIGIT_BITS = 54
 
 
 class _Bucket(NamedTuple):
@@ -47,6 +51,23 @@ def cut_into_parts(
     return sum((_at_or_after(order, start).cast("int") for start in starts), F.lit(0))
 
 
+def nth_smallest(rows: DataFrame, value: Column, rank: Callable[[int], int]) -> tuple[int, float | None]:
+    """The number of rows, and exactly the value at the position, from 1, that ``rank`` makes of it; if there is one.
+
+    Values are finite and not negative. They are ordered by their binary exponent and digits, which are whole numbers,
+    and so are found by counting as in :func:`cut_into_parts`.
+    """
+    exponent = F.floor(F.log2(F.greatest(value.cast("double"), F.lit(sys.float_info.min))))
+    digits = (value / F.pow(2.0, exponent) * 2.0**_DIGIT_BITS).cast("long")
+    with runtime.cached(rows.select(exponent.alias("exponent"), digits.alias("digits"))) as keys:
+        buckets = _histogram(keys, 0, 0)
+        total = sum(bucket.size for bucket in buckets)
+        if not 1 <= rank(total) <= total:
+            return total, None
+        found_exponent, found_digits = _key_at(keys, buckets, rank(total) - 1)
+    return total, math.ldexp(found_digits, found_exponent - _DIGIT_BITS)
+
+
 def _histogram(keys: DataFrame, column: int, ignored_bits: int) -> list[_Bucket]:
     counted = keys.groupBy(F.shiftright(keys.columns[column], ignored_bits).alias("bucket")).agg(
         F.count("*").alias("size"),
