@@ -13,6 +13,7 @@ from rubric_spark.operators.agreement import SLICE_MEASURES, agreement, complete
 from rubric_spark.operators.chunking import LOGIT_POOLING_METHODS, pool_logits
 from rubric_spark.operators.columns import as_text, named, require_columns, stack
 from rubric_spark.operators.dedupe import keep_latest
+from rubric_spark.operators.joins import salted_join
 from rubric_spark.operators.quality import QUALITY_FLAGS, review_reasons
 
 CHECKPOINT = ["run_id", "epoch"]
@@ -90,6 +91,16 @@ def evaluate_by_flag(predictions: DataFrame, flagged: DataFrame) -> DataFrame:
     return agreement(per_flag.fillna({"flag_name": "none"}), groups, weight="n").select(*groups, *SLICE_MEASURES)
 
 
+def describe_pairs(predictions: DataFrame, responses: DataFrame, students: DataFrame) -> DataFrame:
+    """Each model's pairs of scores, counted in ``n`` per response, with the columns of that response and its student.
+
+    ``responses`` has one row per id, and pairs for other ids are left out. An unlisted student's columns are null.
+    """
+    counts = confusion(complete_pairs(predictions), ["model_name", "response_id"])
+    with_roster = salted_join(responses, students.distinct(), ["student_id"], "response_id", "left")
+    return counts.join(with_roster, "response_id")
+
+
 def evaluate_pooling(responses: DataFrame, chunk_scores: DataFrame) -> DataFrame:
     """Agreement of mean, max and first-chunk pooling, apart for responses with one and with several chunks.
 

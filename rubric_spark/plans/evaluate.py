@@ -1,4 +1,4 @@
-"""The evaluation run: how well each model's current scores agree with people on the test split."""
+"""Evaluation runs: how well each model agrees with people on the test split, and on which slices it does not."""
 
 from __future__ import annotations
 
@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from rubric_spark import runtime
 from rubric_spark.config import SplitConfig
 from rubric_spark.operators.agreement import SLICE_MEASURES
-from rubric_spark.operators.columns import require_columns
-from rubric_spark.operators.evaluation import add_length_bin, current_predictions, evaluate_slices
+from rubric_spark.operators.columns import named, require_columns
+from rubric_spark.operators.dedupe import collapse_to_first
+from rubric_spark.operators.evaluation import add_length_bin, current_predictions, describe_pairs, evaluate_slices
 from rubric_spark.operators.model_input import add_normalized_text
+from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.splits import in_splits
+from rubric_spark.operators.weak_slices import SliceSearch, find_weak_slices
 from rubric_spark.plans.prepare import keep_and_split
 from rubric_spark.sources.store import Table, write_report
 
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The stored agreement per model and slice, and a report of the test rows that could not be used."""
+    """The stored findings per model and slice, and the run's report."""
 
     slices: DataFrame
     report: dict[str, Any]
@@ -30,7 +33,7 @@ class Evaluation:
 def run_evaluation(
     responses: DataFrame, predictions: DataFrame, output: str, split: SplitConfig = SplitConfig(mode="time")
 ) -> Evaluation:
-    """Store agreement by prompt and by length bin as ``slices`` under ``output``, with a ``report``."""
+    """Store agreement by prompt and by length bin as ``slices`` under ``output``, with a ``report`` of unused rows."""
     spark = responses.sparkSession
     test = in_splits(keep_and_split(responses, split), "test")
     require_columns(test, "human_score")
@@ -48,6 +51,27 @@ def run_evaluation(
     return Evaluation(slices, report)
 
 
+def run_slice_search(
+    responses: DataFrame, predictions: DataFrame, students: DataFrame, output: str, search: SliceSearch = SliceSearch()
+) -> Evaluation:
+    """Search the whole scoring log for weak slices; store all tested ``slices``, and their numbers as the ``report``.
+
+    An attribute may be any column of the responses or of the roster, a quality flag or measure, or ``len_bin``.
+    """
+    spark = responses.sparkSession
+    require_columns(responses, "student_id")
+    measured = add_length_bin(add_normalized_text(add_quality_flags(runtime.spread(responses))))
+    own = [name for name in measured.columns if name in ("response_id", "student_id", *search.attributes)]
+    kept = runtime.materialize(collapse_to_first(measured).select(*map(named, own)), "attributes")
+    tested = find_weak_slices(describe_pairs(predictions, kept, students), search, weight="n")
+    slices = Table(spark, f"{output}/slices").replace(tested)
+    counts = slices.groupBy("model_name").agg(F.count("*"), F.count_if("is_weak")).collect()
+    models = {name: {"tested": count, "weak": weak} for name, count, weak in counts}
+    report = {"run_id": runtime.new_run_id(), "settings": asdict(search), "models": models}
+    write_report(spark, output, report)
+    return Evaluation(slices, report)
+
+
 def _count_left_out(paired: DataFrame) -> dict[str, int]:
     unscored, unpredicted = F.col("human_score").isNull(), F.col("predictions") == 0
     per_row = paired.groupBy("ingest_seq", "human_score").agg(F.count("y_pred").alias("predictions"))
