@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
+from rubric_spark.config import NUM_LABELS
+from rubric_spark.functions.scores import is_label
+from rubric_spark.operators.columns import require_columns
 from rubric_spark.operators.evaluation import current_predictions
 from rubric_spark.operators.joins import broadcast_if_few, salted_join
+from rubric_spark.operators.model_input import add_normalized_text
 from rubric_spark.operators.ranking import top_k
+from rubric_spark.operators.retrieval import nearest_texts
+from rubric_spark.operators.splits import in_splits
 
 
 def build_review_queue(flagged: DataFrame, predictions: DataFrame, size: int) -> DataFrame:
@@ -45,6 +51,33 @@ def worst_disagreements(predictions: DataFrame, responses: DataFrame, by: Sequen
     return salted_join(worst, texts, ["response_id"], "prediction_id", "left").select(*worst.columns, "response_text")
 
 
+def find_comparable_examples(
+    rows: DataFrame, predictions: DataFrame, k: int = 3, within: str = "prompt_id", num_labels: int = NUM_LABELS
+) -> DataFrame:
+    """Beside each test response that a model scores wrongly, the ``k`` most similar human-scored train responses.
+
+    ``rows`` has one row per response id, and a ``split``; only those with a score on the rubric count. Examples share
+    the response's ``within`` column, by default its prompt. A response is searched for once, however many models err
+    on it. An error without any example has one row, with ``rank_no`` 0.
+    """
+    require_columns(rows, "ingest_seq", "response_id", "human_score", within)
+    scored = add_normalized_text(rows.where(is_label(F.col("human_score"), num_labels)))
+    columns = dict.fromkeys(("ingest_seq", "response_id", "human_score", within, "response_text_norm", "split"))
+    scored = runtime.materialize(in_splits(scored, "train", "test").select(*columns), "scored", ["split"])
+    train, test = in_splits(scored, "train"), in_splits(scored, "test")
+    errors = test.join(current_predictions(predictions), "response_id").where(F.col("y_pred") != F.col("human_score"))
+    errors = runtime.materialize(errors.select("model_name", "ingest_seq", "human_score", "y_pred"), "errors")
+
+    nearest = runtime.materialize(nearest_texts(test.join(errors, "ingest_seq", "left_semi"), train, k, within), "near")
+    scores = train.select(F.col("ingest_seq").alias("example"), F.col("human_score").alias("example_score"))
+    examples = salted_join(nearest, scores, ["example"], "query").withColumnRenamed("query", "ingest_seq")
+    return (
+        errors.join(examples, "ingest_seq", "left")
+        .select(*errors.columns, "rank_no", F.col("example").alias("example_seq"), "example_score", "similarity")
+        .fillna({"rank_no": 0})
+    )
+
+
 def add_route(scored: DataFrame, min_confidence: float = 0.5) -> DataFrame:
     """Add ``route``: ``human`` for flagged or uncertain responses, ``auto`` for the rest."""
     doubtful = F.col("needs_review") | (F.col("confidence") < min_confidence)
