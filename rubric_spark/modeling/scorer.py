@@ -27,7 +27,7 @@ from rubric_spark.sources.store import Versions
 FEATURES = "features"
 # Bounds the weights, which are broadcast, to four million per label.
 MAX_HASH_BITS = 22
-_ROWS_PER_GRADIENT = 6_000
+ROWS_PER_GRADIENT = 6_000
 
 
 @dataclass(frozen=True)
@@ -76,9 +76,14 @@ def with_features(rows: DataFrame, terms: Column) -> DataFrame:
     return rows.withColumn(FEATURES, terms).withColumn(FEATURES, F.array_union(FEATURES, F.array(length)))
 
 
-def add_features(responses: DataFrame, config: ScorerConfig) -> DataFrame:
-    """Add the responses' ``model_text`` and its ``features``. They depend on no other row, and so leak nothing."""
-    return with_features(add_model_text(responses, config.prompt), hashed_terms(F.col("model_text"), config))
+def add_features(responses: DataFrame, config: ScorerConfig, formatted: bool = False) -> DataFrame:
+    """Add the responses' ``model_text``, unless they come ``formatted`` with one, and its ``features``.
+
+    These depend on no other row, and so leak nothing.
+    """
+    rows = responses if formatted else add_model_text(responses, config.prompt)
+    require_columns(rows, "model_text")
+    return with_features(rows, hashed_terms(F.col("model_text"), config))
 
 
 @dataclass(frozen=True)
@@ -91,6 +96,8 @@ class Scorer:
     iterations: int
     model_id: str
 
+    name = "linear"
+
     @classmethod
     def fit(cls, responses: DataFrame, config: ScorerConfig = ScorerConfig()) -> Scorer:
         """Fit on all labelled responses."""
@@ -121,7 +128,7 @@ class Scorer:
         classes = {"ml_attr": {"type": "nominal", "num_vals": config.num_labels}}
         label = F.col("human_score").cast("double").alias("label", metadata=classes)
         # Every partition sends a whole gradient per iteration, so it should have a core and enough rows to be worth it.
-        partitions = min(runtime.task_slots(examples.sparkSession), math.ceil(n_train / _ROWS_PER_GRADIENT))
+        partitions = min(runtime.task_slots(examples.sparkSession), math.ceil(n_train / ROWS_PER_GRADIENT))
         gathered = _with_names(examples).select("_names", label).coalesce(partitions)
         numbering = CountVectorizer(inputCol="_names", outputCol="_vector", vocabSize=2 << MAX_HASH_BITS).fit(gathered)
         regression = LogisticRegression(
@@ -148,7 +155,7 @@ class Scorer:
         return cls(config, model, commit["n_train"], commit["iterations"], commit["model_id"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        Versions(spark, path).commit({"kind": "linear", **self.facts()}, self.model.save)
+        Versions(spark, path).commit({"kind": self.name, **self.facts()}, self.model.save)
 
     def facts(self) -> dict[str, Any]:
         """What a report says about this scorer. It has not ``converged`` if the fit ran into ``max_iter``."""

@@ -26,15 +26,20 @@ _HISTORY = """
 
 
 def train_in_epochs(
-    rows: DataFrame, output: str, start: StepwiseScorer, training: TrainingConfig = TrainingConfig()
+    rows: DataFrame,
+    output: str,
+    start: StepwiseScorer,
+    training: TrainingConfig = TrainingConfig(),
+    formatted: bool = False,
 ) -> DataFrame:
     """Train ``start`` on the labelled train rows and deliver the epoch with the best kappa on val as ``model``.
 
     After each epoch the val predictions and then the weights are stored under ``checkpoints``. A rerun into the
     same ``output`` goes on from the last complete checkpoint, and may ask for more epochs. Returns a row per epoch.
+    Rows that come ``formatted`` are read by their own ``model_text``.
     """
     spark, config = rows.sparkSession, start.config
-    described = add_features(labelled(in_splits(rows, "train", "val"), config.num_labels), config)
+    described = add_features(labelled(in_splits(rows, "train", "val"), config.num_labels), config, formatted)
     by_row = described.select(*_ROW, FEATURES).repartition(runtime.task_slots(spark), "ingest_seq")
     with runtime.cached(by_row.sortWithinPartitions("ingest_seq")) as examples:
         run = _identify_run(examples, start, training)
