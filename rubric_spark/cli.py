@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from rubric_spark import config
 from rubric_spark.functions.encoding import config_for_vocabulary
 from rubric_spark.modeling.exported import ExportConfig, ExportedModel
-from rubric_spark.modeling.scorer import ScorerConfig
+from rubric_spark.modeling.ordinal import OrdinalScorer
+from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.modeling.stepwise import StepwiseScorer, TrainingConfig
 from rubric_spark.operators.chunking import ChunkColumns
-from rubric_spark.plans import checkpoints, deliveries, evaluate, ingest, prepare, score, train
+from rubric_spark.operators.conformal import DEFAULT_LEVEL
+from rubric_spark.operators.review import find_comparable_examples
+from rubric_spark.operators.weak_slices import SliceSearch
+from rubric_spark.plans import audit, checkpoints, deliveries, evaluate, ingest, prepare, score, score_sets, train
 from rubric_spark.queries import intake, metrics, preparation, reporting, splitting, streams, tokens, training
 from rubric_spark.sources import uploads
 from rubric_spark.sources.readers import FORMAT_OPTIONS, read_declared, read_responses
@@ -89,6 +93,17 @@ def _reencode(spark: SparkSession, options: Options) -> object:
     return {"rows": stored.count()}
 
 
+def _verify(spark: SparkSession, options: Options) -> object:
+    """Check that the run in a folder of prepare still holds every row that it read, and store where they are."""
+    ledger = Table(spark, f"{options.output}/ledger").replace(audit.verify_run(spark, options.input))
+    return dict(ledger.select("destination", "n_rows").collect())
+
+
+def _compare(spark: SparkSession, options: Options) -> object:
+    """List the responses that were added, removed, changed or moved between two runs of prepare."""
+    return audit.compare_runs(spark, options.old, options.input, options.output, options.columns).report
+
+
 def _ingest(spark: SparkSession, options: Options) -> object:
     """Load uploaded records that are not stored yet, and quarantine the unreadable ones."""
     stored = ingest.ingest(uploads.parse_uploads(_input(spark, options, "upload_records")), options.output)
@@ -100,6 +115,12 @@ def _merge(spark: SparkSession, options: Options) -> object:
     return {"rows": deliveries.merge_delivery(_responses(spark, options), options.name, options.output).count()}
 
 
+def _screen(spark: SparkSession, options: Options) -> object:
+    """Say what merge would do with each row of a delivery, and which row already has its id."""
+    screened = deliveries.screen_delivery(_responses(spark, options), options.output)
+    return dict(Table(spark, f"{options.output}/screened").replace(screened).groupBy("outcome").count().collect())
+
+
 def _publish(spark: SparkSession, options: Options) -> object:
     """Upsert a load of predictions into the table of current scores."""
     load = _input(spark, options, "predictions")
@@ -108,24 +129,46 @@ def _publish(spark: SparkSession, options: Options) -> object:
 
 def _evaluate(spark: SparkSession, options: Options) -> object:
     """Measure each model's agreement with human scores on the test split, by prompt and by length."""
-    split = _split_config(options)
-    predictions = read_declared(spark, options.predictions, TABLES["predictions"])
+    split, predictions = _split_config(options), _predictions(spark, options)
     return evaluate.run_evaluation(_responses(spark, options), predictions, options.output, split).report
 
 
+def _weak_slices(spark: SparkSession, options: Options) -> object:
+    """Search all combinations of some attributes for slices on which a model errs more than chance explains."""
+    search = SliceSearch(tuple(options.attributes), options.min_size, options.false_discovery_rate)
+    students, predictions = read_declared(spark, options.students, TABLES["students"]), _predictions(spark, options)
+    return evaluate.run_slice_search(_responses(spark, options), predictions, students, options.output, search).report
+
+
+def _examples(spark: SparkSession, options: Options) -> object:
+    """Find for each mis-scored test response the most similar human-scored train responses to its prompt."""
+    rows, predictions = _split_rows(spark, options), _predictions(spark, options)
+    examples = find_comparable_examples(rows, predictions, options.count, num_labels=options.num_labels)
+    return {"rows": Table(spark, f"{options.output}/examples").replace(examples).count()}
+
+
 def _train(spark: SparkSession, options: Options) -> object:
-    """Fit the linear scorer on the train split, save it, and report its agreement on val."""
+    """Fit a linear scorer on the train split, save it, and report its agreement on val."""
     settings = ScorerConfig(options.num_labels, options.hash_bits, options.l2, options.tolerance, options.max_iter)
-    train.train_scorer(_training_rows(spark, options), options.output, settings)
+    rows, settings = _training_input(spark, options, settings)
+    train.train_scorer(rows, options.output, settings, OrdinalScorer if options.ordinal else Scorer, options.prepared)
     return read_report(spark, options.output)
 
 
 def _train_epochs(spark: SparkSession, options: Options) -> object:
     """Train the linear scorer epoch by epoch, resuming after a stop, and keep the best checkpoint."""
-    untrained = StepwiseScorer.untrained(ScorerConfig(options.num_labels, options.hash_bits))
-    start = StepwiseScorer.load(spark, options.start) if options.start else untrained
-    schedule = TrainingConfig(options.epochs, options.batches, options.learning_rate, options.seed)
-    checkpoints.train_in_epochs(_training_rows(spark, options), options.output, start, schedule)
+    schedule = TrainingConfig(**{field.name: vars(options)[field.name] for field in fields(TrainingConfig)})
+    rows, settings = _training_input(spark, options, ScorerConfig(options.num_labels, options.hash_bits))
+    start = StepwiseScorer.load(spark, options.start) if options.start else StepwiseScorer.untrained(settings)
+    if options.prepared and start.config.prompt != settings.prompt:
+        raise ValueError(f"{options.start} was trained with another prompt layout than this dataset has")
+    checkpoints.train_in_epochs(rows, options.output, start, schedule, options.prepared)
+    return read_report(spark, options.output)
+
+
+def _score_sets(spark: SparkSession, options: Options) -> object:
+    """Turn the predictions that train stored into sets of scores that hold the human score at a promised rate."""
+    score_sets.run_score_sets(Table(spark, options.input).read(), options.output, options.level)
     return read_report(spark, options.output)
 
 
@@ -178,14 +221,25 @@ def _responses(spark: SparkSession, options: Options) -> DataFrame:
     return read_responses(spark, options.input, options.format, dict(options.column), options.schema)
 
 
-def _training_rows(spark: SparkSession, options: Options) -> DataFrame:
+def _predictions(spark: SparkSession, options: Options) -> DataFrame:
+    return read_declared(spark, options.predictions, TABLES["predictions"])
+
+
+def _split_rows(spark: SparkSession, options: Options) -> DataFrame:
     split = _split_config(options)
     return prepare.keep_and_split(_responses(spark, options), split)
 
 
+def _training_input(spark: SparkSession, options: Options, settings: ScorerConfig) -> tuple[DataFrame, ScorerConfig]:
+    """The split rows to train on, and the settings with the prompt layout that goes with them."""
+    if options.prepared:
+        return train.prepared_examples(spark, options.input, settings)
+    return _split_rows(spark, options), replace(settings, prompt=_prompt_config(options))
+
+
 def _split_config(options: Options) -> config.SplitConfig:
-    columns = {"group_col": options.group_col, "time_col": options.time_col}
-    return config.SplitConfig(options.split_mode, options.test_size, options.val_size, options.seed, **columns)
+    further = {"group_col": options.group_col, "time_col": options.time_col, "balance": options.balance}
+    return config.SplitConfig(options.split_mode, options.test_size, options.val_size, options.seed, **further)
 
 
 def _prompt_config(options: Options) -> config.PromptConfig:
@@ -212,6 +266,7 @@ def _prepare_config(spark: SparkSession, options: Options) -> config.PrepareConf
         tokenizer=tokenizer,
         chunks=_chunk_config(options, tokenizer) if options.chunking else None,
         split=_split_config(options),
+        digests=options.digests,
     )
 
 
@@ -239,9 +294,18 @@ def _response_options(job: Parser) -> None:
     )
 
 
-def _model_input_options(job: Parser) -> None:
+def _prompt_options(job: Parser, wording: bool) -> None:
     job.add_argument("--prompt-mode", choices=config.PROMPT_MODES, default=config.PromptConfig.mode)
-    job.add_argument("--use-prompt-text", action="store_true", help="give the prompt's wording, not only its id")
+    job.add_argument(
+        "--use-prompt-text",
+        action=argparse.BooleanOptionalAction,
+        default=wording,
+        help="give the prompt's wording, not only its id (default: %(default)s)",
+    )
+
+
+def _model_input_options(job: Parser) -> None:
+    _prompt_options(job, wording=False)
     job.add_argument("--max-length", type=int, default=config.TokenizerConfig.max_length)
 
 
@@ -257,6 +321,7 @@ def _split_options(job: Parser) -> None:
     job.add_argument("--split-mode", choices=config.SPLIT_MODES, default=config.SplitConfig.mode)
     job.add_argument("--test-size", type=float, default=config.SplitConfig.test_size)
     job.add_argument("--val-size", type=float, default=config.SplitConfig.val_size)
+    job.add_argument("--balance", choices=config.SPLIT_BALANCES, default="keys", help="what the sizes are shares of")
     job.add_argument("--seed", type=int, default=config.SplitConfig.seed)
     job.add_argument("--group-col", default=config.SplitConfig.group_col)
     job.add_argument("--time-col", default=config.SplitConfig.time_col)
@@ -267,6 +332,7 @@ def _preparation_options(job: Parser) -> None:
     job.add_argument("--padding", choices=config.PADDING_MODES, default=config.TokenizerConfig.padding)
     job.add_argument("--truncation", action=argparse.BooleanOptionalAction, default=True)
     job.add_argument("--chunking", action="store_true", help="also store each row's token chunks")
+    job.add_argument("--digests", action="store_true", help="also store digests, which make compare cheap")
     _chunk_options(job)
     _split_options(job)
 
@@ -278,6 +344,16 @@ def _label_option(job: Parser) -> None:
 def _scorer_options(job: Parser) -> None:
     _label_option(job)
     job.add_argument("--hash-bits", type=int, default=ScorerConfig.hash_bits, help="words share 2**this features")
+    job.add_argument(
+        "--prepared",
+        action="store_true",
+        help="the input is a folder that prepare wrote; use its split and prompt layout instead of these options",
+    )
+    _prompt_options(job, wording=True)
+
+
+def _log_option(job: Parser) -> None:
+    job.add_argument("--predictions", required=True, help="the scoring log, in Parquet")
 
 
 def _parser() -> Parser:
@@ -305,23 +381,38 @@ def _parser() -> Parser:
         metavar=("IDS", "MASK", "NUMBER"),
         help="the names of the three added columns",
     )
+    job("verify", _verify)
+    comparing = job("compare", _compare)
+    comparing.add_argument("--old", required=True, help="the earlier run; --input is the later one")
+    comparing.add_argument("--columns", nargs="+", default=prepare.DIGESTED, help="the columns to compare")
     job("ingest", _ingest, _format_option)
     merging = job("merge", _merge, _response_options)
     merging.add_argument("--name", required=True, help="the delivery's name; each is merged once")
+    job("screen", _screen, _response_options)
     publishing = job("publish", _publish, _format_option)
     publishing.add_argument("--name", required=True, help="the load's name; each is applied once")
     publishing.add_argument("--compact", action="store_true", help="rewrite the table as one folder, a row per key")
-    evaluating = job("evaluate", _evaluate, _response_options, _split_options)
-    evaluating.add_argument("--predictions", required=True, help="the scoring log, in Parquet")
+    job("evaluate", _evaluate, _response_options, _split_options, _log_option)
+    slicing = job("weak-slices", _weak_slices, _response_options, _log_option)
+    slicing.add_argument("--students", required=True, help="the roster, in Parquet")
+    slicing.add_argument("--attributes", nargs="+", default=SliceSearch.attributes)
+    slicing.add_argument("--min-size", type=int, default=SliceSearch.min_size, help="fewest pairs inside and outside")
+    slicing.add_argument("--false-discovery-rate", type=float, default=SliceSearch.false_discovery_rate)
+    showing = job("examples", _examples, _response_options, _split_options, _log_option, _label_option)
+    showing.add_argument("--count", type=int, default=3, help="examples per error")
+    showing.set_defaults(split_mode="time")
     fitting = job("train", _train, _response_options, _split_options, _scorer_options)
+    fitting.add_argument("--ordinal", action="store_true", help="treat scores as ordered, not as unrelated classes")
     fitting.add_argument("--l2", type=float, default=ScorerConfig.l2, help="penalty, weighed against the summed loss")
     fitting.add_argument("--tolerance", type=float, default=ScorerConfig.tolerance, help="at which the fit ends")
     fitting.add_argument("--max-iter", type=int, default=ScorerConfig.max_iter, help="give up after so many iterations")
     stepping = job("train-epochs", _train_epochs, _response_options, _split_options, _scorer_options)
     stepping.add_argument("--start", help="a model that train-epochs saved, to go on from with its own settings")
     stepping.add_argument("--epochs", type=int, default=TrainingConfig.epochs)
-    stepping.add_argument("--batches", type=int, default=TrainingConfig.batches, help="steps per epoch")
+    stepping.add_argument("--batch-rows", type=int, default=TrainingConfig.batch_rows, help="rows per step, at first")
+    stepping.add_argument("--batch-growth", type=float, default=TrainingConfig.batch_growth, help="0 keeps that size")
     stepping.add_argument("--learning-rate", type=float, default=TrainingConfig.learning_rate)
+    job("score-sets", _score_sets).add_argument("--level", type=float, default=DEFAULT_LEVEL, help="the coverage")
     adopting = job("adopt", _adopt, _model_input_options, _label_option)
     adopting.add_argument("--name", help="take the model of this name from a table of model_name and model_file")
     adopting.add_argument("--whole-text", action=argparse.BooleanOptionalAction, default=True, help="pool all windows")
@@ -330,7 +421,7 @@ def _parser() -> Parser:
     streaming = job("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help="such as '10 minutes'; by default the job ends once it has caught up")
-    streaming.add_argument("--model", help="for score: the folder of a saved linear scorer")
+    streaming.add_argument("--model", help="for score: the folder of a saved model")
     streaming.add_argument("--predictions", help="for match: the folder in which predictions appear")
     job("query", _query).add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     return parser

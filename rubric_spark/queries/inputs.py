@@ -4,16 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from rubric_spark.config import ChunkConfig, PrepareConfig, PromptConfig, SplitConfig, TokenizerConfig
+from rubric_spark.modeling.exported import ExportConfig, ExportedModel
 from rubric_spark.modeling.scorer import Scorer
 from rubric_spark.operators.dedupe import collapse_to_first, keep_first
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.splits import time_rule
 from rubric_spark.runtime import scratch_path, spread
-from rubric_spark.sources.readers import read_table
+from rubric_spark.sources.readers import read_table, table_path
 
 # How the ``documents`` table's columns stand in for those of a response.
 DOCUMENT_COLUMNS = {"response_id": "doc_id", "prompt_id": "source", "response_text": "text"}
 
+CHUNKED_BY_STUDENT = PrepareConfig(
+    prompt=PromptConfig(mode="template"),
+    chunks=ChunkConfig(chunk_size=128, stride=128, pad_token_id=TokenizerConfig.pad_id),
+    split=SplitConfig(mode="by_group"),
+)
+
 
 def all_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the main delivery, spread out for work on its texts."""
@@ -55,3 +63,10 @@ def saved_main_scorer(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "model")
     main_scorer(spark, data_dir).save(spark, path)
     return path
+
+
+def saved_transformer(spark: SparkSession, data_dir: str) -> str:
+    """Save the registry's fine-tuned scorer, which reads 256 tokens, as a model, and return its path."""
+    path, registry = scratch_path(spark, "transformer"), spark.read.parquet(table_path(data_dir, "transformer_models"))
+    ExportedModel.adopt_from_registry(registry, "tuned_scorer", path, ExportConfig(whole_text=False))
+    return path

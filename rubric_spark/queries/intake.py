@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubric_spark.config import PrepareConfig, PromptConfig, SplitConfig
-from rubric_spark.plans.deliveries import merge_delivery, publish_scores, record_lineage
+from rubric_spark.plans.deliveries import merge_delivery, publish_scores, record_lineage, screen_delivery
 from rubric_spark.plans.ingest import ingest
 from rubric_spark.plans.prepare import run_upload_preparation
 from rubric_spark.queries.inputs import DOCUMENT_COLUMNS
@@ -66,6 +66,13 @@ def merge_new_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select("delivery", *own_columns, "response_text_norm", "needs_review")
 
 
+def screen_new_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before the next delivery is merged: which rows are new, and which stored or earlier row has each other id."""
+    output = scratch_path(spark, "merged")
+    merge_delivery(read_table(spark, data_dir, "responses"), "responses", output)
+    return screen_delivery(read_table(spark, data_dir, "new_responses"), output)
+
+
 def upsert_published_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current score per model and response, after publishing the earlier and then the later part of the log."""
     log, output = read_table(spark, data_dir, "predictions"), scratch_path(spark, "published")

@@ -1,6 +1,13 @@
 """DuckDB statements for :mod:`rubric_spark.queries.intake`."""
 
-from rubric_spark.queries.sql_parts import CURRENT_PREDICTIONS, first_rows, flagged, split_by_time, with_model_text
+from rubric_spark.queries.sql_parts import (
+    CURRENT_PREDICTIONS,
+    DELIVERIES,
+    first_rows,
+    flagged,
+    split_by_time,
+    with_model_text,
+)
 
 _CSV_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 
@@ -99,14 +106,18 @@ SELECT source_file, record_no, ingest_seq, response_id, needs_review OR flag_bad
     model_text, split
 FROM {with_model_text(flagged(split_by_time(first_rows(_UPLOADED))))}"""
 
-_DELIVERIES = """(
-    SELECT 1 AS delivery_no, 'responses' AS delivery, * FROM responses
-    UNION ALL BY NAME SELECT 2 AS delivery_no, 'new_responses' AS delivery, * FROM new_responses
-)"""
-
 MERGE_NEW_RESPONSES = f"""
 SELECT delivery, ingest_seq, response_id, prompt_id, human_score, flag_proctor, response_text_norm,
     needs_review OR coalesce(flag_proctor, false) AS needs_review
-FROM {with_model_text(flagged(first_rows(_DELIVERIES, "delivery_no, ingest_seq")))}"""
+FROM {with_model_text(flagged(first_rows(DELIVERIES, "delivery_no, ingest_seq")))}"""
+
+SCREEN_NEW_RESPONSES = f"""
+SELECT sent.ingest_seq, sent.response_id,
+    CASE WHEN delivery_no = 1 THEN 'resent' WHEN kept.ingest_seq = sent.ingest_seq THEN 'new' ELSE 'repeated' END
+        AS outcome,
+    CASE WHEN delivery_no = 1 THEN delivery END AS kept_delivery, kept.ingest_seq AS kept_seq
+FROM new_responses sent
+JOIN {first_rows(DELIVERIES, "delivery_no, ingest_seq")} kept ON kept.response_id IS NOT DISTINCT FROM sent.response_id
+"""
 
 UPSERT_PUBLISHED_SCORES = f"SELECT * FROM {CURRENT_PREDICTIONS}"

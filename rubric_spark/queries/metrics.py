@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rubric_spark.functions.scores import softmax
 from rubric_spark.operators import agreement, evaluation, review, uncertainty
+from rubric_spark.operators.chunking import pool_logits
 from rubric_spark.operators.evaluation import CHECKPOINT
-from rubric_spark.plans.evaluate import run_evaluation
-from rubric_spark.queries.inputs import kept_by_id, kept_flags
+from rubric_spark.plans.evaluate import run_evaluation, run_slice_search
+from rubric_spark.plans.score_sets import run_score_sets
+from rubric_spark.queries.inputs import chronological_split, kept_by_id, kept_flags, split_responses
 from rubric_spark.runtime import scratch_path
 from rubric_spark.sources.readers import read_table
 
@@ -44,6 +48,14 @@ def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncertainty.fit_temperatures(outputs.distinct(), CHECKPOINT)
 
 
+def conformal_score_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each test response the scores that its pooled logits cannot rule out, calibrated on val to cover 90%."""
+    rows = kept_by_id(spark, data_dir).withColumn("split", chronological_split(spark, data_dir))
+    pooled = rows.join(pool_logits(read_table(spark, data_dir, "chunk_scores")), "response_id")
+    predictions = pooled.withColumn("probabilities", softmax(F.col("mean_logits")))
+    return run_score_sets(predictions, scratch_path(spark, "score-sets"))
+
+
 def evaluate_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's agreement on the chronological test split, by prompt and by length."""
     responses = read_table(spark, data_dir, "responses")
@@ -66,6 +78,13 @@ def evaluate_by_quality_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_by_flag(_predictions(spark, data_dir), kept_flags(spark, data_dir))
 
 
+def find_weak_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every large combination of prompt, length, quality, grade and language group, marked where a model is weak."""
+    responses, students = (read_table(spark, data_dir, name) for name in ("responses", "students"))
+    run = run_slice_search(responses, _predictions(spark, data_dir), students, scratch_path(spark, "slice-search"))
+    return run.slices.drop("p_value")
+
+
 def evaluate_pooling_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mean, the maximum or the first chunk alone agrees best with people."""
     return evaluation.evaluate_pooling(kept_by_id(spark, data_dir), read_table(spark, data_dir, "chunk_scores"))
@@ -92,5 +111,10 @@ def error_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.worst_disagreements(_predictions(spark, data_dir), responses, ["model_name", "prompt_id"], k=3)
 
 
+def comparable_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beside each mis-scored test response, the three most similar human-scored train responses to its prompt."""
+    return review.find_comparable_examples(split_responses(spark, data_dir), _predictions(spark, data_dir), k=3)
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions")

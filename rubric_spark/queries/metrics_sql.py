@@ -134,3 +134,79 @@ SELECT model_name, errors.prompt_id,
 FROM (SELECT *, abs(y_true::BIGINT - y_pred) AS gap FROM predictions WHERE y_true <> y_pred) errors
 LEFT JOIN {KEPT} USING (response_id)
 QUALIFY rank_no <= 3"""
+
+CONFORMAL_SCORE_SETS = f"""
+WITH pooled AS (SELECT response_id, {per_logit("avg")} AS means FROM {USABLE_CHUNKS} GROUP BY response_id),
+rated AS (
+    SELECT *, [odd / list_sum(odds) FOR odd IN odds] AS probabilities, human_score BETWEEN 0 AND 4 AS is_labelled
+    FROM (SELECT response_id, [exp(mean - list_max(means)) FOR mean IN means] AS odds FROM pooled)
+    JOIN {split_by_time(KEPT)} USING (response_id)
+),
+calibration AS (
+    SELECT count(*) AS n_calibration,
+        coalesce(list_sort(list(probabilities[human_score + 1]))[(count(*) + 1) // 10], 0) AS threshold
+    FROM rated WHERE split = 'val' AND is_labelled
+)
+SELECT ingest_seq, human_score, n_calibration, threshold,
+    [score FOR score IN [0, 1, 2, 3, 4] IF probabilities[score + 1] >= threshold - 1e-9] AS score_set,
+    CASE WHEN is_labelled THEN list_contains(score_set, human_score) END AS covered
+FROM rated, calibration WHERE split = 'test'"""
+
+_ATTRIBUTES = ("grade_level", "language_group", "len_bin", "needs_review", "prompt_id")
+_SLICE_NAME = ", ".join(f"CASE WHEN grouping({name}) = 0 THEN '{name}' END" for name in _ATTRIBUTES)
+# The normal density from z to z + 10, integrated by Simpson's rule.
+_UPPER_TAIL = """list_sum([
+    exp(-((z + step / 50) ** 2) / 2) * CASE WHEN step % 500 = 0 THEN 1 ELSE 2 + 2 * (step % 2) END
+    FOR step IN range(501)]) / 150 / sqrt(2 * pi())"""
+
+FIND_WEAK_SLICES = f"""
+WITH described AS (
+    SELECT model_name, (y_true <> y_pred)::INTEGER AS error, grade_level, language_group, needs_review, kept.prompt_id,
+        {length_bin("length(response_text_norm)")} AS len_bin
+    FROM {PAIRS} JOIN {with_model_text(flagged(KEPT))} kept USING (response_id)
+    LEFT JOIN (SELECT DISTINCT * FROM students) roster ON roster.student_id = kept.student_id
+),
+slices AS (
+    SELECT model_name, concat_ws('+', {_SLICE_NAME}) AS slice_name, {", ".join(_ATTRIBUTES)},
+        count(*) AS n, sum(error) AS errors
+    FROM described GROUP BY model_name, CUBE ({", ".join(_ATTRIBUTES)})
+),
+wholes AS (SELECT model_name, count(*) AS total, sum(error) AS all_errors, avg(error) AS p FROM described GROUP BY ALL),
+tested AS (
+    SELECT slices.* EXCLUDE (errors), errors / n AS error_rate, (all_errors - errors) / (total - n) AS rest_error_rate,
+        coalesce((error_rate - rest_error_rate) / nullif(sqrt(p * (1 - p) * (1 / n + 1 / (total - n))), 0), 0) AS z
+    FROM slices JOIN wholes USING (model_name) WHERE n >= 30 AND total - n >= 30
+),
+placed AS (
+    SELECT *, CASE WHEN z > 0 THEN {_UPPER_TAIL} END <= 0.05 * cume_dist() OVER by_z AS passes
+    FROM tested WINDOW by_z AS (PARTITION BY model_name ORDER BY z DESC)
+)
+SELECT * EXCLUDE (passes), coalesce(bool_or(passes) OVER (PARTITION BY model_name ORDER BY z), false) AS is_weak
+FROM placed"""
+
+COMPARABLE_EXAMPLES = f"""
+WITH scored AS (FROM {with_model_text(split_by_time(KEPT))} WHERE human_score BETWEEN 0 AND 4),
+words AS (
+    SELECT ingest_seq, prompt_id, split, human_score, word, count(*) AS times
+    FROM (SELECT *, unnest(string_split(response_text_norm, ' ')) AS word FROM scored) WHERE word <> '' GROUP BY ALL
+),
+weights AS (
+    SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY ingest_seq)) AS unit
+    FROM (
+        SELECT *, times * (1 + ln((SELECT 1 + count(*) FROM scored WHERE split = 'train')
+            / (1 + count(*) FILTER (split = 'train') OVER (PARTITION BY word)))) AS weight
+        FROM words
+    )
+),
+nearest AS (
+    SELECT asked.ingest_seq, example.ingest_seq AS example_seq, example.human_score AS example_score,
+        sum(asked.unit * example.unit) AS similarity,
+        row_number() OVER (PARTITION BY asked.ingest_seq ORDER BY round(similarity, 9) DESC, example_seq) AS place
+    FROM weights asked JOIN weights example USING (prompt_id, word)
+    WHERE asked.split = 'test' AND example.split = 'train'
+    GROUP BY asked.ingest_seq, example_seq, example_score QUALIFY place <= 3
+)
+SELECT model_name, ingest_seq, human_score, y_pred, coalesce(place, 0)::INTEGER AS rank_no,
+    example_seq, example_score, similarity
+FROM scored JOIN {CURRENT_PREDICTIONS} USING (response_id) LEFT JOIN nearest USING (ingest_seq)
+WHERE split = 'test' AND y_pred <> human_score"""

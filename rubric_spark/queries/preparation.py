@@ -13,16 +13,11 @@ from rubric_spark.operators.columns import column_or_null
 from rubric_spark.operators.model_input import add_model_text, add_normalized_text
 from rubric_spark.operators.reports import compose_splits
 from rubric_spark.operators.tokenization import IDS, MASK
+from rubric_spark.plans.audit import compare_runs, verify_run
 from rubric_spark.plans.prepare import run_document_chunking, run_preparation, run_reencoding
-from rubric_spark.queries.inputs import DOCUMENT_COLUMNS, all_responses
-from rubric_spark.runtime import scratch_path, spread
-from rubric_spark.sources.readers import read_table
-
-CHUNKED_BY_STUDENT = PrepareConfig(
-    prompt=PromptConfig(mode="template"),
-    chunks=ChunkConfig(chunk_size=128, stride=128, pad_token_id=TokenizerConfig.pad_id),
-    split=SplitConfig(mode="by_group"),
-)
+from rubric_spark.queries.inputs import CHUNKED_BY_STUDENT, DOCUMENT_COLUMNS, all_responses
+from rubric_spark.runtime import concurrently, scratch_path, spread
+from rubric_spark.sources.readers import one_after_another, read_table
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +49,22 @@ def split_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     return compose_splits(_prepared(spark, data_dir, PrepareConfig()))
 
 
+def reconcile_prepared_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every row that a preparation run read is stored, proven against the tally taken while it was read."""
+    output = scratch_path(spark, "preparation")
+    run_preparation(read_table(spark, data_dir, "responses"), output, PrepareConfig(tokenizer=None))
+    return verify_run(spark, output)
+
+
+def compare_prepared_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes, or moves to another split, when a chronological run is repeated with the next delivery first."""
+    config = PrepareConfig(prompt=PromptConfig(), tokenizer=None, split=SplitConfig(mode="time"), digests=True)
+    main, later = (read_table(spark, data_dir, name) for name in ("responses", "new_responses"))
+    old, new, output = (scratch_path(spark, label) for label in ("old-run", "new-run", "comparison"))
+    concurrently(spark, lambda run: run_preparation(*run, config), [(main, old), (one_after_another(later, main), new)])
+    return compare_runs(spark, old, new, output).changes
+
+
 def prepare_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run for longitudinal work: the prompt id as prefix, padding to the longest row, and a chronological split."""
     config = PrepareConfig(

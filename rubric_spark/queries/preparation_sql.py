@@ -1,6 +1,16 @@
 """DuckDB statements for :mod:`rubric_spark.queries.preparation`."""
 
-from rubric_spark.queries.sql_parts import FLAGS, KEPT, flagged, key_assignment, top_three, with_model_text
+from rubric_spark.queries.sql_parts import (
+    DELIVERIES,
+    FLAGS,
+    KEPT,
+    first_rows,
+    flagged,
+    key_assignment,
+    split_by_time,
+    top_three,
+    with_model_text,
+)
 
 SPLIT_COMPOSITION = f"""
 WITH prepared AS (
@@ -58,3 +68,30 @@ FROM {with_model_text("responses")}"""
 PROMPT_ID_PREFIX = f"""
 SELECT ingest_seq, '[PROMPT_ID=' || coalesce(prompt_id, 'None') || '] ' || response_text_norm AS model_text
 FROM {with_model_text("responses")}"""
+
+RECONCILE_PREPARED_RUN = f"""
+SELECT destination, count(*) AS n_rows, (SELECT count(*) FROM responses) AS rows_read,
+    count(*) / (SELECT count(*) FROM responses) AS share
+FROM (
+    SELECT CASE WHEN ingest_seq IN (SELECT ingest_seq FROM {KEPT}) THEN coalesce(split, 'unassigned')
+        ELSE 'duplicates' END AS destination
+    FROM responses LEFT JOIN {key_assignment(KEPT, "prompt_id")} USING (prompt_id)
+)
+GROUP BY destination"""
+
+_COMPARED = "created_ts human_score model_text needs_review prompt_id response_text split student_id".split()
+_DIFFERING = ", ".join(f"CASE WHEN a.{name} IS DISTINCT FROM b.{name} THEN '{name}' END" for name in _COMPARED)
+_LATER_FIRST = "-delivery_no, ingest_seq"
+
+COMPARE_PREPARED_RUNS = f"""
+WITH a AS {with_model_text(flagged(split_by_time(KEPT)))},
+b AS (
+    SELECT * REPLACE (needs_review OR coalesce(flag_proctor, false) AS needs_review)
+    FROM {with_model_text(flagged(split_by_time(first_rows(DELIVERIES, _LATER_FIRST), _LATER_FIRST)))}
+)
+SELECT coalesce(a.response_id, b.response_id) AS response_id,
+    CASE WHEN a.split IS NULL THEN 'added' WHEN b.split IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    [name FOR name IN [{_DIFFERING}] IF name IS NOT NULL AND change = 'changed'] AS changed_columns,
+    a.split AS old_split, b.split AS new_split
+FROM a FULL JOIN b ON a.response_id IS NOT DISTINCT FROM b.response_id
+WHERE change <> 'changed' OR len(changed_columns) > 0"""

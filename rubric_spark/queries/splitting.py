@@ -25,6 +25,18 @@ def split_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("ingest_seq", "student_id", "split")
 
 
+def split_balanced_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's split, such that no prompt is in two and val and test are each filled up to 15% of the rows."""
+    rows = splits.add_split(read_table(spark, data_dir, "responses"), SplitConfig(mode="by_prompt", balance="rows"))
+    return rows.select("ingest_seq", "prompt_id", "split")
+
+
+def split_students_by_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for students, so that a shared login with many rows cannot swell val or test."""
+    rows = splits.add_split(read_table(spark, data_dir, "responses"), SplitConfig(mode="by_group", balance="rows"))
+    return rows.select("ingest_seq", "student_id", "split")
+
+
 def split_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's split by time of writing, with exact sizes."""
     rows = splits.add_split(read_table(spark, data_dir, "responses"), SplitConfig(mode="time"))

@@ -10,6 +10,43 @@ SPLIT_BY_GROUP = f"""
 SELECT ingest_seq, student_id, coalesce(split, 'unassigned') AS split
 FROM responses LEFT JOIN {key_assignment("responses", "student_id")} USING (student_id)"""
 
+
+def _first_fit(keys: str) -> str:
+    """The keys that fit into the ``target``, tried one by one."""
+    return f"""(
+    SELECT unnest(list_reduce(
+        list({{'taken': [key], 'size': size}} ORDER BY lot),
+        lambda part, next: CASE WHEN part.size + next.size > any_value(target) THEN part
+            ELSE {{'taken': part.taken || next.taken, 'size': part.size + next.size}} END,
+        {{'taken': []::VARCHAR[], 'size': 0::BIGINT}}).taken) AS key
+    FROM {keys}
+)"""
+
+
+def _balanced(column: str) -> str:
+    return f"""
+WITH keys AS (
+    SELECT {column} AS key, md5('42:' || key) AS lot, count(*) AS size,
+        round_even(sum(count(*)) OVER () * 0.15::DOUBLE, 0) AS target
+    FROM responses WHERE key IS NOT NULL GROUP BY key
+),
+test AS {_first_fit("keys")},
+val AS {_first_fit("keys ANTI JOIN test USING (key)")},
+filled AS (SELECT key, 'test' AS split FROM test UNION ALL SELECT key, 'val' FROM val),
+empty AS (SELECT list(split ORDER BY split) FROM unnest(['test', 'val']) names(split) ANTI JOIN filled USING (split)),
+assignment AS (
+    FROM filled UNION ALL
+    SELECT key, coalesce((FROM empty)[row_number() OVER (ORDER BY size, lot)], 'train')
+    FROM keys ANTI JOIN filled USING (key)
+)
+SELECT ingest_seq, {column}, coalesce(split, 'unassigned') AS split
+FROM responses LEFT JOIN assignment ON key = {column}"""
+
+
+SPLIT_BALANCED_BY_ROWS = _balanced("prompt_id")
+
+SPLIT_STUDENTS_BY_ROWS = _balanced("student_id")
+
 SPLIT_BY_TIME = f"SELECT ingest_seq, created_ts, split FROM {split_by_time('responses')}"
 
 _NEWCOMERS = "(SELECT student_id FROM new_responses EXCEPT SELECT student_id FROM responses)"

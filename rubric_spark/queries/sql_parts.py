@@ -37,6 +37,11 @@ CURRENT_PREDICTIONS = """(
         PARTITION BY model_name, response_id ORDER BY scored_ts DESC NULLS LAST, prediction_id DESC) = 1
 )"""
 
+DELIVERIES = """(
+    SELECT 1 AS delivery_no, 'responses' AS delivery, * FROM responses
+    UNION ALL BY NAME SELECT 2 AS delivery_no, 'new_responses' AS delivery, * FROM new_responses
+)"""
+
 USABLE_CHUNKS = """(
     SELECT DISTINCT response_id, chunk_index, logits FROM chunk_scores
     WHERE len(logits) = 5 AND len(list_filter(logits, lambda logit: isfinite(logit))) = 5
@@ -116,13 +121,13 @@ def length_bin(length: str) -> str:
         WHEN {length} <= 300 THEN '(150,300]' WHEN {length} <= 10000 THEN '(300,10000]' END"""
 
 
-def split_by_time(rows: str) -> str:
+def split_by_time(rows: str, order: str = "ingest_seq") -> str:
     return f"""(
     SELECT * EXCLUDE (from_end, held_out),
         CASE WHEN from_end <= held_out THEN 'test' WHEN from_end <= 2 * held_out THEN 'val' ELSE 'train' END AS split
     FROM (
         SELECT *,
-            row_number() OVER (ORDER BY created_ts DESC NULLS FIRST, ingest_seq DESC) AS from_end,
+            row_number() OVER (ORDER BY created_ts DESC NULLS FIRST, ({order}) DESC) AS from_end,
             round_even(count(*) OVER () * 0.15::DOUBLE, 0) AS held_out
         FROM {rows}
     )

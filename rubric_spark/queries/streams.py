@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rubric_spark.operators.tokenization import IDS, MASK
 from rubric_spark.plans.ingest import intake_table
-from rubric_spark.queries.inputs import saved_main_scorer
+from rubric_spark.queries.inputs import saved_main_scorer, saved_transformer
 from rubric_spark.runtime import scratch_path
 from rubric_spark.sources.readers import table_path
 from rubric_spark.sources.schemas import TABLES
@@ -69,10 +69,18 @@ def stream_match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the next delivery, scored on arrival and routed to people if flagged or uncertain."""
+    return _scored_on_arrival(spark, data_dir, saved_main_scorer(spark, data_dir))
+
+
+def stream_score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with the registry's fine-tuned transformer, whose logits equal those of batch scoring."""
+    return _scored_on_arrival(spark, data_dir, saved_transformer(spark, data_dir))
+
+
+def _scored_on_arrival(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     output = scratch_path(spark, "scoring-stream")
-    delivery = _feed(spark, data_dir, "new_responses")
-    scores.score_feed(saved_main_scorer(spark, data_dir), delivery, output).awaitTermination()
-    return scores.read_scored(spark, output).drop("model_id")
+    scores.score_feed(model_path, _feed(spark, data_dir, "new_responses"), output).awaitTermination()
+    return scores.read_scored(spark, output).drop("model_name", "model_id")
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

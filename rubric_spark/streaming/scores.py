@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rubric_spark.config import QualityConfig
 from rubric_spark.functions.scores import pool
-from rubric_spark.modeling.scorer import Scorer
 from rubric_spark.operators.columns import require_columns
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.review import add_route
-from rubric_spark.sources.store import KeyedTable
-from rubric_spark.streaming.feeds import STATE_ON_DISK, append_to_files, read_appended, store_batches
+from rubric_spark.plans.score import load_model
+from rubric_spark.sources.store import KeyedTable, Table
+from rubric_spark.streaming.feeds import STATE_ON_DISK, store_batches
 
 # The state of a response is kept in blocks of this many chunks, so that no entry can grow without bound.
 CHUNKS_PER_BLOCK = 1024
@@ -27,17 +27,32 @@ def score_feed(
     quality: QualityConfig = QualityConfig(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Score every arriving row with a saved linear scorer and append it to ``output/scored``, by route."""
-    flagged = add_quality_flags(responses, quality)
-    scorer = Scorer.load(responses.sparkSession, model_path)
-    scored = scorer.score(flagged, ["ingest_seq", "response_id", "needs_review"])
-    routed = add_route(scored.withColumn("model_id", F.lit(scorer.model_id)), min_confidence)
-    return append_to_files(routed, output, "scored", every, ["route"])
+    """Score every arriving row with a saved model of any kind, and append it to ``output/scored``, by route.
+
+    Each batch goes through the code that scores a delivery, so the scores are the same, also where a model pools over a
+    response's windows or features. They carry the ``model_name`` and ``model_id``, and a restart may use another model.
+    """
+    require_columns(responses, "ingest_seq", "response_id")
+    spark, flagged = responses.sparkSession, add_quality_flags(responses, quality)
+    model, table = load_model(spark, model_path), _scored(spark, output)
+
+    def routed(batch: DataFrame) -> DataFrame:
+        scored = model.score(batch, ["ingest_seq", "response_id", "needs_review"])
+        stamped = scored.withColumns({"model_name": F.lit(model.name), "model_id": F.lit(model.model_id)})
+        return add_route(stamped, min_confidence)
+
+    if not table.exists():
+        table.replace(routed(spark.createDataFrame([], flagged.schema).limit(0)))
+    return store_batches(flagged, lambda batch, load: table.append(routed(batch), load), table, output, every)
 
 
 def read_scored(spark: SparkSession, output: str) -> DataFrame:
     """The scores that :func:`score_feed` has stored so far, of both routes."""
-    return read_appended(spark, output, "scored")
+    return _scored(spark, output).read()
+
+
+def _scored(spark: SparkSession, output: str) -> Table:
+    return Table(spark, f"{output}/scored", ["route"])
 
 
 def pool_feed(chunk_scores: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

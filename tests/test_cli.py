@@ -5,8 +5,9 @@ import shutil
 
 import pytest
 
-from rubric_spark import Table, cli
+from rubric_spark import PromptConfig, Table, cli
 from rubric_spark.functions.encoding import installed_vocabulary
+from rubric_spark.plans.score import load_model
 from rubric_spark.sources.readers import table_path
 from rubric_spark.sources.store import read_report
 from rubric_spark.streaming.matching import read_matches
@@ -67,7 +68,7 @@ def test_a_stored_dataset_is_encoded_again_with_the_markers_given(spark, odd_dir
 
 
 def test_a_model_trained_in_epochs_scores_a_delivery(spark, odd_dir, output, run):
-    report = run("train-epochs --epochs 1 --batches 1 --num-labels 3", table_path(odd_dir, "responses"))
+    report = run("train-epochs --epochs 1 --batch-rows 1000 --num-labels 3", table_path(odd_dir, "responses"))
     assert report["best_epoch"] == 1
     scored = run(f"score --model {output}/model", table_path(odd_dir, "new_responses"))
     assert scored["rows"] == len(brute_force.first_rows(table_rows(odd_dir, "new_responses")))
@@ -96,6 +97,43 @@ def test_a_trained_scorer_scores_a_stream(spark, odd_dir, output, run, inbox):
     assert column(read_scored(spark, output), "model_id") == [report["model_id"]] * 60
 
 
+@pytest.mark.parametrize(
+    ("job", "mode"), [("train --max-iter 1", "template"), ("train-epochs --epochs 1", "id_prefix")]
+)
+def test_a_model_is_trained_and_saved_with_the_layout_asked_for(spark, odd_dir, output, run, job, mode):
+    run(f"{job} --prompt-mode {mode} --no-use-prompt-text", table_path(odd_dir, "responses"))
+    assert load_model(spark, f"{output}/model").config.prompt == PromptConfig(mode, include_prompt_text=False)
+
+
+def test_a_prepared_run_is_verified_compared_and_trained_on(spark, odd_dir, tmp_path, output, run):
+    stored = tmp_path / "stored"
+    report = run("prepare --prompt-mode template --balance rows --digests", table_path(odd_dir, "responses"))
+    assert report["digests"] and report["settings"]["split"]["balance"] == "rows"
+    shutil.copytree(output, stored)
+    assert sum(run("verify", stored).values()) == 240
+    assert run(f"compare --old {stored} --columns split", stored)["unchanged"] == report["stages"]["after_qc"]["rows"]
+    trained = run("train --prepared --ordinal --max-iter 2", stored)
+    assert trained["settings"]["prompt"] == report["settings"]["prompt"] and len(trained["thresholds"]) == 4
+    sets = run("score-sets --level 0.8", f"{output}/predictions")
+    assert (sets["level"], sets["n_calibration"]) == (0.8, trained["val"]["n"])
+    assert run("train-epochs --prepared --epochs 1", stored)["n_train"] == trained["n_train"]
+
+
+def test_a_delivery_is_screened_before_it_is_merged(odd_dir, run):
+    before = run("merge --name autumn", table_path(odd_dir, "responses"))["rows"]
+    outcomes = run("screen", table_path(odd_dir, "new_responses"))
+    assert run("merge --name winter", table_path(odd_dir, "new_responses"))["rows"] == before + outcomes["new"]
+
+
+def test_weak_slices_are_searched_by_the_attributes_given(spark, odd_dir, output, run):
+    tables = f"--predictions {table_path(odd_dir, 'predictions')} --students {table_path(odd_dir, 'students')}"
+    search = "--attributes school_id flag_blank --min-size 2"
+    report = run(f"weak-slices {tables} {search}", table_path(odd_dir, "responses"))
+    names = column(Table(spark, f"{output}/slices").read(), "slice_name")
+    assert set(names) == {"flag_blank", "school_id", "flag_blank+school_id"}
+    assert len(names) == sum(counts["tested"] for counts in report["models"].values())
+
+
 def test_responses_wait_unmatched_while_no_prediction_has_come(spark, output, run, inbox, tmp_path):
     (tmp_path / "nothing-yet").mkdir()
     run(f"stream match --predictions {tmp_path}/nothing-yet", inbox("responses"))

@@ -5,12 +5,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from rubric_spark import MissingColumnsError, Table, TokenizerConfig
+from rubric_spark.modeling.exported import ExportConfig, ExportedModel
+from rubric_spark.modeling.ordinal import OrdinalScorer
 from rubric_spark.modeling.scorer import Scorer, ScorerConfig
+from rubric_spark.modeling.stepwise import StepwiseScorer, TrainingConfig
 from rubric_spark.operators import joins
+from rubric_spark.plans.checkpoints import train_in_epochs
 from rubric_spark.plans.ingest import intake_table
-from rubric_spark.queries import intake_sql, preparation_sql, streams, streams_sql
+from rubric_spark.plans.score import load_model
+from rubric_spark.queries import intake_sql, preparation_sql, streams, streams_sql, training
 from rubric_spark.sources.readers import read_table, table_path
 from rubric_spark.sources.schemas import TABLES
 from rubric_spark.streaming import intake, matching, monitors, scores
@@ -18,6 +24,9 @@ from rubric_spark.streaming.feeds import read_feed, replay
 from tests import brute_force
 from tests.odd_tables import NESTED_JSON_VALUES, write_table
 from tests.support import assert_same_rows, column, physical_plan, run_sql, table_rows
+from tests.test_exported import write_export
+
+ONE_EPOCH = TrainingConfig(epochs=1)
 
 
 class Feed:
@@ -178,15 +187,38 @@ def test_streamed_rows_are_prepared_as_defined(spark, odd_dir):
     assert_same_rows(streams.stream_prepare_responses(spark, odd_dir).collect(), expected)
 
 
-def test_streamed_scores_equal_batch_scores_and_are_stored_by_route(spark, odd_dir, output, feed, run_with_stops):
-    scorer = Scorer.fit(read_table(spark, odd_dir, "responses"), ScorerConfig(max_iter=3))
-    scorer.save(spark, f"{output}/model")
-    delivery = feed("new_responses")
-    run_with_stops(lambda: scores.score_feed(f"{output}/model", delivery.rows, output, min_confidence=0.2), delivery)
-    columns = ["ingest_seq", "y_pred", "confidence"]
-    expected = scorer.predict(read_table(spark, odd_dir, "new_responses")).select(columns)
-    assert_same_rows(scores.read_scored(spark, output).select(columns).collect(), expected.collect())
-    assert {path.name for path in Path(output).glob("scored/route=*")} == {"route=auto", "route=human"}
+def saved_model(kind, responses, folder):
+    spark, path = responses.sparkSession, f"{folder}/model"
+    if kind == "stepwise":
+        train_in_epochs(responses.withColumn("split", F.lit("train")), folder, StepwiseScorer.untrained(), ONE_EPOCH)
+    elif kind == "counter":
+        pytest.importorskip("onnxruntime")
+        config = ExportConfig(tokenizer=TokenizerConfig(max_length=6))
+        ExportedModel.adopt(spark, write_export(Path(folder, kind)), path, config)
+    else:
+        {"linear": Scorer, "ordinal": OrdinalScorer}[kind].fit(responses, ScorerConfig(max_iter=3)).save(spark, path)
+    return path
+
+
+@pytest.mark.parametrize("kind", ["linear", "ordinal", "stepwise", "counter"])
+def test_streamed_scores_equal_batch_scores_and_are_stored_by_route(spark, odd_dir, output, feed, run_with_stops, kind):
+    path, delivery = saved_model(kind, read_table(spark, odd_dir, "responses"), output), feed("new_responses")
+    scores.score_feed(path, delivery.rows, output).awaitTermination()
+    assert scores.read_scored(spark, output).collect() == []
+    run_with_stops(lambda: scores.score_feed(path, delivery.rows, output, min_confidence=0.2), delivery)
+    expected = load_model(spark, path).score(read_table(spark, odd_dir, "new_responses"), ["ingest_seq"])
+    assert_same_rows(scores.read_scored(spark, output).select(expected.columns).collect(), expected.collect())
+    assert set(column(scores.read_scored(spark, output), "model_name")) == {kind}
+    assert {path.name for path in Path(output).glob("scored/*/route=*")} == {"route=auto", "route=human"}
+
+
+def test_the_registered_transformer_scores_every_arriving_row_as_it_does_a_delivery(spark, sample_dir):
+    pytest.importorskip("onnxruntime")
+    rows = {row.ingest_seq: row for row in streams.stream_score_saved_model(spark, sample_dir).collect()}
+    assert sorted(rows) == sorted(row["ingest_seq"] for row in table_rows(sample_dir, "new_responses"))
+    in_batch = training.score_with_transformer(spark, sample_dir).collect()
+    assert_same_rows([rows[row.ingest_seq][:-1] for row in in_batch], in_batch)
+    assert all((row.route == "human") == (row.needs_review or row.confidence < 0.5) for row in rows.values())
 
 
 def test_a_stream_is_checked_before_it_starts(output, feed):
