@@ -1,20 +1,24 @@
-"""The texts by which licences are recognized: short licences in full, standard headers, and one-line notices."""
+"""The texts by which licences are recognized: short licences in full, headings, file headers, notices and tags."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of a licence, by its SPDX identifier. A passage must hold all ``required`` words to match it.
+    """A wording of a licence, by its SPDX identifier.
 
-    Those are the few words, such as a version number, in which the wordings of different licences differ.
+    A matching passage has all ``required`` words and none of the ``excluded`` ones. Those are the few words, such as a
+    version number or "NonCommercial", in which the wordings of this licence and of its relatives differ.
     """
 
     license_id: str
     text: str
     required: str = ""
+    excluded: str = ""
 
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -44,7 +48,9 @@ SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PRO
 SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
 WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
-_NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization."""
+_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies.
@@ -68,49 +74,95 @@ implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
-# The GNU licences: short name, the word that marks the variant, and version.
-_GNU = [("GPL", "", "2"), ("GPL", "", "3"), ("LGPL", "Lesser", "2.1"), ("LGPL", "Lesser", "3"), ("AGPL", "Affero", "3")]
-# The Creative Commons licence elements, their combinations and the versions in common use.
+# The headings that the long licences begin with, and the words in them that a match needs.
+_HEADINGS = {
+    "Apache-2.0": ("Apache License Version 2.0, January 2004", "Apache 2004"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1 1. Definitions", "Mozilla Definitions"),
+    "MPL-2.0": ("Mozilla Public License Version 2.0 1. Definitions", "Mozilla 2 Definitions"),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal", "Code CC0"),
+}
+# How notices name the licences that have no family here, and the words that a match needs.
+_NAMES = [
+    ("MIT", "the MIT License", "MIT"),
+    ("BSD-2-Clause", "the BSD 2-Clause License", "BSD 2"),
+    ("BSD-3-Clause", "the BSD 3-Clause License", "BSD 3"),
+    ("ISC", "the ISC License", "ISC"),
+    ("Apache-2.0", "the Apache License, Version 2.0", "Apache 2"),
+    ("Apache-2.0", "the Apache License 2.0", "Apache 2"),
+    ("Apache-2.0", "the Apache 2.0 License", "Apache 2"),
+    ("MPL-2.0", "the Mozilla Public License, Version 2.0", "Mozilla 2"),
+    ("CC0-1.0", "CC0 1.0 Universal", "CC0"),
+]
+# The GNU licences: short name, title, version and date.
+_GNU = [
+    ("GPL", "General Public", "1", "February 1989"),
+    ("GPL", "General Public", "2", "June 1991"),
+    ("GPL", "General Public", "3", "29 June 2007"),
+    ("LGPL", "Library General Public", "2", "June 1991"),
+    ("LGPL", "Lesser General Public", "2.1", "February 1999"),
+    ("LGPL", "Lesser General Public", "3", "29 June 2007"),
+    ("AGPL", "Affero General Public", "3", "19 November 2007"),
+    ("GFDL", "Free Documentation", "1.2", "November 2002"),
+    ("GFDL", "Free Documentation", "1.3", "3 November 2008"),
+]
+_GNU_VARIANTS = ("Library", "Lesser", "Affero")
+# The Creative Commons licence elements, their combinations, and the versions with the word that may follow each.
 _ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_SPACED_ELEMENTS = {"BY": "Attribution", "NC": "Non-Commercial", "ND": "No Derivative Works", "SA": "Share Alike"}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-_COMMONS_VERSIONS = ("3.0", "4.0")
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 # How a one-line notice begins. It must go on with "under", which a mere mention of a licence lacks.
 _LEADS = ("Licensed", "Released", "Available", "Distributed", "This work is licensed")
+_LINKS = ("under", "under the terms of")
 
 
 def standard_templates() -> list[Template]:
     """Templates for the licences most often met in crawled text and source code."""
     templates = [
         Template("MIT", _MIT),
-        Template("BSD-2-Clause", _BSD.format(further_clause="")),
-        Template("BSD-3-Clause", _BSD.format(further_clause=_NO_ENDORSEMENT), "endorse"),
+        Template("BSD-2-Clause", _BSD.format(further_clause=""), excluded="endorse advertising"),
+        Template("BSD-3-Clause", _BSD.format(further_clause=f"3. {_NO_ENDORSEMENT}"), "endorse", "advertising"),
+        Template("BSD-4-Clause", _BSD.format(further_clause=f"3. {_ADVERTISING} 4. {_NO_ENDORSEMENT}"), "advertising"),
         Template("ISC", _ISC),
         Template("Unlicense", _UNLICENSE),
         Template("Apache-2.0", _APACHE_HEADER, "Apache 2"),
         Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla 2"),
-        Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
+        *(Template(license_id, *heading) for license_id, heading in _HEADINGS.items()),
+        *(notice for name in _NAMES for notice in _notices(*name)),
+        *_gnu_templates(),
+        *_commons_templates(),
     ]
-    names = [
-        ("MIT", "the MIT License", "MIT"),
-        ("BSD-2-Clause", "the BSD 2-Clause License", "BSD 2"),
-        ("BSD-3-Clause", "the BSD 3-Clause License", "BSD 3"),
-        ("ISC", "the ISC License", "ISC"),
-        ("Apache-2.0", "the Apache License, Version 2.0", "Apache 2"),
-        ("Apache-2.0", "the Apache 2.0 License", "Apache 2"),
-        ("MPL-2.0", "the Mozilla Public License, Version 2.0", "Mozilla 2"),
-        ("CC0-1.0", "CC0 1.0 Universal", "CC0"),
-    ]
-    for short_name, variant, version in _GNU:
-        license_id, name = f"{short_name}-{float(version)}", f"GNU {variant} General Public License"
-        required = f"GNU {variant} {version}"
-        templates.append(Template(license_id, _GNU_HEADER.format(name=name, version=version), required))
-        names.append((license_id, f"the {name}, version {version}", required))
-    for combination in _COMBINATIONS:
-        spelled_out = "-".join(_ELEMENTS[element] for element in combination.split("-"))
-        for version in _COMMONS_VERSIONS:
-            short, long = f"CC {combination} {version}", f"{spelled_out} {version}"
-            license_id = short.replace(" ", "-")
-            names += [(license_id, short, short), (license_id, f"a Creative Commons {long} License", long)]
-    for license_id, name, required in names:
-        templates += [Template(license_id, f"{lead} under {name}.", f"under {required}") for lead in _LEADS]
-    return templates
+    for license_id in sorted({template.license_id for template in templates}):
+        foreign = " ".join(element for element in _ELEMENTS if element not in license_id.split("-"))
+        templates.append(Template(license_id, f"SPDX-License-Identifier: {license_id}", f"SPDX {license_id}", foreign))
+    return [*templates, Template(ALL_RIGHTS_RESERVED, "All rights reserved.")]
+
+
+def _notices(license_id: str, name: str, required: str, excluded: str = "") -> Iterator[Template]:
+    for lead, link in product(_LEADS, _LINKS):
+        yield Template(license_id, f"{lead} {link} {name}.", f"under {required}", excluded)
+
+
+def _gnu_templates() -> Iterator[Template]:
+    for short_name, title, version, date in _GNU:
+        license_id, name = f"{short_name}-{float(version)}", f"GNU {title} License"
+        required, foreign = f"GNU {title} {version}", " ".join(word for word in _GNU_VARIANTS if word not in title)
+        if "General" in title:
+            # Any of these headers may call its subject a library.
+            header = _GNU_HEADER.format(name=name, version=version)
+            yield Template(license_id, header, required, foreign.replace("Library", ""))
+        yield Template(license_id, f"{name} Version {version}, {date}", f"{required} {date}", foreign)
+        yield from _notices(license_id, f"the {name}, version {version}", required, foreign)
+        yield from _notices(license_id, f"the {name} v{version}", f"GNU {title} v{version}", foreign)
+
+
+def _commons_templates() -> Iterator[Template]:
+    for combination, (version, port) in product(_COMBINATIONS, _COMMONS_VERSIONS.items()):
+        license_id, own = f"CC-{combination}-{version}", combination.split("-")
+        spellings = {element: (_ELEMENTS[element], _SPACED_ELEMENTS[element]) for element in _ELEMENTS}
+        foreign = " ".join(word for other in _ELEMENTS if other not in own for word in (other, *spellings[other]))
+        yield from _notices(license_id, license_id, license_id, foreign)
+        for elements in dict.fromkeys(product(*(spellings[element] for element in own))):
+            long = f"{'-'.join(elements)} {version}"
+            yield from _notices(license_id, f"a Creative Commons {long} {port} License", long, foreign)
+            yield from _notices(license_id, f"the Creative Commons {long} License", long, foreign)

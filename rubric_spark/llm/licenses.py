@@ -1,9 +1,10 @@
 """Finding licence texts and notices by the Dice coefficient of their word bigrams with those of templates.
 
 A licence is usually a small part of its document, so the comparison is made on passages. One vectorized pass finds
-the stretches in which the templates' bigrams cluster. A Dice coefficient of ``t`` needs at least ``t / (2 - t)`` of a
-template's bigrams, so a stretch is compared only with the templates small enough for it, and a passage may be no
-more than ``(2 - t) / t`` times as long. Within those bounds the best passages for each template are found exactly.
+the stretches in which the templates' bigrams are dense enough for a match. A Dice coefficient of ``t`` needs at least
+``t / (2 - t)`` of a template's bigrams, so a stretch is compared only with the templates small enough for it, and a
+passage may be no more than ``(2 - t) / t`` times as long. Within those bounds the best passages for each template are
+found exactly, however much foreign text interrupts them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _SPELLINGS = {
     "licences": "licenses",
     "licenced": "licensed",
     "sublicence": "sublicense",
+    "noderivs": "noderivatives",
     "https": "http",
     "v": "version",
 }
@@ -39,10 +41,9 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class LicenseConfig:
-    """The least Dice coefficient of a match, and the most foreign words in a row, such as names, that it may hold."""
+    """The least Dice coefficient of a match."""
 
     threshold: float = 0.8
-    max_gap_words: int = 12
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -77,13 +78,15 @@ def find_licenses(
 
 @dataclass(frozen=True)
 class _Catalogue:
-    """The templates' distinct ``bigrams`` and each one's ``holders``. The other fields have an entry per template."""
+    """The distinct ``bigrams``, their ``holders`` and the ``smallest`` one's size; the rest is per template."""
 
     bigrams: np.ndarray
     holders: pa.ListArray
+    smallest: np.ndarray
     license_ids: list[str]
     own_bigrams: list[np.ndarray]
     required: list[np.ndarray]
+    excluded: list[np.ndarray]
     sizes: np.ndarray
 
     @classmethod
@@ -93,17 +96,24 @@ class _Catalogue:
         bigrams, numbers = np.unique(window_hashes(hashes, firsts, 2), return_inverse=True)
         held, holders = np.unique(np.column_stack([numbers, words.text_numbers(firsts)]), axis=0).T
         own = [np.unique(part) for part in np.split(numbers, np.searchsorted(firsts, words.bounds[1:-1]))]
-        key_words, key_hashes = _normalized(pa.array([template.required for template in templates], pa.string()))
+        sizes = np.bincount(holders, minlength=len(templates))
         return cls(
             bigrams,
             lists_by_owner(held, np.ascontiguousarray(holders), len(bigrams)),
+            np.minimum.reduceat(sizes[holders], np.searchsorted(held, np.arange(len(bigrams)))),
             [template.license_id for template in templates],
             own,
-            np.split(key_hashes, key_words.bounds[1:-1]),
-            np.bincount(holders, minlength=len(templates)),
+            _word_lists([template.required for template in templates]),
+            _word_lists([template.excluded for template in templates]),
+            sizes,
         )
 
 
+def _word_lists(texts: list[str]) -> list[np.ndarray]:
+    words, hashes = _normalized(pa.array(texts, pa.string()))
+    return np.split(hashes, words.bounds[1:-1])
+
+
 def _normalized(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words, at unchanged positions, and the hashes of their standard spellings."""
     words = Words.of(pc.replace_substring_regex(texts, _WIDE_SEPARATORS, " "), ALPHANUMERIC)
@@ -120,10 +130,10 @@ def _scan(texts: pa.Array, catalogue: _Catalogue, config: LicenseConfig) -> pa.L
     bigrams = window_hashes(hashes, firsts, 2)
     numbers = places_in(catalogue.bigrams, bigrams)
     known = np.flatnonzero(numbers >= 0)
-    opens = np.diff(words.text_numbers(firsts[known]), prepend=-1) > 0
-    opens |= np.diff(known, prepend=0) > config.max_gap_words + 2
-    bounds = np.append(np.flatnonzero(opens), len(known))
-    fewest = _least_share(config.threshold) * catalogue.sizes.min(initial=len(known) + 1, where=catalogue.sizes > 0)
+    share = _least_share(config.threshold)
+    # Texts are set so far apart that no stretch can be dense across two.
+    bounds = _dense_stretches(known + words.text_numbers(firsts[known]) * int(len(known) / share**2 + 1), share**2)
+    fewest = share * np.minimum.reduceat(catalogue.smallest[numbers[known]], bounds[:-1])
 
     found, remembered = [], {}
     for stretch in np.flatnonzero(np.diff(bounds) >= fewest):
@@ -145,6 +155,13 @@ def _least_share(threshold: float) -> float:
     return threshold / (2 - threshold) - _ROUNDING
 
 
+def _dense_stretches(places: np.ndarray, density: float) -> np.ndarray:
+    """The bounds that divide ascending places wherever no interval in which they have this density spans the gap."""
+    surplus = np.arange(len(places)) / density - places
+    spanned = np.maximum.accumulate(surplus[::-1])[::-1][1:] - np.minimum.accumulate(surplus)[:-1] > -1 / density
+    return np.union1d(np.flatnonzero(~spanned) + 1, [0, len(places)])
+
+
 def _matches(
     words: np.ndarray, bigrams: np.ndarray, numbers: np.ndarray, catalogue: _Catalogue, threshold: float
 ) -> list[tuple[int, int, float, int]]:
@@ -153,7 +170,8 @@ def _matches(
     for template in _candidates(words, numbers, catalogue, threshold):
         shared, size = np.isin(numbers, catalogue.own_bigrams[template]), catalogue.sizes[template]
         is_required = words == catalogue.required[template][:, None]
-        for first, last, dice in _passages(shared, previous, is_required, size, threshold):
+        is_excluded = np.isin(words, catalogue.excluded[template])
+        for first, last, dice in _passages(shared, previous, is_required, is_excluded, size, threshold):
             # Weighed so, a template beats both a smaller one inside it and a larger one that merely includes it.
             rivals.append((-size * dice**2, template, first, last, dice))
     found, taken = [], np.zeros(len(words), bool)
@@ -171,7 +189,8 @@ def _candidates(words: np.ndarray, numbers: np.ndarray, catalogue: _Catalogue, t
     small_enough = np.flatnonzero(needed <= len(present))
     overlaps = np.bincount(catalogue.holders.take(present).flatten(), minlength=len(needed))
     in_reach = small_enough[overlaps[small_enough] >= needed[small_enough]]
-    return [template for template in in_reach if np.isin(catalogue.required[template], words).all()]
+    held = set(words.tolist())
+    return [template for template in in_reach if held.issuperset(catalogue.required[template].tolist())]
 
 
 def _previous_occurrences(values: np.ndarray) -> np.ndarray:
@@ -183,7 +202,12 @@ def _previous_occurrences(values: np.ndarray) -> np.ndarray:
 
 
 def _passages(
-    shared: np.ndarray, previous: np.ndarray, is_required: np.ndarray, size: int, threshold: float
+    shared: np.ndarray,
+    previous: np.ndarray,
+    is_required: np.ndarray,
+    is_excluded: np.ndarray,
+    size: int,
+    threshold: float,
 ) -> Iterator[tuple[int, int, float]]:
     """From each bigram ``shared`` with a template of ``size``, the passage most like it, if that is close enough."""
     longest = int(size / _least_share(threshold))
@@ -192,5 +216,6 @@ def _passages(
         is_new = previous[start : start + longest] < start
         dice = 2 * np.cumsum(is_new & shared[start : start + longest]) / (np.cumsum(is_new) + size)
         dice *= np.logical_or.accumulate(is_required[:, start : start + longest + 1], axis=1).all(axis=0)[1:]
+        dice *= ~np.logical_or.accumulate(is_excluded[start : start + longest + 1])[1:]
         if dice.max() >= threshold - _ROUNDING:
             yield start, start + int(dice.argmax()) + 1, float(dice.max())

@@ -1,6 +1,8 @@
 """Recognizing licences. The copyright holders and the damage to the licence texts are made up."""
 
 import random
+from itertools import accumulate, combinations
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +40,50 @@ def test_wording_may_vary_but_names_and_versions_may_not(spark):
     assert column(find_licenses(documents(spark, list(expected))), "licenses") == list(expected.values())
 
 
+def test_notices_as_people_write_them_never_pass_for_a_freer_licence(spark):
+    commons = "This work is licensed under a Creative Commons"
+    expected = {
+        f"{commons} Attribution-NoDerivs 3.0 License.": ["CC-BY-ND-3.0"],
+        f"{commons} Attribution-NonCommercial-NoDerivs 3.0 Unported License.": ["CC-BY-NC-ND-3.0"],
+        f"{commons} Attribution-Noncommercial-No Derivative Works 3.0 United States License.": ["CC-BY-NC-ND-3.0"],
+        f"{commons} Attribution-Share Alike 2.5 License": ["CC-BY-SA-2.5"],
+        f"{commons} Attribution 4.0 International License.": ["CC-BY-4.0"],
+        f"{commons} Attribution No Commerce 4.0 International License.": [],
+        "Text is available under the Creative Commons Attribution-ShareAlike 4.0 License; more": ["CC-BY-SA-4.0"],
+        "This project is licensed under the terms of the MIT license.": ["MIT"],
+        "This project is licensed under the GNU Affero General Public License v3.0": ["AGPL-3.0"],
+        "This work is licensed under the GNU Affero General Public License, version 2.": [],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "/* SPDX-License-Identifier: LGPL-2.1-or-later */": ["LGPL-2.1"],
+        "# SPDX-License-Identifier: CC-BY-NC-SA-4.0": ["CC-BY-NC-SA-4.0"],
+    }
+    assert dict(zip(expected, column(find_licenses(documents(spark, list(expected))), "licenses"))) == expected
+
+
+def test_the_systems_whole_licence_texts_get_their_own_ids(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-2.0".split()
+    if not (names := [name for name in names if (folder / name).exists()]):
+        pytest.skip("this system has no licence texts")
+    found = find_licenses(documents(spark, [(folder / name).read_text() for name in names]))
+    assert column(found, "licenses") == [[name if "." in name else f"{name}.0"] for name in names]
+
+
+def test_an_insertion_of_any_length_costs_only_its_share_of_the_coefficient(spark):
+    lot, wording = random.Random(7), [f"term{at}" for at in range(100)]
+    own, texts, best = set(zip(wording, wording[1:])), [], []
+    for length in range(13, 61):
+        place = lot.randrange(20, 80)
+        texts.append(wording[:place] + [f"foreign{at}" for at in range(length)] + wording[place:])
+        shared = [0, *accumulate(bigram in own for bigram in zip(texts[-1], texts[-1][1:]))]
+        ends = combinations(range(len(shared)), 2)
+        best.append(max(2 * (shared[end] - shared[start]) / (end - start + len(own)) for start, end in ends))
+    docs = documents(spark, [f"{PROSE} {' '.join(words)} {PROSE}" for words in texts])
+    found = column(find_licenses(docs, [Template("own", " ".join(wording))]), "license_matches")
+    assert [[match["dice"] for match in matches] for matches in found] == [[dice] * (dice >= 0.8) for dice in best]
+    assert 30 < sum(map(bool, found)) < len(texts)
+
+
 def test_every_repeated_notice_gets_its_span_in_code_points(spark):
     text = "😀 “é” " + "All rights reserved. " * 3000
     (matches,) = column(find_licenses(documents(spark, [text])), "license_matches")
