@@ -27,12 +27,16 @@ _FINEST_VALUE = 1e-4
 
 @dataclass(frozen=True)
 class CoveringConfig:
-    """Bounds that keep the list readable, and the fewest rows and least precision that justify a rule."""
+    """The fewest rows and least precision that justify a rule. Only evidence limits the rules' number and length.
+
+    ``significance`` bounds the chance that luck alone makes a rule do as well as it did on the pruning rows. A rule
+    stops growing once ``patience`` conditions in a row have not improved it there.
+    """
 
-    max_rules: int = 12
-    max_conditions: int = 4
     min_support: int = 3
     min_precision: float = 0.75
+    significance: float = 0.05
+    patience: int = 2
     seed: int = 42
 
 
@@ -106,7 +110,7 @@ def learn_decision_list(
     rows = examples.select(values.alias("values"), target.alias("positive")).where("positive is not null")
     rules = []
     with runtime.cached(rows.withColumn("prunes", prunes)) as uncovered:
-        while len(rules) < config.max_rules and (rule := _next_rule(uncovered, features, config)):
+        while rule := _next_rule(uncovered, features, config):
             rules.append(rule)
             uncovered = uncovered.where(~_covers(rule.conditions))
     return DecisionList(tuple(rules))
@@ -119,8 +123,8 @@ def _covers(conditions: Sequence[Condition]) -> Column:
 
 def _next_rule(rows: DataFrame, features: Sequence[str], config: CoveringConfig) -> Rule | None:
     """The shortest sound stage in a rule's growth that is within a standard error of the best on the pruning rows."""
-    sound, good_enough = [], 0.0
-    for conditions, bins in _growth(rows, features, config):
+    sound, good_enough, precisions = [], 0.0, []
+    for conditions, bins in _growth(rows, features):
         hits, misses, prune_hits, prune_misses = (
             sum(entry[name] for entry in bins if entry.feature == features[0])
             for name in ("hits", "misses", "prune_hits", "prune_misses")
@@ -128,20 +132,29 @@ def _next_rule(rows: DataFrame, features: Sequence[str], config: CoveringConfig)
         rule = Rule(_tightest(conditions), hits + prune_hits, misses + prune_misses)
         trials = ((rule.hits, rule.misses), (prune_hits, prune_misses))
         precise = all(right >= config.min_precision * (right + wrong) for right, wrong in trials)
-        if conditions and precise and rule.hits >= config.min_support:
-            seen = prune_hits + prune_misses + 2
-            precision = (prune_hits + 1) / seen
+        seen = prune_hits + prune_misses + 2
+        precisions.append(precision := (prune_hits + 1) / seen)
+        proven = _chance_of(prune_hits, prune_misses, precisions[0]) <= config.significance
+        if conditions and precise and proven and rule.hits >= config.min_support:
             sound.append((rule, precision))
             good_enough = max(good_enough, precision - math.sqrt(precision * (1 - precision) / seen))
+        if len(conditions) - precisions.index(max(precisions)) >= config.patience:
+            break
     return next((rule for rule, precision in sound if precision >= good_enough), None)
 
 
-def _growth(
-    rows: DataFrame, features: Sequence[str], config: CoveringConfig
-) -> Iterator[tuple[tuple[Condition, ...], list[Row]]]:
+def _chance_of(hits: int, misses: int, share: float) -> float:
+    """Chernoff's bound on the chance of so many hits among rows drawn at random, ``share`` of which are hits."""
+    if hits <= share * (hits + misses):
+        return 1.0
+    outcomes = ((hits, share), (misses, 1 - share))
+    return math.exp(sum(seen * math.log(chance * (hits + misses) / seen) for seen, chance in outcomes if seen))
+
+
+def _growth(rows: DataFrame, features: Sequence[str]) -> Iterator[tuple[tuple[Condition, ...], list[Row]]]:
     """Ever longer conjunctions, from the empty one on, each with the histograms of the rows that it covers."""
     conditions = ()
-    while len(conditions) <= config.max_conditions:
+    while True:
         bins = _histograms(rows.where(_covers(conditions)), features)
         yield conditions, bins
         gain, best = max(_candidates(bins), key=operator.itemgetter(0), default=(0, None))

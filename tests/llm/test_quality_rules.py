@@ -50,6 +50,24 @@ def test_covering_finds_planted_conjunctions_despite_noisy_labels(spark):
     assert DecisionList.restore(json.loads(json.dumps(asdict(learned)))) == learned
 
 
+def test_every_planted_kind_gets_its_rule_however_many_and_however_long(spark):
+    names = [f"x{at}" for at in range(19)]
+    alone = [[int(at == kind) for at in range(19)] for kind in range(13)]
+    together = [[0] * 13 + [int(at != lacking) for at in range(6)] for lacking in range(7)]
+    kinds = [(*values, True) for values in (*alone, together[6])]
+    kinds += [(*values, False) for values in (*together[:6], *[[0] * 19] * 200)]
+    table = spark.createDataFrame([(at, *kind) for at, kind in enumerate(kinds * 60)], ["idle", *names, "bad"])
+    learned = learn_decision_list(table.coalesce(2), ["idle", *names], F.col("bad"))
+    assert sorted(len(rule.conditions) for rule in learned.rules) == [1] * 13 + [6]
+    assert table.where(learned.first_match().isNotNull() != F.col("bad")).count() == 0
+
+
+def test_random_labels_give_no_rules(spark):
+    lot = random.Random(5)
+    table = spark.createDataFrame([(lot.random(), lot.random(), lot.random() < 0.4) for _ in range(900)], [*"xyz"])
+    assert learn_decision_list(table, ["x", "y"], F.col("z")) == DecisionList()
+
+
 def test_the_first_covering_rule_is_reported_and_missing_values_meet_no_condition(spark):
     high, middle = Rule((Condition("x", True, 5.0),)), Rule((Condition("x", True, 1.0), Condition("x", False, 9.0)))
     table = spark.createDataFrame([(7.0,), (5.0,), (1.0,), (None,), (float("nan"),)], "x double")
