@@ -74,9 +74,13 @@ def gradients(weights: Weights, inputs: np.ndarray, labels: np.ndarray) -> tuple
 
 
 class Adam:
-    """Updates weights in place by the rule of Kingma and Ba (2015), with their decay rates."""
+    """Updates weights in place by the rule of Kingma and Ba (2015), with their decay rates.
 
-    def __init__(self, weights: Weights, learning_rate: float) -> None:
+    ``paces`` holds factors on the learning rate for some of the weights.
+    """
+
+    def __init__(self, weights: Weights, learning_rate: float, paces: Weights) -> None:
+        self.paces = paces
         self.weights = weights
         self.learning_rate = learning_rate
         self.moments = {name: np.zeros((2, *value.shape), value.dtype) for name, value in weights.items()}
@@ -89,7 +93,7 @@ class Adam:
             mean, square = self.moments[name]
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-6)
+            self.weights[name] -= rate * self.paces.get(name, 1) * mean / (np.sqrt(square) + 1e-6)
 
 
 def _states(weights: Weights, inputs: np.ndarray, trace: list | None = None) -> np.ndarray:

@@ -13,6 +13,8 @@ The model is fitted on a bounded sample of the labelled documents, broadcast, an
 from __future__ import annotations
 
 import io
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 
 from rubric_spark import files, runtime
 from rubric_spark.llm import recurrent
-from rubric_spark.llm.batches import ragged, slices, text_of, text_udf
-from rubric_spark.llm.toxicity_inputs import CHANNELS, Windows, telling_features
+from rubric_spark.llm.batches import slices, text_of, text_udf
+from rubric_spark.llm.toxicity_inputs import CHANNELS, SHARED_EMBEDDINGS, Windows, telling_features
 from rubric_spark.llm.words import ALPHANUMERIC, Words, window_hashes
+from rubric_spark.modeling.descent import minimize
 from rubric_spark.operators.columns import named, require_columns, unused_name
 
 THRESHOLD = 0.3
@@ -32,6 +35,9 @@ _WINDOWS_AT_ONCE = 512
 # The weights of a document's evidence that give it its worst window's score, and how hard the fit is pulled to them.
 _WORST_WINDOW_ONLY = np.array([1.0, 0.0, 0.0, 0.0])
 _RIDGE = 1.0
+# Shared embeddings stand for many rare features each. They start this small and learn at this share of the rate, or the
+# network would memorize its examples by them.
+_SHARED_SPREAD, _SHARED_RATE = 0.002, 0.01
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,9 @@ class ToxicityConfig:
     """The network's shape and its training.
 
     Of each class, at most ``max_documents`` whole documents with at most ``max_bytes`` of text are learned from.
-    ``max_features`` bounds each channel's embeddings, and with them the size of the model.
+    ``max_features`` bounds each channel's own embeddings, and with them the size of the model; all other features share
+    some. One document in ``validate_one_in`` is set aside to choose the number of passes: more are tried until
+    ``patience`` in a row have not lowered the loss there by ``tolerance``. The model is then trained on all documents.
     """
 
     window_words: int = 32
@@ -49,7 +57,9 @@ class ToxicityConfig:
     max_features: int = 50_000
     max_documents: int = 2_000
     max_bytes: int = 8 << 20
-    passes: int = 3
+    validate_one_in: int = 5
+    patience: int = 2
+    tolerance: float = 0.002
     steps_per_pass: int = 100
     batch_size: int = 96
     learning_rate: float = 0.01
@@ -58,6 +68,8 @@ class ToxicityConfig:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window_words:
             raise ValueError("stride must be between 1 and window_words, or words would be skipped")
+        if self.validate_one_in < 2 or self.patience < 1 or self.tolerance <= 0:
+            raise ValueError("validate_one_in must be at least 2, patience at least 1, and tolerance above 0")
 
 
 @dataclass(frozen=True)
@@ -138,13 +150,13 @@ def _scores(
     scores = np.zeros(len(texts))
     if weights:
         windows = Windows.of(texts, known, window_words, stride)
-        scores[np.unique(windows.texts)] = recurrent.sigmoid(_evidence(windows, weights) @ weights["document"])
+        evidence = _evidence(windows, _window_logits(windows, weights))
+        scores[np.unique(windows.texts)] = recurrent.sigmoid(evidence @ weights["document"])
     return scores
 
 
-def _evidence(windows: Windows, weights: recurrent.Weights) -> np.ndarray:
+def _evidence(windows: Windows, found: np.ndarray) -> np.ndarray:
     """Per text with words: its worst window's log-odds, the logs of its scores' sum and of its window count, and 1."""
-    found = _window_logits(windows, weights)
     _, firsts, counts = np.unique(windows.texts, return_index=True, return_counts=True)
     log_sums = np.logaddexp.reduceat(-np.logaddexp(0, -found), firsts)
     return np.column_stack([np.maximum.reduceat(found, firsts), log_sums, np.log(counts), np.ones(len(firsts))])
@@ -163,10 +175,10 @@ def _embed(features: dict[str, pa.ListArray], weights: recurrent.Weights) -> np.
     """A vector per word: for each channel the squashed sum of the embeddings of the word's features."""
     parts = []
     for channel in CHANNELS:
-        offsets, rows = features[channel].offsets.to_numpy(), features[channel].values.to_numpy()
+        offsets, rows = features[channel].offsets.to_numpy(), features[channel].values.to_numpy().astype(np.intp)
         sums = np.zeros((len(offsets) - 1, weights[channel].shape[1]), np.float32)
         filled = np.flatnonzero(np.diff(offsets))
-        sums[filled] = np.tanh(np.add.reduceat(weights[channel][rows], offsets[filled]))
+        sums[filled] = np.tanh([np.add.reduceat(axis.take(rows), offsets[filled]) for axis in weights[channel].T]).T
         parts.append(sums)
     return np.hstack(parts)
 
@@ -217,41 +229,69 @@ def _without_near_copies(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
 
 
 def _train(texts: pa.Array, toxic: np.ndarray, config: ToxicityConfig) -> tuple[dict, recurrent.Weights]:
+    passes = _best_passes(texts, toxic, config)
+    return next(itertools.islice(_after_each_pass(texts, toxic, config), passes - 1, None))
+
+
+def _best_passes(texts: pa.Array, toxic: np.ndarray, config: ToxicityConfig) -> int:
+    """The number of passes after which the loss is lowest on documents set aside; 1 if there are too few for that."""
+    aside = np.where(toxic, np.cumsum(toxic), np.cumsum(~toxic)) % config.validate_one_in == 0
+    if not aside.any():
+        return 1
+    best, lowest, unseen = 0, np.inf, texts.filter(aside)
+    for passes, model in enumerate(_after_each_pass(texts.filter(~aside), toxic[~aside], config), 1):
+        scores = [_scores(unseen[part], *model, config.window_words, config.stride) for part in slices(unseen)]
+        loss = -np.mean(np.log(np.maximum(1 - np.abs(np.concatenate(scores) - toxic[aside]), 1e-9)))
+        if loss < lowest - config.tolerance:
+            best, lowest = passes, loss
+        if passes - best >= config.patience:
+            return best
+
+
+def _after_each_pass(
+    texts: pa.Array, toxic: np.ndarray, config: ToxicityConfig
+) -> Iterator[tuple[dict, recurrent.Weights]]:
+    """The known features and the weights after one pass, after two, and so on without end."""
     random = np.random.default_rng(config.seed)
     weights = recurrent.initial_weights(len(CHANNELS) * config.embedding_size, config.hidden_size, random)
     known = {}
     for channel, (hashes, ratios) in telling_features(texts, toxic, config.max_features).items():
         known[channel] = hashes
-        # Embeddings start along one direction at their log-count ratio (Wang and Manning, 2012).
-        weights[channel] = np.outer(ratios, np.full(config.embedding_size, 0.05)).astype(np.float32)
+        # Own embeddings start along one direction at their log-count ratio (Wang and Manning, 2012).
+        own = np.outer(ratios, np.full(config.embedding_size, 0.05))
+        shared = random.normal(0, _SHARED_SPREAD, (SHARED_EMBEDDINGS, config.embedding_size))
+        weights[channel] = np.vstack([own, shared]).astype(np.float32)
     parts = list(slices(texts))
     pieces = [Windows.of(texts[part], known, config.window_words, config.stride) for part in parts]
     windows = Windows.joined(pieces, [part.start for part in parts])
     clean_windows = np.flatnonzero(~toxic[windows.texts])
     last_windows = np.flatnonzero(np.diff(windows.texts, append=len(toxic)))
 
-    optimizer = recurrent.Adam(weights, config.learning_rate)
-    for done in range(config.passes):
-        judge = _window_logits if done else _strongest_word
-        suspicion = np.concatenate([judge(piece, weights) for piece in pieces])
+    paces = {name: np.repeat([[1], [_SHARED_RATE]], [len(own), SHARED_EMBEDDINGS], 0) for name, own in known.items()}
+    optimizer = recurrent.Adam(weights, config.learning_rate, paces)
+    suspicion = np.concatenate([_strongest_word(piece, weights) for piece in pieces])
+    while True:
         worst = np.lexsort((suspicion, windows.texts))[last_windows]
         sources = (worst[toxic], worst[~toxic], clean_windows)
+        # A pass gives the mean of its steps' weights, which is steadier than the last (Polyak and Juditsky, 1992).
+        mean = dict.fromkeys(weights, 0)
         for _ in range(config.steps_per_pass):
             batch = np.concatenate([random.choice(source, config.batch_size // len(sources)) for source in sources])
             optimizer.step(_gradients(windows, batch, toxic, weights))
-    weights["document"] = _document_weights(np.vstack([_evidence(piece, weights) for piece in pieces]), toxic)
-    return known, weights
+            mean = {name: so_far + weights[name] / config.steps_per_pass for name, so_far in mean.items()}
+        suspicion = np.concatenate([_window_logits(piece, mean) for piece in pieces])
+        yield known, mean | {"document": _document_weights(_evidence(windows, suspicion), toxic)}
 
 
 def _document_weights(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by steps that cannot overshoot, since the loss curves no more than ``bound`` anywhere."""
-    bound = evidence.T @ evidence / 4 + _RIDGE * np.eye(evidence.shape[1])
-    fitted, step = _WORST_WINDOW_ONLY, np.inf
-    while np.abs(step).max() > 1e-5:
-        errors = recurrent.sigmoid(evidence @ fitted) - toxic
-        step = np.linalg.solve(bound, evidence.T @ errors + _RIDGE * (fitted - _WORST_WINDOW_ONLY))
-        fitted = fitted - step
-    return fitted
+    """Logistic regression on the evidence, pulled towards the worst window's own score."""
+
+    def objective(fitted: np.ndarray) -> tuple[float, np.ndarray]:
+        found, drift = evidence @ fitted, fitted - _WORST_WINDOW_ONLY
+        loss = np.sum(np.logaddexp(0, found) - toxic * found) + _RIDGE / 2 * drift @ drift
+        return loss, evidence.T @ (recurrent.sigmoid(found) - toxic) + _RIDGE * drift
+
+    return minimize(objective, _WORST_WINDOW_ONLY, tolerance=1e-6, max_iter=1000)[0]
 
 
 def _strongest_word(windows: Windows, weights: recurrent.Weights) -> np.ndarray:
@@ -260,13 +300,17 @@ def _strongest_word(windows: Windows, weights: recurrent.Weights) -> np.ndarray:
 
 
 def _gradients(windows: Windows, batch: np.ndarray, toxic: np.ndarray, weights: recurrent.Weights) -> recurrent.Weights:
-    words = windows.words[batch].T
-    features = {channel: listed.take(words.ravel()) for channel, listed in windows.features.items()}
+    words, places = np.unique(windows.words[batch].T, return_inverse=True)
+    features = {channel: listed.take(words) for channel, listed in windows.features.items()}
     vectors = _embed(features, weights)
-    found, d_inputs = recurrent.gradients(weights, vectors.reshape(*words.shape, -1), toxic[windows.texts[batch]])
-    d_sums = d_inputs.reshape(vectors.shape) * (1 - vectors**2)
+    found, d_inputs = recurrent.gradients(weights, vectors[places], toxic[windows.texts[batch]])
+    d_sums = _sums_by(places.ravel(), d_inputs.reshape(places.size, -1).T, len(words)) * (1 - vectors**2)
     for channel, d_channel in zip(CHANNELS, np.hsplit(d_sums, len(CHANNELS))):
-        holders, _ = ragged(features[channel].value_lengths().to_numpy())
-        found[channel] = np.zeros_like(weights[channel])
-        np.add.at(found[channel], features[channel].values.to_numpy(), d_channel[holders])
+        by_feature = d_channel.T.repeat(features[channel].value_lengths().to_numpy(), axis=1)
+        found[channel] = _sums_by(features[channel].values.to_numpy(), by_feature, len(weights[channel]))
     return found
+
+
+def _sums_by(rows: np.ndarray, axes: np.ndarray, count: int) -> np.ndarray:
+    """A table of ``count`` rows, into which the vectors with these ``axes`` are added."""
+    return np.column_stack([np.bincount(rows, axis, count) for axis in axes])

@@ -15,10 +15,12 @@ from rubric_spark.llm.words import ALPHANUMERIC, Words, short_hashes
 CHANNELS = ("word", "character")
 # Lengths in bytes of the n-grams of a word, which is read with a space on either side.
 _GRAM_BYTES = np.array([4, 5, 6])
-# So many of the most frequent words are read for context, whether or not they tell the classes apart.
+# So many of the most frequent words have their own embeddings, whether or not they tell the classes apart.
 _CONTEXT_WORDS = 200
 # Where the labels are too few to make anything significant, this many of the best n-grams still count.
 _FEWEST_GRAMS = 10
+# Features without an embedding of their own share this many per channel, by their hashes.
+SHARED_EMBEDDINGS = 1 << 12
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,8 @@ class Windows:
     """The windows of some texts.
 
     ``words`` has a row per window with the numbers of its words; ``texts`` says which text each window is from.
-    ``features`` lists per channel and word number the known features; the word that fills short texts has none.
+    ``features`` lists per channel and word number the rows of its embeddings: first those of the known features, then
+    the shared ones. Only the word that fills short texts has none.
     """
 
     words: np.ndarray
@@ -45,7 +48,8 @@ class Windows:
         listed = {}
         for channel, (holders, hashes) in features.items():
             rows = places_in(known[channel], hashes)
-            listed[channel] = lists_by_owner(holders[rows >= 0], rows[rows >= 0], count + 1)
+            shared = len(known[channel]) + (hashes % SHARED_EMBEDDINGS).astype(np.int32)
+            listed[channel] = lists_by_owner(holders, np.where(rows >= 0, rows, shared), count + 1)
         return cls(filled, owners, listed)
 
     @classmethod
@@ -60,7 +64,7 @@ class Windows:
 
 
 def telling_features(texts: pa.Array, toxic: np.ndarray, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per channel the hashes of the features worth an embedding, and each one's log-count ratio between the classes.
+    """Per channel the hashes of the features worth an embedding of their own, and each one's log-count ratio.
 
     A feature counts if its likelihood-ratio statistic is more than chance would give to any of so many, so the
     network has no rare words by which to memorize its examples. At most ``most`` are taken, the strongest first, and
