@@ -2,14 +2,17 @@
 
 The value is matched against words, dates, repeats, sequences and keyboard walks. Dynamic programming then finds the
 cheapest way to spell it from those matches and from brute-force spans (after Wheeler, "zxcvbn: low-budget password
-strength estimation", 2016). Costs are base-10 logarithms of guesses, so they add up, and time is linear in the length.
+strength estimation", 2016). Costs are base-10 logarithms of guesses, so they add up. Time is linear in the length,
+and so is memory, at some twenty bytes per character.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 import string
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -39,7 +42,8 @@ _KEY_STEPS = {(0, -1), (0, 1), (-1, 0), (-1, 1), (1, -1), (1, 0)}
 _PLAIN = str.maketrans(string.ascii_uppercase + "l4@31!05$7", string.ascii_lowercase.replace("l", "i") + "iaaeiiosst")
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase, string.punctuation + " ")
 _OTHER_CHARACTERS = 100
-_SEPARATORS = tuple("_-. ")
+# What may follow a word, with its cost. A space is tried first.
+_SEPARATORS = {" ": 0.0} | dict.fromkeys("_-.!?", math.log10(6))
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
 _YEARS = 200
@@ -49,9 +53,12 @@ _DATES = {f"(?=({_YEAR}))": _YEARS} | {
     for year in (_YEAR, "[0-9]{2}")
     for first, second, third in ((_DAY, _MONTH, year), (_MONTH, _DAY, year), (year, _MONTH, _DAY))
 }
-_REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
+# Short units are found by a pattern. Longer ones are found by anchors, pieces of half that length that occur again.
+_ANCHOR = 16
+_SHORT_REPEAT = re.compile(rf"(.{{1,{2 * _ANCHOR}}}?)\1++", re.DOTALL)
+_PATTERNS = ("brute_force", "word", "date", "repeat", "sequence", "keyboard_walk")
 _SHORTEST_RUN = 3
-# An attacker must also guess what kind of piece comes next.
+# An attacker must also guess what kind of piece comes next, unless a word and a separator announce more words.
 _JOINT_COST = math.log10(6)
 
 
@@ -64,34 +71,40 @@ class Piece(NamedTuple):
     cost: float
 
 
-def ranked_words(words: Sequence[str]) -> dict[str, int]:
-    """Each word's rank from 1, with 0 for the beginnings of words, at which a search must go on."""
-    plain = [word.translate(_PLAIN) for word in words]
-    beginnings = {word[:length]: 0 for word in plain for length in range(1, len(word))}
-    return beginnings | {word: rank for rank, word in reversed(list(enumerate(plain, 1)))}
+def ranked_words(*dictionaries: Sequence[str]) -> dict[str, int]:
+    """Each word's best rank from 1 in any dictionary, with 0 for the beginnings of words, where a search must go on."""
+    ranked = sorted((rank, word.translate(_PLAIN)) for words in dictionaries for rank, word in enumerate(words, 1))
+    beginnings = {word[:length]: 0 for _, word in ranked for length in range(1, len(word))}
+    return beginnings | {word: rank for rank, word in reversed(ranked)}
 
 
-def guess_cost(value: str, ranks: dict[str, int]) -> tuple[float, list[Piece]]:
+def guess_cost(value: str, ranks: dict[str, int]) -> tuple[float, Iterator[Piece]]:
     """The least total cost of a value and the pieces that reach it; 0 and none for an empty value."""
-    ending_at = [[] for _ in range(len(value) + 1)]
-    for piece in matches(value, ranks):
-        ending_at[piece.end].append(piece)
-    per_character = brute_force_cost(value)
-    # cheapest[n] spells the first n characters and ends in last[n]. The best start of a brute-force span does not
-    # depend on where the span ends, so one start is enough to remember.
-    cheapest, last, brute_start = [-_JOINT_COST], [None], 0
-    for end in range(1, len(value) + 1):
-        brute = Piece("brute_force", brute_start, end, (end - brute_start) * per_character)
-        best = min([brute, *ending_at[end]], key=lambda piece: cheapest[piece.start] + piece.cost)
-        cheapest.append(cheapest[best.start] + _JOINT_COST + best.cost)
-        last.append(best)
-        if cheapest[end] < cheapest[brute_start] + brute.cost:
+    per_character, size = brute_force_cost(value), len(value) + 1
+    # cheapest[n] spells the first n characters, and its last piece has starts[n] and patterns[n]. The best start of a
+    # brute-force span does not depend on where the span ends, so one start is enough to remember.
+    cheapest, starts, patterns = array("d", [math.inf]) * size, array("i", [0]) * size, bytearray(size)
+    cheapest[0], brute_start, found = -_JOINT_COST, 0, matches(value, ranks)
+    piece = next(found, None)
+    for end in range(1, size):
+        while piece and piece.start < end:
+            if (total := cheapest[piece.start] + _JOINT_COST + piece.cost) < cheapest[piece.end]:
+                cheapest[piece.end], starts[piece.end] = total, piece.start
+                patterns[piece.end] = _PATTERNS.index(piece.pattern)
+            piece = next(found, None)
+        by_force = cheapest[brute_start] + (end - brute_start) * per_character
+        if by_force + _JOINT_COST <= cheapest[end]:
+            cheapest[end], starts[end], patterns[end] = by_force + _JOINT_COST, brute_start, 0
+        elif cheapest[end] < by_force:
             brute_start = end
-    pieces, end = [], len(value)
-    while end:
-        pieces.append(last[end])
-        end = last[end].start
-    return max(cheapest[-1], 0.0), pieces[::-1]
+    cuts = array("i", [len(value)])
+    while cuts[-1]:
+        cuts.append(starts[cuts[-1]])
+    pieces = (
+        Piece(_PATTERNS[patterns[end]], start, end, cheapest[end] - cheapest[start] - _JOINT_COST)
+        for start, end in pairwise(reversed(cuts))
+    )
+    return max(cheapest[-1], 0.0), pieces
 
 
 def brute_force_cost(value: str) -> float:
@@ -102,21 +115,11 @@ def brute_force_cost(value: str) -> float:
 
 
 def matches(value: str, ranks: dict[str, int]) -> Iterator[Piece]:
-    """All parts of a value that follow a pattern. They may overlap."""
-    yield from _words(value, ranks)
-    for pattern, dates in _DATES.items():
-        yield from (Piece("date", *found.span(1), math.log10(dates)) for found in re.finditer(pattern, value))
-    for found in _REPEAT.finditer(value):
-        times = len(found[0]) // len(found[1])
-        yield Piece("repeat", *found.span(), guess_cost(found[1], ranks)[0] + math.log10(times))
-    for start, steps in _runs(value, _alphabet_step, turns=False):
-        yield Piece("sequence", start, start + len(steps) + 1, math.log10(2 * len(string.ascii_lowercase) * len(steps)))
-    for start, steps in _runs(value, _key_step, turns=True):
-        end, legs = start + len(steps) + 1, len(list(groupby(steps)))
-        shifted = sum(any(key in row for row in _SHIFTED_ROWS) for key in value[start:end])
-        cost = math.log10(len(_KEYS) * len(steps)) + legs * math.log10(len(_KEY_STEPS))
-        cost += _log_choose(len(steps), legs - 1) + _log_choose(end - start, shifted)
-        yield Piece("keyboard_walk", start, end, cost)
+    """All parts of a value that follow a pattern, by their starts. They may overlap."""
+    dates = [_dates(value, pattern, count) for pattern, count in _DATES.items()]
+    repeats = [_repeats(value, spans, ranks) for spans in (_short_repeats(value), _long_repeats(value))]
+    kinds = (_words(value, ranks), *dates, *repeats, _sequences(value), _keyboard_walks(value))
+    return heapq.merge(*kinds, key=lambda piece: piece.start)
 
 
 def _words(value: str, ranks: dict[str, int]) -> Iterator[Piece]:
@@ -127,11 +130,56 @@ def _words(value: str, ranks: dict[str, int]) -> Iterator[Piece]:
             if rank:
                 cost = math.log10(rank) + _disguise_cost(value[start:end])
                 yield Piece("word", start, end, cost)
-                if value.startswith(_SEPARATORS, end):
-                    yield Piece("word", start, end + 1, cost + math.log10(len(_SEPARATORS)))
+                if (separator := value[end : end + 1]) in _SEPARATORS:
+                    yield Piece("word", start, end + 1, cost + _SEPARATORS[separator] - _JOINT_COST)
             end += 1
 
 
+def _dates(value: str, pattern: str, count: int) -> Iterator[Piece]:
+    return (Piece("date", *found.span(1), math.log10(count)) for found in re.finditer(pattern, value))
+
+
+def _repeats(value: str, spans: Iterator[tuple[int, int, int]], ranks: dict[str, int]) -> Iterator[Piece]:
+    for start, length, times in spans:
+        cost = guess_cost(value[start : start + length], ranks)[0] + math.log10(times)
+        yield Piece("repeat", start, start + length * times, cost)
+
+
+def _short_repeats(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, the unit's length and the number of units of each repeat of a short unit."""
+    return ((found.start(), len(found[1]), len(found[0]) // len(found[1])) for found in _SHORT_REPEAT.finditer(value))
+
+
+def _long_repeats(value: str) -> Iterator[tuple[int, int, int]]:
+    """The same for units of any length: where an anchor occurs again, the agreement is followed in both directions."""
+    anchors, done = {}, 0
+    for place in range(len(value) - _ANCHOR + 1):
+        anchor = value[place : place + _ANCHOR]
+        if place >= done and (length := place - anchors.get(anchor, place)):
+            first, reached = place, done
+            while first > max(length, reached) and value[first - 1] == value[first - 1 - length]:
+                first -= 1
+            done = next((at for at in range(place, len(value)) if value[at] != value[at - length]), len(value))
+            if 2 * _ANCHOR < length <= done - first:
+                yield first - length, length, (done - first) // length + 1
+                anchors.clear()
+        if place % _ANCHOR == 0 and place >= done:
+            anchors[anchor] = place
+
+
+def _sequences(value: str) -> Iterator[Piece]:
+    for start, steps, _ in _runs(value, _alphabet_step, turns=False):
+        yield Piece("sequence", start, start + steps + 1, math.log10(2 * len(string.ascii_lowercase) * steps))
+
+
+def _keyboard_walks(value: str) -> Iterator[Piece]:
+    for start, steps, legs in _runs(value, _key_step, turns=True):
+        end = start + steps + 1
+        shifted = sum(any(key in row for row in _SHIFTED_ROWS) for key in value[start:end])
+        cost = math.log10(len(_KEYS) * steps) + legs * math.log10(len(_KEY_STEPS))
+        yield Piece("keyboard_walk", start, end, cost + _log_choose(steps, legs - 1) + _log_choose(steps + 1, shifted))
+
+
 def _disguise_cost(word: str) -> float:
     """What capitals and substituted letters add. All or only the first in capitals is tried first."""
     capitals = sum(map(str.isupper, word))
@@ -152,14 +200,16 @@ def _key_step(left: str, right: str) -> tuple[int, int] | None:
     return step if step in _KEY_STEPS else None
 
 
-def _runs(value: str, step: Callable[[str, str], object], turns: bool) -> Iterator[tuple[int, list]]:
-    """The longest runs in which each character is one step from the last, by their start and their steps."""
+def _runs(value: str, step: Callable[[str, str], object], turns: bool) -> Iterator[tuple[int, int, int]]:
+    """The longest runs in which each character is one step from the last: their start, steps and straight legs."""
     start = 0
-    for _, group in groupby((step(*pair) for pair in pairwise(value)), bool if turns else None):
-        steps = list(group)
-        if steps[0] and len(steps) + 1 >= _SHORTEST_RUN:
-            yield start, steps
-        start += len(steps)
+    for is_run, group in groupby((step(*pair) for pair in pairwise(value)), bool if turns else None):
+        steps = legs = 0
+        for _, leg in groupby(group):
+            steps, legs = steps + sum(1 for _ in leg), legs + 1
+        if is_run and steps + 1 >= _SHORTEST_RUN:
+            yield start, steps, legs
+        start += steps
 
 
 def _log_choose(total: int, chosen: int) -> float:

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rubric_spark import files
+from rubric_spark.functions.encoding import installed_vocabulary
 from rubric_spark.llm.batches import text_of, text_udf
 from rubric_spark.llm.guess_cost import COMMON_WORDS, guess_cost, ranked_words
 from rubric_spark.llm.spans import redacted, scan_where
@@ -29,6 +31,8 @@ _SHAPES = {
 }
 FIXED_KINDS = tuple(_SHAPES)
 KINDS = (*FIXED_KINDS, "credential")
+# Bounds the dictionary, which is broadcast.
+MAX_DICTIONARY_CHARACTERS = 2_000_000
 
 # What credentials are called, and the places where their values stand.
 _NAMES = r"pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|auth|private|secret)[_ -]?key"
@@ -46,7 +50,6 @@ _INDIRECT = (
     r"|[A-Za-z_.]+[(\[][\w.]*[)\]]?"
     r"|[A-Za-z_]+(?:\.[A-Za-z_]+)+"
 )
-_PLAIN_WORD = r"[^\W\d_]+(?:-[^\W\d_]+)*[!?:]?"
 _CUE = r"(?i:pass|pwd|secret|token|credential|key|authorization:)|://[^/:@]+:|AKIA|[0-9a-f]{24}"
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guesses_log10": pa.float64(), "pattern": pa.string()}
@@ -55,10 +58,19 @@ _SPAN = pa.struct(
 
 @dataclass(frozen=True)
 class SecretConfig:
-    """The log10 of the guesses from which a value is a credential, and the words an attacker tries, likeliest first."""
+    """The log10 of the guesses from which a value is a credential, and the words an attacker tries, likeliest first.
+
+    By default those are the :func:`vocabulary_words`. The commonest passwords and stand-ins are always tried too.
+    """
 
     min_guesses_log10: float = 8.0
-    words: tuple[str, ...] = tuple(COMMON_WORDS)
+    words: tuple[str, ...] | None = None
+
+
+def vocabulary_words(spark: SparkSession, path: str | None = None) -> list[str]:
+    """The words of a ``tokenizer.json`` that marks word ends, commonest first; some 30,000 of the installed one."""
+    ids = files.read_json(spark, path or installed_vocabulary("word_bpe_49k.json"))["model"]["vocab"]
+    return [token[:-4] for token in sorted(ids, key=ids.get) if re.fullmatch("[a-z]{2,}</w>", token)]
 
 
 def find_secrets(
@@ -71,21 +83,26 @@ def find_secrets(
     Long texts are read whole, repeated rows get equal results, an empty table stays empty, and a column named like
     an added one is replaced.
     """
-    return docs.withColumn(out_col, text_udf(_finder(config), pa.list_(_SPAN))(text_of(docs, text_col)))
+    scan = text_udf(_finder(docs.sparkSession, config), pa.list_(_SPAN))
+    return docs.withColumn(out_col, scan(text_of(docs, text_col)))
 
 
 def redact_secrets(
     docs: DataFrame, config: SecretConfig = SecretConfig(), text_col: str = "text", marker: str = "[REDACTED]"
 ) -> DataFrame:
     """All rows, with ``marker`` in place of the spans of :func:`find_secrets`. Other texts, null too, are unchanged."""
-    changed = redacted(text_of(docs, text_col), _finder(config), marker)
+    changed = redacted(text_of(docs, text_col), _finder(docs.sparkSession, config), marker)
     return docs.withColumn(text_col, F.coalesce(changed, named(text_col)))
 
 
-def _finder(config: SecretConfig) -> Callable[[pa.Array], pa.ListArray]:
-    scan = partial(_scan, ranks=ranked_words(config.words), least_cost=config.min_guesses_log10)
+def _finder(spark: SparkSession, config: SecretConfig) -> Callable[[pa.Array], pa.ListArray]:
+    words = vocabulary_words(spark) if config.words is None else config.words
+    if sum(map(len, words)) > MAX_DICTIONARY_CHARACTERS:
+        raise ValueError(f"The dictionary may have {MAX_DICTIONARY_CHARACTERS} characters at most")
+    ranks, least_cost = spark.sparkContext.broadcast(ranked_words(COMMON_WORDS, words)), config.min_guesses_log10
 
     def scan_for_secrets(texts: pa.Array) -> pa.ListArray:
+        scan = partial(_scan, ranks=ranks.value, least_cost=least_cost)
         return scan_where(_CUE, scan, _SPAN, texts)
 
     return scan_for_secrets
@@ -109,10 +126,8 @@ def _scan(text: str, ranks: dict[str, int], least_cost: float) -> list[tuple]:
 
 
 def _values_in_context(text: str) -> Iterator[tuple[int, int]]:
-    """Where values stand, but for references to credentials and the ordinary word that follows a name in prose."""
+    """Where values stand, but for references to credentials kept elsewhere."""
     for context in _CONTEXTS:
         for found in re.finditer(context, text, re.ASCII | re.IGNORECASE):
-            value = found[found.lastgroup]
-            is_prose = found.lastgroup == "bare" and re.fullmatch(_PLAIN_WORD, value) and value[1:].islower()
-            if not is_prose and not re.fullmatch(_INDIRECT, value):
+            if not re.fullmatch(_INDIRECT, found[found.lastgroup]):
                 yield found.span(found.lastgroup)

@@ -3,6 +3,7 @@
 import functools
 import math
 import random
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -51,6 +52,22 @@ def test_no_segmentation_is_cheaper(parts):
     assert "".join(value[piece.start : piece.end] for piece in pieces) == value
 
 
+@pytest.mark.parametrize(("length", "lead"), [(33, ""), (40, "dragon"), (500, "Summer2019")])
+def test_a_repeat_costs_little_more_than_its_unit_however_long_that_is(length, lead):
+    unit = "".join(random.Random(length).choices("BGJKQXZ#%&268", k=length))
+    assert guess_cost(lead + unit * 3, RANKS)[0] < guess_cost(lead + unit, RANKS)[0] + 2
+
+
+def test_a_long_value_needs_only_a_few_bytes_per_character():
+    lot = random.Random(11)
+    value = "".join(lot.choices([*"abcXYZ019", "pass", "qwer", "1999"], k=20_000)) + "we" * 10_000
+    tracemalloc.start()
+    pieces = sum(1 for _ in guess_cost(value, RANKS)[1])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pieces > 1000 and peak < 40 * len(value)
+
+
 def test_hard_values_in_credential_contexts_are_added(spark):
     expected = {
         'db_pwd = "T7#kq zLp9!"': ["T7#kq zLp9!"],
@@ -58,6 +75,12 @@ def test_hard_values_in_credential_contexts_are_added(spark):
         "postgres://app:Zq8!xLm2Rt@db/main": ["Zq8!xLm2Rt"],
         "Authorization: Bearer aK9zQ2xLp7Rv": ["aK9zQ2xLp7Rv"],
         "tool --api-key Hs73kLq0Zx run": ["Hs73kLq0Zx"],
+        "pwd=xkqzvbnwrtplmdhg": ["xkqzvbnwrtplmdhg"],
+        "mysql --password xkqzvbnwrtplmdhg": ["xkqzvbnwrtplmdhg"],
+        "passphrase: 'walnut harbor sleeve gravel'": ["walnut harbor sleeve gravel"],
+        "the token is 'expired'": [],
+        'pwd = "database"': [],
+        '"pwd": "Enter your current one"': [],
         "pwd: Password123": [],
         "pwd = 'your_api_key'": [],
         'pwd = "xxxxxxxxxxxxxxxxxxxxxxxx"': [],
