@@ -63,10 +63,11 @@ def judge_urls(
     """Add ``host``, ``path``, the deciding ``rule``, the ``alias_group``, its ``blocked_alias`` and the ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's path starts
-    with its own. The longest decides, and allow wins a tie. A URL that no rule fits is blocked if an address of its
-    group is, be that a page or only a link's target, and else allowed. ``redirects`` may add a crawler's log of
-    ``source`` and ``target`` URLs to the edges of :func:`alias_edges`. The id serves only to spread the pages of a
-    frequent URL over several tasks, and may be null.
+    with its own. The longest decides, and allow wins a tie. A URL that no rule fits goes by its address, which has no
+    default port, final dot or user name. If none fits that either, it is blocked if an address of its group is, be that
+    a page or only a link's target, and else allowed. ``redirects`` may add a crawler's log of ``source`` and ``target``
+    URLs to the edges of :func:`alias_edges`. The id serves only to spread the pages of a frequent URL over several
+    tasks, and may be null.
 
     A null URL, or one without ``://``, has an empty host and path and no group, and is allowed. Null or absent HTML
     declares nothing. A rule's null path fits all paths; rules without a host or a known verdict are ignored.
@@ -83,25 +84,32 @@ def judge_urls(
     url = named(url_col).cast("string")
     key, found = unused_name("url", pages), unused_name("found", pages)
     keyed = pages.withColumn(key, F.coalesce(url, F.lit("")))
-    page_urls = keyed.select(F.col(key).alias("url"), F.lit(True).alias("is_page"))
-    linked_urls = groups.select(F.concat(F.lit("http://"), "node"), F.lit(False))
-    every_url = page_urls.union(linked_urls).groupBy("url").agg(F.max("is_page").alias("is_page"))
-    ruled = _with_best_rule(every_url, rules, max_broadcast_bytes).withColumn("node", urls.address_of(F.col("url")))
-    ruled = salted_join(runtime.materialize(ruled, "ruled-urls"), groups, ["node"], "url", "left")
-    ruled = runtime.materialize(ruled.withColumn("alias_group", F.coalesce("component", "node")), "grouped-urls")
-
-    blocked = ruled.where(F.col("verdict") == BLOCK).groupBy("alias_group").agg(F.min("node").alias("blocked_alias"))
-    inherited = F.when(F.col("blocked_alias").isNotNull(), BLOCK).otherwise(ALLOW)
+    ruled = _with_best_rule(keyed.select(F.col(key).alias("url")).distinct(), rules, max_broadcast_bytes)
+    ruled = runtime.materialize(ruled.withColumn("node", urls.address_of(F.col("url"))), "ruled-urls")
+    addresses = _judge_addresses(ruled.select("node").dropna().distinct(), groups, rules, max_broadcast_bytes)
     outputs = ("host", "path", "rule", "alias_group", "blocked_alias", "verdict")
     verdicts = (
-        salted_join(ruled.where("is_page"), blocked, ["alias_group"], "url", "left")
-        .withColumn("verdict", F.coalesce("verdict", inherited))
+        salted_join(ruled, addresses, ["node"], "url", "left")
+        .withColumn("verdict", F.coalesce("verdict", "address_verdict", F.lit(ALLOW)))
         .select(F.col("url").alias(key), F.struct(*outputs).alias(found))
     )
     judged = salted_join(keyed, verdicts, [key], id_col)
     return judged.withColumns({name: F.col(found)[name] for name in outputs}).drop(key, found)
 
 
+def _judge_addresses(addresses: DataFrame, groups: DataFrame, rules: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """The ``address_verdict`` of each ``node``, be it a page's or a link's: its own rule's, or else its group's."""
+    grouped = addresses.join(groups, "node", "full").select(
+        "node", F.coalesce("component", "node").alias("alias_group"), F.concat(F.lit("http://"), "node").alias("url")
+    )
+    ruled = _with_best_rule(grouped, rules, max_broadcast_bytes).select("node", "alias_group", "verdict")
+    ruled = runtime.materialize(ruled, "ruled-addresses")
+    blocked = ruled.where(F.col("verdict") == BLOCK).groupBy("alias_group").agg(F.min("node").alias("blocked_alias"))
+    inherited = F.when(F.col("blocked_alias").isNotNull(), BLOCK)
+    judged = salted_join(ruled, blocked, ["alias_group"], "node", "left")
+    return judged.withColumn("address_verdict", F.coalesce("verdict", inherited)).drop("verdict")
+
+
 def _with_best_rule(rows: DataFrame, rules: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """Add to rows with distinct URLs their ``host`` and ``path``, and the ``rule`` and ``verdict`` if a rule fits."""
     require_columns(rules, "host", "path", "verdict")

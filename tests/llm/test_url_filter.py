@@ -80,6 +80,26 @@ def test_blocks_reach_all_aliases_but_those_allowed_explicitly(spark):
     assert {(row.alias_group, row.blocked_alias) for row in rows[:7]} == {("behind.org/1", "source.net/es/1")}
 
 
+def test_verdicts_on_a_random_link_graph_equal_a_plain_search_however_addresses_are_spelled(spark):
+    lot, ruled = random.Random(2), {"net/es/1": "block", "com/1": "allow", "org/1": None}
+    addresses = {f"h{at}.{ending}": ruled[ending] for at, ending in enumerate(lot.choices([*ruled], [1, 2, 8], k=150))}
+
+    def spelled(address):
+        host, _, path = address.partition("/")
+        return lot.choice(["http://{}/{}", "http://{}:80/{}", "https://{}:443/{}", "http://{}./{}"]).format(host, path)
+
+    links = {address: lot.choice([*addresses]) if lot.random() < 0.6 else address for address in [*addresses][:130]}
+    groups = smallest_reachable(addresses, links.items())
+    blocked = {groups[address] for address, verdict in addresses.items() if verdict == "block"}
+    expected = [addresses[address] or ("block" if groups[address] in blocked else "allow") for address in links]
+    pages = [(at, spelled(own), canonical(spelled(target))) for at, (own, target) in enumerate(links.items())]
+    unlinked = ("http://b.net:80/es/1", "https://f.net:443/fr/1", "http://e.net./es/1")
+    pages += [(at, url, None) for at, url in enumerate(unlinked, 1000)]
+    rows = sorted(judge_urls(spark.createDataFrame(pages, PAGES), rule_table(spark, URL_RULES)).collect())
+    assert [row.verdict for row in rows[:-3]] == expected and expected != [addresses[own] or "allow" for own in links]
+    assert {(row.rule, row.verdict) for row in rows[-3:]} == {(None, "block")}
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(spark.createDataFrame([], PAGES), rule_table(spark, {})).collect() == []
 
