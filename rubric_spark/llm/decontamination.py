@@ -2,12 +2,11 @@
 
 The hashes of all word windows of the benchmark are broadcast. Each task hashes every window of its documents, looks
 it up, and confirms a hit by comparing the words themselves, so the result is exact and the corpus is not shuffled.
-A benchmark too large for one broadcast is divided into shards, and the corpus is scanned once per shard.
+Hits on a benchmark too large for that are confirmed by a join instead (:mod:`rubric_spark.llm.benchmark_join`).
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,30 +14,33 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
 from rubric_spark.llm.batches import lists_by_owner, ragged, structs, text_of, text_udf
+from rubric_spark.llm.benchmark_join import confirmed_hits
 from rubric_spark.llm.spans import rewritten
 from rubric_spark.llm.words import ALPHANUMERIC, Words, window_hashes
-from rubric_spark.operators.columns import named, require_columns, unused_name
+from rubric_spark.operators.columns import column_or_null, named, require_columns, unused_name
+from rubric_spark.operators.joins import salted_join
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _REPORTED = {"n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string()), "hit_spans": _SPANS}
 _SCAN = pa.struct({**_REPORTED, "remainder": pa.string()})
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
 
 
 @dataclass(frozen=True)
 class DecontaminationConfig:
-    """The window length, and the most benchmark text per broadcast; its index is about eight times that size."""
+    """The window length, and the most benchmark text or findings to broadcast. A text's index is eight times that."""
 
     window_words: int = 10
-    shard_bytes: int = 16 << 20
+    broadcast_bytes: int = 16 << 20
 
     def __post_init__(self) -> None:
-        if min(self.window_words, self.shard_bytes) < 1:
-            raise ValueError("window_words and shard_bytes must be at least 1")
+        if min(self.window_words, self.broadcast_bytes) < 1:
+            raise ValueError("window_words and broadcast_bytes must be at least 1")
 
 
 def find_contamination(
@@ -88,42 +90,48 @@ def cut_contaminated_spans(
 def _scanned(
     docs: DataFrame, benchmark: DataFrame, config: DecontaminationConfig, text_col: str, cut: bool
 ) -> tuple[DataFrame, str]:
-    """The documents with the findings of all shards in one more column, and that column's name."""
+    """The documents with their findings in one more column, and that column's name."""
     require_columns(benchmark, "item_id", "text")
     text, scan = text_of(docs, text_col), unused_name("scan", docs)
     items = benchmark.select(F.col("item_id").cast("string"), text_of(benchmark, "text").alias("text")).distinct()
-    shards = _shard_count(items, config.shard_bytes)
-    for shard in range(shards):
-        own_items = items.where(_shard_of(shards) == shard)
-        earlier = [F.col(scan)] if shard else []
-        docs = runtime.materialize(docs, "scanned") if shard else docs
-        is_last = shard == shards - 1
-        docs = docs.withColumn(scan, _scan_column(own_items, config.window_words, cut and is_last, text, *earlier))
-    return docs, scan
+    if _size_of(items) > config.broadcast_bytes:
+        return _with_joined_findings(docs, items, config, text_col, cut, scan), scan
+    shared = docs.sparkSession.sparkContext.broadcast(_index(items.toArrow(), config.window_words))
 
+    def scan_for_benchmark(texts: pa.Array) -> pa.Array:
+        return _scan(texts, shared.value, cut)
 
-def _shard_of(shards: int) -> Column:
-    return F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
+    return docs.withColumn(scan, text_udf(scan_for_benchmark, _SCAN)(text)), scan
 
 
-def _shard_count(items: DataFrame, shard_bytes: int) -> int:
-    """A number of shards none of which holds more than ``shard_bytes`` besides its longest item."""
-    size, shards = F.octet_length(F.concat_ws(" ", "item_id", "text")), 1
-    while True:
-        loads = items.groupBy(_shard_of(shards).alias("shard")).agg((F.sum(size) - F.max(size)).alias("load"))
-        fullest = loads.agg(F.max("load")).first()[0] or 0
-        if fullest <= shard_bytes:
-            return shards
-        shards = math.ceil(shards * fullest / shard_bytes)
+def _size_of(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def _scan_column(items: DataFrame, window_words: int, cut: bool, *columns: Column) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(_index(items.toArrow(), window_words))
-
-    def scan_for_benchmark(texts: pa.Array, earlier: pa.Array | None = None) -> pa.Array:
-        return _scan(texts, earlier, shared.value, cut)
-
-    return text_udf(scan_for_benchmark, _SCAN)(*columns)
+def _with_joined_findings(
+    docs: DataFrame, items: DataFrame, config: DecontaminationConfig, text_col: str, cut: bool, scan: str
+) -> DataFrame:
+    """Find the hits of each distinct text, and give them to the documents by a digest of that text."""
+    text, digest, lot = text_of(docs, text_col), unused_name("digest", docs), unused_name("lot", docs)
+    keyed = docs.withColumns({digest: F.unhex(F.sha2(text, 256)), lot: column_or_null(docs, "doc_id")})
+    hits = confirmed_hits(keyed.select(F.col(digest).alias("digest"), text.alias("text")), items, config.window_words)
+    hits = hits.select(F.col("digest").alias(digest), F.struct("n_hit", "item_ids", "hit_spans").alias(scan))
+    hits = runtime.materialize(hits, "findings")
+    if _size_of(hits) <= config.broadcast_bytes:
+        joined = keyed.join(F.broadcast(hits), digest, "left")
+    else:
+        joined = salted_join(keyed, hits, [digest], lot, "left")
+
+    def cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+        return rewritten(texts, spans, "")
+
+    nothing = {"n_hit": F.lit(0), "item_ids": F.array(), "hit_spans": F.array()}
+    found = {name: F.coalesce(F.col(scan)[name], empty) for name, empty in nothing.items()}
+    found["n_words"] = F.regexp_count(text, F.lit(_WORD)).cast("long")
+    if cut:
+        hit_text = F.when(F.col(scan).isNotNull(), text).otherwise("")
+        found["remainder"] = text_udf(cut_spans, pa.string())(hit_text, found["hit_spans"])
+    return joined.withColumn(scan, F.struct(*(value.alias(name) for name, value in found.items()))).drop(digest, lot)
 
 
 def _index(items: pa.Table, window_words: int) -> dict:
@@ -168,13 +176,10 @@ def _occurrences(words: Words, index: dict) -> Iterator[tuple[int, np.ndarray, n
         yield length, firsts[hits[confirmed]], numbers[confirmed], items.to_pylist()
 
 
-def _scan(texts: pa.Array, earlier: pa.StructArray | None, index: dict, cut: bool) -> pa.StructArray:
+def _scan(texts: pa.Array, index: dict, cut: bool) -> pa.StructArray:
     words = Words.of(texts, ALPHANUMERIC)
     is_hit = np.zeros(len(words.starts), bool)
     items_by_text = defaultdict(set)
-    if earlier is not None:
-        is_hit = _within(words, earlier.field("hit_spans"))
-        items_by_text.update(enumerate(map(set, earlier.field("item_ids").to_pylist())))
     for length, firsts, phrases, items in _occurrences(words, index):
         is_hit[firsts[:, None] + np.arange(length)] = True
         for text, phrase in set(zip(words.text_numbers(firsts).tolist(), phrases.tolist())):
@@ -194,12 +199,3 @@ def _scan(texts: pa.Array, earlier: pa.StructArray | None, index: dict, cut: boo
         hit_spans=spans,
         remainder=rewritten(texts, spans, "") if cut else pa.nulls(len(texts), pa.string()),
     )
-
-
-def _within(words: Words, spans: pa.ListArray) -> np.ndarray:
-    """Which words begin inside one of their text's ordered, disjoint spans."""
-    every = np.arange(len(words.starts))
-    places = words.text_numbers(every) << 32 | words.spans(every, every)[0]
-    owners, _ = ragged(spans.value_lengths().to_numpy())
-    edges = owners[:, None] << 32 | np.column_stack(spans.flatten().flatten())
-    return np.searchsorted(edges.ravel(), places, "right") % 2 == 1

@@ -33,7 +33,7 @@ def build(keys: np.ndarray, counts: np.ndarray, floors: np.ndarray, bits_per_ent
     bits = np.zeros(1 + int(levels.sum()) * bits_per_entry // 64, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(bits, *_addresses(keys, level, len(bits)))
+        np.bitwise_or.at(bits, *addresses(keys, level, len(bits)))
     return bits
 
 
@@ -41,7 +41,7 @@ def probe(bits: np.ndarray, keys: np.ndarray, top_level: int) -> np.ndarray:
     """Each key's level, and 0 for one that the filter does not hold."""
     levels, present = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     for level in range(1, top_level + 1):
-        places, masks = _addresses(keys[present], level, len(bits))
+        places, masks = addresses(keys[present], level, len(bits))
         present = present[bits[places] & masks == masks]
         if not len(present):
             break
@@ -49,9 +49,10 @@ def probe(bits: np.ndarray, keys: np.ndarray, top_level: int) -> np.ndarray:
     return levels
 
 
-def _addresses(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def addresses(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The word that holds each key's entry for this level, and its bits there."""
     hashes = mix(keys + np.uint64(level * int(GOLDEN) % 2**64))
-    shifts = 6 * np.arange(_BITS_PER_INSERTION, dtype=np.uint64)[:, None]
-    masks = np.bitwise_or.reduce(np.uint64(1) << (hashes >> shifts & 63), axis=0)
+    masks = np.zeros(len(keys), np.uint64)
+    for bit in range(_BITS_PER_INSERTION):
+        masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
     return ((hashes >> 32) * np.uint64(size) >> 32).view(np.int64), masks
