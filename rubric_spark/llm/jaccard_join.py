@@ -2,15 +2,16 @@
 
 The shingles of the corpus are put in one order, rarest first, and that order is cut into fragments
 (:mod:`rubric_spark.llm.shingle_order`). The overlap of two documents is counted separately in each fragment, and the
-partial counts are summed per pair (Rong et al., "Fast and scalable distributed set similarity joins", 2017).
+partial counts are summed per pair (:mod:`rubric_spark.llm.overlaps`; Rong et al., "Fast and scalable distributed set
+similarity joins", 2017).
 
-Only pairs that can still change the groups are counted, and no link between groups is lost:
+Only sets that can still change the groups are brought together, and no link between groups is lost:
 
 * Equal sets are represented by one of them.
 * Two similar sets share a shingle early in the order, with enough shingles left after it in both (the prefix and
   position filters of Xiao et al., "Efficient similarity joins for near duplicate detection", 2008).
 * The holders of a shingle are first compared with the most typical one among them. That joins a group of near
-  copies at linear cost. Then all pairs whose documents are still in different groups are compared.
+  copies at linear cost. Then each set is compared with the blocks in which it may link with another group.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 
 from rubric_spark import runtime
 from rubric_spark.llm.batches import text_of
+from rubric_spark.llm.overlaps import links_in_tiles, with_blocks
 from rubric_spark.llm.shingle_order import ordered_sets
 from rubric_spark.llm.stars import parts_for, star_components
 from rubric_spark.operators.columns import named, require_columns, unused_name
-from rubric_spark.operators.joins import salt_hot_keys, salted_join
+from rubric_spark.operators.joins import broadcast_if_few, salted_join
 
 # Every step is stored before the next begins, so the shuffle files that made it are not needed again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -82,11 +84,11 @@ def similar_pairs(
     with runtime.session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
         index = _Index.of(docs, config, id_col, text_col)
         apart = index.postings.drop("other").withColumn("component", F.col("node"))
-        links = _links(_pairs(_across_components(apart, config.ratio)), index.distinct, config.ratio)
+        links = links_in_tiles(_across_components(apart, config.ratio), index.distinct, config.ratio, every_link=True)
     members = index.members(index.distinct.withColumnRenamed("node", "leader"))
-    jaccard = "overlap / (size_a + size_b - overlap) AS jaccard"
+    ends = F.least("a", "b")["id"].alias("class_a"), F.greatest("a", "b")["id"].alias("class_b")
     return (
-        links.selectExpr("a.id AS class_a", "b.id AS class_b", "overlap", jaccard),
+        links.select(*ends, "overlap", "jaccard"),
         members.select(F.col("row_key.id").alias(id_col), "n_shingles", F.col("leader.id").alias("class_id")),
     )
 
@@ -96,13 +98,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group of :func:`similar_groups`, the one with the smallest id, with all its columns.
 
-    Of rows that are equal in id and text one stays. Wordless texts form no groups, so they stay.
+    Of rows that are equal in id and text one stays. Wordless texts form no groups, so they stay. Once the groups are
+    known, the texts are shuffled once, or not at all if few rows go.
     """
     key = unused_name("row_key", docs)
     members = _group_members(docs, config, id_col, text_col)
-    leaders = members.where(F.col("row_key") == F.col("leader")).select(F.col("leader").alias(key))
-    keyed = docs.withColumn(key, _row_key(id_col, text_col))
-    return keyed.join(leaders.distinct(), key, "left_semi").dropDuplicates([key]).drop(key)
+    copies = members.groupBy(F.col("row_key").alias(key), (F.col("row_key") == F.col("leader")).alias("leads")).count()
+    affected = runtime.materialize(copies.where("not leads or count > 1"), "duplicates")
+    keyed, repeated = docs.withColumn(key, _row_key(id_col, text_col)), affected.where("leads").select(key)
+    kept = keyed.join(broadcast_if_few(affected.select(key)), key, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(broadcast_if_few(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -133,8 +140,11 @@ class _Index:
         parts = parts_for(sets, linkable.agg(F.sum(F.size("prefix"))).first()[0] or 0)
         contents = [F.min_by(name, "row_key").alias(name) for name in ("n_shingles", "n_shared", "prefix", "segments")]
         distinct = linkable.groupBy("fingerprint").agg(F.min("row_key").alias("node"), *contents)
+        # Sets that have their commonest shingle in common are likely to be relatives.
+        distinct = distinct.withColumn("family", F.array_max(F.flatten("segments")))
         distinct = runtime.materialize(distinct.coalesce(parts), "distinct-sets")
-        postings = runtime.materialize(_shared_postings(distinct, config.ratio).coalesce(parts), "postings")
+        postings = _shared_postings(with_blocks(distinct, config.block_bytes), config.ratio)
+        postings = runtime.materialize(postings.coalesce(parts), "postings")
         return cls(sets, distinct, postings, parts)
 
     def members(self, leaders: DataFrame) -> DataFrame:
@@ -157,12 +167,15 @@ def _group_members(docs: DataFrame, config: JaccardConfig, id_col: str, text_col
 def _components(index: _Index, ratio: Fraction) -> DataFrame:
     """For each distinct set that has a link, its ``node`` and the smallest node of its ``component``."""
     near_centre = index.postings.where((F.col("node") != F.col("other.node")) & _may_link(F.col("other"), ratio))
-    early = star_components(_links(_pairs(near_centre), index.distinct, ratio))
+    there = F.struct("node", "block", F.col("other.block").alias("visited"))
+    back = F.struct("other.node", "other.block", F.col("block").alias("visited"))
+    visits = runtime.materialize(near_centre.select(F.inline(F.array(there, back))).distinct(), "visits")
+    early = star_components(links_in_tiles(visits, index.distinct, ratio, every_link=False))
     placed = _with_component(index.postings.drop("other"), early).coalesce(index.parts)
-    remaining = _pairs(_across_components(runtime.materialize(placed, "postings"), ratio))
-    if remaining.isEmpty():
+    visits = _across_components(runtime.materialize(placed, "postings"), ratio)
+    if visits.isEmpty():
         return early
-    return star_components(_links(remaining, index.distinct, ratio).select("a", "b").union(early))
+    return star_components(links_in_tiles(visits, index.distinct, ratio, every_link=False).union(early))
 
 
 def _shared_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -172,9 +185,9 @@ def _shared_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
     the least of its own, so in a group of edited copies it is the one closest to the original.
     """
     postings = sets.select("*", F.posexplode("prefix").alias("place", "shingle")).selectExpr(
-        "shingle", "node", "n_shingles AS size", "n_shared - place AS rest"
+        "shingle", "node", "block", "n_shingles AS size", "n_shared - place AS rest"
     )
-    holder = F.struct((F.col("rest") / F.col("size")).alias("share"), "node", "size", "rest")
+    holder = F.struct((F.col("rest") / F.col("size")).alias("share"), "node", "block", "size", "rest")
     centres = (
         postings.groupBy("shingle")
         .agg(F.max(holder).alias("other"), F.count("*").alias("holders"))
@@ -185,52 +198,26 @@ def _shared_postings(sets: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _across_components(postings: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each posting beside every ``other`` holder of its shingle that is in another component and may link with it.
+    """The blocks to be ``visited`` by each set: those in which a set of another component may link with it.
 
-    A posting meets whole components first and their members only then, so pairs within one are never formed.
+    At each shingle, the blocks whose holders are all of one component form one party, and every other block its own. A
+    posting meets parties first and their blocks only then, so neither a component nor a block is spelled out in pairs.
     """
-    smaller = postings.where(_may_be_smaller(F.col("rest"), F.col("size"), ratio)).select(
-        "shingle", F.col("component").alias("other_component"), F.struct("node", "size", "rest").alias("other")
-    )
-    keys = ["shingle", "other_component"]
-    best_case = F.struct(F.min("other.size").alias("size"), F.max("other.rest").alias("rest"))
-    components = smaller.groupBy(*keys).agg(best_case.alias("best_case"))
-    meetings = salted_join(postings, components, ["shingle"], "node").where(
-        (F.col("component") != F.col("other_component"))
-        & (F.col("best_case.size") <= F.col("size"))
-        & _may_link(F.col("best_case"), ratio)
-    )
-    in_order = F.struct("other.size", "other.node") < F.struct("size", "node")
-    sized_by = postings.withColumnRenamed("component", "other_component")
-    return salted_join(smaller, meetings, keys, "other", sized_by=sized_by).where(
-        in_order & _may_link(F.col("other"), ratio)
-    )
-
-
-def _pairs(meetings: DataFrame) -> DataFrame:
-    ends = ("node", "other.node")
-    pairs = meetings.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-    return runtime.materialize(pairs, "pairs")
-
-
-def _links(pairs: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs whose overlaps, counted fragment by fragment, add up to the threshold."""
-
-    def segments(end: str) -> DataFrame:
-        wanted = sets.join(pairs.select(F.col(end).alias("node")).distinct(), "node", "left_semi")
-        columns = (F.col("node").alias(end), F.col("n_shingles").alias(f"size_{end}"))
-        cut = wanted.select(*columns, F.posexplode("segments").alias("fragment", f"segment_{end}"))
-        return cut.where(F.size(f"segment_{end}") > 0)
-
-    halves = salted_join(pairs, segments("a"), ["a"], "b")
-    left, right = salt_hot_keys(halves, segments("b"), ["b"], "a", "salt", sized_by=pairs)
-    partial = F.size(F.array_intersect("segment_a", "segment_b"))
-    return (
-        left.join(right, ["b", "fragment", "salt"])
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum(partial).alias("overlap"))
-        .where(_enough(F.col("overlap"), F.col("size_a") + F.col("size_b"), ratio))
+    best_case = F.min("size").alias("size"), F.max("rest").alias("rest")
+    sole = F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole")
+    party = F.struct("sole", F.when(F.col("sole").isNull(), F.col("block")).alias("mixed"))
+    blocks = postings.groupBy("shingle", "block").agg(sole, *best_case).withColumn("party", party)
+    parties = blocks.groupBy("shingle", "party").agg(F.struct(*best_case).alias("best_case"))
+    meetings = salted_join(postings, parties, ["shingle"], "node").where(
+        ~F.col("party.sole").eqNullSafe(F.col("component")) & _may_link(F.col("best_case"), ratio)
     )
+    # A mixed party is its block, whatever the shingle, so all meetings with it are one.
+    shingle = F.when(F.col("party.mixed").isNull(), F.col("shingle")).alias("shingle")
+    meetings = runtime.materialize(meetings.select("node", "block", "party", shingle).distinct(), "meetings")
+    visits = meetings.where("shingle is null").select("node", "block", F.col("party.mixed").alias("visited"))
+    members = blocks.where("sole is not null").select("shingle", "party", F.col("block").alias("visited"))
+    spread_out = salted_join(meetings.where("shingle is not null"), members, ["shingle", "party"], "node")
+    return runtime.materialize(visits.union(spread_out.select(visits.columns)).distinct(), "visits")
 
 
 def _enough(overlap: Column, both_sizes: Column, ratio: Fraction) -> Column:

@@ -1,14 +1,17 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from rubric_spark.llm import jaccard_join
+from rubric_spark.llm import jaccard_join, overlaps
 from rubric_spark.llm.jaccard_join import JaccardConfig, drop_near_duplicates, similar_groups, similar_pairs
+from rubric_spark.operators import joins
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, edited, invented_words
+from tests.llm.corpora import ODD_TEXTS, documents, edited, invented_words, plan_of
 
 
 def numbered(prefix, count):
@@ -49,19 +52,56 @@ def test_every_link_between_different_sets_is_listed_with_its_overlap(spark):
     assert sorted(members.collect()) == [(at, len(own), classes[at]) for at, own in enumerate(sets)]
 
 
-def test_a_large_group_of_near_copies_costs_linearly_many_comparisons(spark, monkeypatch):
-    lot, compared, links = random.Random(17), [], jaccard_join._links
+@pytest.fixture
+def sets_sent(monkeypatch):
+    """How many sets each step sends to tiles."""
+    sent, links = [], jaccard_join.links_in_tiles
 
-    def counting(pairs, *arguments):
-        compared.append(pairs.count())
-        return links(pairs, *arguments)
+    def counting(visits, *arguments, **options):
+        sent.append(visits.count())
+        return links(visits, *arguments, **options)
 
-    monkeypatch.setattr(jaccard_join, "_links", counting)
-    original = numbered("word", 150)
+    monkeypatch.setattr(jaccard_join, "links_in_tiles", counting)
+    return sent
+
+
+def test_a_large_group_of_near_copies_costs_linearly_many_comparisons(spark, sets_sent):
+    lot, original = random.Random(17), numbered("word", 150)
     texts = [" ".join(edited(lot, original, 2)) for _ in range(1200)] + ["one exact copy"] * 1200
-    groups = similar_groups(documents(spark, texts)).groupBy("component_id").count()
+    groups = similar_groups(documents(spark, texts), JaccardConfig(block_bytes=100_000)).groupBy("component_id").count()
     assert sorted(groups.collect()) == [(0, 1200), (1200, 1200)]
-    assert sum(compared) < 10 * 1200
+    assert sum(sets_sent) < 10 * 1200
+
+
+def test_texts_on_one_template_travel_per_block_and_not_per_pair(spark, sets_sent):
+    lot, template = random.Random(19), numbered("word", 300)
+    texts = [
+        " ".join(f"{word}-{lot.randrange(4)}" if at % 15 == 7 else word for at, word in enumerate(template))
+        for _ in range(400)
+    ]
+    groups = sorted(similar_groups(documents(spark, texts), JaccardConfig(block_bytes=500_000)).collect())
+    assert groups == brute_force.similar_groups(texts) and 1 < len({row.component_id for row in groups}) < 400
+    assert sum(sets_sent) <= 2 * 4 * 400
+
+
+def test_partial_overlaps_are_exact_for_rare_and_common_shingles_alike(monkeypatch):
+    monkeypatch.setattr(overlaps, "_SHINGLES_AT_ONCE", 7)
+    monkeypatch.setattr(overlaps, "_PAIRS_AT_ONCE", 20)
+    lot = random.Random(20)
+    sets = [{int(lot.paretovariate(0.4)) for _ in range(lot.randrange(40))} for _ in range(90)]
+    left, right = (pa.array(map(list, side), pa.list_(pa.int64())) for side in (sets[:50], sets[50:]))
+    assert overlaps._partial_overlaps(left, right).tolist() == [[len(a & b) for b in sets[50:]] for a in sets[:50]]
+
+
+def test_texts_are_shuffled_once_at_most_when_the_groups_are_known(spark, monkeypatch, output, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    documents(spark, ["a copy", "A copy", "another text"]).write.parquet(output)
+    kept = drop_near_duplicates(session.read.parquet(output))
+    kept.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
+    assert "Aggregate" not in plan_of(kept) and sorted(row.doc_id for row in kept.collect()) == [0, 2]
 
 
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
