@@ -117,9 +117,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data in each document: the certain kinds counted and digested, and all spans listed."""
+    """The personal data in each document: the certain kinds counted and digested, and all spans with scores."""
     found = pii.find_pii(_texts(spark, data_dir))
-    return found.select("doc_id", *_span_summary(F.col("pii"), pii.CERTAIN_KINDS))
+    scores = F.array_join(F.col("pii.score").cast("array<string>"), ",").alias("span_scores")
+    return found.select("doc_id", *_span_summary(F.col("pii"), pii.CERTAIN_KINDS), scores)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Language filters, on made-up languages of a few syllables each."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -39,6 +40,23 @@ def test_unseen_short_texts_get_their_language_in_any_case(spark, filters):
     assert "Exchange" not in plan_of(predicted)
 
 
+def test_predictions_equal_those_of_exact_sets_of_n_grams(spark, filters):
+    def grams(text):
+        padded = f" {text} "
+        return [padded[at : at + size] for size in filters.sizes for at in range(len(padded) - size + 1)]
+
+    counts = {language: Counter() for language in filters.languages}
+    for text, language in zip(*made_up_corpus(12, 20, 60)):
+        counts[language].update(grams(text))
+    rates = [{gram: count / total for gram, count in own.items()} for own in counts.values() for total in [own.total()]]
+    typical = [{gram for gram in own if 4 * own[gram] >= max(other.get(gram, 0) for other in rates)} for own in rates]
+    lot = random.Random(16)
+    texts = [" ".join(invented_words(lot, 12, " ".join(lot.sample([*SYLLABLES.values()], 2)))) for _ in range(100)]
+    for row in identify_language(documents(spark, texts), filters).collect():
+        shares = [sum(gram in own for gram in grams(row.text)) / len(grams(row.text)) for own in typical]
+        assert shares[filters.languages.index(row.lang_pred)] == max(shares) == pytest.approx(row.lang_score, abs=1e-6)
+
+
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_best_attested(spark, filters):
     predicted = identify_language(documents(spark, [None, "", "12 ½ 😀 \u0301_", "ω"]).coalesce(1), filters)
     assert column(predicted, "lang_pred") == ["und", "und", "und", "lb"]

@@ -112,6 +112,8 @@ def test_span_findings(with_docs, query, find, kinds):
         assert row.base_sha256 == brute_force.sha256(listed(spans))
         assert ",".join(span for span in row.spans.split(",") if span.partition(":")[0] in kinds) == listed(spans)
         assert bool(row.spans) == bool(spans)
+        if "span_scores" in row and spans:
+            assert [0 < float(score) <= 1 for score in row.span_scores.split(",")] == [True] * len(row.spans.split(","))
 
 
 def test_token_round_trip(with_docs):
