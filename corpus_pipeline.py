@@ -52,7 +52,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``round_trip``, which says that decoding the ids gives the text back."""
+    """Add ``token_ids``, ``n_tokens`` and ``round_trip``, which says that decoding the ids gives the text back.
+
+    A column that already has one of these names is kept, with an underscore before its name.
+    """
+    docs = docs.withColumnsRenamed({name: unused_name(name, docs) for name in ("token_ids", "n_tokens", "round_trip")})
     decoded = unused_name("decoded", docs)
     encoded = bpe.encode(runtime.spread(docs), bpe.Vocabulary.load(spark), decoded_col=decoded)
     restored = F.col(decoded) == F.coalesce("text", F.lit("")).cast("binary")
@@ -69,11 +73,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored under ``spark.checkpoint.dir`` and read by the next."""
+    """Apply the stages to ``documents``. Each reads the last one's result from under ``spark.checkpoint.dir``."""
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, last) = STAGES
+    for name, stage in filters:
         docs = runtime.materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:
