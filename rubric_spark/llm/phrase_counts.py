@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rubric_spark import runtime
-from rubric_spark.llm.batches import slices, text_of
+from rubric_spark.llm.batches import offsets_of, slices, text_of
 from rubric_spark.llm.suffix_trees import Forest, Suffixes
 from rubric_spark.llm.words import mix
 from rubric_spark.operators.columns import named, require_columns
@@ -32,7 +32,7 @@ from rubric_spark.operators.columns import named, require_columns
 UNKNOWN_LANGUAGE = "und"
 # Bounds the plan, which is broadcast, to 64 MB per prefix length.
 MAX_CELLS = 1 << 24
-_CELLS_PER_GROUP = 32
+_CELLS_PER_GROUP, _UNITS_PER_GROUP = 32, 1024
 # The memory that building a subtree takes for each suffix, for each byte in it, and so for a byte of ordinary text.
 _SUFFIX_COST, _BYTE_COST, _TEXT_COST = 150, 3, 36
 _SLICE_BYTES = 2 << 20
@@ -128,27 +128,29 @@ def count_phrases(
 def _plan(texts: DataFrame, config: CountingConfig) -> tuple[PrefixGroups, int]:
     """The groups for these texts, and a number of tasks that gives each about one budget of suffixes.
 
-    A cell's load includes suffixes that a shorter prefix will take, so one pass suffices and no group can overflow.
+    A cell's load includes suffixes that a shorter prefix will take, so one pass serves all lengths. Loads are reported
+    in whole units, each charged to the suffix that completes it. That keeps the reports in proportion to the text, and
+    a group's load within a few percent of what was planned.
     """
-    slots = runtime.task_slots(texts.sparkSession)
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cells = min(_CELLS_PER_GROUP * max(_TEXT_COST * text_bytes // config.memory_bytes, slots), MAX_CELLS)
+    expected = _TEXT_COST * (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
+    budget = min(config.memory_bytes, math.ceil(expected / runtime.task_slots(texts.sparkSession)))
+    cells = min(_CELLS_PER_GROUP * math.ceil(expected / budget), MAX_CELLS)
+    unit = max(budget // _UNITS_PER_GROUP, _SUFFIX_COST)
 
     def weigh_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = unit // 2
         for rows in _in_slices(batches):
             suffixes = Suffixes.of(rows["text"], config.max_words)
-            costs = _SUFFIX_COST + _BYTE_COST * suffixes.sizes().astype(float)
-            for row, hashes in enumerate(suffixes.prefix_hashes(_seeds(rows))):
-                load = np.bincount(_cells_of(hashes, cells), costs).astype(np.int64)
-                used = np.flatnonzero(load)
-                yield pa.record_batch({"cell": row * cells + used, "load": load[used]})
+            so_far = carried + offsets_of(_SUFFIX_COST + _BYTE_COST * suffixes.sizes())
+            units, carried = np.diff(so_far // unit), so_far[-1] % unit
+            charged = Suffixes(suffixes.vocabulary, suffixes.paths[:, units > 0], suffixes.texts[units > 0])
+            for row, hashes in enumerate(charged.prefix_hashes(_seeds(rows))):
+                yield pa.record_batch({"cell": row * cells + _cells_of(hashes, cells), "load": unit * units[units > 0]})
 
     used, totals = texts.mapInArrow(weigh_prefixes, "cell long, load long").groupBy("cell").sum("load").toArrow()
     loads = np.zeros((config.max_words, cells), np.int64)
     loads.flat[used.to_numpy()] = totals.to_numpy()
-    total = max(int(loads[0].sum()), 1)
-    budget = min(config.memory_bytes, math.ceil(total / slots))
-    return PrefixGroups.within(loads, budget), math.ceil(total / budget)
+    return PrefixGroups.within(loads, budget), int(loads[0].sum()) // budget + 1
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
