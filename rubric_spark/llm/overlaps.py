@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rubric_spark import runtime
-from rubric_spark.llm.batches import offsets_of, ragged
+from rubric_spark.llm.batches import ragged
 from rubric_spark.operators.joins import lookup_join, salted_join
 
 # What a set weighs in a block besides its shingles. This bounds the number of sets there, and so a tile's pairs.
