@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from rubric_spark.operators.columns import named, require_columns
 
+# Checksums stay below this, so that any reader of a JSON report keeps them exact.
+_MODULUS = 2**53
+
 
 class ReconciliationError(ValueError):
     """What was stored is not what was read."""
@@ -26,8 +29,13 @@ class Tally:
     rows: int = 0
     checksum: int = 0
 
+    @classmethod
+    def of(cls, rows: DataFrame, order: str = "ingest_seq") -> Tally:
+        """Tally rows in a pass of its own over their ``order`` column."""
+        return _tally(rows.agg(*_measures(order)).first())
+
     def __add__(self, other: Tally) -> Tally:
-        return Tally(self.rows + other.rows, (self.checksum + other.checksum) % 2**53)
+        return Tally(self.rows + other.rows, (self.checksum + other.checksum) % _MODULUS)
 
 
 class Meter:
@@ -47,7 +55,7 @@ class Meter:
         total = sum(stored.values(), Tally())
         if total.rows and total == _tally(self._observation.get):
             return total
-        counted = _tally(self._source.agg(*_measures(self._order)).first())
+        counted = Tally.of(self._source, self._order)
         require_balance(counted, stored)
         return counted
 
@@ -71,4 +79,4 @@ def _measures(order: str) -> list[Column]:
 
 
 def _tally(measured: Mapping) -> Tally:
-    return Tally() + Tally(measured["rows"], int(measured["checksum"] or 0))
+    return Tally(measured["rows"], int(measured["checksum"] or 0) % _MODULUS)

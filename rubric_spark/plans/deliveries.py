@@ -17,6 +17,7 @@ from rubric_spark.operators.evaluation import PREDICTION_KEY, PREDICTION_RECENCY
 from rubric_spark.operators.joins import salted_join
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.quality import add_quality_flags
+from rubric_spark.operators.reconcile import Meter, Tally
 from rubric_spark.operators.splits import key_rule
 from rubric_spark.sources.key_index import KeyIndex
 from rubric_spark.sources.store import KeyedTable, Load, Table
@@ -34,20 +35,26 @@ def merge_delivery(
     A stored row never changes, even if it is resent with other content; resends go to ``duplicates``. A delivery
     may bring extra columns, such as flags of its own. One that is already stored is skipped, and other rows under a
     name that was used before raise ``ValueError``. Ids are checked against an index, so the stored rows are neither
-    read nor shuffled.
+    read nor shuffled. The new rows count only if they and the duplicates are together exactly the delivery.
     """
     require_columns(responses, *quality.required_cols)
-    spark = responses.sparkSession
-    table, load = Table(spark, f"{output}/responses"), Load.of(delivery, responses)
+    spark, meter = responses.sparkSession, Meter(responses)
+    table, duplicates = Table(spark, f"{output}/responses"), Table(spark, f"{output}/duplicates")
+    load = Load.of(delivery, meter.rows)
     if table.has_load(load):
         return table.read()
+
+    def reconcile(written: DataFrame) -> None:
+        set_aside = duplicates.read().where(F.col("delivery") == delivery)
+        meter.reconcile({"responses": Tally.of(written), "duplicates": Tally.of(set_aside)})
+
     received = responses.withColumn("delivery", F.lit(delivery))
     with runtime.cached(collapse_to_first(responses.select("response_id", "ingest_seq"))) as winners:
         arrivals = runtime.materialize(_id_index(table).unseen(winners).select("ingest_seq"), "arrivals")
     # The duplicates go first: until the table itself has the delivery, a rerun finds the same ones.
-    Table(spark, f"{output}/duplicates").append(received.join(arrivals, "ingest_seq", "left_anti"), load)
+    duplicates.append(received.join(arrivals, "ingest_seq", "left_anti"), load)
     accepted = runtime.spread(received).join(arrivals, "ingest_seq", "left_semi")
-    table.append(add_model_text(add_quality_flags(accepted, quality), prompt), load)
+    table.append(add_model_text(add_quality_flags(accepted, quality), prompt), load, reconcile)
     return table.read()
 
 

@@ -26,6 +26,8 @@ COMPACT_AFTER = 16
 _MARKER = "_commit.json"
 _KEEP = {"latest": keep_latest, "earliest": keep_earliest}
 
+Check = Callable[[DataFrame], object]
+
 
 class Versions:
     """The numbered folders under one path, each holding one write of a table, model or report."""
@@ -133,18 +135,21 @@ class Table(Versions):
             raise ValueError(f"{self.path} already holds a load named {load.name!r} with other rows; use a new name")
         return stored is not None
 
-    def append(self, rows: DataFrame, load: Load | str) -> None:
-        """Add rows, unless this load is already stored. New columns are null in earlier rows."""
+    def append(self, rows: DataFrame, load: Load | str, check: Check | None = None) -> None:
+        """Add rows, unless this load is already stored. New columns are null in earlier rows.
+
+        ``check`` is given the rows as written, before they count. If it raises, the table stays as it was.
+        """
         load = Load.of(load, rows) if isinstance(load, str) else load
         if self.has_load(load):
             return
         commit = self.last_commit()
         if commit is None:
-            self._write(rows, self._layout(rows), builds_on=[], tiers=[0], load=load)
+            self._write(rows, self._layout(rows), builds_on=[], tiers=[0], load=load, check=check)
             return
         schema = _extended(StructType.fromJson(commit["schema"]), rows.schema)
         layout = commit | {"schema": schema.jsonValue()}
-        self._write(rows, layout, builds_on=_live_versions(commit), tiers=[*commit["tiers"], 0], load=load)
+        self._write(rows, layout, builds_on=_live_versions(commit), tiers=[*commit["tiers"], 0], load=load, check=check)
         while (tiers := self.require_commit()["tiers"]).count(tiers[-1]) > self.compact_after:
             self._merge_from(tiers.index(tiers[-1]), tiers[-1] + 1)
 
@@ -163,14 +168,25 @@ class Table(Versions):
         return {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by, "one_per": self._one_per}
 
     def _write(
-        self, rows: DataFrame, layout: dict[str, Any], builds_on: list[int], tiers: list[int], load: Load | None
+        self,
+        rows: DataFrame,
+        layout: dict[str, Any],
+        builds_on: list[int],
+        tiers: list[int],
+        load: Load | None,
+        check: Check | None = None,
     ) -> None:
+        def write(folder: str) -> None:
+            self._save(rows, layout, folder)
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(folder))
+
         # A marker names only its own load. Before it is superseded, that load gets a receipt which outlasts it.
         earlier = (self.last_commit() or {}).get("load")
         if earlier and not files.exists(self.spark, self._receipt(earlier["name"])):
             files.write_json(self.spark, self._receipt(earlier["name"]), earlier)
         facts = layout | {"builds_on": builds_on, "tiers": tiers, "load": load and asdict(load)}
-        self.commit(facts, lambda folder: self._save(rows, layout, folder))
+        self.commit(facts, write)
 
     def _save(self, rows: DataFrame, layout: dict[str, Any], folder: str) -> None:
         rows.write.partitionBy(layout["partition_by"]).parquet(folder)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rubric_spark import MissingColumnsError, Table
+from rubric_spark.operators.reconcile import ReconciliationError
 from rubric_spark.plans import deliveries
 from rubric_spark.plans.ingest import ingest
 from rubric_spark.queries import intake as queries
@@ -46,6 +47,27 @@ def test_a_stopped_or_repeated_merge_gives_the_same_table(spark, odd_dir, output
     assert sorted((row.delivery, row.ingest_seq) for row in stored) == sorted(received)
 
 
+def test_a_merge_that_loses_a_row_does_not_count_and_can_be_made_good(spark, odd_dir, output, monkeypatch):
+    responses = read_table(spark, odd_dir, "responses")
+    with monkeypatch.context() as faulty, pytest.raises(ReconciliationError, match="240 rows were read"):
+        faulty.setattr(deliveries, "add_quality_flags", lambda rows, _: rows.dropna(subset="response_text"))
+        deliveries.merge_delivery(responses, "autumn", output)
+    assert not Table(spark, f"{output}/responses").exists()
+    kept = brute_force.first_rows(table_rows(odd_dir, "responses"))
+    assert deliveries.merge_delivery(responses, "autumn", output).count() == len(kept)
+    assert deliveries.merge_delivery(responses.limit(0), "nothing", output).count() == len(kept)
+
+
+def test_a_merge_opens_no_file_that_the_index_already_covers(spark, odd_dir, output):
+    first, second = (read_table(spark, odd_dir, name) for name in queries.DELIVERIES)
+    deliveries.merge_delivery(first, "responses", output)
+    new = deliveries.screen_delivery(second, output).where("outcome = 'new'").select("ingest_seq").collect()
+    for part in Path(output).glob("responses/table_version=1/*.parquet"):
+        part.write_bytes(b"made unreadable for the test")
+    deliveries.merge_delivery(second, "new_responses", output)
+    assert_same_rows(Table(spark, f"{output}/responses").read(after=1).select("ingest_seq").collect(), new)
+
+
 def test_published_scores_do_not_depend_on_the_loads(spark, odd_dir, output, stop_before_commit):
     log = read_table(spark, odd_dir, "predictions")
 
