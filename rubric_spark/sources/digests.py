@@ -18,13 +18,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType
 
+from rubric_spark import runtime
 from rubric_spark.operators.columns import named, require_columns
+from rubric_spark.operators.joins import MAX_BROADCAST_ROWS
 from rubric_spark.sources.store import Table
 
 ROWS_PER_LEAF = 256
 # The descent ends before more nodes than this differ, which bounds what is collected and the size of the filter.
 MAX_FOLLOWED = 256
 _DIGITS = "0123456789ABCDEF"
+_ROWS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -61,9 +64,12 @@ class DigestTree:
             F.array(*(F.xxhash64(address, *_hashable(rows, name)) for name in columns)).alias("cells"),
             *(named(name).alias(f"carried_{name}") for name in carries),
         )
-        in_order = hashed.hint("rebalance", "branch").sortWithinPartitions("branch", "address")
+        count = max(rows.count(), 1)
+        parts, depth = math.ceil(count / _ROWS_PER_TASK), max(math.ceil(math.log(count / rows_per_leaf, 16)), 1)
+        # Addresses are spread evenly, so equal ranges of them need no sample.
+        part = F.shiftright(F.conv(F.left("address", F.lit(8)), 16, 10).cast("long") * parts, 32).cast("int")
+        in_order = hashed.repartitionById(parts, part).sortWithinPartitions("branch", "address")
         stored = Table(spark, f"{path}/rows", ["branch"]).replace(in_order)
-        depth = max(math.ceil(math.log(max(stored.count(), 1) / rows_per_leaf, 16)), 1)
 
         sums = F.array(*(F.sum(F.col("cells")[at].cast("decimal(38,0)")) for at in range(len(columns)))).alias("cells")
         nodes = (
@@ -76,19 +82,20 @@ class DigestTree:
         Table(spark, f"{path}/nodes", ["level"]).replace(nodes.sortWithinPartitions("level", "address"))
         return cls(path, key, columns, list(carries), depth)
 
-    def digests(self, spark: SparkSession, level: int, below: Sequence[str], columns: Sequence[str]) -> set[tuple]:
-        """The nodes of one level that lie below the given ones, each as its address and these columns' digests."""
+    def nodes(self, spark: SparkSession, level: int, below: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """The nodes of one level that lie below the given ones, by ``address``, with these columns' ``digests``."""
         nodes = Table(spark, f"{self.path}/nodes").read().where((F.col("level") == level) & _is_below(below))
-        return set(map(tuple, nodes.select("address", *self._cells(columns)).collect()))
+        return nodes.select("address", F.array(*self._cells(columns)).alias("digests"))
 
     def rows(self, spark: SparkSession, below: Sequence[str], columns: Sequence[str], side: str) -> DataFrame:
-        """The ``key`` of each row below these nodes, with these columns' hashes and its carried values as ``side``."""
+        """Each row below these nodes: ``address``, ``key``, and as ``side`` its hashes and carried values."""
         branches = F.col("branch").isin([digit for node in below for digit in node[:1] or _DIGITS])
         return (
             Table(spark, f"{self.path}/rows")
             .read()
             .where(branches & _is_below(below))
             .select(
+                "address",
                 "key",
                 F.array(*self._cells(columns)).alias(side),
                 *(named(f"carried_{name}").alias(f"{side}_{name}") for name in self.carries),
@@ -103,11 +110,10 @@ def differing_nodes(spark: SparkSession, old: DigestTree, new: DigestTree, colum
     """Nodes below which all differences in these columns lie, as deep in the trees as stays within bounds."""
     followed = [""]
     for level in range(min(old.depth, new.depth) + 1):
-        unmatched = old.digests(spark, level, followed, columns) ^ new.digests(spark, level, followed, columns)
-        differing = sorted({node[0] for node in unmatched})
+        differing = _unmatched(spark, old, new, level, followed, columns).take(MAX_FOLLOWED + 1)
         if len(differing) > MAX_FOLLOWED:
             break
-        followed = differing
+        followed = sorted(node.address for node in differing)
         if not followed:
             break
     return followed
@@ -118,9 +124,16 @@ def differences(spark: SparkSession, old: DigestTree, new: DigestTree, columns:
 
     Null equals only null. Each carried column comes as ``old_<name>`` and ``new_<name>``.
     """
-    columns = sorted(columns)
+    columns, depth = sorted(columns), min(old.depth, new.depth)
     nodes = differing_nodes(spark, old, new, columns)
-    matched = old.rows(spark, nodes, columns, "old").join(new.rows(spark, nodes, columns, "new"), "key", "full")
+    sides = [old.rows(spark, nodes, columns, "old"), new.rows(spark, nodes, columns, "new")]
+    if nodes and len(nodes[0]) < depth:
+        # Too many leaves differ to list them in a filter. As a table, they still keep equal rows out of the shuffle.
+        leaves = runtime.materialize(_unmatched(spark, old, new, depth, nodes, columns).toDF("leaf"), "leaves")
+        if leaves.count() <= MAX_BROADCAST_ROWS:
+            in_leaf = F.left("address", F.lit(depth)) == F.col("leaf")
+            sides = [side.join(F.broadcast(leaves), in_leaf, "left_semi") for side in sides]
+    matched = sides[0].drop("address").join(sides[1].drop("address"), "key", "full")
     before, after = F.col("old"), F.col("new")
     change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     changed = F.array_compact(F.array(*(F.when(before[at] != after[at], name) for at, name in enumerate(columns))))
@@ -132,6 +145,15 @@ def differences(spark: SparkSession, old: DigestTree, new: DigestTree, columns:
     )
 
 
+def _unmatched(
+    spark: SparkSession, old: DigestTree, new: DigestTree, level: int, below: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The ``address`` of each node of a level that only one tree has, or whose digests differ."""
+    both = old.nodes(spark, level, below, columns).union(new.nodes(spark, level, below, columns))
+    compared = both.groupBy("address").agg(((F.count("*") < 2) | (F.min("digests") != F.max("digests"))).alias("odd"))
+    return compared.where("odd").select("address")
+
+
 def _hashable(rows: DataFrame, name: str) -> tuple[Column, Column]:
     """What identifies a value. Spark's hashes skip nulls, also nested ones, and tell integers of two widths apart."""
     if name not in rows.columns:
