@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,13 +60,14 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a new file, which appears complete or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes | Iterator[bytes]) -> None:
+    """Create a new file, from its content or from that content's pieces. It appears complete or not at all."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(content)
+        for piece in content if isinstance(content, Iterator) else [content]:
+            stream.write(piece)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):

@@ -110,9 +110,9 @@ def _planned(asked: DataFrame, postings: DataFrame, floors: DataFrame) -> DataFr
         "skipped_most": F.sum(F.col("weight") * F.col("heaviest")).over(commonest_first),
         "skipped_norm": F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first)),
     }
-    at_last_skipped = {name: F.max(F.when(F.col("is_skipped"), F.col(name)).otherwise(0)).over(whole) for name in bounds}
+    at_last_skip = {name: F.max(F.when(F.col("is_skipped"), F.col(name)).otherwise(0)).over(whole) for name in bounds}
     marked = known.withColumns(bounds).withColumn("is_skipped", F.least(*bounds) < F.col("floor"))
-    return marked.withColumns(at_last_skipped).drop("length", "heaviest")
+    return marked.withColumns(at_last_skip).drop("length", "heaviest")
 
 
 def _contenders(planned: DataFrame, postings: DataFrame) -> DataFrame:

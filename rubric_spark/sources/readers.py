@@ -24,6 +24,7 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 CSV_BLOCK_BYTES = 128 << 20
+_INDIVISIBLE = r"\.(?:gz|gzip|deflate|lz4|snappy|zst|zstd)$"
 
 
 def read_declared(
@@ -95,7 +96,9 @@ def one_after_another(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+    """Whether a file that Spark can divide is larger than this."""
+    listed = spark.read.format("binaryFile").load(path)
+    return not listed.where((F.col("length") > size) & ~F.col("path").rlike(_INDIVISIBLE)).isEmpty()
 
 
 def _numbered_in_file_order(rows: DataFrame, file_format: str) -> DataFrame:
