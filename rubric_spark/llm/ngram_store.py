@@ -19,7 +19,7 @@ from rubric_spark.llm import frequency_filter
 from rubric_spark.llm.batches import binaries, offsets_of, ragged, slices, utf8_bytes
 from rubric_spark.llm.words import GOLDEN, NON_SPACE, Words, mix
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 CONTENTS = ("filter", "tokens", "token_counts")
 _SHARD = "shard int, n_tokens long, n_types long, n_grams long, filter binary, tokens binary, token_counts binary"
 # Stands for the end of a text, and also before its first word.
