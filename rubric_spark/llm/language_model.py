@@ -12,10 +12,12 @@ The filters are broadcast, and scoring is then one pass without a shuffle. Once
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -139,17 +141,34 @@ def _part_count(texts: DataFrame, part_bytes: int) -> int:
 
 
 def _with_broadcast_filters(docs: DataFrame, model: LanguageModel, text_col: str, out_col: str) -> DataFrame:
-    size, config, context = model.size, model.config, docs.sparkSession.sparkContext
+    """Send the shards to every executor as one file.
+
+    Its workers map that file instead of each loading a copy, so an executor needs no more memory for having more cores.
+    """
+    spark, size, config = docs.sparkSession, model.size, model.config
     text, top_level = text_of(docs, text_col), len(frequency_filter.level_floors(config.base))
-    # Shards pass through the driver one at a time.
-    stored = model.shards.select("shard", *CONTENTS).toLocalIterator()
-    shared = {row.shard: context.broadcast(row.asDict()) for row in stored}
+    path, extents = runtime.scratch_path(spark, "filters"), {}
+
+    def one_shard_at_a_time() -> Iterator[bytes]:
+        start = 0
+        for shard, *contents in model.shards.select("shard", *CONTENTS).toLocalIterator():
+            extents[shard] = start, np.cumsum([len(content) for content in contents])
+            start += sum(map(len, contents))
+            yield from contents
+
+    files.write_bytes(spark, path, one_shard_at_a_time())
+    spark.sparkContext.addFile(files.uri_of(spark, path))
+
+    def mapped(shard: int) -> dict[str, np.ndarray]:
+        start, ends = extents[shard]
+        data = np.memmap(SparkFiles.get(path.rpartition("/")[2]), mode="r", offset=start, shape=ends[-1])
+        return dict(zip(CONTENTS, np.split(data, ends[:-1])))
 
     def score_with_filters(texts: pa.Array) -> pa.Array:
         grams = Grams.of(texts, config.order)
         used, offsets = shard_ranges(grams.keys, size.shards)
         answers = [
-            ngram_store.look_up(shared[shard].value if shard in shared else None, keys, top_level)
+            ngram_store.look_up(mapped(shard) if shard in extents else None, keys, top_level)
             for shard, keys in zip(used.tolist(), np.split(grams.keys, offsets[1:-1]))
         ]
         return _scores(grams, *map(np.concatenate, zip(*answers)), size, config)
