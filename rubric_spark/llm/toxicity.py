@@ -99,10 +99,10 @@ class ToxicityModel:
         Other labels, null ids and wordless texts are ignored. An id with both labels is toxic. Copies and near
         copies count once.
         """
-        texts, toxic = _without_near_copies(_sample(docs, labels, config, id_col, text_col, label_col))
-        if toxic.all() or not toxic.any():
-            return cls({}, {}, config.window_words, config.stride)
-        return cls(*_train(texts, toxic, config), config.window_words, config.stride)
+        trained = _train(*_without_near_copies(_sample(docs, labels, config, id_col, text_col, label_col)), config)
+        # Arrow would keep the sample's memory for the rest of the application.
+        pa.default_memory_pool().release_unused()
+        return cls(*trained, config.window_words, config.stride)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new file, as NumPy arrays."""
@@ -150,14 +150,14 @@ def _scores(
     scores = np.zeros(len(texts))
     if weights:
         windows = Windows.of(texts, known, window_words, stride)
-        evidence = _evidence(windows, _window_logits(windows, weights))
+        evidence = _evidence(windows.texts, _window_logits(windows, weights))
         scores[np.unique(windows.texts)] = recurrent.sigmoid(evidence @ weights["document"])
     return scores
 
 
-def _evidence(windows: Windows, found: np.ndarray) -> np.ndarray:
+def _evidence(owners: np.ndarray, found: np.ndarray) -> np.ndarray:
     """Per text with words: its worst window's log-odds, the logs of its scores' sum and of its window count, and 1."""
-    _, firsts, counts = np.unique(windows.texts, return_index=True, return_counts=True)
+    _, firsts, counts = np.unique(owners, return_index=True, return_counts=True)
     log_sums = np.logaddexp.reduceat(-np.logaddexp(0, -found), firsts)
     return np.column_stack([np.maximum.reduceat(found, firsts), log_sums, np.log(counts), np.ones(len(firsts))])
 
@@ -229,6 +229,8 @@ def _without_near_copies(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
 
 
 def _train(texts: pa.Array, toxic: np.ndarray, config: ToxicityConfig) -> tuple[dict, recurrent.Weights]:
+    if toxic.all() or not toxic.any():
+        return {}, {}
     passes = _best_passes(texts, toxic, config)
     return next(itertools.islice(_after_each_pass(texts, toxic, config), passes - 1, None))
 
@@ -263,24 +265,24 @@ def _after_each_pass(
         weights[channel] = np.vstack([own, shared]).astype(np.float32)
     parts = list(slices(texts))
     pieces = [Windows.of(texts[part], known, config.window_words, config.stride) for part in parts]
-    windows = Windows.joined(pieces, [part.start for part in parts])
-    clean_windows = np.flatnonzero(~toxic[windows.texts])
-    last_windows = np.flatnonzero(np.diff(windows.texts, append=len(toxic)))
+    first_texts = [part.start for part in parts]
+    owners = np.concatenate([piece.texts + first for piece, first in zip(pieces, first_texts)])
+    clean_windows, last_windows = np.flatnonzero(~toxic[owners]), np.flatnonzero(np.diff(owners, append=len(toxic)))
 
     paces = {name: np.repeat([[1], [_SHARED_RATE]], [len(own), SHARED_EMBEDDINGS], 0) for name, own in known.items()}
     optimizer = recurrent.Adam(weights, config.learning_rate, paces)
     suspicion = np.concatenate([_strongest_word(piece, weights) for piece in pieces])
     while True:
-        worst = np.lexsort((suspicion, windows.texts))[last_windows]
+        worst = np.lexsort((suspicion, owners))[last_windows]
         sources = (worst[toxic], worst[~toxic], clean_windows)
         # A pass gives the mean of its steps' weights, which is steadier than the last (Polyak and Juditsky, 1992).
         mean = dict.fromkeys(weights, 0)
         for _ in range(config.steps_per_pass):
             batch = np.concatenate([random.choice(source, config.batch_size // len(sources)) for source in sources])
-            optimizer.step(_gradients(windows, batch, toxic, weights))
+            optimizer.step(_gradients(Windows.drawn(pieces, first_texts, batch), toxic, weights))
             mean = {name: so_far + weights[name] / config.steps_per_pass for name, so_far in mean.items()}
         suspicion = np.concatenate([_window_logits(piece, mean) for piece in pieces])
-        yield known, mean | {"document": _document_weights(_evidence(windows, suspicion), toxic)}
+        yield known, mean | {"document": _document_weights(_evidence(owners, suspicion), toxic)}
 
 
 def _document_weights(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -299,12 +301,10 @@ def _strongest_word(windows: Windows, weights: recurrent.Weights) -> np.ndarray:
     return _embed(windows.features, weights).sum(axis=1)[windows.words].max(axis=1)
 
 
-def _gradients(windows: Windows, batch: np.ndarray, toxic: np.ndarray, weights: recurrent.Weights) -> recurrent.Weights:
-    words, places = np.unique(windows.words[batch].T, return_inverse=True)
-    features = {channel: listed.take(words) for channel, listed in windows.features.items()}
-    vectors = _embed(features, weights)
-    found, d_inputs = recurrent.gradients(weights, vectors[places], toxic[windows.texts[batch]])
-    d_sums = _sums_by(places.ravel(), d_inputs.reshape(places.size, -1).T, len(words)) * (1 - vectors**2)
+def _gradients(batch: Windows, toxic: np.ndarray, weights: recurrent.Weights) -> recurrent.Weights:
+    places, features, vectors = batch.words.T, batch.features, _embed(batch.features, weights)
+    found, d_inputs = recurrent.gradients(weights, vectors[places], toxic[batch.texts])
+    d_sums = _sums_by(places.ravel(), d_inputs.reshape(places.size, -1).T, len(vectors)) * (1 - vectors**2)
     for channel, d_channel in zip(CHANNELS, np.hsplit(d_sums, len(CHANNELS))):
         by_feature = d_channel.T.repeat(features[channel].value_lengths().to_numpy(), axis=1)
         found[channel] = _sums_by(features[channel].values.to_numpy(), by_feature, len(weights[channel]))

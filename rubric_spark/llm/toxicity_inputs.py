@@ -53,14 +53,17 @@ class Windows:
         return cls(filled, owners, listed)
 
     @classmethod
-    def joined(cls, parts: Sequence[Windows], first_texts: Sequence[int]) -> Windows:
-        """The windows of consecutive slices of texts as one whole."""
-        first_words = offsets_of([len(part.features["word"]) for part in parts]).astype(np.int32)
-        return cls(
-            np.concatenate([part.words + first for part, first in zip(parts, first_words)]),
-            np.concatenate([part.texts + first for part, first in zip(parts, first_texts)]),
-            {channel: pa.concat_arrays([part.features[channel] for part in parts]) for channel in CHANNELS},
-        )
+    def drawn(cls, parts: Sequence[Windows], first_texts: Sequence[int], chosen: np.ndarray) -> Windows:
+        """Some windows of consecutive slices of texts, by their numbers in the whole, with only their own words."""
+        bounds, words, texts, features = offsets_of([len(part.texts) for part in parts]), [], [], []
+        for part, first_text, start, stop in zip(parts, first_texts, bounds, bounds[1:]):
+            own = chosen[(chosen >= start) & (chosen < stop)] - start
+            used, places = np.unique(part.words[own], return_inverse=True)
+            words.append(places + sum(len(listed[0]) for listed in features))
+            texts.append(part.texts[own] + first_text)
+            features.append([part.features[channel].take(used) for channel in CHANNELS])
+        by_channel = dict(zip(CHANNELS, map(pa.concat_arrays, zip(*features))))
+        return cls(np.concatenate(words), np.concatenate(texts), by_channel)
 
 
 def telling_features(texts: pa.Array, toxic: np.ndarray, most: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -70,24 +73,30 @@ def telling_features(texts: pa.Array, toxic: np.ndarray, most: int) -> dict[str,
     network has no rare words by which to memorize its examples. At most ``most`` are taken, the strongest first, and
     the ratios of those that barely count are shrunk.
     """
-    totals = dict.fromkeys(CHANNELS, ())
+    totals = dict.fromkeys(CHANNELS, (np.zeros(0, np.uint64), [], []))
     for part in slices(texts):
         words, numbers, count, features = _read(texts[part])
         held = pc.unique(ragged(words.counts)[0] << 32 | numbers).to_numpy()
         in_all = np.bincount(held & 0xFFFFFFFF, minlength=count).astype(float)
         in_toxic = np.bincount(held & 0xFFFFFFFF, toxic[part][held >> 32], count).astype(float)
         for channel, (holders, hashes) in features.items():
-            counts = pa.table({"hash": hashes, "all": in_all[holders], "toxic": in_toxic[holders]})
-            groups = pa.concat_tables([*totals[channel], counts]).group_by("hash", use_threads=False)
-            totals[channel] = [groups.aggregate([("all", "sum"), ("toxic", "sum")]).rename_columns(counts.column_names)]
+            own = _summed(hashes, in_all[holders], in_toxic[holders])
+            totals[channel] = _summed(*map(np.concatenate, zip(totals[channel], own)))
     return {
         "word": _strongest(*totals["word"], most, context=_CONTEXT_WORDS),
         "character": _strongest(*totals["character"], most, fewest=_FEWEST_GRAMS),
     }
 
 
-def _strongest(counts: pa.Table, most: int, fewest: int = 0, context: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    hashes, total, toxic = (column.to_numpy() for column in counts.sort_by("hash").columns)
+def _summed(hashes: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct hashes in ascending order, and their totals of each of the counts."""
+    distinct, places = np.unique(hashes, return_inverse=True)
+    return distinct, *(np.bincount(places, own, len(distinct)) for own in counts)
+
+
+def _strongest(
+    hashes: np.ndarray, total: np.ndarray, toxic: np.ndarray, most: int, fewest: int = 0, context: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
     clean, share = total - toxic, (toxic.sum() + 1) / (total.sum() + 2)
     classes = ((toxic, total * share), (clean, total * (1 - share)))
     statistic = sum(seen * np.log(np.maximum(seen, 1) / expected) for seen, expected in classes)
