@@ -17,10 +17,12 @@ from rubric_spark.operators.ranking import number_rows
 from rubric_spark.sources.csv_blocks import IrregularCsvError, read_csv_in_blocks
 from rubric_spark.sources.schemas import RESPONSES, TABLES
 
+# Left unset, the last of these is NUL, and Spark then drops every NUL that stands between quotes.
+_CSV_QUOTING = {"multiLine": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
-    "csv": {"header": "true", "multiLine": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"},
+    "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", **_CSV_QUOTING},
     "json": {"mode": "FAILFAST"},
 }
 CSV_BLOCK_BYTES = 128 << 20

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql.types import StructType
@@ -51,6 +52,15 @@ def test_a_large_delivery_is_read_in_blocks_and_keeps_its_own_numbers(spark, tmp
     assert not caplog.records and not any(path.endswith(".csv") for path in read.inputFiles())
 
 
+@pytest.mark.parametrize("block_bytes", [900, 1 << 20], ids=["in blocks", "whole"])
+def test_control_characters_survive_wherever_they_stand(spark, tmp_path, block_bytes):
+    texts = ["".join(parts) for size in (1, 2, 3, 4) for parts in product('\0",\nx', repeat=size)]
+    rows = [(f"R{at}", text, 0) for at, text in enumerate(texts)]
+    write_csv(tmp_path / "in.csv", rows)
+    read = read_responses(spark, str(tmp_path / "in.csv"), "csv", block_bytes=block_bytes)
+    assert read.orderBy("ingest_seq").drop("ingest_seq").collect() == rows
+
+
 def test_stray_quotes_are_left_to_the_tolerant_reader(spark, tmp_path, caplog):
     path = tmp_path / "in.csv"
     path.write_text(f'{",".join(HEADER)}\nR1,a 5" nail,1\nR2,"two\nlines",2\nR3,12",3\n')
