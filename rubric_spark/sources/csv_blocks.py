@@ -4,22 +4,26 @@ A line starts a record if an even number of quotes precede it in the file. So th
 
 1. A first pass counts each block's quotes, and a running total over the blocks says which of them begin inside quotes.
 2. A second pass carries that parity through each block's lines, joins the lines of each record, and parses it.
-3. The records that block boundaries cut, one per block at most, are put together afterwards.
+3. The few records that the end of a block or batch cuts are put together afterwards. No other text is shuffled.
 
 Parity holds only for files that quote as RFC 4180 says. Every record is checked for that, so a file is never misread.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rubric_spark import runtime
 from rubric_spark.operators.columns import named
-from rubric_spark.operators.joins import broadcast_if_few
+from rubric_spark.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_few
 
 # A record that spans blocks and is longer than this is taken for the effect of a stray quote.
 MAX_RECORD_BYTES = 256 << 20
@@ -27,6 +31,7 @@ MAX_RECORD_BYTES = 256 << 20
 # A field with the comma after it, right where the last one ended.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
 _BLOCK = ["file", "start"]
+_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
 
 
 class IrregularCsvError(ValueError):
@@ -38,8 +43,8 @@ def read_csv_in_blocks(
 ) -> DataFrame:
     """Store and return the records of CSV files with a header, numbered from 1 by file name and place in the file.
 
-    ``block_bytes`` is the most that one task reads, by default as for any file. The text is shuffled once, each block
-    to one task. Raises :class:`IrregularCsvError` if the files need the tolerance or the errors of Spark's own reader.
+    ``block_bytes`` is the most that one task reads, by default as for any file. Records are parsed by the task that
+    reads them. Raises :class:`IrregularCsvError` if the files need the tolerance or the errors of Spark's own reader.
     """
     # Both passes must cut the same blocks, even if executors come or go in between.
     cutting = {"spark.sql.files.minPartitionNum": str(runtime.task_slots(spark))}
@@ -55,57 +60,86 @@ def read_csv_in_blocks(
         F.col("value").alias("text"),
         (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
     )
-    with runtime.session_settings(spark, cutting):
-        pieces = _pieces(lines.join(broadcast_if_few(runtime.materialize(_openings(lines), "csv-blocks")), _BLOCK))
-        parsed = _with_row(pieces, fields).withColumn("text", F.when(F.col("at_edge"), F.col("text")))
-        pieces = _numbered(runtime.materialize(parsed, "csv-records"))
+    with runtime.session_settings(spark, cutting | _BATCHES):
+        blocks = runtime.materialize(_openings(lines), "csv-blocks")
+        parsed = _with_row(_pieces(lines, blocks), fields).withColumn("is_sound", F.col("row").isNotNull())
+        pieces = runtime.materialize(parsed.withColumn("text", F.when(F.col("at_edge"), F.col("text"))), "csv-records")
+    pieces = _numbered(pieces, blocks)
 
     edges = _stitched(pieces.where("at_edge"))
     _check_headers(edges.where("is_header"), [field.name for field in fields])
     mended = _with_row(edges.where("not is_header"), fields).select("file", "number", "row")
+    mended = runtime.materialize(mended.withColumn("is_sound", F.col("row").isNotNull()), "csv-mended")
     records = pieces.where("not at_edge").select(mended.columns).union(mended)
-    if bad := records.where("row is null").select("file.file_path").first():
-        raise IrregularCsvError(f"{bad.file_path} has a record that is badly quoted or does not fit the columns")
+    if bad := records.where("not is_sound").agg(F.min("file.file_path")).first()[0]:
+        raise IrregularCsvError(f"{bad} has a record that is badly quoted or does not fit the columns")
     columns = [F.col("file" if field.name in folders else "row")[field.name].cast(field.dataType) for field in schema]
     return records.select(*columns, "number").toDF(*schema.names, number_col)
 
 
 def _openings(lines: DataFrame) -> DataFrame:
-    """Per block, the quotes before it in its file, and whether that file's first line ends in a carriage return."""
+    """Per numbered ``block``, the quotes before it in its file, and whether that file's first line ends in a return."""
     blocks = lines.groupBy(_BLOCK).agg(
         F.sum("quotes").alias("quotes"), F.min_by(F.col("text").endswith("\r"), "place").alias("crlf")
     )
     so_far = Window.partitionBy("file").orderBy("start")
-    before = F.sum("quotes").over(so_far) - F.col("quotes")
-    return blocks.select(*_BLOCK, before.alias("quotes_before"), F.first("crlf").over(so_far).alias("crlf"))
+    return blocks.select(
+        *_BLOCK,
+        # One row per block: no more than the list of files that Spark holds to plan the scan.
+        F.row_number().over(Window.orderBy(*_BLOCK)).alias("block"),
+        (F.sum("quotes").over(so_far) - F.col("quotes")).alias("quotes_before"),
+        F.first("crlf").over(so_far).alias("crlf"),
+    )
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    """Each block's share of each record. They count from 1, and 0 is the rest of one that an earlier block began.
+def _pieces(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each block's records or parts of them. ``piece`` counts from 1, and 0 is the rest of one that began earlier.
 
-    A piece is ``at_edge`` if it may be a header or incomplete. Empty lines between records are skipped.
+    A piece is ``at_edge`` if it may be a header or incomplete. Lines move only if the blocks are too many to broadcast.
     """
-    so_far = Window.partitionBy(*_BLOCK).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    ends_inside = (F.col("quotes_before") + F.sum("quotes").over(so_far)) % 2 == 1
-    opens = F.col("ends_inside") == (F.col("quotes") % 2 == 1)
-    return (
-        lines.withColumn("ends_inside", ends_inside)
-        .where(~opens | (F.col("text") != F.when(F.col("crlf"), "\r").otherwise("")))
-        .withColumn("piece", F.count_if(opens).over(so_far))
-        .groupBy(*_BLOCK, "crlf", "piece")
-        .agg(_joined("place"), (F.max_by("ends_inside", "place") | (F.col("piece") <= 1)).alias("at_edge"))
-    )
-
-
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add each record's ``number``, in which headers do not count, and ``is_header``."""
-    sizes = pieces.groupBy(_BLOCK).agg(F.max("piece").alias("size"))
-    # One row per block: no more than the list of files that Spark holds to plan the scan.
-    earlier = F.sum("size").over(Window.orderBy(*_BLOCK)) - F.col("size") - F.dense_rank().over(Window.orderBy("file"))
-    in_file = F.sum("size").over(Window.partitionBy("file").orderBy("start")) - F.col("size")
-    shifts = runtime.materialize(sizes.select(*_BLOCK, earlier.alias("earlier"), in_file.alias("in_file")), "shifts")
+    if blocks.count() <= MAX_BROADCAST_ROWS:
+        lines = lines.join(F.broadcast(blocks), _BLOCK)
+    else:
+        lines = lines.join(blocks, _BLOCK).repartition(*_BLOCK).sortWithinPartitions("block", "place")
+    lines = lines.select("block", "crlf", "place", "quotes_before", "quotes", "text")
+    return lines.mapInArrow(_join_lines, "block int, crlf boolean, place long, piece long, at_edge boolean, text string")
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each line that opens a record with those that follow it. Empty lines between records are skipped."""
+    block = None
+    for lines in _by_block(batches):
+        if block != lines["block"][0]:
+            block, quotes, begun = lines["block"][0], lines["quotes_before"][0].as_py(), 0
+        counts = np.cumsum(np.append(quotes, lines["quotes"].to_numpy()))
+        outside = counts % 2 == 0
+        bounds = np.union1d([0, len(lines)], np.flatnonzero(outside))
+        opens, closes = outside[bounds[:-1]], outside[bounds[1:]]
+        text = pc.binary_join(pa.LargeListArray.from_arrays(bounds, lines["text"]), pa.scalar("\n", lines["text"].type))
+        is_filler = opens & np.asarray(pc.equal(text, "\r" if lines["crlf"][0].as_py() else ""))
+        piece = begun + np.cumsum(opens & ~is_filler)
+        quotes, begun = counts[-1], piece[-1]
+        places = {name: lines[name].take(bounds[:-1]) for name in ("block", "crlf", "place")}
+        found = {"piece": piece, "at_edge": ~opens | ~closes | (piece <= 1), "text": text}
+        yield pa.record_batch(places | found).filter(~is_filler)
+
+
+def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever a task goes on to its next block."""
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=0))
+        for start, end in pairwise([*starts, len(batch)]):
+            yield batch[start:end]
+
+
+def _numbered(pieces: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add each record's ``file``, its ``number``, in which headers do not count, and ``is_header``."""
+    sizes = pieces.groupBy("block").agg(F.max("piece").alias("size")).join(blocks, "block")
+    earlier = F.sum("size").over(Window.orderBy("block")) - F.col("size") - F.dense_rank().over(Window.orderBy("file"))
+    in_file = F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("size")
+    shifts = sizes.select("block", "file", earlier.alias("earlier"), in_file.alias("in_file"))
     added = {"number": F.col("earlier") + F.col("piece"), "is_header": F.col("in_file") + F.col("piece") == 1}
-    return pieces.join(broadcast_if_few(shifts), _BLOCK).withColumns(added)
+    return pieces.join(broadcast_if_few(runtime.materialize(shifts, "shifts")), "block").withColumns(added)
 
 
 def _stitched(pieces: DataFrame) -> DataFrame:
@@ -113,7 +147,8 @@ def _stitched(pieces: DataFrame) -> DataFrame:
     sizes = records.agg(F.sum(F.octet_length("text")).alias("size"))
     if endless := sizes.where(F.col("size") > MAX_RECORD_BYTES).first():
         raise IrregularCsvError(f"{endless.file.file_path} has a quote that is not closed")
-    return runtime.materialize(records.agg(_joined("start")), "csv-edges")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))["text"]
+    return records.agg(F.array_join(in_order, "\n").alias("text"))
 
 
 def _check_headers(headers: DataFrame, names: Sequence[str]) -> None:
@@ -123,10 +158,6 @@ def _check_headers(headers: DataFrame, names: Sequence[str]) -> None:
         raise IrregularCsvError(f"The header of {other.file.file_path} is not {', '.join(names)}")
 
 
-def _joined(order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "\n").alias("text")
-
-
 def _with_row(records: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """Add ``row``, a whole record's ``text`` as a struct; null if it is irregular.
 

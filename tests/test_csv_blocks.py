@@ -7,9 +7,10 @@ from itertools import product
 import pytest
 from pyspark.sql.types import StructType
 
-from rubric_spark import read_responses
+from rubric_spark import read_responses, runtime
 from rubric_spark.sources import csv_blocks
 from rubric_spark.sources.csv_blocks import IrregularCsvError, read_csv_in_blocks
+from tests.support import physical_plan
 
 HEADER = ["response_id", "response_text", "human_score"]
 SCHEMA = "response_id string, response_text string, human_score int"
@@ -27,7 +28,10 @@ def answers(seed, count):
     return [(f"R{seed}-{at}", "x" + "".join(lot.choices(parts, k=lot.randrange(12))), at % 5) for at in range(count)]
 
 
-def test_many_tasks_give_the_rows_and_numbers_that_one_does(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(("batch_bytes", "broadcast_rows"), [(1 << 20, 1000), (300, 1000), (5000, 0)])
+def test_many_tasks_give_the_rows_and_numbers_that_one_does(spark, tmp_path, monkeypatch, batch_bytes, broadcast_rows):
+    monkeypatch.setattr(csv_blocks, "_BATCHES", dict.fromkeys(csv_blocks._BATCHES, str(batch_bytes)))
+    monkeypatch.setattr(csv_blocks, "MAX_BROADCAST_ROWS", broadcast_rows)
     folder, blocks, openings = tmp_path / "in", [], csv_blocks._openings
     spanning = ("long", "a line of an answer that spans many blocks\n" * 150, 4)
     write_csv(folder / "week=1" / "a.csv", [*answers(1, 120), spanning, *answers(2, 40)])
@@ -44,6 +48,19 @@ def test_many_tasks_give_the_rows_and_numbers_that_one_does(spark, tmp_path, mon
     assert len(blocks) > 15 and {block.quotes_before % 2 for block in blocks} == {0, 1}
 
 
+def test_records_are_parsed_where_they_are_read(spark, tmp_path, monkeypatch):
+    plans, materialize = {}, runtime.materialize
+
+    def noting_the_plan(rows, label):
+        plans[label] = physical_plan(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(runtime, "materialize", noting_the_plan)
+    write_csv(tmp_path / "in.csv", answers(5, 50))
+    read_csv_in_blocks(spark, str(tmp_path / "in.csv"), StructType.fromDDL(SCHEMA), block_bytes=500)
+    assert "FileScan text" in plans["csv-records"] and " Exchange " not in plans["csv-records"]
+
+
 def test_a_large_delivery_is_read_in_blocks_and_keeps_its_own_numbers(spark, tmp_path, caplog):
     rows = [*answers(4, 50), ("controls", "\\\0\n\0,\uffff\r", 0)]
     write_csv(tmp_path / "in.csv", rows)
