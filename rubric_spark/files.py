@@ -43,6 +43,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getLen()
 
 
+def size_under(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder and below it."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -18,11 +18,15 @@ from pyspark.sql.types import IntegerType, StructType
 
 from rubric_spark import files
 from rubric_spark.config import require_choice
-from rubric_spark.operators.columns import named, quoted
+from rubric_spark.operators.columns import named, quoted, unused_name
 from rubric_spark.operators.dedupe import keep_earliest, keep_latest
 
 VERSION = "table_version"
 COMPACT_AFTER = 16
+# From this size on, a keyed table's oldest version is read in place instead of being shuffled with the later ones.
+LARGE_VERSION_BYTES = 128 << 20
+# That takes a broadcast of one 8-byte hash for each later row, so there may be only this many.
+MAX_CHANGED_ROWS = 2_000_000
 _MARKER = "_commit.json"
 _KEEP = {"latest": keep_latest, "earliest": keep_earliest}
 
@@ -202,9 +206,19 @@ class Table(Versions):
     def _current_rows(self, commit: dict[str, Any], versions: list[int]) -> DataFrame:
         rows = self._scan(StructType.fromJson(commit["schema"]), versions)
         if (one_per := commit["one_per"]) and len(versions) > 1:
-            rows = _KEEP[one_per["keep"]](rows, one_per["keys"], one_per["order"])
+            rows = self._one_per_key(rows, versions[0], **one_per)
         return rows.drop(VERSION)
 
+    def _one_per_key(self, rows: DataFrame, oldest: int, keys: list[str], order: list[str], keep: str) -> DataFrame:
+        """Each key's current row. Of a large oldest version, only rows whose key may recur in a later one are moved."""
+        base, changes = rows.where(F.col(VERSION) == oldest), rows.where(F.col(VERSION) > oldest)
+        if files.size_under(self.spark, self.folder(oldest)) < LARGE_VERSION_BYTES or changes.count() > MAX_CHANGED_ROWS:
+            return _KEEP[keep](rows, keys, order)
+        key_hash, name = F.xxhash64(*keys), unused_name("changed", rows)
+        changed, recurs = F.broadcast(changes.select(key_hash.alias(name))), key_hash == F.col(name)
+        contested = base.join(changed, recurs, "left_semi").union(changes)
+        return base.join(changed, recurs, "left_anti").union(_KEEP[keep](contested, keys, order))
+
 
 class KeyedTable(Table):
     """Writes a table with one current row per key: the ``latest`` or ``earliest`` by ``order``, by default of loading.

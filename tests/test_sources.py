@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from rubric_spark import MissingColumnsError, Table, keep_first, later_duplicates, read_responses
-from rubric_spark.sources import uploads
+from rubric_spark.sources import store, uploads
 from rubric_spark.sources.readers import FORMAT_OPTIONS, read_table
 from rubric_spark.sources.store import KeyedTable, Load
 from tests.odd_tables import NESTED_JSON_VALUES
@@ -165,6 +165,28 @@ def test_a_keyed_table_is_compacted_without_changing_its_rows(spark, output):
     assert len(table.last_commit()["builds_on"]) == 1
 
 
+@pytest.mark.parametrize(("keep", "pick"), [("latest", max), ("earliest", min)])
+@pytest.mark.parametrize("most_changes", [100, 3], ids=["in place", "too many changes"])
+def test_a_large_keyed_table_moves_only_contested_rows(spark, output, monkeypatch, keep, pick, most_changes):
+    monkeypatch.setattr(store, "LARGE_VERSION_BYTES", 0)
+    monkeypatch.setattr(store, "MAX_CHANGED_ROWS", most_changes)
+    # Nulls do not enter a hash, so (None, 1) and (1, None) are different keys with the same one.
+    loads = [
+        [(None, None, 5), (None, 1, 5), (1, None, 5), *((at, at, 5) for at in range(50))],
+        [(None, None, 9), (None, 1, 1), (7, 7, 6), (99, 99, 5)],
+        [(7, 7, 2), (99, 99, 8)],
+    ]
+    table, resolved, resolve = KeyedTable(spark, output, ["a", "b"], ["at"], keep), [], store._KEEP[keep]
+    for number, rows in enumerate(loads):
+        table.upsert(frame(spark, "a int, b int, at int", rows), str(number))
+    monkeypatch.setitem(store._KEEP, keep, lambda rows, *by: resolved.append(rows.count()) or resolve(rows, *by))
+
+    stored = [row for rows in loads for row in rows]
+    current = {(*row[:2], pick(other[2] for other in stored if other[:2] == row[:2])) for row in stored}
+    assert_same_rows(Table(spark, output).read().collect(), current)
+    assert resolved == [10 if most_changes == 100 else len(stored)]
+
+
 def test_an_append_table_keeps_few_versions_and_small_markers_yet_remembers_every_load(spark, output):
     table = Table(spark, output, ["part"], compact_after=2)
     loads = [spark.range(at, at + 1, numPartitions=1).selectExpr("id", "id % 2 AS part") for at in range(10)]
