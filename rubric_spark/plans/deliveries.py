@@ -107,17 +107,16 @@ def extend_split_table(
 ) -> DataFrame:
     """Give a split to the delivery's group members who have none yet, and return the whole assignment table.
 
-    Newcomers are divided among themselves and nobody is moved, so nobody trained on can later land in test.
+    Newcomers are divided among themselves and nobody is moved, so nobody trained on can later land in test. They are
+    found through an index, so the stored assignment is not shuffled.
     """
     key = config.group_col
     require_columns(responses, key)
     table = Table(responses.sparkSession, f"{output}/assignment")
-    unseen = responses.select(key).dropna().distinct()
-    if table.exists():
-        unseen = unseen.join(table.read(), key, "left_anti")
-    with runtime.cached(unseen):
-        assigned = unseen.withColumns({"split": key_rule(unseen, key, config), "delivery": F.lit(delivery)})
-        table.append(assigned, Load.of(delivery, responses.select(key)))
+    with runtime.cached(responses.select(key).dropna().distinct()) as members:
+        unseen = runtime.materialize(KeyIndex(table, key).unseen(members), "newcomers")
+    assigned = unseen.withColumns({"split": key_rule(unseen, key, config), "delivery": F.lit(delivery)})
+    table.append(assigned, Load.of(delivery, responses.select(key)))
     return table.read()
 
 
