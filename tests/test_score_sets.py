@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from rubric_spark.functions.scores import softmax
 from rubric_spark.operators import ranking
-from rubric_spark.operators.conformal import Calibration, add_score_sets, calibrate
+from rubric_spark.operators.conformal import Calibration, add_score_sets, calibrate, calibrate_by_score
 from rubric_spark.plans.score_sets import load_calibration, run_score_sets
+from rubric_spark.queries.training import score_with_sets
 from rubric_spark.sources.store import read_report
-from tests.support import column, frame
+from tests import brute_force
+from tests.support import column, frame, table_rows
 
 PREDICTIONS = "ingest_seq long, split string, human_score int, probabilities array<double>"
 
@@ -67,3 +69,41 @@ def test_sets_need_no_labels_and_ignore_a_shift_of_the_logits(spark):
     expected = [([0, 1], True), ([0, 1], False), ([], None), ([2], None)]
     assert add_score_sets(rows, half).select("score_set", "covered").collect() == expected
     assert column(add_score_sets(rows.drop("human_score"), half), "score_set") == [scores for scores, _ in expected]
+
+
+def test_a_threshold_for_each_score_covers_the_rare_score_that_one_threshold_neglects(spark, output):
+    lot, rows = random.Random(3), []
+    for seq in range(16000):
+        odds = [lot.random() * weight for weight in (1, 1, 1, 1, 0.2)]
+        rows.append((seq, ("val", "test")[seq % 2], lot.choices(range(5), odds)[0], [odd / sum(odds) for odd in odds]))
+    coverage = {}
+    for by_score in (False, True):
+        sets = run_score_sets(frame(spark, PREDICTIONS, rows), output, by_score=by_score)
+        coverage[by_score] = [part["coverage"] for part in read_report(spark, output)["test_by_score"]]
+    assert coverage[False][4] < 0.5
+    assert coverage[True] == pytest.approx([0.9] * 5, abs=0.05)
+
+    owns = [sorted(row[3][score] for row in rows if row[1:3] == ("val", score)) for score in range(5)]
+    expected = [Calibration(0.9, own[(len(own) + 1) // 10 - 1], len(own)) for own in owns]
+    assert load_calibration(spark, output) == expected
+    assert sets.first().threshold == [own.threshold for own in expected]
+
+
+def test_a_score_without_enough_calibration_rows_is_in_every_set(spark, output):
+    rows = frame(spark, PREDICTIONS, [(0, "val", 0, [0.6, 0.3, 0.1])] * 9 + [(1, "val", 1, [0.0, 1.0, 0.0])] * 8)
+    calibration = calibrate_by_score(rows)
+    assert calibration == [Calibration(0.9, 0.6, 9), Calibration(0.9, 0.0, 8), Calibration(0.9, 0.0, 0)]
+    assert sorted(column(add_score_sets(rows.distinct(), calibration), "score_set")) == [[0, 1, 2], [1, 2]]
+    uncalibrated = run_score_sets(rows.limit(1).withColumn("split", F.lit("test")), output, by_score=True)
+    assert column(uncalibrated, "score_set") == [[0, 1, 2]]
+
+
+def test_a_saved_calibration_covers_the_next_delivery(spark, sample_dir):
+    kept = brute_force.first_rows(table_rows(sample_dir, "new_responses"))
+    sets = dict(score_with_sets(spark, sample_dir).select("ingest_seq", "score_set").collect())
+    assert sorted(sets) == sorted(row["ingest_seq"] for row in kept)
+    covered = [row["human_score"] in sets[row["ingest_seq"]] for row in kept if row["human_score"] in range(5)]
+    # Both the calibration rows, about 500, and the delivery are samples.
+    sampling_error = math.sqrt(0.9 * 0.1 * (1 / 500 + 1 / len(covered)))
+    assert sum(covered) / len(covered) == pytest.approx(0.9, abs=3 * sampling_error)
+    assert sum(map(len, sets.values())) / len(sets) < 3
