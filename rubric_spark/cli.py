@@ -20,6 +20,7 @@ from rubric_spark.modeling.stepwise import StepwiseScorer, TrainingConfig
 from rubric_spark.operators.chunking import ChunkColumns
 from rubric_spark.operators.conformal import DEFAULT_LEVEL
 from rubric_spark.operators.review import find_comparable_examples
+from rubric_spark.operators.slice_causes import trace_causes
 from rubric_spark.operators.weak_slices import SliceSearch
 from rubric_spark.plans import audit, checkpoints, deliveries, evaluate, ingest, prepare, score, score_sets, train
 from rubric_spark.queries import intake, metrics, preparation, reporting, splitting, streams, tokens, training
@@ -137,7 +138,11 @@ def _weak_slices(spark: SparkSession, options: Options) -> object:
     """Search all combinations of some attributes for slices on which a model errs more than chance explains."""
     search = SliceSearch(tuple(options.attributes), options.min_size, options.false_discovery_rate)
     students, predictions = read_declared(spark, options.students, TABLES["students"]), _predictions(spark, options)
-    return evaluate.run_slice_search(_responses(spark, options), predictions, students, options.output, search).report
+    run = evaluate.run_slice_search(_responses(spark, options), predictions, students, options.output, search)
+    if not options.causes:
+        return run.report
+    traced = Table(spark, f"{options.output}/causes").replace(trace_causes(run.slices, search.attributes))
+    return run.report | {"causes": traced.where("is_cause").count()}
 
 
 def _examples(spark: SparkSession, options: Options) -> object:
@@ -168,7 +173,7 @@ def _train_epochs(spark: SparkSession, options: Options) -> object:
 
 def _score_sets(spark: SparkSession, options: Options) -> object:
     """Turn the predictions that train stored into sets of scores that hold the human score at a promised rate."""
-    score_sets.run_score_sets(Table(spark, options.input).read(), options.output, options.level)
+    score_sets.run_score_sets(Table(spark, options.input).read(), options.output, options.level, options.by_score)
     return read_report(spark, options.output)
 
 
@@ -186,7 +191,9 @@ def _adopt(spark: SparkSession, options: Options) -> object:
 
 def _score(spark: SparkSession, options: Options) -> object:
     """Score a delivery with a model that train, train-epochs or adopt saved."""
-    return {"rows": score.score_delivery(options.model, _responses(spark, options), options.output).count()}
+    calibration = score_sets.load_calibration(spark, options.calibration) if options.calibration else None
+    scored = score.score_delivery(options.model, _responses(spark, options), options.output, calibration=calibration)
+    return {"rows": scored.count()}
 
 
 def _stream(spark: SparkSession, options: Options) -> object:
@@ -398,6 +405,7 @@ def _parser() -> Parser:
     slicing.add_argument("--attributes", nargs="+", default=SliceSearch.attributes)
     slicing.add_argument("--min-size", type=int, default=SliceSearch.min_size, help="fewest pairs inside and outside")
     slicing.add_argument("--false-discovery-rate", type=float, default=SliceSearch.false_discovery_rate)
+    slicing.add_argument("--causes", action="store_true", help="also tell causes from slices that only echo them")
     showing = job("examples", _examples, _response_options, _split_options, _log_option, _label_option)
     showing.add_argument("--count", type=int, default=3, help="examples per error")
     showing.set_defaults(split_mode="time")
@@ -412,12 +420,15 @@ def _parser() -> Parser:
     stepping.add_argument("--batch-rows", type=int, default=TrainingConfig.batch_rows, help="rows per step, at first")
     stepping.add_argument("--batch-growth", type=float, default=TrainingConfig.batch_growth, help="0 keeps that size")
     stepping.add_argument("--learning-rate", type=float, default=TrainingConfig.learning_rate)
-    job("score-sets", _score_sets).add_argument("--level", type=float, default=DEFAULT_LEVEL, help="the coverage")
+    covering = job("score-sets", _score_sets)
+    covering.add_argument("--level", type=float, default=DEFAULT_LEVEL, help="the coverage")
+    covering.add_argument("--by-score", action="store_true", help="keep that level for every human score")
     adopting = job("adopt", _adopt, _model_input_options, _label_option)
     adopting.add_argument("--name", help="take the model of this name from a table of model_name and model_file")
     adopting.add_argument("--whole-text", action=argparse.BooleanOptionalAction, default=True, help="pool all windows")
     scoring = job("score", _score, _response_options)
     scoring.add_argument("--model", required=True, help="the folder of a saved model")
+    scoring.add_argument("--calibration", help="a folder that score-sets wrote for this model; adds each score set")
     streaming = job("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--every", help="such as '10 minutes'; by default the job ends once it has caught up")

@@ -21,6 +21,8 @@ from rubric_spark.operators.columns import named, require_columns
 from rubric_spark.operators.joins import broadcast_if_few, salted_join
 from rubric_spark.operators.ranking import number_rows
 
+COUNTS = ("errors", "rest_n", "rest_errors")
+
 
 @dataclass(frozen=True)
 class SliceSearch:
@@ -38,13 +40,18 @@ class SliceSearch:
 
 
 def find_weak_slices(
-    pairs: DataFrame, search: SliceSearch = SliceSearch(), by: str = "model_name", weight: str | None = None
+    pairs: DataFrame,
+    search: SliceSearch = SliceSearch(),
+    by: str = "model_name",
+    weight: str | None = None,
+    with_counts: bool = False,
 ) -> DataFrame:
     """Test, for each value of ``by``, every slice with enough pairs of ``y_true`` and ``y_pred`` inside and outside.
 
     A slice fixes the attributes in ``slice_name``, for which null is a value; the others are null. ``z`` and
     ``p_value`` compare its ``error_rate`` with the ``rest_error_rate``, and ``is_weak`` marks the discoveries.
-    ``weight`` names a column with the number of pairs that a row stands for.
+    ``weight`` names a column with the number of pairs that a row stands for. ``with_counts`` adds the ``errors``,
+    ``rest_n`` and ``rest_errors`` behind the rates.
     """
     require_columns(pairs, by, "y_true", "y_pred", *search.attributes)
     values = {f"value_{place}": name for place, name in enumerate(sorted(search.attributes))}
@@ -72,6 +79,7 @@ def find_weak_slices(
         F.concat_ws("+", *fixed_names).alias("slice_name"),
         *(F.col(value).alias(name) for value, name in values.items()),
         *("n", "error_rate", "rest_error_rate", "z", "p_value", "is_weak"),
+        *(count.alias(name) for count, name in zip((errors, rest_n, rest_errors), COUNTS) if with_counts),
     )
 
 

@@ -63,7 +63,7 @@ def run_slice_search(
     measured = add_length_bin(add_normalized_text(add_quality_flags(runtime.spread(responses))))
     own = [name for name in measured.columns if name in ("response_id", "student_id", *search.attributes)]
     kept = runtime.materialize(collapse_to_first(measured).select(*map(named, own)), "attributes")
-    tested = find_weak_slices(describe_pairs(predictions, kept, students), search, weight="n")
+    tested = find_weak_slices(describe_pairs(predictions, kept, students), search, weight="n", with_counts=True)
     slices = Table(spark, f"{output}/slices").replace(tested)
     counts = slices.groupBy("model_name").agg(F.count("*"), F.count_if("is_weak")).collect()
     models = {name: {"tested": count, "weak": weak} for name, count, weak in counts}

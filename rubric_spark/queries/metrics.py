@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rubric_spark.functions.scores import softmax
-from rubric_spark.operators import agreement, evaluation, review, uncertainty
+from rubric_spark.operators import agreement, evaluation, review, uncertainty, weak_slices
 from rubric_spark.operators.chunking import pool_logits
 from rubric_spark.operators.evaluation import CHECKPOINT
+from rubric_spark.operators.slice_causes import trace_causes
 from rubric_spark.plans.evaluate import run_evaluation, run_slice_search
 from rubric_spark.plans.score_sets import run_score_sets
 from rubric_spark.queries.inputs import chronological_split, kept_by_id, kept_flags, split_responses
@@ -50,10 +51,12 @@ def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformal_score_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each test response the scores that its pooled logits cannot rule out, calibrated on val to cover 90%."""
-    rows = kept_by_id(spark, data_dir).withColumn("split", chronological_split(spark, data_dir))
-    pooled = rows.join(pool_logits(read_table(spark, data_dir, "chunk_scores")), "response_id")
-    predictions = pooled.withColumn("probabilities", softmax(F.col("mean_logits")))
-    return run_score_sets(predictions, scratch_path(spark, "score-sets"))
+    return run_score_sets(_pooled_probabilities(spark, data_dir), scratch_path(spark, "score-sets"))
+
+
+def conformal_sets_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score sets with a threshold for each score, so that the weakest and the best responses are also covered at 90%."""
+    return run_score_sets(_pooled_probabilities(spark, data_dir), scratch_path(spark, "score-sets"), by_score=True)
 
 
 def evaluate_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +83,12 @@ def evaluate_by_quality_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_weak_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every large combination of prompt, length, quality, grade and language group, marked where a model is weak."""
-    responses, students = (read_table(spark, data_dir, name) for name in ("responses", "students"))
-    run = run_slice_search(responses, _predictions(spark, data_dir), students, scratch_path(spark, "slice-search"))
-    return run.slices.drop("p_value")
+    return _tested_slices(spark, data_dir).drop("p_value", *weak_slices.COUNTS)
+
+
+def trace_weak_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same slices, with the few weak ones that are causes told from the many that only echo a stronger one."""
+    return trace_causes(_tested_slices(spark, data_dir), weak_slices.SliceSearch.attributes)
 
 
 def evaluate_pooling_methods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +124,15 @@ def comparable_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "predictions")
+
+
+def _pooled_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = kept_by_id(spark, data_dir).withColumn("split", chronological_split(spark, data_dir))
+    pooled = rows.join(pool_logits(read_table(spark, data_dir, "chunk_scores")), "response_id")
+    return pooled.withColumn("probabilities", softmax(F.col("mean_logits")))
+
+
+def _tested_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    responses, students = (read_table(spark, data_dir, name) for name in ("responses", "students"))
+    output = scratch_path(spark, "slice-search")
+    return run_slice_search(responses, _predictions(spark, data_dir), students, output).slices

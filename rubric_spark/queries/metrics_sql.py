@@ -135,13 +135,15 @@ FROM (SELECT *, abs(y_true::BIGINT - y_pred) AS gap FROM predictions WHERE y_tru
 LEFT JOIN {KEPT} USING (response_id)
 QUALIFY rank_no <= 3"""
 
-CONFORMAL_SCORE_SETS = f"""
+_RATED = f"""
 WITH pooled AS (SELECT response_id, {per_logit("avg")} AS means FROM {USABLE_CHUNKS} GROUP BY response_id),
 rated AS (
     SELECT *, [odd / list_sum(odds) FOR odd IN odds] AS probabilities, human_score BETWEEN 0 AND 4 AS is_labelled
     FROM (SELECT response_id, [exp(mean - list_max(means)) FOR mean IN means] AS odds FROM pooled)
     JOIN {split_by_time(KEPT)} USING (response_id)
-),
+)"""
+
+CONFORMAL_SCORE_SETS = f"""{_RATED},
 calibration AS (
     SELECT count(*) AS n_calibration,
         coalesce(list_sort(list(probabilities[human_score + 1]))[(count(*) + 1) // 10], 0) AS threshold
@@ -152,6 +154,18 @@ SELECT ingest_seq, human_score, n_calibration, threshold,
     CASE WHEN is_labelled THEN list_contains(score_set, human_score) END AS covered
 FROM rated, calibration WHERE split = 'test'"""
 
+CONFORMAL_SETS_BY_SCORE = f"""{_RATED},
+per_score AS (
+    SELECT score, count(ingest_seq) AS n,
+        coalesce(list_sort(list(probabilities[score + 1]))[(count(ingest_seq) + 1) // 10], 0) AS own
+    FROM range(5) scores(score) LEFT JOIN (FROM rated WHERE split = 'val') ON human_score = score GROUP BY score
+),
+calibration AS (SELECT list(n ORDER BY score) AS n_calibration, list(own ORDER BY score) AS threshold FROM per_score)
+SELECT ingest_seq, human_score, n_calibration, threshold,
+    [score FOR score IN [0, 1, 2, 3, 4] IF probabilities[score + 1] >= threshold[score + 1] - 1e-9] AS score_set,
+    CASE WHEN is_labelled THEN list_contains(score_set, human_score) END AS covered
+FROM rated, calibration WHERE split = 'test'"""
+
 _ATTRIBUTES = ("grade_level", "language_group", "len_bin", "needs_review", "prompt_id")
 _SLICE_NAME = ", ".join(f"CASE WHEN grouping({name}) = 0 THEN '{name}' END" for name in _ATTRIBUTES)
 # The normal density from z to z + 10, integrated by Simpson's rule.
@@ -159,7 +173,7 @@ _UPPER_TAIL = """list_sum([
     exp(-((z + step / 50) ** 2) / 2) * CASE WHEN step % 500 = 0 THEN 1 ELSE 2 + 2 * (step % 2) END
     FOR step IN range(501)]) / 150 / sqrt(2 * pi())"""
 
-FIND_WEAK_SLICES = f"""
+_MARKED_SLICES = f"""
 WITH described AS (
     SELECT model_name, (y_true <> y_pred)::INTEGER AS error, grade_level, language_group, needs_review, kept.prompt_id,
         {length_bin("length(response_text_norm)")} AS len_bin
@@ -180,9 +194,47 @@ tested AS (
 placed AS (
     SELECT *, CASE WHEN z > 0 THEN {_UPPER_TAIL} END <= 0.05 * cume_dist() OVER by_z AS passes
     FROM tested WINDOW by_z AS (PARTITION BY model_name ORDER BY z DESC)
+),
+marked AS (
+    SELECT * EXCLUDE (passes), coalesce(bool_or(passes) OVER (PARTITION BY model_name ORDER BY z), false) AS is_weak
+    FROM placed
+)"""
+
+FIND_WEAK_SLICES = f"{_MARKED_SLICES} FROM marked"
+
+_CONDITIONS = ", ".join(
+    f"CASE WHEN contains(slice_name, '{name}') THEN coalesce('{name} = ' || {name}, '{name} is null') END"
+    for name in _ATTRIBUTES
+)
+
+TRACE_WEAK_SLICES = f"""{_MARKED_SLICES},
+spelled AS (
+    SELECT *, [part FOR part IN [{_CONDITIONS}] IF part IS NOT NULL] AS conditions, round(n * error_rate) AS errors
+    FROM marked JOIN wholes USING (model_name)
+),
+weak AS (SELECT *, min(z) OVER (PARTITION BY model_name) AS bar FROM spelled WHERE is_weak),
+nested AS (
+    SELECT model_name, own.conditions, other.conditions AS other_conditions, other.z AS other_z, own.bar,
+        len(other.conditions) < len(own.conditions) AS is_inside,
+        if(is_inside, own.errors, own.errors - other.errors) AS hits, if(is_inside, own.n, own.n - other.n) AS size,
+        if(is_inside, other.errors, own.all_errors) - own.errors AS rest_hits,
+        if(is_inside, other.n, own.total) - own.n AS rest_size, (hits + rest_hits) / (size + rest_size) AS share
+    FROM weak own JOIN weak other USING (model_name)
+    WHERE own.conditions <> other.conditions AND (
+        list_has_all(own.conditions, other.conditions) AND other.z >= own.z
+        OR list_has_all(other.conditions, own.conditions) AND other.z > own.z)
+),
+echoes AS (
+    SELECT model_name, conditions,
+        first(other_conditions ORDER BY other_z DESC, len(other_conditions), other_conditions) AS explained_by
+    FROM nested
+    WHERE rest_size = 0 OR share IN (0, 1)
+        OR (hits / size - rest_hits / rest_size) / sqrt(share * (1 - share) * (1 / size + 1 / rest_size)) < bar
+    GROUP BY ALL
 )
-SELECT * EXCLUDE (passes), coalesce(bool_or(passes) OVER (PARTITION BY model_name ORDER BY z), false) AS is_weak
-FROM placed"""
+SELECT model_name, conditions, n, error_rate, rest_error_rate, z, is_weak, explained_by,
+    is_weak AND explained_by IS NULL AS is_cause
+FROM spelled LEFT JOIN echoes USING (model_name, conditions)"""
 
 COMPARABLE_EXAMPLES = f"""
 WITH scored AS (FROM {with_model_text(split_by_time(KEPT))} WHERE human_score BETWEEN 0 AND 4),

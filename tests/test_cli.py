@@ -116,6 +116,10 @@ def test_a_prepared_run_is_verified_compared_and_trained_on(spark, odd_dir, tmp_
     assert trained["settings"]["prompt"] == report["settings"]["prompt"] and len(trained["thresholds"]) == 4
     sets = run("score-sets --level 0.8", f"{output}/predictions")
     assert (sets["level"], sets["n_calibration"]) == (0.8, trained["val"]["n"])
+    by_score = run("score-sets --level 0.5 --by-score", f"{output}/predictions")["by_score"]
+    run(f"score --model {output}/model --calibration {output}", table_path(odd_dir, "new_responses"))
+    for row in Table(spark, f"{output}/scores").read().collect():
+        assert row.score_set == [at for at in range(5) if row.probabilities[at] >= by_score[at]["threshold"] - 1e-9]
     assert run("train-epochs --prepared --epochs 1", stored)["n_train"] == trained["n_train"]
 
 
@@ -127,11 +131,13 @@ def test_a_delivery_is_screened_before_it_is_merged(odd_dir, run):
 
 def test_weak_slices_are_searched_by_the_attributes_given(spark, odd_dir, output, run):
     tables = f"--predictions {table_path(odd_dir, 'predictions')} --students {table_path(odd_dir, 'students')}"
-    search = "--attributes school_id flag_blank --min-size 2"
+    search = "--attributes school_id flag_blank --min-size 2 --causes"
     report = run(f"weak-slices {tables} {search}", table_path(odd_dir, "responses"))
     names = column(Table(spark, f"{output}/slices").read(), "slice_name")
     assert set(names) == {"flag_blank", "school_id", "flag_blank+school_id"}
     assert len(names) == sum(counts["tested"] for counts in report["models"].values())
+    causes = column(Table(spark, f"{output}/causes").read(), "is_cause")
+    assert (len(causes), sum(causes)) == (len(names), report["causes"])
 
 
 def test_responses_wait_unmatched_while_no_prediction_has_come(spark, output, run, inbox, tmp_path):
