@@ -55,7 +55,7 @@ def conformal_score_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conformal_sets_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score sets with a threshold for each score, so that the weakest and the best responses are also covered at 90%."""
+    """Score sets with a threshold for each score, so that the weakest and best responses are also covered at 90%."""
     return run_score_sets(_pooled_probabilities(spark, data_dir), scratch_path(spark, "score-sets"), by_score=True)
 
 

@@ -31,6 +31,7 @@ MAX_RECORD_BYTES = 256 << 20
 # A field with the comma after it, right where the last one ended.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
 _BLOCK = ["file", "start"]
+_PIECES = "block int, crlf boolean, place long, piece long, at_edge boolean, text string"
 _BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20)}
 
 
@@ -102,7 +103,7 @@ def _pieces(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     else:
         lines = lines.join(blocks, _BLOCK).repartition(*_BLOCK).sortWithinPartitions("block", "place")
     lines = lines.select("block", "crlf", "place", "quotes_before", "quotes", "text")
-    return lines.mapInArrow(_join_lines, "block int, crlf boolean, place long, piece long, at_edge boolean, text string")
+    return lines.mapInArrow(_join_lines, _PIECES)
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -212,7 +212,8 @@ class Table(Versions):
     def _one_per_key(self, rows: DataFrame, oldest: int, keys: list[str], order: list[str], keep: str) -> DataFrame:
         """Each key's current row. Of a large oldest version, only rows whose key may recur in a later one are moved."""
         base, changes = rows.where(F.col(VERSION) == oldest), rows.where(F.col(VERSION) > oldest)
-        if files.size_under(self.spark, self.folder(oldest)) < LARGE_VERSION_BYTES or changes.count() > MAX_CHANGED_ROWS:
+        is_small = files.size_under(self.spark, self.folder(oldest)) < LARGE_VERSION_BYTES
+        if is_small or changes.count() > MAX_CHANGED_ROWS:
             return _KEEP[keep](rows, keys, order)
         key_hash, name = F.xxhash64(*keys), unused_name("changed", rows)
         changed, recurs = F.broadcast(changes.select(key_hash.alias(name))), key_hash == F.col(name)
