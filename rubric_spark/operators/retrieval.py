@@ -1,7 +1,10 @@
-"""Exact search for the most similar texts, by the cosine of TF-IDF weights over an inverted index.
+"""Exact search for the most similar texts, by the cosine of TF-IDF weights.
 
-Common words have long posting lists and add little to any score, so they are skipped wherever that is safe (Turtle and
-Flood, "Query evaluation: strategies and optimizations", 1995):
+Most scopes are compared in :mod:`~rubric_spark.operators.tiles`, where no pair leaves its task. A join with an inverted
+index shuffles its pairs, so it serves only scopes in which a few queries face many texts.
+
+There, common words have long posting lists and add little to any score, so they are skipped wherever that is safe
+(Turtle and Flood, "Query evaluation: strategies and optimizations", 1995):
 
 1. Each word's few heaviest postings suggest some texts, whose exact scores give every query a floor for its k-th best.
 2. A query's commonest words are set aside for as long as they could not together lift a text to that floor.
@@ -17,9 +20,15 @@ from pyspark.sql import functions as F
 from rubric_spark import runtime
 from rubric_spark.functions.text import text_or_empty
 from rubric_spark.operators.columns import named, require_columns
-from rubric_spark.operators.joins import salted_join
+from rubric_spark.operators.joins import lookup_join, salted_join
 from rubric_spark.operators.ranking import top_k
+from rubric_spark.operators.tiles import best_in_tiles
 
+# A posting of the index meets at most this many queries.
+MAX_INDEXED_QUERIES = 32
+MIN_INDEXED_TEXTS = 256
+# What a row is taken to weigh beside its text.
+_ROW_BYTES = 32
 _DECIMALS = 9
 # Floors are lowered by this, so that neither rounding nor a tie can lose a text.
 _SLACK = 10.0 ** (1 - _DECIMALS)
@@ -49,20 +58,42 @@ def nearest_texts(
     holders = texts.select(F.explode(F.array_distinct(_words())).alias("term")).groupBy("term").count()
     holders, size = runtime.materialize(holders, "terms"), texts.count()
 
-    asked = runtime.materialize(_unit_weights(asked.dropna(subset="scope"), holders, size), "query-terms")
-    in_scope = salted_join(texts.dropna(subset="scope"), asked.select("scope").distinct(), ["scope"], "id", "left_semi")
+    asked = runtime.materialize(asked, "queries")
+    is_indexed = (F.col("query_rows") <= MAX_INDEXED_QUERIES) & (F.col("text_rows") >= MIN_INDEXED_TEXTS)
+    scopes = _scope_sizes(asked, "query").join(_scope_sizes(texts, "text"), "scope")
+    scopes = scopes.withColumns({"scope_no": F.monotonically_increasing_id(), "is_indexed": is_indexed})
+    scopes = runtime.materialize(scopes.drop("query_rows"), "scopes")
+    sizes = dict(scopes.groupBy("is_indexed").agg(F.sum(F.col("query_bytes") + F.col("text_bytes"))).collect())
+    asked, texts = (
+        runtime.materialize(lookup_join(rows.dropna(subset="scope"), scopes, ["scope"], "id"), "in-scope")
+        for rows in (asked, texts)
+    )
     # Of equal texts only the first k can ever be returned, however many students gave that stock answer.
-    distinct = top_k(in_scope, ["scope", "text"], ["id"], k)
-    postings = _unit_weights(distinct, holders, size).withColumnsRenamed({"id": "example", "weight": "held"})
-    postings = runtime.materialize(postings, "postings")
-    asked = asked.withColumnRenamed("id", "query")
+    is_crowded = F.col("text_rows") >= MIN_INDEXED_TEXTS
+    texts = top_k(texts.where(is_crowded), ["scope", "text"], ["id"], k).drop("rank_no").union(texts.where(~is_crowded))
 
-    planned = runtime.materialize(_planned(asked, postings, _floors(asked, postings, k)), "query-plans")
-    scored = _completed(_contenders(planned, postings), planned.where("is_skipped"), postings)
+    tiled, indexed = ([rows.where(F.col("is_indexed") == way) for rows in (asked, texts)] for way in (False, True))
+    scored = best_in_tiles(*tiled, holders, size, sizes.get(False, 0), k, _DECIMALS)
+    if True in sizes:
+        scored = scored.unionByName(_search_index(*indexed, holders, size, k))
     best = top_k(scored, ["query"], [F.round("similarity", _DECIMALS).desc(), "example"], k)
     return best.select("query", "rank_no", "example", "similarity")
 
 
+def _scope_sizes(rows: DataFrame, side: str) -> DataFrame:
+    weight = F.sum(F.octet_length("text") + _ROW_BYTES)
+    return rows.groupBy("scope").agg(F.count("*").alias(f"{side}_rows"), weight.alias(f"{side}_bytes"))
+
+
+def _search_index(asked: DataFrame, texts: DataFrame, holders: DataFrame, size: int, k: int) -> DataFrame:
+    """The ``similarity`` of every pair that may be among its query's ``k`` best."""
+    asked = runtime.materialize(_unit_weights(asked, holders, size), "query-terms").withColumnRenamed("id", "query")
+    postings = _unit_weights(texts, holders, size).withColumnsRenamed({"id": "example", "weight": "held"})
+    postings = runtime.materialize(postings, "postings")
+    planned = runtime.materialize(_planned(asked, postings, _floors(asked, postings, k)), "query-plans")
+    return _completed(_contenders(planned, postings), planned.where("is_skipped"), postings)
+
+
 def _texts(rows: DataFrame, id_col: str, text_col: str, within: str | None) -> DataFrame:
     require_columns(rows, id_col, text_col, *filter(None, [within]))
     scope = named(within) if within else F.lit(0)

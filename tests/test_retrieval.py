@@ -6,7 +6,8 @@ from collections import Counter
 
 import pytest
 
-from rubric_spark.operators import joins, retrieval
+from rubric_spark import runtime
+from rubric_spark.operators import joins, retrieval, tiles
 from rubric_spark.operators.retrieval import nearest_texts
 from tests.support import assert_same_rows, frame
 
@@ -65,3 +66,30 @@ def test_words_that_every_text_has_bring_no_pairs_together(spark, monkeypatch):
 
 def test_an_empty_library_has_nothing_near(spark):
     assert nearest_texts(frame(spark, TEXTS, [(1, "P", "word")]), frame(spark, TEXTS, []), 3).collect() == []
+
+
+def crowded_prompt(texts, queries):
+    lot, words = random.Random(7), [f"w{number}" for number in range(400)]
+
+    def prose():
+        return " ".join(lot.choices(words[:30], k=12) + lot.choices(words, k=2))
+
+    return [[(seq, "P", prose()) for seq in range(count)] for count in (queries, texts)]
+
+
+def test_many_queries_of_one_prompt_store_no_pairs(spark, monkeypatch):
+    stored, materialize = [], runtime.materialize
+    monkeypatch.setattr(runtime, "materialize", lambda *given: stored.append(materialize(*given)) or stored[-1])
+    queries, library = crowded_prompt(600, 200)
+    found = nearest_texts(frame(spark, TEXTS, queries), frame(spark, TEXTS, library), 3, "prompt_id")
+    assert_same_rows(found.collect(), every_pair(queries, library, 3, True))
+    assert max(table.count() for table in stored) <= len(library)
+
+
+def test_a_prompt_of_many_tiles_keeps_its_ties_in_order(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_BYTES", 3000)
+    queries, library = crowded_prompt(200, 80)
+    library += [(seq, "P", "w1 " * (seq - 299)) for seq in range(300, 330)] + [(400, "P", ""), (401, "blank", None)]
+    queries += [(100, "P", "w1"), (101, "P", None), (102, "P", "unheard of"), (103, "blank", "")]
+    found = nearest_texts(frame(spark, TEXTS, queries), frame(spark, TEXTS, library), 3, "prompt_id")
+    assert_same_rows(found.collect(), every_pair(queries, library, 3, True))
