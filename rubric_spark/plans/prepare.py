@@ -37,6 +37,8 @@ DIGESTED = (
     "split",
     "student_id",
 )
+# A task that may keep a file open for every split need not sort its rows, which chunks make very wide.
+_FILE_PER_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 @dataclass(frozen=True)
@@ -148,7 +150,8 @@ def run_reencoding(
         raise ValueError(f"The table already has {', '.join(taken)}; choose other names for the new columns")
     encoded = tokenize_as(prepared, tokenizer, text_col, names.ids, names.mask)
     chunked = add_chunks(encoded, chunks, names.ids, names.mask, names)
-    return Table(prepared.sparkSession, f"{output}/prepared", ["split"]).replace(chunked)
+    with runtime.session_settings(prepared.sparkSession, _FILE_PER_SPLIT):
+        return Table(prepared.sparkSession, f"{output}/prepared", ["split"]).replace(chunked)
 
 
 def _store(responses: DataFrame, output: str, config: PrepareConfig, facts: dict[str, Any]) -> Preparation:
