@@ -12,10 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rubric_spark import runtime
 from rubric_spark.functions.text import normalize
-from rubric_spark.operators.columns import quoted, require_columns, stack
+from rubric_spark.operators.columns import quoted, require_columns, stack, unused_name
 from rubric_spark.operators.joins import salted_join
 
+# At most this many arrival numbers of duplicates, 8 bytes each, are broadcast.
+MAX_LISTED_DUPLICATES = 3_000_000
+
 
 def keep_first(rows: DataFrame, key: str = "response_id", order: str = "ingest_seq") -> DataFrame:
     """Per key, the row that is first by ``order``, a filled and unique column.
@@ -26,9 +30,29 @@ def keep_first(rows: DataFrame, key: str = "response_id", order: str = "ingest_s
     return _join_firsts(rows, key, order, "left_semi")
 
 
+def keep_first_in_place(rows: DataFrame, key: str = "response_id", order: str = "ingest_seq") -> DataFrame:
+    """:func:`keep_first` for jobs that need every column.
+
+    The duplicates' arrival numbers are found at once, from the two narrow columns. Unless they are very many, they are
+    broadcast, and no text is shuffled or sorted.
+    """
+    return _by_listed_duplicates(rows, key, order, removed=False)
+
+
 def later_duplicates(rows: DataFrame, key: str = "response_id", order: str = "ingest_seq") -> DataFrame:
-    """The rows that :func:`keep_first` removes. Together the two results are the input."""
-    return _join_firsts(rows, key, order, "left_anti")
+    """The rows that :func:`keep_first` removes, found in place. Together the two results are the input."""
+    return _by_listed_duplicates(rows, key, order, removed=True)
+
+
+def _by_listed_duplicates(rows: DataFrame, key: str, order: str, removed: bool) -> DataFrame:
+    later = unused_name("later", rows)
+    listed = _join_firsts(rows, key, order, "left_anti").select(F.col(order).alias(later)).distinct()
+    listed = runtime.materialize(listed, "duplicates")
+    if listed.count() > MAX_LISTED_DUPLICATES:
+        return _join_firsts(rows, key, order, "left_anti" if removed else "left_semi")
+    marked = rows.join(F.broadcast(listed), F.col(order) == F.col(later), "left")
+    is_first = F.col(later).isNull() & F.col(order).isNotNull()
+    return marked.where(~is_first if removed else is_first).drop(later)
 
 
 def _join_firsts(rows: DataFrame, key: str, order: str, how: str) -> DataFrame:

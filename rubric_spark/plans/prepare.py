@@ -13,7 +13,7 @@ from rubric_spark import runtime
 from rubric_spark.config import ChunkConfig, PrepareConfig, QualityConfig, SplitConfig, TokenizerConfig
 from rubric_spark.operators.chunking import ChunkColumns, add_chunks, explode_chunks
 from rubric_spark.operators.columns import map_columns, named, require_columns
-from rubric_spark.operators.dedupe import collapse_to_first, keep_first, later_duplicates
+from rubric_spark.operators.dedupe import collapse_to_first, keep_first, keep_first_in_place, later_duplicates
 from rubric_spark.operators.model_input import add_model_text, text_changed
 from rubric_spark.operators.quality import add_quality_flags
 from rubric_spark.operators.ranking import number_rows
@@ -39,6 +39,8 @@ DIGESTED = (
 )
 # A task that may keep a file open for every split need not sort its rows, which chunks make very wide.
 _FILE_PER_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# Prepared rows hold their text in four forms, so a tight codec is worth its time.
+_TEXT_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,11 @@ def prepare(responses: DataFrame, config: PrepareConfig = PrepareConfig()) -> Da
     The texts are shuffled once at most, for de-duplication. That comes before the stages that make rows several
     times wider, and so does the sort that writing by split would otherwise need.
     """
-    rows = keep_and_split(responses, config.split, config.quality).sortWithinPartitions("split")
-    rows = add_model_text(add_quality_flags(rows, config.quality), config.prompt)
+    return _model_ready(keep_and_split(responses, config.split, config.quality), config)
+
+
+def _model_ready(kept: DataFrame, config: PrepareConfig) -> DataFrame:
+    rows = add_model_text(add_quality_flags(kept.sortWithinPartitions("split"), config.quality), config.prompt)
     rows = rows.withColumn("norm_changed", text_changed())
     if config.tokenizer:
         rows = tokenize(rows, config.tokenizer)
@@ -157,10 +162,13 @@ def run_reencoding(
 def _store(responses: DataFrame, output: str, config: PrepareConfig, facts: dict[str, Any]) -> Preparation:
     spark, run_id = responses.sparkSession, runtime.new_run_id()
     tables = {
-        "prepared": Table(spark, f"{output}/prepared", ["split"]),
+        "prepared": Table(spark, f"{output}/prepared", ["split"], compression=_TEXT_CODEC),
         "duplicates": Table(spark, f"{output}/duplicates"),
     }
-    kept, meter = prepare(responses, config), Meter(responses)
+    require_columns(responses, *config.quality.required_cols)
+    firsts = runtime.spread(keep_first_in_place(responses), like=responses)
+    kept = _model_ready(add_split(firsts, config.split, like=collapse_to_first(responses)), config)
+    meter = Meter(responses)
     writes = list(zip(tables.values(), (kept, later_duplicates(meter.rows))))
     prepared, duplicates = runtime.concurrently(spark, lambda write: Table.replace(*write), writes)
     counts = (_count_stages, tally_destinations)

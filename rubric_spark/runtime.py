@@ -45,14 +45,15 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal the rows of a table too small to occupy the cluster across all cores, ahead of costly work on text.
 
-    A large table already has enough scan tasks and is returned as it is, without a shuffle.
+    A large table already has enough scan tasks and is returned as it is, without a shuffle. The size is taken from the
+    files of ``like`` if given: the main table among several that the rows were made from.
     """
     spark = rows.sparkSession
     slots = task_slots(spark)
-    paths = rows.inputFiles()
+    paths = (rows if like is None else like).inputFiles()
     if not 0 < len(paths) < slots:
         return rows
     size = sum(files.size_of(spark, unquote(path)) for path in paths)

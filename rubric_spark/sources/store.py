@@ -102,13 +102,19 @@ class Table(Versions):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), compact_after: int = COMPACT_AFTER
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        compact_after: int = COMPACT_AFTER,
+        compression: str | None = None,
     ) -> None:
         super().__init__(spark, path)
         if compact_after < 1:
             raise ValueError("compact_after must be at least 1")
         self.partition_by = list(partition_by)
         self.compact_after = compact_after
+        self.compression = compression
         self._one_per: dict[str, Any] | None = None
 
     def read(self, after: int = 0) -> DataFrame:
@@ -193,7 +199,7 @@ class Table(Versions):
         self.commit(facts, write)
 
     def _save(self, rows: DataFrame, layout: dict[str, Any], folder: str) -> None:
-        rows.write.partitionBy(layout["partition_by"]).parquet(folder)
+        rows.write.partitionBy(layout["partition_by"]).parquet(folder, compression=self.compression)
 
     def _scan(self, schema: StructType, versions: list[int]) -> DataFrame:
         schema = StructType([*schema]).add(VERSION, IntegerType())

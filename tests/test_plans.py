@@ -5,15 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rubric_spark import PromptConfig, TokenizerConfig, prepare, runtime, tokenize
+from rubric_spark import PrepareConfig, PromptConfig, Table, TokenizerConfig, prepare, run_preparation, runtime, tokenize
 from rubric_spark.modeling.windows import explode_windows
-from rubric_spark.operators import tokenization
+from rubric_spark.operators import dedupe, tokenization
 from rubric_spark.operators.model_input import add_model_text
 from rubric_spark.operators.splits import in_splits
 from rubric_spark.queries import intake, metrics, preparation, reporting, splitting, tokens
 from rubric_spark.queries.inputs import split_responses
 from rubric_spark.sources.readers import read_table
-from tests.support import column, frame, physical_plan
+from tests.support import assert_same_rows, column, frame, physical_plan
 
 
 @pytest.fixture
@@ -62,6 +62,23 @@ def test_a_preparation_run_shuffles_its_texts_once_and_no_tokens(cluster, odd_di
     assert not any({"model_text", "tok_input_ids"} & columns for columns in shuffles)
 
 
+def test_a_stored_run_shuffles_no_text(cluster, odd_dir, output, shuffled_columns, monkeypatch):
+    written, replace = [], Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: written.append(rows) or replace(table, rows))
+    run_preparation(read_table(cluster, odd_dir, "responses"), output, PrepareConfig(tokenizer=None))
+    assert len(written) == 2
+    assert not any("response_text" in columns for rows in written for columns in shuffled_columns(rows))
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_duplicates_are_the_same_whether_or_not_they_are_few_enough_to_list(spark, monkeypatch, most):
+    monkeypatch.setattr(dedupe, "MAX_LISTED_DUPLICATES", most)
+    firsts, later = [(1, "a"), (1, "a"), (2, None), (6, "")], [(3, "a"), (3, "a"), (4, None), (None, "b")]
+    rows = frame(spark, "ingest_seq long, response_id string", later + firsts)
+    assert_same_rows(dedupe.keep_first_in_place(rows).collect(), firsts)
+    assert_same_rows(dedupe.later_duplicates(rows).collect(), later)
+
+
 def test_each_text_is_cleaned_and_encoded_once(cluster, odd_dir):
     responses = read_table(cluster, odd_dir, "responses")
     windows = explode_windows(responses, PromptConfig(), TokenizerConfig())
