@@ -16,6 +16,8 @@ from rubric_spark.operators.columns import named, require_columns
 
 IDS = "tok_input_ids"
 MASK = "tok_attention_mask"
+# Typical of prose. It only says which texts are worth a try, and changes no result.
+_BYTES_PER_TOKEN = 4
 
 
 def tokenize(
@@ -24,8 +26,8 @@ def tokenize(
     """Add ``<prefix>input_ids``, ``<prefix>attention_mask`` and ``token_count``, the length before cutting.
 
     Only the vocabulary lookup runs in Python. Markers, cutting and padding are array expressions, so a row's result
-    never depends on the batch it was in. For padding to the ``longest`` row the unpadded rows are stored first, so
-    that no text is encoded twice.
+    never depends on the batch it was in. Padding to the ``longest`` row is settled by the first long text that reaches
+    the limit. Without one, the unpadded rows are stored and measured, rather than all encoded twice.
     """
     require_columns(rows, text_col)
     ids_col, mask_col = f"{prefix}input_ids", f"{prefix}attention_mask"
@@ -39,7 +41,7 @@ def tokenize(
     )
     encoded = marked.withColumn(mask_col, F.array_repeat(F.lit(1), F.size(ids)))
     length = config.max_length
-    if config.padding == "longest":
+    if config.padding == "longest" and not _long_text_fills_limit(rows, config, text_col):
         encoded = runtime.materialize(encoded, "encoded")
         longest = encoded.agg(F.max("token_count")).first()[0] or 0
         length = min(longest, length) if config.truncation else longest
@@ -50,6 +52,16 @@ def tokenize(
     return encoded
 
 
+def _long_text_fills_limit(rows: DataFrame, config: TokenizerConfig, text_col: str) -> bool:
+    """Whether rows are cut at ``max_length`` and one of the long texts gets that far. Stops at the first that does."""
+    if not config.truncation:
+        return False
+    text = named(text_col).cast("string")
+    long_texts = rows.where(F.octet_length(text) >= _BYTES_PER_TOKEN * config.max_length)
+    room = config.max_length - config.marker_count
+    return not long_texts.where(F.size(encode(text, config.vocabulary)) >= room).isEmpty()
+
+
 def tokenize_in_full(rows: DataFrame, config: TokenizerConfig = TokenizerConfig()) -> DataFrame:
     """Encode ``model_text`` with its markers, but without cutting or padding, as chunking needs it."""
     return tokenize(rows, replace(config, truncation=False, padding="none"))

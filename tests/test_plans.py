@@ -100,6 +100,15 @@ def test_padding_to_the_longest_row_encodes_each_text_once(spark, monkeypatch):
     assert calls.value == 2
 
 
+@pytest.mark.parametrize(("long_text", "length", "copies"), [("word " * 30, 8, 0), (" information" * 3, 5, 1)])
+def test_padding_stores_no_rows_once_a_text_reaches_the_limit(spark, monkeypatch, long_text, length, copies):
+    stored, materialize = [], runtime.materialize
+    monkeypatch.setattr(runtime, "materialize", lambda *given: stored.append(given) or materialize(*given))
+    rows = frame(spark, "model_text string", [("a",), (None,), (long_text,)])
+    padded = tokenize(rows, TokenizerConfig(padding="longest", max_length=8))
+    assert list(map(len, column(padded, "tok_input_ids"))) == [length] * 3 and len(stored) == copies
+
+
 def test_only_the_texts_of_the_chosen_errors_leave_the_scan(cluster, odd_dir):
     plan = physical_plan(metrics.error_examples(cluster, odd_dir))
     assert not re.search(r"Aggregate.*response_text", plan)
