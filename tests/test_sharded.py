@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark import RDD
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -38,14 +37,14 @@ def test_shards_reach_the_model_that_mllib_finds(examples, monkeypatch):
 
 
 def test_the_weights_of_a_large_vocabulary_are_collected_only_once(spark, monkeypatch):
-    collected, collect = [], RDD.collect
+    collected, collect = [], sharded._collect
 
     def counting(rows):
         found = collect(rows)
         collected.append(sum(np.size(part) for parts in found for part in parts))
         return found
 
-    monkeypatch.setattr(RDD, "collect", counting)
+    monkeypatch.setattr(sharded, "_collect", counting)
     monkeypatch.setattr(LogisticRegression, "fit", lambda *_: pytest.fail("MLlib collects every gradient"))
     words = "array_append(sequence(int(id) * 100, int(id) * 100 + 99), int(-1 - id % 5))"
     rows = spark.range(300, numPartitions=2).selectExpr(f"{words} AS features", "int(id % 5) AS human_score")
