@@ -35,3 +35,7 @@ def megabytes_kept_after(step):
 
 def test_a_worker_gives_freed_memory_back_after_encoding_a_batch():
     assert megabytes_kept_after("encoding.encode_batch(tokenizer, texts)") < 25
+
+
+def test_a_worker_that_only_normalizes_does_not_keep_the_memory_of_its_last_task():
+    assert megabytes_kept_after("list(text._compose([texts]))") < 25
