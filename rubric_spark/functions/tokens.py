@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rubric_spark.config import ChunkConfig, TokenizerConfig
 
+# Spark interprets a lambda and boxes every entry in it, so up to this many chunks get a compiled expression each.
+_COMPILED_CHUNKS = 4
 # Inside a lambda ``slice`` copies the whole array, which beyond this many chunks costs more than picking entries.
 _SLICED_CHUNKS = 8
 
@@ -43,21 +45,30 @@ def chunk_offsets(length: Column, config: ChunkConfig) -> Column:
 
 def chunk_at(values: Column, offset: Column, config: ChunkConfig, fill: int) -> Column:
     """The chunk that starts at ``offset``, filled to full size if the settings ask for it."""
-    return _filled(F.slice(values, offset + 1, config.chunk_size), config, fill)
+    return _filled(F.slice(values, offset + 1, config.chunk_size), F.size(values) - offset, config, fill)
 
 
 def chunks(values: Column, config: ChunkConfig, fill: int) -> Column:
     """All chunks of a sequence as an array of arrays, in time proportional to their total size."""
     length = F.size(values)
-    offsets = chunk_offsets(length, config)
+    count, offsets = chunk_count(length, config).cast("int"), chunk_offsets(length, config)
 
     def picked(offset: Column) -> Column:
         positions = F.sequence(offset, F.least(offset + config.chunk_size, length) - 1)
-        return _filled(F.transform(positions, lambda position: values[position]), config, fill)
+        return _filled(F.transform(positions, lambda position: values[position]), length - offset, config, fill)
 
+    def numbered(index: int) -> Column:
+        return F.when(count > index, chunk_at(values, F.lit(index) * config.stride, config, fill)).otherwise(F.array())
+
+    compiled = F.slice(F.array(*map(numbered, range(_COMPILED_CHUNKS))), 1, count)
     sliced = F.transform(offsets, lambda offset: chunk_at(values, offset, config, fill))
-    return F.when(length <= _SLICED_CHUNKS * config.chunk_size, sliced).otherwise(F.transform(offsets, picked))
+    return (
+        F.when((length > 0) & (count <= _COMPILED_CHUNKS), compiled)
+        .when(length <= _SLICED_CHUNKS * config.chunk_size, sliced)
+        .otherwise(F.transform(offsets, picked))
+    )
 
 
-def _filled(chunk: Column, config: ChunkConfig, fill: int) -> Column:
-    return pad(chunk, config.chunk_size, fill) if config.pad_to_chunk else chunk
+def _filled(chunk: Column, remaining: Column, config: ChunkConfig, fill: int) -> Column:
+    """Fill a chunk that starts ``remaining`` entries before its sequence ends. Measuring it would cut it out twice."""
+    return F.concat(chunk, F.array_repeat(F.lit(fill), config.chunk_size - remaining)) if config.pad_to_chunk else chunk
