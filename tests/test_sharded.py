@@ -1,6 +1,7 @@
 """The fit for large vocabularies against MLlib's, and what it collects. All rows are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -36,6 +37,25 @@ def test_shards_reach_the_model_that_mllib_finds(examples, monkeypatch):
     assert dealt.intercepts == pytest.approx(direct.intercepts, abs=1e-4)
 
 
+@pytest.mark.parametrize("num_labels", [2, 3, 4, 5, 6])
+def test_packed_rows_give_the_loss_and_gradient_of_a_dense_matrix(num_labels, monkeypatch):
+    monkeypatch.setattr(sharded, "_BLOCK_ENTRIES", 1_000)
+    lot = np.random.default_rng(num_labels)
+    present, labels = lot.random((90, 300)) < 0.2, lot.integers(num_labels, size=90)
+    weights, offset = lot.normal(size=(num_labels, 300)), lot.normal(size=num_labels)
+    rows = pa.record_batch({"features": list(map(np.flatnonzero, present)), "label": labels, "source": [0] * 90})
+    blocks = [block for batch in sharded._pack(1, [rows]) for block in sharded._values(batch)]
+    messages = [(shard, np.arange(shard, 300, 2), weights[:, shard::2], offset / 2, None) for shard in (0, 1)]
+    replies = dict(sharded._sum_gradients(0, messages, blocks))
+    odds = np.exp(present @ weights.T - offset)
+    chances, truth = odds / odds.sum(axis=1, keepdims=True), np.eye(num_labels)[labels]
+    assert len(blocks) > 1 and list(replies) == [0, 1]
+    for shard, (_, gradient, summed, loss, _) in replies.items():
+        assert gradient == pytest.approx((chances - truth).T @ present[:, shard::2], abs=1e-5)
+        assert summed == pytest.approx((chances - truth).sum(axis=0))
+        assert loss == pytest.approx(-np.sum(truth * np.log(chances)) / 2)
+
+
 def test_the_weights_of_a_large_vocabulary_are_collected_only_once(spark, monkeypatch):
     collected, collect = [], sharded._collect
 
