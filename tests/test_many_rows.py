@@ -5,8 +5,9 @@ from dataclasses import replace
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
-from rubric_spark.modeling.scorer import ScorerConfig
+from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.plans import train
+from rubric_spark.plans.score import score_delivery
 from tests.support import column
 
 N_TRAIN, N_HELD_OUT = 60_000, 100
@@ -26,6 +27,10 @@ def responses(spark, start, count, split):
     )
 
 
+def assert_all_scored_right(scored, count=N_HELD_OUT):
+    assert [row.y_pred == row.ingest_seq % 5 for row in scored.collect()] == [True] * count
+
+
 @pytest.fixture(scope="module", autouse=True)
 def no_collected_gradients():
     with pytest.MonkeyPatch.context() as patch:
@@ -43,3 +48,19 @@ def test_choosing_among_candidates(rows, output):
     chosen = train.select_scorer(rows, output, [replace(CONFIG, l2=l2) for l2 in (1.0, 10.0, 100.0)])
     assert column(chosen, "n_train") == [N_TRAIN] * 3
     assert column(chosen, "val_kappa") == [1.0] * 3 and column(chosen, "test_kappa") == [1.0, None, None]
+
+
+@pytest.fixture(scope="module")
+def model_path(spark, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("many-rows") / "model")
+    Scorer.fit(responses(spark, 0, N_TRAIN, "train"), CONFIG).save(spark, path)
+    return path
+
+
+@pytest.fixture(scope="module")
+def delivery(spark):
+    return responses(spark, 3 * N_TRAIN, N_HELD_OUT, "new").drop("split", "human_score")
+
+
+def test_scoring_a_delivery(model_path, delivery, output):
+    assert_all_scored_right(score_delivery(model_path, delivery, output))
