@@ -8,6 +8,8 @@ from pyspark.ml.classification import LogisticRegression
 from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.plans import train
 from rubric_spark.plans.score import score_delivery
+from rubric_spark.streaming.feeds import replay
+from rubric_spark.streaming.scores import read_scored, score_feed
 from tests.support import column
 
 N_TRAIN, N_HELD_OUT = 60_000, 100
@@ -64,3 +66,9 @@ def delivery(spark):
 
 def test_scoring_a_delivery(model_path, delivery, output):
     assert_all_scored_right(score_delivery(model_path, delivery, output))
+
+
+def test_scoring_a_feed(spark, model_path, delivery, output):
+    delivery.write.parquet(f"{output}/feed")
+    score_feed(model_path, replay(spark, f"{output}/feed", delivery.schema), output).awaitTermination()
+    assert_all_scored_right(read_scored(spark, output))
