@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.ml.classification import LogisticRegression
 
+from rubric_spark.modeling.baselines import compare_with_baselines
 from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.plans import train
 from rubric_spark.plans.score import score_delivery
@@ -72,3 +73,10 @@ def test_scoring_a_feed(spark, model_path, delivery, output):
     delivery.write.parquet(f"{output}/feed")
     score_feed(model_path, replay(spark, f"{output}/feed", delivery.schema), output).awaitTermination()
     assert_all_scored_right(read_scored(spark, output))
+
+
+def test_comparing_with_baselines(rows):
+    compared = compare_with_baselines(rows.where("split = 'train'"), rows.where("split = 'test'"), CONFIG)
+    found = {row.scorer: row for row in compared.collect()}
+    assert [row.n_train for row in found.values()] == [N_TRAIN] * 4
+    assert found["text"].strict_acc == 1 and found["shuffled_labels"].strict_acc < 0.6
