@@ -9,6 +9,7 @@ from rubric_spark.modeling.baselines import compare_with_baselines
 from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.plans import train
 from rubric_spark.plans.score import score_delivery
+from rubric_spark.plans.score_sets import load_calibration, run_score_sets
 from rubric_spark.streaming.feeds import replay
 from rubric_spark.streaming.scores import read_scored, score_feed
 from tests.support import column
@@ -80,3 +81,10 @@ def test_comparing_with_baselines(rows):
     found = {row.scorer: row for row in compared.collect()}
     assert [row.n_train for row in found.values()] == [N_TRAIN] * 4
     assert found["text"].strict_acc == 1 and found["shuffled_labels"].strict_acc < 0.6
+
+
+def test_scoring_with_sets(spark, rows, delivery, output):
+    run_score_sets(train.train_scorer(rows, output, CONFIG), f"{output}/sets", by_score=True)
+    scored = score_delivery(f"{output}/model", delivery, output, calibration=load_calibration(spark, f"{output}/sets"))
+    assert_all_scored_right(scored)
+    assert sum(row.score_set == [row.y_pred] for row in scored.collect()) >= 0.8 * N_HELD_OUT
