@@ -10,6 +10,7 @@ from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.plans import train
 from rubric_spark.plans.score import score_delivery
 from rubric_spark.plans.score_sets import load_calibration, run_score_sets
+from rubric_spark.sources.store import Table, write_report
 from rubric_spark.streaming.feeds import replay
 from rubric_spark.streaming.scores import read_scored, score_feed
 from tests.support import column
@@ -88,3 +89,11 @@ def test_scoring_with_sets(spark, rows, delivery, output):
     scored = score_delivery(f"{output}/model", delivery, output, calibration=load_calibration(spark, f"{output}/sets"))
     assert_all_scored_right(scored)
     assert sum(row.score_set == [row.y_pred] for row in scored.collect()) >= 0.8 * N_HELD_OUT
+
+
+def test_training_on_a_stored_dataset(spark, rows, output):
+    Table(spark, f"{output}/run/prepared").replace(rows.withColumnRenamed("response_text", "model_text"))
+    write_report(spark, f"{output}/run", {"settings": {"prompt": {}}})
+    predicted = train.train_on_prepared(spark, f"{output}/run", f"{output}/scorer", CONFIG)
+    assert predicted.groupBy("n_train").count().collect() == [(N_TRAIN, N_TRAIN + 2 * N_HELD_OUT)]
+    assert_all_scored_right(predicted.dropna(subset="y_pred"), 2 * N_HELD_OUT)
