@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from rubric_spark.modeling.baselines import compare_with_baselines
+from rubric_spark.modeling.explain import influential_passages
 from rubric_spark.modeling.scorer import Scorer, ScorerConfig
 from rubric_spark.plans import train
 from rubric_spark.plans.score import score_delivery
@@ -71,6 +72,11 @@ def test_scoring_a_delivery(model_path, delivery, output):
     assert_all_scored_right(score_delivery(model_path, delivery, output))
 
 
+def test_explaining_scores(spark, model_path, delivery):
+    explained = influential_passages(Scorer.load(spark, model_path), delivery, ["ingest_seq"], k=1).collect()
+    assert [row.passage.lower() == f"reason{row.ingest_seq % 5}" for row in explained] == [True] * N_HELD_OUT
+
+
 def test_scoring_a_feed(spark, model_path, delivery, output):
     delivery.write.parquet(f"{output}/feed")
     score_feed(model_path, replay(spark, f"{output}/feed", delivery.schema), output).awaitTermination()
