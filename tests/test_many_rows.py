@@ -103,3 +103,13 @@ def test_training_on_a_stored_dataset(spark, rows, output):
     predicted = train.train_on_prepared(spark, f"{output}/run", f"{output}/scorer", CONFIG)
     assert predicted.groupBy("n_train").count().collect() == [(N_TRAIN, N_TRAIN + 2 * N_HELD_OUT)]
     assert_all_scored_right(predicted.dropna(subset="y_pred"), 2 * N_HELD_OUT)
+
+
+def test_predictions_reach_their_stored_rows_without_a_broadcast(spark, rows, output, capsys):
+    Table(spark, f"{output}/run/prepared").replace(rows.withColumnRenamed("response_text", "model_text"))
+    write_report(spark, f"{output}/run", {"settings": {"prompt": {}}})
+    predicted = train.train_on_prepared(spark, f"{output}/run", f"{output}/scorer", CONFIG).dropna(subset="y_pred")
+    assert_all_scored_right(predicted, 2 * N_HELD_OUT)
+    predicted.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
